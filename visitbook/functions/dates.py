@@ -16,6 +16,8 @@ _YEAR = r"(?!2929|0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"\d\d?:\d\d(?::\d\d)?"
 
+# Most times can be cast as they are, which is much cheaper than rewriting them.
+_PLAIN_TIME = rf"\A{_ISO_DAY} {_CLOCK}\z"
 # The ways in which the sites write a time, each with its rewriting to year-month-day.
 _TIME_FORMS = {
     whole_value(rf"({_ISO_DAY}) +({_CLOCK})"): "$1 $2",
@@ -34,7 +36,7 @@ def read_time(text: ColumnOrName) -> Column:
     """An ISO or US day followed by a clock time, as a timestamp without zone; null if unreadable."""
     text = column(text)
     forms = [F.when(text.rlike(form), F.regexp_replace(text, form, iso)) for form, iso in _TIME_FORMS.items()]
-    return F.coalesce(*forms).try_cast("timestamp_ntz")
+    return F.coalesce(F.when(text.rlike(_PLAIN_TIME), text), *forms).try_cast("timestamp_ntz")
 
 
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:

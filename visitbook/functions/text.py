@@ -25,7 +25,7 @@ def tidy(text: ColumnOrName) -> Column:
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text is not blank. Never null."""
-    return holds(column(text).rlike(f"[^{WHITE_SPACE}]"))
+    return holds(F.ltrim(column(text), F.lit(WHITE_SPACE)) != "")
 
 
 def mentions(text: ColumnOrName, *tokens: str) -> Column:

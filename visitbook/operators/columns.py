@@ -38,6 +38,15 @@ def rewrite_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFram
     )
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that is costly enough to be worth computing only once per row.
+
+    Spark pushes later filters below a projection by pasting the whole expression into every place that mentions
+    the column. It cannot do that with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def conform(rows: DataFrame, schema: StructType, source: str, keep_others: bool = False) -> DataFrame:
     """Hold a table to a declared schema: stop if a column is missing, and cast those of another type."""
     require_columns(rows.columns, schema.names, source)

@@ -5,11 +5,12 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitbook.functions.basics import constant, holds, quoted, text_array
+from visitbook.functions.basics import column, constant, holds, quoted, text_array
 from visitbook.functions.numbers import read_number, rounded
 from visitbook.functions.text import is_filled, single_line
-from visitbook.operators.columns import as_text, name_at, stack
-from visitbook.operators.joins import join_sides
+from visitbook.operators.columns import as_text, name_at, stack, with_computed
+from visitbook.operators.joins import join_lookup, join_sides
+from visitbook.workspace import reusable
 
 BOTH, OLD_ONLY, NEW_ONLY = SIDES = ("both", "old_only", "new_only")
 
@@ -37,12 +38,19 @@ def schema_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return totals.select(F.inline("findings"), "old_rows", "new_rows")
 
 
+def rows_only_in(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the other table lacks. Only keys are shuffled, as long as such rows are few."""
+    key = F.struct(*map(column, keys)).alias("_key")
+    unmatched = table.select(key).join(other.select(key), "_key", "left_anti")
+    return join_lookup(table.select("*", key), reusable(unmatched), ["_key"], "left_semi").drop("_key")
+
+
 def key_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
     """The keys that only one version has, with the ``filled_cells`` of their row outside keys and ``ignore``."""
 
     def only_in(table: DataFrame, other: DataFrame, side: str) -> DataFrame:
         names = [name for name in table.columns if name not in keys and name not in ignore]
-        unmatched = _packed(table, keys, names, "values").join(other, list(keys), "left_anti")
+        unmatched = _packed(rows_only_in(table, other, keys), keys, names, "values")
         filled = F.size(F.filter("values", is_filled)).cast("long")
         return unmatched.select(*map(quoted, keys), F.lit(side).alias("side"), filled.alias("filled_cells"))
 
@@ -65,10 +73,11 @@ def unequal_cells(
     keys = [quoted(key) for key in keys]
     touched = pairs.where("_old != _new").select(*keys, "_new", F.posexplode("_old").alias("position", "old_value"))
     stored = touched.withColumns({"new_value": F.get("_new", F.col("position")), "column_name": name_at(names)})
-    old_value, new_value = F.col("old_value"), F.col("new_value")
-    differs = ~old_value.eqNullSafe(new_value)
-    cleaned = [clean(old_value).alias("old_value"), clean(new_value).alias("new_value")]
-    return stored.where(differs).select(*keys, "column_name", *cleaned).where(differs)
+    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    cleaned = stored.where(differs).select(*keys, "column_name", "old_value", "new_value")
+    for side in ("old_value", "new_value"):
+        cleaned = with_computed(cleaned, side, clean(F.col(side)))
+    return cleaned.where(differs)
 
 
 def cell_diff(

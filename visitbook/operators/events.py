@@ -1,7 +1,7 @@
 """From export rows, where every event keeps its facts in columns of its own, to one common shape."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from visitbook.functions.basics import constant, holds, quoted
 from visitbook.functions.dates import read_date
 from visitbook.functions.numbers import read_number
 from visitbook.functions.text import tidy
+from visitbook.operators.columns import with_computed
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,11 @@ class EventLayout:
 
 
 _UNTOUCHED = "0"
-_LAYOUT_TYPE = "struct<slot:int,code:string,label:string,needs_registration:boolean,registered_as:string>"
+_FACTS = ("registration", "date", "age", "form_status")
+_LAYOUT_TYPE = (
+    "struct<code:string,label:string,registered_as:string,always_kept:boolean,"
+    "registration:int,date:int,age:int,form_status:int>"
+)
 
 
 def harmonize_events(export: DataFrame, databases: Mapping[str, Sequence[EventLayout]]) -> DataFrame:
@@ -45,40 +50,38 @@ def harmonize_events(export: DataFrame, databases: Mapping[str, Sequence[EventLa
     Adds ``event``, ``sub_event``, ``registration``, ``event_date`` and ``recorded_age``. A row with an unlisted
     name stays under that name, without the last three. No shuffle is involved.
     """
-    layouts: list[EventLayout] = []
-    by_name: dict[str, dict[str, list[dict]]] = {}
-    for database, listed in databases.items():
-        for layout in listed:
-            layouts.append(layout)
-            by_name.setdefault(database, {}).setdefault(layout.name, []).append(
-                {
-                    "slot": len(layouts),
-                    "code": layout.code,
-                    "label": layout.label or layout.code,
-                    "needs_registration": not (layout.form_status or layout.always_kept),
-                    "registered_as": layout.registered_as,
-                }
-            )
-
-    def own_cell(names: Sequence[str | None]) -> Column:
-        return F.expr(f"elt(_layout.slot, {', '.join(quoted(name) if name else 'NULL' for name in names)})")
+    layouts = [layout for listed in databases.values() for layout in listed]
+    candidates = {fact: sorted({getattr(layout, fact) for layout in layouts} - {None}) for fact in _FACTS}
 
+    def encoded(layout: EventLayout) -> dict:
+        """The layout with each column given by its place among the candidates, counted from 1."""
+        named = {fact: getattr(layout, fact) for fact in _FACTS}
+        return asdict(layout) | {fact: name and candidates[fact].index(name) + 1 for fact, name in named.items()}
+
+    def own_cell(fact: str) -> Column:
+        return F.expr(f"elt(_layout.{fact}, {', '.join(map(quoted, candidates[fact])) or 'NULL'})")
+
+    by_name = {
+        database: {one.name: [encoded(same) for same in listed if same.name == one.name] for one in listed}
+        for database, listed in databases.items()
+    }
     matching = constant(by_name, f"map<string,map<string,array<{_LAYOUT_TYPE}>>>")
     events = export.withColumn("_layout", F.explode_outer(matching[F.col("source_db")][F.col("event_name")]))
     events = events.withColumns(
         {
             "event": F.coalesce("_layout.code", "event_name"),
-            "sub_event": F.coalesce("_layout.label", "event_name"),
-            "registration": tidy(own_cell([layout.registration for layout in layouts])),
-            "event_date": read_date(own_cell([layout.date for layout in layouts])),
-            "recorded_age": read_number(own_cell([layout.age for layout in layouts])),
+            "sub_event": F.coalesce("_layout.label", "_layout.code", "event_name"),
+            "recorded_age": read_number(own_cell("age")),
         }
     )
+    events = with_computed(events, "registration", tidy(own_cell("registration")))
+    events = with_computed(events, "event_date", read_date(own_cell("date")))
+
     registration, registered_as = F.col("registration"), F.col("_layout.registered_as")
-    unregistered = F.col("_layout.needs_registration") & F.isnull(registration)
     never_sent = F.isnotnull(registered_as) & ~holds(registration.contains(registered_as))
-    unanswered = is_unanswered(own_cell([None if layout.always_kept else layout.form_status for layout in layouts]))
-    return events.where(~holds(unregistered | never_sent | unanswered)).drop("_layout")
+    unregistered = F.isnull("_layout.form_status") & F.isnull(registration)
+    placeholder = ~F.col("_layout.always_kept") & (unregistered | is_unanswered(own_cell("form_status")))
+    return events.where(~holds(never_sent | placeholder)).drop("_layout")
 
 
 def is_unanswered(form_status: Column) -> Column:

@@ -68,14 +68,6 @@ def mark_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: s
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
-def join_roles(rows: DataFrame, lookup: DataFrame, key: str, roles: Sequence[str]) -> DataFrame:
-    """Look one table up once per role, by the column ``<role>_<key>``. Its columns arrive as ``<role>_<column>``."""
-    lookup = reusable(lookup)
-    for role in roles:
-        rows = join_lookup(rows, lookup.toDF(*[f"{role}_{name}" for name in lookup.columns]), [f"{role}_{key}"])
-    return rows
-
-
 def side_label(on_left: Column, on_right: Column, labels: Sequence[str]) -> Column:
     """One of three labels: for both sides, for the left side only, or for the right side only."""
     both, left_only, right_only = labels

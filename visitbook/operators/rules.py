@@ -5,7 +5,7 @@ A *step* is a small transition table: ``moves`` maps the values that it changes
 cell compose into a single step, which can therefore take its turn anywhere between the rules.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +27,15 @@ def change(condition: Column, moves: Mapping[str, str]) -> Column:
     return F.when(condition, constant({"moves": dict(moves)}, _STEP_TYPE))
 
 
+def _take(value: Column, step: Column) -> Column:
+    return F.coalesce(step["moves"][value], step["fallback"], value)
+
+
 def _run(steps: Column, start: Column) -> Column:
-    return F.aggregate(steps, start, lambda value, step: F.coalesce(step["moves"][value], step["fallback"], value))
+    return F.aggregate(steps, start, _take)
 
 
-def apply_rules(start: Column, steps: Sequence[Column]) -> Column:
+def apply_rules(start: Column, steps: Collection[Column]) -> Column:
     """The value after all steps in order. A null step, such as a rule whose condition fails, changes nothing.
 
     This is a fold because nested ``when`` expressions double in size with each rule that reads the value so far.
@@ -39,6 +43,20 @@ def apply_rules(start: Column, steps: Sequence[Column]) -> Column:
     return _run(F.array(*steps), start) if steps else start
 
 
+def trace_rules(start: Column, steps: Mapping[str, Column]) -> Column:
+    """Like ``apply_rules`` for named steps: a struct of the ``value`` and the name of the ``step`` that set it."""
+
+    def take(so_far: Column, entry: Column) -> Column:
+        value = _take(so_far["value"], entry["step"])
+        return F.when(value.eqNullSafe(so_far["value"]), so_far).otherwise(outcome(value, entry["name"]))
+
+    def outcome(value: Column, step: Column) -> Column:
+        return F.struct(value.alias("value"), step.alias("step"))
+
+    entries = [F.struct(F.lit(name).alias("name"), step.alias("step")) for name, step in steps.items()]
+    return F.aggregate(F.array(*entries), outcome(start, F.lit(None).cast("string")), take)
+
+
 def compose_patches(patches: DataFrame, keys: Sequence[str], run_length: int = RUN_LENGTH) -> DataFrame:
     """One ``step`` per key with the effect of all its patches in order of their unique ``seq``.
 

@@ -9,7 +9,7 @@ import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.operators.columns import cells, stack
@@ -18,7 +18,7 @@ from visitbook.plans.inventory.events import spine
 from visitbook.protocol import FREEZE_DATE, YOUTH
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables
-from visitbook.workspace import materialize, run_together
+from visitbook.workspace import materialize
 
 MODEL_NAME = "missing_battery_model"
 _FACTORS = ["site", "visit", "age_band"]
@@ -61,7 +61,7 @@ def _evaluation(counts: DataFrame) -> dict[str, DataFrame]:
     """The squared error beside that of always predicting the training share, and the shares per factor level."""
     visits, missing = F.col("visits"), F.col("missing").cast("double")
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return F.try_divide(F.sum(value * visits), F.sum(visits))
 
     share = counts.where("NOT held_out").agg(mean(missing)).first()[0]
@@ -89,14 +89,11 @@ def missing_battery_risk(
     held_out = F.substring("subject", -1, 1).isin("0", "5")
     visits = materialize(joined.select("pin", held_out.alias("held_out"), F.isnull("row_count").alias("missing"), *_FACTORS))
     counts = materialize(visits.groupBy("held_out", "missing", *_FACTORS).agg(F.count("*").alias("visits")))
-    model = _fit(counts.where("NOT held_out"))
-
-    def save() -> None:
-        with snapshots.versions(MODEL_NAME).writing() as version:
-            model.save(version.path)
-
-    reports = _evaluation(_with_risk(counts, model))
-    run_together(spark, [save, lambda: snapshots.write_all(**reports)])
+    with snapshots.versions(MODEL_NAME).writing() as version:
+        _fit(counts.where("NOT held_out")).save(version.path)
+    # A freshly fitted model drags its training summary, and with it the session, into every task. A loaded one does not.
+    model = LogisticRegressionModel.load(version.path)
+    snapshots.write_all(**_evaluation(_with_risk(counts, model)))
     return _with_risk(visits, model).drop(*_FACTORS)
 
 

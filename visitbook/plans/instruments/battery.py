@@ -12,6 +12,7 @@ from visitbook.functions.dates import read_time
 from visitbook.functions.ids import classify, clean_pin, head, tail
 from visitbook.functions.numbers import finite
 from visitbook.functions.text import is_filled
+from visitbook.operators.columns import with_computed
 from visitbook.operators.groups import first_per_key
 from visitbook.operators.joins import join_sides
 from visitbook.protocol import ALL_VISITS, ID_PATTERN
@@ -21,16 +22,21 @@ from visitbook.sources.tables import StudyTables
 _EVENT_HINTS = {"X3": "V3", "X2": "V2", "V2": "V2", "X1": "V1"}
 _SCORE_TOLERANCE = 1e-6
 
-# Sketches with 2^14 registers have a standard error of 0.8%.
-_SKETCH_BITS = 14
+# The standard error of an estimated number of visits, as a share of that number.
+_REACH_ERROR = 0.01
 RESPONSE_TIME_PERCENTS = (5, 10, 25, 50, 75, 90, 95)
 # An estimated percentile is off by at most one in this many rows.
 _RANK_ACCURACY = 2_000
 
 
+def with_clean_pin(rows: DataFrame) -> DataFrame:
+    """The rows with their typed ``pin`` replaced by the clean one."""
+    return with_computed(rows, "pin", clean_pin("pin"))
+
+
 def battery_pins(scores: DataFrame) -> DataFrame:
     """One row per clean ``pin`` (null for blank ones), with its ``row_count`` and when it ``first_finished``."""
-    per_pin = scores.groupBy(clean_pin("pin").alias("pin"))
+    per_pin = with_clean_pin(scores).groupBy("pin")
     return per_pin.agg(F.count("*").alias("row_count"), F.min(read_time("date_finished")).alias("first_finished"))
 
 
@@ -41,7 +47,7 @@ def is_regular_pin(pin: Column) -> Column:
 
 def _identified(rows: DataFrame) -> DataFrame:
     """The rows that name a pin and a test, with the pin cleaned."""
-    return rows.where(is_filled("pin") & is_filled("inst")).withColumn("pin", clean_pin("pin"))
+    return with_clean_pin(rows).where(F.isnotnull("pin") & is_filled("inst"))
 
 
 def earliest_scores(scores: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def irregular_pins(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def instrument_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows and subjects of each test per study and event, and rank the tests by size."""
-    runs = StudyTables(spark, input_dir)["battery_scores"].withColumn("pin", clean_pin("pin"))
+    runs = with_clean_pin(StudyTables(spark, input_dir)["battery_scores"])
     tests = runs.groupBy("study", tail("pin").alias("event"), "inst")
     counts = tests.agg(F.count("*").alias("row_count"), F.count_distinct(head("pin")).alias("subjects"))
     by_size = Window.partitionBy("study", "event").orderBy(F.desc("row_count"), F.asc_nulls_last("inst"))
@@ -108,7 +114,7 @@ def item_score_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_item_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many different visits answered each item, from sketches rather than a shuffle of all pins."""
     items = _identified(StudyTables(spark, input_dir)["battery_items"]).where(is_filled("item_id"))
-    reach = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("pin"), _SKETCH_BITS))
+    reach = F.approx_count_distinct("pin", _REACH_ERROR)
     return items.groupBy("study", "inst", "item_id").agg(F.count("*").alias("row_count"), reach.alias("approx_pins"))
 
 

@@ -11,7 +11,7 @@ from visitbook.functions.basics import quoted, text_array
 from visitbook.functions.ids import interview_pin
 from visitbook.functions.text import is_filled, mentions
 from visitbook.operators import overlay
-from visitbook.operators.columns import columns_matching, name_at
+from visitbook.operators.columns import columns_matching, name_at, with_computed
 from visitbook.operators.profile import count_where, with_zeros
 from visitbook.plans.instruments.records import is_usable
 from visitbook.protocol import SUPERSEDED_MARK
@@ -37,12 +37,8 @@ def joined_answers(answers: Column) -> Column:
 def usable_interviews(interviews: DataFrame) -> DataFrame:
     """The usable rows, with their ``pin``, whether each ``is_supplement``, and no null ``patienttype``."""
     usable = is_usable("k_unusable") & is_filled("patientid") & ~mentions("patientid", SUPERSEDED_MARK)
-    return interviews.where(usable).withColumns(
-        {
-            "pin": interview_pin("patientid", SUPPLEMENT_MARK),
-            "patienttype": F.coalesce("patienttype", F.lit("")),
-            "is_supplement": mentions("patientid", SUPPLEMENT_MARK),
-        }
+    return with_computed(interviews.where(usable), "pin", interview_pin("patientid", SUPPLEMENT_MARK)).withColumns(
+        {"patienttype": F.coalesce("patienttype", F.lit("")), "is_supplement": mentions("patientid", SUPPLEMENT_MARK)}
     )
 
 

@@ -47,7 +47,11 @@ def read_saved_report(spark: SparkSession, path: str, fields: Sequence[str]) ->
 
 def load_export(spark: SparkSession, path: str, table: str, output_dir: str | None = None) -> DataFrame:
     """Store a landed JSON or CSV export as Parquet, after holding it to the declared schema of a study table."""
-    return _store(conform(scan_export(spark, path), SCHEMAS[table], path, keep_others=True), table, output_dir)
+    export = scan_export(spark, path)
+    if not export.columns:
+        # JSON without records names no columns.
+        export = spark.createDataFrame([], SCHEMAS[table])
+    return _store(conform(export, SCHEMAS[table], path, keep_others=True), table, output_dir)
 
 
 def pool_site_scores(spark: SparkSession, manifest: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Assembling the two inventories and writing them as dated snapshots."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from visitbook.functions.numbers import rounded
 from visitbook.functions.text import normalize_height
 from visitbook.operators.checks import require_unique
 from visitbook.operators.joins import carry_forward, drop_listed, mark_listed
-from visitbook.plans.inventory.coverage import status_column, with_adult_statuses, with_youth_statuses
+from visitbook.plans.inventory.coverage import status_column, with_statuses
 from visitbook.plans.inventory.events import (
     ADULT_SUMMARY,
     VISIT_KEY,
@@ -26,9 +25,9 @@ from visitbook.plans.inventory.presence import presence
 from visitbook.plans.inventory.roster import adult_roster, flagged_ids, youth_roster
 from visitbook.protocol import (
     ADULT,
-    ADULT_INSTRUMENTS,
     FREEZE_DATE,
     ID_PREFIXES,
+    INSTRUMENTS,
     NOT_AT_THIS_AGE,
     NOT_EXPECTED,
     PERMANENTLY_MISSING,
@@ -45,13 +44,13 @@ INVENTORY_COLUMNS = {
     ADULT: [
         "subject", "sub_event", "event", "record_id", "site", "sex", "race", "ethnic_group", "family_id", "alias_id",
         "event_date", "event_age", "days_from_baseline", "age_months", "quarter_date", "pin", "imaging",
-        *map(status_column, ADULT_INSTRUMENTS),
+        *map(status_column, INSTRUMENTS[ADULT]),
     ],
     YOUTH: [
         "subject", "event", "db_source", "record_id", "parent_record_id", "site", "sex", "race", "ethnic_group",
         "family_id", "parent_at_visit", "parent_alias_id", "event_date", "event_age", "days_from_baseline",
         "age_months", "quarter_date", "pin", "parent_pin", "gap_days", "imaging",
-        *map(status_column, (*YOUTH_TESTS, *YOUTH_INTERVIEWS)),
+        *map(status_column, INSTRUMENTS[YOUTH]),
     ],
 }
 # What the full snapshot holds besides, so that a curator can see why a status was given.
@@ -82,7 +81,7 @@ def adult_inventory(tables: StudyTables) -> DataFrame:
     """The adult inventory with its evidence columns."""
     roster = with_family(adult_roster(tables, demographics=True), tables)
     events = adult_event_rows(tables, with_alias(roster, tables, "subject", ADULT, "alias_id"))
-    inventory = with_timing(with_imaging(with_adult_statuses(events, tables), tables))
+    inventory = with_timing(with_imaging(with_statuses(events, tables, ADULT, INSTRUMENTS[ADULT]), tables))
     return inventory.select(*INVENTORY_COLUMNS[ADULT], *EVIDENCE_COLUMNS[ADULT])
 
 
@@ -91,9 +90,9 @@ def youth_inventory(tables: StudyTables, earlier: Snapshots | None = None) -> Da
     roster = with_family(youth_roster(tables, demographics=True), tables)
     events = with_imaging(youth_event_rows(tables, roster), tables)
     if earlier is None:
-        events = with_youth_statuses(events, tables)
+        events = with_statuses(events, tables, YOUTH, INSTRUMENTS[YOUTH])
     else:
-        events = with_youth_statuses(with_archived_interviews(events, tables, earlier), tables, YOUTH_TESTS)
+        events = with_statuses(with_archived_interviews(events, tables, earlier), tables, YOUTH, YOUTH_TESTS)
     inventory = with_timing(with_alias(events, tables, "parent_at_visit", YOUTH, "parent_alias_id"))
     tidied = inventory.withColumns({"event_age": rounded("event_age", 2), "height": normalize_height("height")})
     return tidied.select(*INVENTORY_COLUMNS[YOUTH], *EVIDENCE_COLUMNS[YOUTH])
@@ -126,7 +125,7 @@ def checked(inventory: DataFrame, study: str) -> DataFrame:
 
 def _write_snapshots(inventory: DataFrame, study: str, snapshots: Snapshots) -> DataFrame:
     full = checked(inventory, study)
-    columns: Sequence[str] = INVENTORY_COLUMNS[study]
+    columns = INVENTORY_COLUMNS[study]
     slim = full.withColumn("study", F.lit(study)).withColumn("event_age", open_age()).select(columns).drop("event_date")
     snapshots.write_all(**{snapshot_name(study): full, f"{snapshot_name(study)}_slim": slim})
     return full.select(columns)

@@ -5,15 +5,16 @@ The curators' status corrections take their turn among the rules as ``patch_<ins
 """
 
 import datetime
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import all_of, any_of
 from visitbook.functions.codes import box, boxes, ticked
-from visitbook.operators.rules import apply_rules, change, overwrite, with_patches
-from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows, youth_event_rows
+from visitbook.operators.columns import name_at
+from visitbook.operators.rules import apply_rules, change, overwrite, trace_rules, with_patches
+from visitbook.plans.inventory.events import VISIT_KEY, event_rows
 from visitbook.plans.inventory.parents import with_batteries
 from visitbook.plans.inventory.presence import with_presence
 from visitbook.protocol import (
@@ -22,6 +23,7 @@ from visitbook.protocol import (
     FILED_UNDER,
     FOUND,
     FOUND_UNEXPECTEDLY,
+    INSTRUMENTS,
     MISSING,
     NOT_AT_THIS_AGE,
     NOT_EXPECTED,
@@ -35,6 +37,11 @@ from visitbook.protocol import (
 )
 from visitbook.sources.tables import StudyTables
 
+# Named steps, in the order in which they apply.
+Rules = Iterator[tuple[str, Column]]
+
+_BATTERY_ROLES = {"child": "battery", "parent": "battery_parent"}
+
 # Boxes of the visit summary that declare an instrument missing. For youths, a box for the whole group of tests or
 # for the interviews comes first.
 _ADULT_DECLARED = {"cognitive": box("misscat", 7), "q": box("misscat", 4), "interview": box("misscat", 8)}
@@ -85,113 +92,113 @@ def was_given_remotely(instrument: str) -> Column:
     )
 
 
-def _remote_summary_rules(instrument: str) -> Iterator[Column]:
+def _remote_summary_rules(instrument: str) -> Rules:
     summarised, tested = _is_summarised_remote_visit(), F.col("covid_summary_rt_test")
     stood_alone = F.col("registration") == _REGISTERED_ALONE
     given = summarised & stood_alone & any_of(map(ticked, REMOTE_BOXES[instrument]))
     for code, visit in _TESTED_AT.items():
-        yield change(given & (tested == code), {MISSING: FILED_UNDER[visit]})
+        yield f"given at {visit}", change(given & (tested == code), {MISSING: FILED_UNDER[visit]})
 
     finished = F.col("covid_remote_complete") == _FORM_COMPLETE
     is_final = {"battery": stood_alone, "q": finished, "cognitive": stood_alone | finished}[instrument]
-    skipped = all_of(F.col(name) == "0" for name in REMOTE_BOXES[instrument])
-    yield change(summarised & (tested == _TESTED_REMOTELY) & skipped & is_final, {MISSING: PERMANENTLY_MISSING})
+    skipped = summarised & (tested == _TESTED_REMOTELY) & all_of(F.col(name) == "0" for name in REMOTE_BOXES[instrument])
+    yield "skipped remotely", change(skipped & is_final, {MISSING: PERMANENTLY_MISSING})
 
 
-def _adult_rules(instrument: str) -> Iterator[Column]:
+def _adult_rules(instrument: str) -> Rules:
     is_remote = instrument in REMOTE_BOXES
-    yield _expected_only_at([event for event in VISITS[ADULT] if is_remote or event != REMOTE_VISIT])
+    yield "not at this event", _expected_only_at([event for event in VISITS[ADULT] if is_remote or event != REMOTE_VISIT])
     for code, visit in _REGISTERED_WITH.items():
-        yield _excuse((F.col("event") == REMOTE_VISIT) & (F.col("registration") == code), FILED_UNDER[visit])
+        combined = (F.col("event") == REMOTE_VISIT) & (F.col("registration") == code)
+        yield f"combined with {visit}", _excuse(combined, FILED_UNDER[visit])
     if instrument in _ADULT_DECLARED:
-        yield _excuse(ticked(_ADULT_DECLARED[instrument]), PERMANENTLY_MISSING)
-    yield F.col(f"patch_{instrument}")
+        yield "declared missing", _excuse(ticked(_ADULT_DECLARED[instrument]), PERMANENTLY_MISSING)
+    yield "correction", F.col(f"patch_{instrument}")
     if is_remote:
         yield from _remote_summary_rules(instrument)
 
 
-def _youth_test_rules(instrument: str) -> Iterator[Column]:
+def _youth_test_rules(instrument: str) -> Rules:
     is_teen, age = F.col("db_source") == TEEN, F.col("event_age")
     if instrument == "cognitive":
-        yield change(~is_teen & (age < _COGNITIVE_AGE), {MISSING: NOT_AT_THIS_AGE})
+        yield "too young", change(~is_teen & (age < _COGNITIVE_AGE), {MISSING: NOT_AT_THIS_AGE})
     if instrument == "task":
-        yield change(~is_teen & (age > _COGNITIVE_AGE), {MISSING: NOT_AT_THIS_AGE})
-        yield overwrite(~is_teen & (F.col("event") != "V1"), NOT_EXPECTED)
+        yield "too old", change(~is_teen & (age > _COGNITIVE_AGE), {MISSING: NOT_AT_THIS_AGE})
+        yield "only at V1", overwrite(~is_teen & (F.col("event") != "V1"), NOT_EXPECTED)
     if instrument in _TEST_DECLARED:
-        yield _excuse(ticked(_TESTS_DECLARED) & ticked(_TEST_DECLARED[instrument]), PERMANENTLY_MISSING)
-    yield F.col(f"patch_{instrument}")
+        declared = ticked(_TESTS_DECLARED) & ticked(_TEST_DECLARED[instrument])
+        yield "declared missing", _excuse(declared, PERMANENTLY_MISSING)
+    yield "correction", F.col(f"patch_{instrument}")
     if instrument in ("task", "battery_parent"):
-        yield overwrite(is_teen, NOT_AT_THIS_AGE)
-    yield _expected_only_at(VISITS[YOUTH])
+        yield "not for teens", overwrite(is_teen, NOT_AT_THIS_AGE)
+    yield "not at this event", _expected_only_at(VISITS[YOUTH])
 
 
-def _youth_interview_rules(instrument: str) -> Iterator[Column]:
+def _youth_interview_rules(instrument: str) -> Rules:
     kind, informant = instrument.split("_")
     is_teen = F.col("db_source") == TEEN
     if informant == "t":
-        yield change(F.col("event_age") < _SELF_REPORT_AGE, {MISSING: NOT_AT_THIS_AGE})
+        yield "too young", change(F.col("event_age") < _SELF_REPORT_AGE, {MISSING: NOT_AT_THIS_AGE})
     if kind == "mood":
-        yield change(F.col("event_date") < _MOOD_SUPPLEMENT_START, {MISSING: NOT_EXPECTED})
+        yield "not yet in use", change(F.col("event_date") < _MOOD_SUPPLEMENT_START, {MISSING: NOT_EXPECTED})
     declared = ticked(_INTERVIEWS_DECLARED) & (is_teen | ticked(_INFORMANT_DECLARED[informant]))
-    yield _excuse(declared, PERMANENTLY_MISSING)
+    yield "declared missing", _excuse(declared, PERMANENTLY_MISSING)
     if informant == "p":
-        yield overwrite(is_teen, NOT_AT_THIS_AGE)
-    yield _expected_only_at(VISITS[YOUTH])
+        yield "not for teens", overwrite(is_teen, NOT_AT_THIS_AGE)
+    yield "not at this event", _expected_only_at(VISITS[YOUTH])
+
 
+def _rules(study: str, instrument: str) -> dict[str, Column]:
+    if study == ADULT:
+        return dict(_adult_rules(instrument))
+    return dict(_youth_interview_rules(instrument) if instrument in YOUTH_INTERVIEWS else _youth_test_rules(instrument))
 
-def _youth_rules(instrument: str) -> Iterator[Column]:
-    return _youth_interview_rules(instrument) if instrument in YOUTH_INTERVIEWS else _youth_test_rules(instrument)
 
+def _start(instrument: str) -> Column:
+    return F.when(F.col(f"found_{instrument}"), FOUND).otherwise(MISSING)
 
-def _with_statuses(
-    events: DataFrame, tables: StudyTables, instruments: Sequence[str], rules: Callable[[str], Iterator[Column]]
-) -> DataFrame:
+
+def _with_evidence(events: DataFrame, tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
+    """Add ``found_<instrument>`` and ``patch_<instrument>``, with a few joins however many instruments there are."""
+    by_pin = [name for name in instruments if study == YOUTH and name in _BATTERY_ROLES.values()]
+    by_visit = [name for name in instruments if name not in by_pin]
     correctable = [name for name in instruments if name not in YOUTH_INTERVIEWS]
+    if by_visit:
+        events = with_presence(events, tables, by_visit)
     if correctable:
         events = with_patches(events, tables.corrections("status"), VISIT_KEY, "instrument", correctable)
-    statuses = {
-        status_column(name): apply_rules(F.when(F.col(f"found_{name}"), FOUND).otherwise(MISSING), list(rules(name)))
-        for name in instruments
-    }
-    return events.withColumns(statuses).drop(*[f"{use}_{name}" for use in ("found", "patch") for name in instruments])
-
-
-def with_adult_statuses(
-    events: DataFrame, tables: StudyTables, instruments: Sequence[str] = ADULT_INSTRUMENTS
-) -> DataFrame:
-    """Add ``status_<instrument>`` to adult event rows."""
-    return _with_statuses(with_presence(events, tables, instruments), tables, instruments, _adult_rules)
-
-
-def with_youth_statuses(
-    events: DataFrame, tables: StudyTables, instruments: Sequence[str] = (*YOUTH_TESTS, *YOUTH_INTERVIEWS)
-) -> DataFrame:
-    """Add ``status_<instrument>`` to youth event rows. The batteries bring ``parent_pin`` and ``gap_days`` along."""
-    others = [name for name in instruments if not name.startswith("battery")]
-    if others:
-        events = with_presence(events, tables, others)
-    if len(others) < len(instruments):
-        found = {"child_found": "found_battery", "parent_found": "found_battery_parent"}
+    if by_pin:
+        found = {f"{role}_found": f"found_{name}" for role, name in _BATTERY_ROLES.items()}
         events = with_batteries(events, tables).withColumnsRenamed(found)
-    return _with_statuses(events, tables, instruments, _youth_rules)
+    return events
+
+
+def with_statuses(events: DataFrame, tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
+    """Add ``status_<instrument>`` to a study's event rows. Youths' batteries bring ``parent_pin`` and ``gap_days``."""
+    statuses = {status_column(name): apply_rules(_start(name), _rules(study, name).values()) for name in instruments}
+    return _with_evidence(events, tables, study, instruments).withColumns(statuses)
 
 
 def statuses_of(tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
     """A study's event rows with one status column per instrument."""
-    events = adult_event_rows(tables) if study == ADULT else youth_event_rows(tables)
-    with_statuses = with_adult_statuses if study == ADULT else with_youth_statuses
-    return with_statuses(events, tables, instruments) if instruments else events
+    return with_statuses(event_rows(tables, study), tables, study, instruments)
 
 
-def per_instrument(events: DataFrame, instruments: Sequence[str]) -> DataFrame:
-    """Turn status columns into rows with ``instrument`` and ``status``."""
+def coverage_of(tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
+    """A study's event rows, once for each ``instrument`` with its ``status``."""
     pairs = ", ".join(f"'{name}', {status_column(name)}" for name in instruments)
+    events = statuses_of(tables, study, instruments)
     return events.selectExpr("*", f"stack({len(instruments)}, {pairs}) AS (instrument, status)")
 
 
-def coverage_of(tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
-    """A study's event rows, once for each instrument with its status."""
-    return per_instrument(statuses_of(tables, study, instruments), instruments)
+def explained_coverage(tables: StudyTables, study: str) -> DataFrame:
+    """Like ``coverage_of`` for all of a study's instruments, with the name of the deciding rule as ``reason``."""
+    events = _with_evidence(event_rows(tables, study), tables, study, INSTRUMENTS[study])
+    outcomes = [trace_rules(_start(name), _rules(study, name)) for name in INSTRUMENTS[study]]
+    traced = events.select("*", F.posexplode(F.array(*outcomes)).alias("position", "outcome"))
+    return traced.withColumns(
+        {"instrument": name_at(INSTRUMENTS[study]), "status": F.col("outcome.value"), "reason": F.col("outcome.step")}
+    )
 
 
 def adult_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from visitbook.functions.dates import age_in_months, age_in_years, quarter_befor
 from visitbook.functions.ids import make_pin
 from visitbook.functions.numbers import capped
 from visitbook.functions.text import tidy
+from visitbook.operators.columns import stack
 from visitbook.operators.events import days_from_first, harmonize_events, is_unanswered
 from visitbook.operators.joins import side_label
 from visitbook.plans.inventory.roster import adult_roster, youth_roster
@@ -125,10 +126,13 @@ def youth_event_rows(tables: StudyTables, roster: DataFrame | None = None) -> Da
     )
 
 
+def event_rows(tables: StudyTables, study: str) -> DataFrame:
+    return adult_event_rows(tables) if study == ADULT else youth_event_rows(tables)
+
+
 def spine(tables: StudyTables) -> DataFrame:
     """The events of both studies, with the subject's ``dob``."""
-    columns = [*SPINE_COLUMNS, "dob"]
-    return adult_event_rows(tables, carry=()).select(columns).unionByName(youth_event_rows(tables).select(columns))
+    return stack(event_rows(tables, study).select(*SPINE_COLUMNS, "dob") for study in protocol.STUDIES)
 
 
 def open_age() -> Column:

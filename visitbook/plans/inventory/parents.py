@@ -7,12 +7,13 @@ from visitbook.functions.basics import nulls_last
 from visitbook.functions.dates import elapsed_days
 from visitbook.functions.ids import leading_id, make_pin
 from visitbook.functions.text import is_filled
-from visitbook.operators.joins import join_roles
+from visitbook.operators.joins import join_lookup
 from visitbook.plans.instruments.battery import battery_pins
 from visitbook.plans.inventory.corrections import with_latest_correction
 from visitbook.plans.inventory.events import adult_event_rows, youth_event_rows
 from visitbook.protocol import TEEN
 from visitbook.sources.tables import StudyTables
+from visitbook.workspace import reusable
 
 _IS_CHILD_VISIT = f"pin IS NOT NULL AND db_source != '{TEEN}'"
 
@@ -26,9 +27,15 @@ def with_parent_pin(events: DataFrame, tables: StudyTables) -> DataFrame:
 
 def with_batteries(events: DataFrame, tables: StudyTables) -> DataFrame:
     """Add to youth events whether and when child and parent took the battery, and the ``gap_days`` between."""
-    pinned = with_parent_pin(events, tables).withColumn("child_pin", F.col("pin"))
-    taken = battery_pins(tables["battery_scores"]).selectExpr("pin", "true AS found", "first_finished AS finished")
-    return join_roles(pinned, taken, "pin", ["child", "parent"]).withColumns(
+    taken = reusable(battery_pins(tables["battery_scores"]).where(F.isnotnull("pin")))
+
+    def taken_by(role: str) -> DataFrame:
+        return taken.selectExpr(f"pin AS {role}_pin", f"true AS {role}_found", f"first_finished AS {role}_finished")
+
+    # Any number of children may share a parent's pin, whereas a child's is unique.
+    joined = join_lookup(with_parent_pin(events, tables), taken_by("parent"), ["parent_pin"])
+    joined = joined.withColumn("child_pin", make_pin("subject", "event")).join(taken_by("child"), "child_pin", "left")
+    return joined.withColumns(
         {
             "child_found": F.isnotnull("child_found"),
             "parent_found": F.isnotnull("parent_found"),
@@ -41,10 +48,10 @@ def known_ids(tables: StudyTables) -> DataFrame:
     """Every ``id`` that the inventories mention, with ``is_subject`` and ``is_parent``."""
     youths = with_parent_pin(youth_event_rows(tables), tables)
     ids = F.array("subject", "parent_at_v1", "parent_at_visit", leading_id("parent_pin"))
-    mentions = youths.select(F.posexplode(ids).alias("role", "id")).where(is_filled("id"))
+    named = youths.select(F.posexplode(ids).alias("role", "id")).where(is_filled("id"))
     adults = adult_event_rows(tables, carry=()).selectExpr("0 AS role", "subject AS id")
     as_subject = F.col("role") == 0
-    per_id = mentions.unionByName(adults).groupBy("id")
+    per_id = named.unionByName(adults).groupBy("id")
     return per_id.agg(F.max(as_subject).alias("is_subject"), F.max(~as_subject).alias("is_parent"))
 
 

@@ -9,7 +9,7 @@ from visitbook.functions.basics import any_of
 from visitbook.functions.codes import recode
 from visitbook.functions.ids import head, tail, visit_code
 from visitbook.functions.text import is_filled, mentions, trimmed
-from visitbook.operators.columns import stack
+from visitbook.operators.columns import stack, with_computed
 from visitbook.plans.instruments import records
 from visitbook.plans.instruments.battery import battery_pins
 from visitbook.plans.instruments.interviews import ADULT_INTERVIEW_EVENTS, usable_interviews
@@ -30,12 +30,9 @@ def _battery(tables: StudyTables) -> DataFrame:
 
 def _tests(tables: StudyTables) -> DataFrame:
     usable = tables["test_records"].where(records.is_usable() & ~records.is_superseded())
-    return usable.where(F.col("source").isin(*records.SOURCES)).select(
-        F.col("source").alias("instrument"),
-        trimmed("subject_id").alias("subject"),
-        visit_code("visit").alias("event"),
-        F.lit(1).alias("row_count"),
-    )
+    placed = with_computed(usable.where(F.col("source").isin(*records.SOURCES)), "event", visit_code("visit"))
+    placed = placed.withColumn("subject", trimmed("subject_id"))
+    return placed.selectExpr("source AS instrument", "subject", "event", "1 AS row_count")
 
 
 def _adult_interviews(tables: StudyTables) -> DataFrame:

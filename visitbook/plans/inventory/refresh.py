@@ -7,9 +7,10 @@ from visitbook.functions.ids import head, tail
 from visitbook.operators.columns import conform
 from visitbook.operators.joins import join_lookup, keep_listed
 from visitbook.plans.instruments.battery import battery_pins
-from visitbook.plans.inventory.coverage import with_adult_statuses
+from visitbook.plans.inventory.coverage import with_statuses
 from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows
 from visitbook.plans.inventory.roster import adult_roster
+from visitbook.protocol import ADULT
 from visitbook.sources.folders import Folder
 from visitbook.sources.stored_table import StoredTable
 from visitbook.sources.tables import SCHEMAS, StudyTables
@@ -56,7 +57,7 @@ class BatteryStatuses:
         return self._table.changes()
 
     def _statuses(self, events: DataFrame, tables: StudyTables) -> DataFrame:
-        return with_adult_statuses(events, tables, ["battery"]).selectExpr(*self.KEY, "status_battery AS status")
+        return with_statuses(events, tables, ADULT, ["battery"]).selectExpr(*self.KEY, "status_battery AS status")
 
 
 def refresh_battery_statuses(

@@ -119,6 +119,12 @@ def flagged_ids(tables: StudyTables, *studies: str) -> DataFrame:
     return latest.select("source_db", "subject_id", subject.alias("subject"), flag.alias("flag"), "record_id", "age")
 
 
+def excluded_subjects(tables: StudyTables) -> DataFrame:
+    """Each ``subject`` whose only records are flagged ones."""
+    flagged = flagged_ids(tables, *STUDIES).select("subject").where("subject != ''").distinct()
+    return flagged.join(whole_roster(tables), "subject", "left_anti")
+
+
 def subject_roster(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
 ) -> DataFrame:

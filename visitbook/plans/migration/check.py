@@ -111,8 +111,8 @@ def report_migration(migration: Migration, fields: DataFrame | None, snapshots:
         reports.append(partial(report, fields, "migration_fields", measure, "change"))
     whole_rows = partial(
         snapshots.write_all,
-        migration_rows_dropped=migration.old.join(migration.new, keys, "left_anti"),
-        migration_rows_added=migration.new.join(migration.old, keys, "left_anti"),
+        migration_rows_dropped=compare.rows_only_in(migration.old, migration.new, keys),
+        migration_rows_added=compare.rows_only_in(migration.new, migration.old, keys),
     )
     *findings, _ = run_together(spark, [*reports, whole_rows])
     sizes = [labels_table(spark, "measure", [name]).withColumn("n", F.lit(n)) for name, n in row_counts.items()]

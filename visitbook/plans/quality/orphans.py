@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from visitbook.functions.basics import holds
 from visitbook.functions.ids import clean_pin, head, is_flagged
 from visitbook.functions.text import tidy, trimmed
+from visitbook.operators.columns import with_computed
 from visitbook.operators.joins import drop_listed, join_lookup, keep_listed, mark_listed, side_label
 from visitbook.operators.profile import count_where
 from visitbook.plans.inventory.events import VISIT_KEY, spine, withdrawals
 from visitbook.plans.inventory.imaging import staged_sessions
 from visitbook.plans.inventory.parents import known_ids
 from visitbook.plans.inventory.presence import presence
-from visitbook.plans.inventory.roster import baseline_rows, flagged_ids, whole_roster
+from visitbook.plans.inventory.roster import baseline_rows, excluded_subjects, flagged_ids
 from visitbook.protocol import CHILD, PARENT, STUDIES, YOUTH
 from visitbook.sources.tables import StudyTables
 from visitbook.workspace import materialize
@@ -45,15 +46,14 @@ def orphan_visits(spark: SparkSession, input_dir: str) -> DataFrame:
 def flagged_subject_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the instrument rows still held for each withdrawn or excluded subject."""
     tables = StudyTables(spark, input_dir)
-    flagged = flagged_ids(tables, *STUDIES).select("subject").where("subject != ''").distinct()
-    subjects = flagged.join(whole_roster(tables), "subject", "left_anti")
+    subjects = excluded_subjects(tables)
     owners = {
         "item_rows": ("battery_items", head(clean_pin("pin"))),
         "score_rows": ("battery_scores", head(clean_pin("pin"))),
         "test_rows": ("test_records", trimmed(head("subject_id"))),
     }
     for name, (table, owner) in owners.items():
-        counts = tables[table].groupBy(owner.alias("subject")).agg(F.count("*").alias(name))
+        counts = with_computed(tables[table], "subject", owner).groupBy("subject").agg(F.count("*").alias(name))
         subjects = subjects.join(counts, "subject", "left")
     return subjects.fillna(0)
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from visitbook.functions.basics import any_of, holds
 from visitbook.functions.codes import recode
-from visitbook.functions.ids import clean_pin, head, leading_id, tail, visit_code
+from visitbook.functions.ids import head, leading_id, tail, visit_code
 from visitbook.functions.text import is_filled, mentions, tidy, trimmed
 from visitbook.operators.columns import columns_matching, null_empty_text
 from visitbook.operators.joins import drop_listed, join_lookup, mark_listed
+from visitbook.plans.instruments.battery import with_clean_pin
 from visitbook.plans.instruments.records import is_confirmed_usable, is_usable
 from visitbook.plans.inventory.events import VISIT_KEY, withdrawals
 from visitbook.plans.release.inventories import Inventories
@@ -55,15 +56,15 @@ def released_battery_rows(tables: StudyTables, table: str, pins: DataFrame) -> D
     """The rows of ``battery_scores`` or ``battery_items`` that have an allowed pin and are on protocol."""
     own = RELEASED_COLUMNS[table]
     rows = null_empty_text(tables[table].where(_is_on_protocol()).select("study", "site", "pin", *own), keep=["pin"])
-    cleaned = rows.withColumns({"pin": clean_pin("pin"), "inst": recode("inst", MISSPELT_TESTS)})
-    allowed = join_lookup(cleaned, pins, ["pin"], "left_semi")
+    allowed = join_lookup(with_clean_pin(rows), pins, ["pin"], "left_semi")
+    allowed = allowed.withColumn("inst", recode("inst", MISSPELT_TESTS))
     return allowed.select("study", "site", head("pin").alias("subject"), tail("pin").alias("event"), "pin", *own)
 
 
 def battery_dataset(inventories: Inventories, table: str) -> Dataset:
     """One of the battery's two tables, with a report of its rows and pins before and after the cut."""
     tables, pins = inventories.tables, allowed_pins(inventories)
-    per_pin = tables[table].groupBy("study", clean_pin("pin").alias("pin"))
+    per_pin = with_clean_pin(tables[table]).groupBy("study", "pin")
     counts = per_pin.agg(F.count("*").alias("rows"), F.count_if(_is_on_protocol()).alias("on_protocol"))
     released = F.when(F.col("allowed"), F.col("on_protocol")).otherwise(0)
     report = mark_listed(counts, pins, ["pin"], "allowed").groupBy("study").agg(

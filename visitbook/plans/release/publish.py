@@ -8,13 +8,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import column, constant
 from visitbook.operators.checks import CheckFailed
 from visitbook.operators.columns import drop_columns, unpack
-from visitbook.sources.files import csv_header, write_csv
+from visitbook.sources.files import scan_csv, write_csv
 from visitbook.sources.folders import Folder
 from visitbook.sources.snapshots import OPEN, RESTRICTED, Snapshots
 from visitbook.sources.tables import StudyTables
@@ -134,14 +134,12 @@ def _write_both_tiers(dataset: Dataset, snapshots: Snapshots) -> None:
                 raise CheckFailed(f"The tiers of {dataset.name} ({part}) hold different rows")
 
 
-def _write_part(dataset: Dataset, part: str, tier: str, version: Folder) -> dict:
-    """Write one folder of files, and return the count and a checksum of the rows that went into it."""
+def _write_part(dataset: Dataset, part: str, tier: str, version: Folder) -> Row:
+    """Write one folder of files and read it back. Returns the count and a checksum of the visits that it holds."""
     folder = version / f"{dataset.split_by}={part}"
-    seen = Observation()
-    checksum = F.sum(F.xxhash64("subject", "event").cast("decimal(38,0)"))
-    write_csv(dataset.files(part, tier).observe(seen, F.count("*").alias("rows"), checksum.alias("sum")), folder.path)
-    if tier == OPEN:
-        leaked = set(csv_header(folder.spark, folder.path)) & set(dataset.layouts[part].withheld)
-        if leaked:
-            raise CheckFailed(f"The open files of {dataset.name} hold the withheld columns {sorted(leaked)}")
-    return seen.get
+    write_csv(dataset.files(part, tier), folder.path)
+    written = scan_csv(folder.spark, folder.path)
+    leaked = set(written.columns) & set(dataset.layouts[part].withheld)
+    if tier == OPEN and leaked:
+        raise CheckFailed(f"The open files of {dataset.name} hold the withheld columns {sorted(leaked)}")
+    return written.agg(F.count("*"), F.sum(F.xxhash64("subject", "event").cast("decimal(38,0)"))).first()

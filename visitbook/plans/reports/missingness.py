@@ -51,9 +51,8 @@ def youth_missingness_report(
 
     Which instruments a youth gets depends on age, so, unlike for adults, only expected data counts in the total.
     """
-    instruments = (*protocol.YOUTH_TESTS, *protocol.YOUTH_INTERVIEWS)
-    expected = coverage_of(StudyTables(spark, input_dir), YOUTH, instruments).where(~F.col("status").isin(*_NOT_DUE))
-    shares = _missing_shares(expected, YOUTH, report_date, grace_days)
+    coverage = coverage_of(StudyTables(spark, input_dir), YOUTH, protocol.INSTRUMENTS[YOUTH])
+    shares = _missing_shares(coverage.where(~F.col("status").isin(*_NOT_DUE)), YOUTH, report_date, grace_days)
     return Snapshots(spark, output_dir, report_date).report(shares, "youth_missingness")
 
 

@@ -97,6 +97,7 @@ YOUTH_ETHNIC_LABELS = dict(zip(("1", "0", "9"), ETHNIC_GROUPS))
 ADULT_INSTRUMENTS = ("battery", "cognitive", "q", "interview")
 YOUTH_TESTS = ("battery", "battery_parent", "cognitive", "task", "q")
 YOUTH_INTERVIEWS = ("interview_t", "interview_p", "mood_t", "mood_p")
+INSTRUMENTS = {ADULT: ADULT_INSTRUMENTS, YOUTH: (*YOUTH_TESTS, *YOUTH_INTERVIEWS)}
 
 # Statuses that the rules give. Corrections may give others, such as NE TICKET, NE X, SEE CR and SEE DOUBLE.
 FOUND = "YES"

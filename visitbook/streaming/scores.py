@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from visitbook.functions.basics import holds
 from visitbook.functions.dates import elapsed_days, read_time
 from visitbook.functions.ids import clean_pin, head, tail
+from visitbook.operators.columns import with_computed
 from visitbook.protocol import ALL_VISITS, GRACE_DAYS
 from visitbook.sources.stored_table import StoredTable
 from visitbook.sources.tables import StudyTables
@@ -22,8 +23,8 @@ def stream_battery_presence(
     """
     output = output_folder(spark, output_dir)
     uploads = read_uploads(StudyTables(spark, input_dir), "battery_scores", bytes_per_batch)
-    pin = clean_pin("pin")
-    placed = uploads.withColumns({"subject": head(pin), "event": tail(pin)})
+    cleaned = with_computed(uploads, "clean_pin", clean_pin("pin"))
+    placed = cleaned.withColumns({"subject": head("clean_pin"), "event": tail("clean_pin")})
     names_visit = holds((F.col("subject") != "") & F.col("event").isin(*ALL_VISITS))
 
     table = StoredTable(output / "tables" / "battery_presence", ["subject", "event", "inst"])
@@ -52,7 +53,7 @@ def stream_daily_site_activity(
     """Keep each site's number of tests per day current, with how many were uploaded after the grace period."""
     output = output_folder(spark, output_dir)
     uploads = read_uploads(StudyTables(spark, input_dir), "battery_scores", bytes_per_batch)
-    dated = uploads.withColumn("finished", read_time("date_finished")).where(F.isnotnull("finished"))
+    dated = with_computed(uploads, "finished", read_time("date_finished")).where(F.isnotnull("finished"))
     delay = elapsed_days("finished", "uploaded_at")
 
     table = StoredTable(output / "tables" / "daily_site_activity", ["study", "site", "test_day"])
