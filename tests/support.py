@@ -5,11 +5,49 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from visitbook.sources.tables import SCHEMAS
 
 
+class SmallStudy:
+    """A study of a few made-up rows. Columns that a row does not name are null, and row numbers are filled in."""
+
+    _NUMBERED = {
+        "test_records": "row_no",
+        "crosswalks": "row_no",
+        "exclusion_lists": "row_no",
+        "corrections": "seq",
+        "youth_interviews": "record_id",
+    }
+
+    def __init__(self, folder: Path):
+        self._folder = folder
+        self._rows: dict[str, list[dict]] = {table: [] for table in SCHEMAS}
+
+    def add(self, table: str, **cells: object) -> None:
+        if table in self._NUMBERED:
+            cells.setdefault(self._NUMBERED[table], len(self._rows[table]) + 1)
+        self._rows[table].append(cells)
+
+    def write(self) -> str:
+        self._folder.mkdir(exist_ok=True)
+        for table, rows in self._rows.items():
+            schema = to_arrow_schema(SCHEMAS[table])
+            for name in sorted({name for row in rows for name in row} - set(schema.names)):
+                schema = schema.append(pa.field(name, pa.string()))
+            pq.write_table(pa.Table.from_pylist(rows, schema), self._folder / f"{table}.parquet")
+        return str(self._folder)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the study's tables in a folder."""
     with duckdb.connect() as connection:

@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.default is not None:
                 option = {**option, "default": parameter.default, "help": "default: %(default)s"}
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
-        command.add_argument("--result", help="write the returned table to this new Parquet folder instead of showing it")
+        command.add_argument("--result", help="a new Parquet folder for the returned table, which is else shown")
     return parser
 
 

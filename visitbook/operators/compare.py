@@ -5,14 +5,14 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitbook.functions.basics import column, constant, holds, quoted, text_array
+from visitbook.functions.basics import column, holds, quoted, text_array
 from visitbook.functions.numbers import read_number, rounded
 from visitbook.functions.text import is_filled, single_line
 from visitbook.operators.columns import as_text, name_at, stack, with_computed
 from visitbook.operators.joins import join_lookup, join_sides
 from visitbook.workspace import reusable
 
-BOTH, OLD_ONLY, NEW_ONLY = SIDES = ("both", "old_only", "new_only")
+OLD_ONLY, NEW_ONLY = "old_only", "new_only"
 
 
 def schema_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from visitbook.operators.joins import mark_listed
 from visitbook.plans.inventory.coverage import statuses_of
 from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows
 from visitbook.plans.release.databases import adult_export_dataset
-from visitbook.plans.release.instruments import allowed_pins, released_battery_rows
+from visitbook.plans.release.instruments import released_battery_rows
 from visitbook.plans.release.inventories import Inventories
 from visitbook.protocol import ADULT, FREEZE_DATE, REMOTE_VISIT, VISITS, YOUTH
 from visitbook.sources.dictionary import Field
@@ -74,9 +74,10 @@ def covid_score_extract(
     """
     tables = StudyTables(spark, input_dir)
     adults = materialize(statuses_of(tables, ADULT, ["battery"]).select(*VISIT_KEY, "pin", "status_battery"))
-    inventories = Inventories(tables, {ADULT: adults, YOUTH: statuses_of(tables, YOUTH, ["battery", "battery_parent"])})
-    released = released_battery_rows(tables, "battery_scores", allowed_pins(inventories))
-    scores = released.where((F.col("study") == ADULT) & (F.col("inst") == test)).withColumnRenamed("event", "source_event")
+    youths = statuses_of(tables, YOUTH, ["battery", "battery_parent"])
+    released = released_battery_rows(Inventories(tables, {ADULT: adults, YOUTH: youths}), "battery_scores")
+    scores = released.withColumnRenamed("event", "source_event")
+    scores = scores.where((F.col("study") == ADULT) & (F.col("inst") == test))
     if subjects is not None:
         scores = scores.where(F.col("subject").isin(*subjects))
 

@@ -53,7 +53,8 @@ def _with_risk(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 def _fit(counts: DataFrame) -> LogisticRegressionModel:
     observed = counts.selectExpr(*_FACTORS, "double(missing) AS label", "double(visits) AS weight")
-    prior = counts.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", f"{_PRIOR_WEIGHT}D AS weight")
+    outcomes = counts.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr("double(id) AS label", f"double({_PRIOR_WEIGHT}) AS weight")
     return LogisticRegression(weightCol="weight", regParam=_SHRINKAGE).fit(_with_features(stack([observed, prior])))
 
 
@@ -86,12 +87,12 @@ def missing_battery_risk(
     """
     tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
     joined = _visits(tables).join(battery_pins(tables["battery_scores"]), "pin", "left")
-    held_out = F.substring("subject", -1, 1).isin("0", "5")
-    visits = materialize(joined.select("pin", held_out.alias("held_out"), F.isnull("row_count").alias("missing"), *_FACTORS))
+    held_out = F.substring("subject", -1, 1).isin("0", "5").alias("held_out")
+    visits = materialize(joined.select("pin", held_out, F.isnull("row_count").alias("missing"), *_FACTORS))
     counts = materialize(visits.groupBy("held_out", "missing", *_FACTORS).agg(F.count("*").alias("visits")))
     with snapshots.versions(MODEL_NAME).writing() as version:
         _fit(counts.where("NOT held_out")).save(version.path)
-    # A freshly fitted model drags its training summary, and with it the session, into every task. A loaded one does not.
+    # Unlike a loaded model, a freshly fitted one takes its training summary, and so the session, into every task.
     model = LogisticRegressionModel.load(version.path)
     snapshots.write_all(**_evaluation(_with_risk(counts, model)))
     return _with_risk(visits, model).drop(*_FACTORS)
@@ -102,4 +103,5 @@ def score_battery_risk(
 ) -> DataFrame:
     """Give the current visits their risk under the model that was saved in the output folder on the given date."""
     saved = Snapshots(spark, output_dir, snapshot_date).versions(MODEL_NAME).current()
-    return _with_risk(_visits(StudyTables(spark, input_dir)), LogisticRegressionModel.load(saved.path)).select("pin", "risk")
+    scored = _with_risk(_visits(StudyTables(spark, input_dir)), LogisticRegressionModel.load(saved.path))
+    return scored.select("pin", "risk")

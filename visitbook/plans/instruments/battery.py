@@ -73,9 +73,9 @@ def irregular_pins(spark: SparkSession, input_dir: str) -> DataFrame:
         .when(~head("pin").rlike(rf"\A{ID_PATTERN}\z"), "bad_subject")
         .otherwise("odd_event")
     )
-    guess = classify("pin", _EVENT_HINTS)
+    guess = classify("pin", _EVENT_HINTS).alias("guessed_event")
     irregular = pins.where(~is_regular_pin(F.col("pin")))
-    return irregular.select("pin", problem.alias("problem"), guess.alias("guessed_event"), "row_count", "first_finished")
+    return irregular.select("pin", problem.alias("problem"), guess, "row_count", "first_finished")
 
 
 def instrument_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,15 +91,14 @@ def item_score_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """List tests whose score row and item rows disagree, or that only one of the two tables has."""
     tables = StudyTables(spark, input_dir)
 
-    def per_test(table: str, *totals: Column) -> DataFrame:
-        return _identified(tables[table].drop("uploaded_at").distinct()).groupBy("pin", "inst").agg(*totals)
+    def per_test(rows: DataFrame, side: str, items: Column, score: str) -> DataFrame:
+        tests = _identified(rows.drop("uploaded_at").distinct()).groupBy("pin", "inst")
+        return tests.agg(F.sum(items).alias(f"{side}_items"), F.sum(finite(score)).alias(f"{side}_score"))
 
     # Composite scores have no items of their own.
-    tables = tables.replacing(battery_scores=tables["battery_scores"].where(F.isnotnull("item_count")))
-    declared = per_test(
-        "battery_scores", F.sum("item_count").alias("declared_items"), F.sum(finite("raw_score")).alias("declared_score")
-    )
-    found = per_test("battery_items", F.count("*").alias("found_items"), F.sum(finite("score")).alias("found_score"))
+    scores = tables["battery_scores"].where(F.isnotnull("item_count"))
+    declared = per_test(scores, "declared", F.col("item_count"), "raw_score")
+    found = per_test(tables["battery_items"], "found", F.lit(1), "score")
     problem = (
         F.when(F.col("side") != "both", F.col("side"))
         .when(F.col("declared_items") != F.col("found_items"), "count_differs")

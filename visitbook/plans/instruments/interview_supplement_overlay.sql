@@ -1,5 +1,6 @@
 WITH joined AS (
-    SELECT record_id, left(column_name, 4) AS kind, string_agg(coalesce(answer, ''), '|' ORDER BY column_name) AS answers
+    SELECT record_id, left(column_name, 4) AS kind,
+        string_agg(coalesce(answer, ''), '|' ORDER BY column_name) AS answers
     FROM interview_answers
     GROUP BY ALL
 )

@@ -89,5 +89,7 @@ def overlay_blank_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         "position", is_filled("value").alias("had"), is_filled(F.get("after", F.col("position"))).alias("has")
     )
     had, has = F.col("had"), F.col("has")
-    counts = count_where(cells, ["position"], blanks_before=~had, blanks_after=~has, filled=has & ~had, emptied=had & ~has)
+    counts = count_where(
+        cells, ["position"], blanks_before=~had, blanks_after=~has, filled=has & ~had, emptied=had & ~has
+    )
     return with_zeros(counts.withColumn("column_name", name_at(names)).drop("position"), "column_name", names)

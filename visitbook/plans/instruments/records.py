@@ -42,6 +42,6 @@ def cleaning_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
 def duplicate_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List all usable records of visits that were entered more than once, telling copies from conflicts."""
     records = StudyTables(spark, input_dir)["test_records"].where(is_usable())
-    content = F.struct(*[name for name in records.columns if name != "row_no"]).alias("content")
-    keyed = records.select("row_no", "source", tidy("subject_id").alias("subject"), tidy("visit").alias("visit"), content)
+    content = F.struct(*[name for name in records.columns if name != "row_no"])
+    keyed = records.withColumn("content", content).withColumns({"subject": tidy("subject_id"), "visit": tidy("visit")})
     return repeated_rows(keyed, ["source", "subject", "visit"], "row_no", F.col("content"))

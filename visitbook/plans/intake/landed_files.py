@@ -60,7 +60,8 @@ def pool_site_scores(spark: SparkSession, manifest: str, output_dir: str | None
     ``manifest`` is a CSV file with ``entry_no``, ``study``, ``site`` and ``path``. Sites leave older exports lying
     around, so only the first entry per study and site is read. The files may order their columns differently.
     """
-    listed = scan_manifest(scan_csv(spark, manifest, _MANIFEST), ["study", "site"], "entry_no", SCHEMAS["battery_scores"])
+    entries = scan_csv(spark, manifest, _MANIFEST)
+    listed = scan_manifest(entries, ["study", "site"], "entry_no", SCHEMAS["battery_scores"])
     pooled = _store(listed.fillna("", ["study", "site"]), "battery_scores", output_dir, ["study"])
     return pooled.withColumn("finished", read_time("date_finished")).groupBy("study", "site").agg(
         F.count("*").alias("row_count"),

@@ -14,7 +14,8 @@ WITH expected AS MATERIALIZED (
             WHEN 'interview' THEN misscat___8 END = '1' AS declared
     FROM expected
 ), excused AS (
-    SELECT *, CASE WHEN declared AND s2 = 'NO' THEN 'NE PM' WHEN declared AND s2 = 'YES' THEN 'YES BUT' ELSE s2 END AS s3
+    SELECT *, CASE WHEN declared AND s2 = 'NO' THEN 'NE PM' WHEN declared AND s2 = 'YES' THEN 'YES BUT'
+        ELSE s2 END AS s3
     FROM registered
 ), corrected AS (
     SELECT *, list_reduce(

@@ -116,19 +116,18 @@ def with_archived_interviews(events: DataFrame, tables: StudyTables, earlier: Sn
     return carried.withColumns(statuses).drop("admitted_late")
 
 
-def checked(inventory: DataFrame, study: str) -> DataFrame:
-    """The inventory, computed once and known to have one row per key."""
-    inventory = materialize(inventory)
+def checked_inventory(tables: StudyTables, study: str, earlier: Snapshots | None = None) -> DataFrame:
+    """A study's inventory, computed once and known to have one row per key."""
+    inventory = materialize(adult_inventory(tables) if study == ADULT else youth_inventory(tables, earlier))
     require_unique(inventory, _KEYS[study], f"the {study} inventory")
     return inventory
 
 
-def _write_snapshots(inventory: DataFrame, study: str, snapshots: Snapshots) -> DataFrame:
-    full = checked(inventory, study)
-    columns = INVENTORY_COLUMNS[study]
-    slim = full.withColumn("study", F.lit(study)).withColumn("event_age", open_age()).select(columns).drop("event_date")
+def _write_snapshots(full: DataFrame, study: str, snapshots: Snapshots) -> DataFrame:
+    coarse = full.withColumn("study", F.lit(study)).withColumn("event_age", open_age())
+    slim = coarse.select(INVENTORY_COLUMNS[study]).drop("event_date")
     snapshots.write_all(**{snapshot_name(study): full, f"{snapshot_name(study)}_slim": slim})
-    return full.select(columns)
+    return full.select(INVENTORY_COLUMNS[study])
 
 
 def _unknown_adult_ids(tables: StudyTables) -> DataFrame:
@@ -147,9 +146,8 @@ def adult_inventory_build(
     above 90, and the lists ``flagged_adults`` and ``unknown_adult_ids``.
     """
     tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
-    inventory = adult_inventory(tables)
     actions = [
-        lambda: _write_snapshots(inventory, ADULT, snapshots),
+        lambda: _write_snapshots(checked_inventory(tables, ADULT), ADULT, snapshots),
         lambda: snapshots.write(flagged_ids(tables, ADULT), "flagged_adults"),
         lambda: snapshots.write(_unknown_adult_ids(tables), "unknown_adult_ids"),
     ]
@@ -170,9 +168,9 @@ def youth_inventory_build(
     day's snapshot in the output folder, and the interview table is not read.
     """
     tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
-    inventory = youth_inventory(tables, snapshots.on(earlier_date) if earlier_date else None)
+    earlier = snapshots.on(earlier_date) if earlier_date else None
     actions = [
-        lambda: _write_snapshots(inventory, YOUTH, snapshots),
+        lambda: _write_snapshots(checked_inventory(tables, YOUTH, earlier), YOUTH, snapshots),
         lambda: snapshots.write(flagged_ids(tables, YOUTH), "flagged_youths", split_by="source_db"),
     ]
     return run_together(spark, actions)[0]

@@ -7,7 +7,8 @@ WITH listed AS (
             WHEN event_name = 'visit_2_arm_1' THEN ['V2', intake_date, age, visit2]
             WHEN event_name = 'visit_3_arm_1' THEN ['V3', intake_date, age, visit3]
             WHEN event_name = 'covid_2_arm_1' THEN ['Covid2', covidy_dt, covidy_age, visit8, covid_2_complete]
-            WHEN event_name = 'covid_arm_1' AND source_db = 'parent' THEN ['Covid', covid_dt, NULL, visit7, covid_complete]
+            WHEN event_name = 'covid_arm_1' AND source_db = 'parent' THEN ['Covid', covid_dt, NULL, visit7,
+                covid_complete]
             ELSE [event_name]
         END AS facts
     FROM youth_export

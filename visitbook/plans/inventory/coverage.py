@@ -101,13 +101,14 @@ def _remote_summary_rules(instrument: str) -> Rules:
 
     finished = F.col("covid_remote_complete") == _FORM_COMPLETE
     is_final = {"battery": stood_alone, "q": finished, "cognitive": stood_alone | finished}[instrument]
-    skipped = summarised & (tested == _TESTED_REMOTELY) & all_of(F.col(name) == "0" for name in REMOTE_BOXES[instrument])
-    yield "skipped remotely", change(skipped & is_final, {MISSING: PERMANENTLY_MISSING})
+    skipped = (tested == _TESTED_REMOTELY) & all_of(F.col(name) == "0" for name in REMOTE_BOXES[instrument])
+    yield "skipped remotely", change(summarised & skipped & is_final, {MISSING: PERMANENTLY_MISSING})
 
 
 def _adult_rules(instrument: str) -> Rules:
     is_remote = instrument in REMOTE_BOXES
-    yield "not at this event", _expected_only_at([event for event in VISITS[ADULT] if is_remote or event != REMOTE_VISIT])
+    visits = [event for event in VISITS[ADULT] if is_remote or event != REMOTE_VISIT]
+    yield "not at this event", _expected_only_at(visits)
     for code, visit in _REGISTERED_WITH.items():
         combined = (F.col("event") == REMOTE_VISIT) & (F.col("registration") == code)
         yield f"combined with {visit}", _excuse(combined, FILED_UNDER[visit])

@@ -91,8 +91,8 @@ def family_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     # Linking every subject to each family of its person code would be quadratic where many share a code. Linking
     # both the subjects and the families to the code's smallest family connects the same nodes.
     entries = _family_entries(tables)
-    in_use = roster.select("pseudo_guid").distinct()
-    anchors = reusable(entries.groupBy("pseudo_guid").agg(F.min("family_id").alias("anchor")).join(in_use, "pseudo_guid"))
+    smallest = entries.groupBy("pseudo_guid").agg(F.min("family_id").alias("anchor"))
+    anchors = reusable(smallest.join(roster.select("pseudo_guid").distinct(), "pseudo_guid"))
     anchor = node(_FAMILY, "anchor")
     aliases = _alias_pairs(tables).where("left_id != '' AND right_id != ''")
     graph = stack(

@@ -17,7 +17,8 @@ WITH cells AS (
             WHEN NOT teen AND instrument = 'task' AND event_age > 8 THEN 'NE AGE' ELSE 'NO' END AS s2
     FROM started
 ), excused AS (
-    SELECT *, CASE WHEN declared AND s2 = 'NO' THEN 'NE PM' WHEN declared AND s2 = 'YES' THEN 'YES BUT' ELSE s2 END AS s3
+    SELECT *, CASE WHEN declared AND s2 = 'NO' THEN 'NE PM' WHEN declared AND s2 = 'YES' THEN 'YES BUT'
+        ELSE s2 END AS s3
     FROM aged
 )
 SELECT subject, event, instrument,

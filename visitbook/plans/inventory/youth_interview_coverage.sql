@@ -6,7 +6,8 @@ WITH cells AS (
     SELECT subject, event, instrument, informant, teen,
         CASE
             WHEN EXISTS (
-                SELECT 1 FROM usable_interviews i WHERE i.pin = c.pin AND i.informant = c.informant AND supplement = mood
+                SELECT 1 FROM usable_interviews i WHERE i.pin = c.pin AND i.informant = c.informant
+                    AND supplement = mood
             ) THEN 'YES'
             WHEN informant = 'T' AND event_age < 12 THEN 'NE AGE'
             WHEN mood AND event_date < DATE '2020-08-01' THEN 'NE'

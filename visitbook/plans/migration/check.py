@@ -85,12 +85,8 @@ def changed_fields(old: DataFrame, new: DataFrame) -> DataFrame:
 
     one_sided = compare.key_diff(old.select("field_name"), new.select("field_name"), ["field_name"])
     changed = compare.unequal_cells(old, new, ["field_name"], _FIELD_ATTRIBUTES, as_compared)
-    return stack(
-        [
-            one_sided.selectExpr("field_name", "'field_name' AS attribute", "side AS change"),
-            changed.selectExpr("field_name", "column_name AS attribute", "'changed' AS change", "old_value", "new_value"),
-        ]
-    )
+    attributes = changed.withColumnRenamed("column_name", "attribute").withColumn("change", F.lit("changed"))
+    return stack([one_sided.selectExpr("field_name", "'field_name' AS attribute", "side AS change"), attributes])
 
 
 def report_migration(migration: Migration, fields: DataFrame | None, snapshots: Snapshots) -> DataFrame:
@@ -167,8 +163,8 @@ def migration_check(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
 ) -> DataFrame:
     """Check the adult database's migration in full: write a report per kind of finding and return the counts."""
-    tables = StudyTables(spark, input_dir)
-    return report_migration(_adult_migration(tables), _adult_fields(tables), Snapshots(spark, output_dir, snapshot_date))
+    tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
+    return report_migration(_adult_migration(tables), _adult_fields(tables), snapshots)
 
 
 def compare_exports(
@@ -184,10 +180,11 @@ def compare_exports(
     snapshot_date: datetime.date = FREEZE_DATE,
 ) -> DataFrame:
     """Check any migration in full, given two exports as Parquet, CSV or JSON and, if at hand, their dictionaries."""
-    if bool(old_dictionary) != bool(new_dictionary):
+    paths = [path for path in (old_dictionary, new_dictionary) if path]
+    if len(paths) == 1:
         raise ValueError("Give the dictionaries of both versions or of neither")
     schema = text_schema(["field_name", *_FIELD_ATTRIBUTES])
-    dictionaries = [conform(scan_export(spark, path), schema, path) for path in (old_dictionary, new_dictionary) if path]
+    dictionaries = [conform(scan_export(spark, path), schema, path) for path in paths]
     migration = Migration(scan_export(spark, old), scan_export(spark, new), keys, ignore, coarse)
     fields = changed_fields(*dictionaries) if dictionaries else None
     return report_migration(migration, fields, Snapshots(spark, output_dir, snapshot_date))

@@ -3,7 +3,8 @@ WITH attributes AS (
         if(attribute IN ('choices', 'branching_logic', 'field_annotation'), replace(stored, ' ', ''), stored), ''
     ) AS compared
     FROM data_dictionary UNPIVOT INCLUDE NULLS (
-        stored FOR attribute IN (form_name, section_header, field_type, choices, branching_logic, field_annotation, withheld)
+        stored FOR attribute IN (form_name, section_header, field_type, choices, branching_logic, field_annotation,
+            withheld)
     )
 )
 SELECT field_name, 'field_name' AS attribute, if(min(dataset) = 'adult', 'old_only', 'new_only') AS change,

@@ -63,6 +63,7 @@ def parent_child_roster_check(spark: SparkSession, input_dir: str) -> DataFrame:
     is_child, is_parent = F.col("source_db") == CHILD, F.col("source_db") == PARENT
     child = F.when(is_child, F.col("subject_id")).when(is_parent, F.col("child_id"))
     named = baseline_rows(StudyTables(spark, input_dir), YOUTH).withColumn("subject", tidy(child))
-    counts = count_where(named.where(~is_flagged("subject")), ["subject"], child_records=is_child, parent_records=is_parent)
+    unflagged = named.where(~is_flagged("subject"))
+    counts = count_where(unflagged, ["subject"], child_records=is_child, parent_records=is_parent)
     side = side_label(F.col("child_records") > 0, F.col("parent_records") > 0, ("both", "child_only", "parent_only"))
     return counts.select("subject", side.alias("side"), "child_records", "parent_records")

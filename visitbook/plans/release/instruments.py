@@ -42,38 +42,35 @@ _Q_COLUMN_PREFIXES = {ADULT: "verbal_", YOUTH: "matrix_"}
 _ADULT_Q_TEST = "VERBAL"
 
 
-def allowed_pins(inventories: Inventories) -> DataFrame:
-    """Each ``pin`` whose battery data may be released, once."""
-    return materialize(inventories.allowlist().where("kind = 'pin'").selectExpr("id AS pin"))
-
-
 def _is_on_protocol() -> Column:
     test = recode("inst", MISSPELT_TESTS)
     return ~holds(any_of((F.col("study") == study) & test.isin(tests) for study, tests in OFF_PROTOCOL_TESTS.items()))
 
 
-def released_battery_rows(tables: StudyTables, table: str, pins: DataFrame) -> DataFrame:
+def released_battery_rows(inventories: Inventories, table: str) -> DataFrame:
     """The rows of ``battery_scores`` or ``battery_items`` that have an allowed pin and are on protocol."""
     own = RELEASED_COLUMNS[table]
-    rows = null_empty_text(tables[table].where(_is_on_protocol()).select("study", "site", "pin", *own), keep=["pin"])
-    allowed = join_lookup(with_clean_pin(rows), pins, ["pin"], "left_semi")
-    allowed = allowed.withColumn("inst", recode("inst", MISSPELT_TESTS))
+    rows = inventories.tables[table].where(_is_on_protocol()).select("study", "site", "pin", *own)
+    allowed = join_lookup(with_clean_pin(rows), inventories.allowed_pins, ["pin"], "left_semi")
+    allowed = null_empty_text(allowed).withColumn("inst", recode("inst", MISSPELT_TESTS))
     return allowed.select("study", "site", head("pin").alias("subject"), tail("pin").alias("event"), "pin", *own)
 
 
 def battery_dataset(inventories: Inventories, table: str) -> Dataset:
     """One of the battery's two tables, with a report of its rows and pins before and after the cut."""
-    tables, pins = inventories.tables, allowed_pins(inventories)
-    per_pin = with_clean_pin(tables[table]).groupBy("study", "pin")
-    counts = per_pin.agg(F.count("*").alias("rows"), F.count_if(_is_on_protocol()).alias("on_protocol"))
-    released = F.when(F.col("allowed"), F.col("on_protocol")).otherwise(0)
-    report = mark_listed(counts, pins, ["pin"], "allowed").groupBy("study").agg(
-        F.sum("rows").alias("rows_before"),
+    per_pin = with_clean_pin(inventories.tables[table]).groupBy("study", "pin")
+    counts = per_pin.agg(F.count("*").alias("before"), F.count_if(_is_on_protocol()).alias("on_protocol"))
+    after = F.when(F.col("allowed"), F.col("on_protocol")).otherwise(0)
+    counts = materialize(mark_listed(counts, inventories.allowed_pins, ["pin"], "allowed").withColumn("after", after))
+    report = counts.groupBy("study").agg(
+        F.sum("before").alias("rows_before"),
         F.count("pin").alias("pins_before"),
-        F.sum(released).alias("rows_after"),
-        F.count_if(released > 0).alias("pins_after"),
+        F.sum("after").alias("rows_after"),
+        F.count_if(F.col("after") > 0).alias("pins_after"),
     )
-    return Dataset(table, released_battery_rows(tables, table, pins), reports={f"{table}_release_counts": report})
+    tally = counts.where("after > 0").select(head("pin").alias("subject"), F.col("after").alias("count"))
+    rows = released_battery_rows(inventories, table)
+    return Dataset(table, rows, reports={f"{table}_release_counts": report}, tally=tally)
 
 
 def _of_inventoried_subjects(
@@ -115,7 +112,8 @@ def q_dataset(inventories: Inventories) -> Dataset:
     rows = _released_columns(kept, "q")
     withheld = tables.dictionary.withheld_columns("q", RELEASED_COLUMNS["q"])
     layouts = {
-        study: Layout(withheld, [name for name in rows.columns if owners.get(name, study) != study]) for study in STUDIES
+        study: Layout(withheld, [name for name in rows.columns if owners.get(name, study) != study])
+        for study in STUDIES
     }
     unlisted = drop_listed(rows.select("study", *VISIT_KEY).distinct(), visits, VISIT_KEY)
     return Dataset("q_tests", rows, layouts, faults=policy_faults(tables, "q"), reports={"q_visits_unlisted": unlisted})

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import holds
@@ -33,6 +33,10 @@ _WORD = r"[\p{L}\p{M}]{3,}"
 _FINDINGS = {"date_cells": "exact dates", "high_age_cells": "ages above 90", "name_cells": "names"}
 
 
+def _field_name() -> Column:
+    return F.substring_index("column_name", BOX_SEPARATOR, 1).alias("field_name")
+
+
 def release_policy_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how many columns and cells each withheld field removes. An ``unmatched`` field is probably misspelt."""
     tables = StudyTables(spark, input_dir)
@@ -43,12 +47,13 @@ def release_policy_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         columns = labels_table(spark, "column_name", names).withColumn("is_column", F.lit(True))
         filled = cells(rows, [], names).where(is_filled("value")).selectExpr("column_name", "false AS is_column")
         tallies.append(columns.unionByName(filled).withColumn("dataset", F.lit(dataset)))
-    per_field = stack(tallies).groupBy("dataset", F.substring_index("column_name", BOX_SEPARATOR, 1).alias("field_name"))
+    per_field = stack(tallies).groupBy("dataset", _field_name())
     counts = per_field.agg(
         F.count_if("is_column").alias("matched_columns"), F.count_if(~F.col("is_column")).alias("filled_cells")
     )
     withheld = tables["data_dictionary"].where("withheld = 'y'").select("dataset", "field_name")
-    return withheld.join(counts, withheld.columns, "left").fillna(0).withColumn("unmatched", F.expr("matched_columns = 0"))
+    audited = withheld.join(counts, withheld.columns, "left").fillna(0)
+    return audited.withColumn("unmatched", F.expr("matched_columns = 0"))
 
 
 def _open_text(tables: StudyTables) -> dict[str, tuple[DataFrame, list[str]]]:
@@ -105,6 +110,6 @@ def open_tier_identifier_screen(spark: SparkSession, input_dir: str) -> DataFram
     )
     reason = join_filled(", ", *[F.when(F.col(name) > 0, finding) for name, finding in _FINDINGS.items()])
     return counts.where("filled_cells > 0").select(
-        "dataset", F.substring_index("column_name", BOX_SEPARATOR, 1).alias("field_name"), "column_name",
+        "dataset", _field_name(), "column_name",
         "filled_cells", *_FINDINGS, F.isnotnull(reason).alias("withhold"), reason.alias("reason"),
     )

@@ -41,22 +41,31 @@ class Dataset:
     """Rows that are ready for release, with a folder for each value of ``split_by``.
 
     ``layouts`` has an entry per such value; a dataset without any has nothing to restrict and is open only.
-    ``arrays`` names the columns that packed answers get in the files. ``faults`` forbid publishing, and ``reports``
-    are written for the curators along with it.
     """
 
     name: str
     rows: DataFrame
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     split_by: str = "study"
+    # The columns that packed answers get in the files.
     arrays: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    # Reasons not to publish.
     faults: Sequence[str] = ()
+    # Written for the curators along with the dataset.
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
+    # A table with ``subject`` and ``count`` that adds up like the rows, if there is one that is cheaper to read.
+    tally: DataFrame | None = None
 
     @property
     def tiers(self) -> tuple[str, ...]:
         return (RESTRICTED, OPEN) if self.layouts else (OPEN,)
 
+    def counts(self) -> DataFrame:
+        """One row with the dataset's ``row_count`` and its number of ``subjects``."""
+        tally = self.rows.withColumn("count", F.lit(1)) if self.tally is None else self.tally
+        row_count = F.coalesce(F.sum("count"), F.lit(0))
+        return tally.agg(row_count.alias("row_count"), F.count_distinct("subject").alias("subjects"))
+
     def files(self, part: str, tier: str) -> DataFrame:
         """The rows and columns of one part in one tier."""
         layout = self.layouts[part]

@@ -11,7 +11,8 @@ WITH owners AS (
 ), extra AS (
     SELECT subject, event, study_id
     FROM coded
-    SEMI JOIN (SELECT subject AS study_id, event FROM corrections WHERE kind = 'extra_interview') USING (study_id, event)
+    SEMI JOIN (SELECT subject AS study_id, event FROM corrections WHERE kind = 'extra_interview')
+        USING (study_id, event)
     ANTI JOIN taken USING (study_id, event)
     LEFT JOIN owners USING (study_id)
 ), tiered AS (

@@ -19,7 +19,8 @@ WITH released AS (
     UNION ALL
     SELECT unnest(['cognitive_tests', 'task_records', 'battery_scores', 'battery_items']), 'open'
 )
-SELECT dataset, tier, DATE '2022-02-04' AS snapshot_date, count(r.tier) AS row_count, count(DISTINCT subject) AS subjects
+SELECT dataset, tier, DATE '2022-02-04' AS snapshot_date, count(r.tier) AS row_count,
+    count(DISTINCT subject) AS subjects
 FROM planned
 LEFT JOIN released r USING (dataset, tier)
 GROUP BY dataset, tier

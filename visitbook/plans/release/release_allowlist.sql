@@ -3,7 +3,8 @@ WITH entries AS (
     UNION
     SELECT 'pin', pin
     FROM event_spine
-    JOIN (SELECT * EXCLUDE (sub_event) FROM adult_coverage UNION ALL SELECT * FROM youth_coverage) USING (subject, event)
+    JOIN (SELECT * EXCLUDE (sub_event) FROM adult_coverage UNION ALL SELECT * FROM youth_coverage)
+        USING (subject, event)
     WHERE instrument = 'battery' AND status IN ('YES', 'YES BUT')
     UNION
     SELECT 'pin', parent_pin

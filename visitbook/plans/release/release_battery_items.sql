@@ -4,5 +4,6 @@ SELECT nullif(study, '') AS study, nullif(site, '') AS site, split_part(clean_pi
     nullif(response, '') AS response, score, response_time
 FROM pinned_items i
 WHERE clean_pin IN (SELECT id FROM release_allowlist WHERE kind = 'pin') AND NOT coalesce(
-    (i.study = 'adult' AND i.inst = 'School Worries 8-17') OR (i.study = 'youth' AND i.inst = 'Daily Outlook 18+'), false
+    (i.study = 'adult' AND i.inst = 'School Worries 8-17') OR (i.study = 'youth' AND i.inst = 'Daily Outlook 18+'),
+        false
 )

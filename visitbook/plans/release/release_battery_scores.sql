@@ -3,5 +3,6 @@ SELECT nullif(study, '') AS study, nullif(site, '') AS site, subject, event, cle
     raw_score, theta, t_score, se, item_count
 FROM parsed_scores s
 WHERE clean_pin IN (SELECT id FROM release_allowlist WHERE kind = 'pin') AND NOT coalesce(
-    (s.study = 'adult' AND s.inst = 'School Worries 8-17') OR (s.study = 'youth' AND s.inst = 'Daily Outlook 18+'), false
+    (s.study = 'adult' AND s.inst = 'School Worries 8-17') OR (s.study = 'youth' AND s.inst = 'Daily Outlook 18+'),
+        false
 )

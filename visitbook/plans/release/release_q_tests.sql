@@ -5,7 +5,8 @@ WITH usable AS (
     FROM test_records
     WHERE source = 'q' AND @number(unusable) IS DISTINCT FROM 1 AND NOT contains(upper(subject_id), 'CC')
 ), tiered AS (
-    SELECT tier, hidden, study, subject, event, row_no, subject_id, visit, assessment, unusable, age, test_date, examiner,
+    SELECT tier, hidden, study, subject, event, row_no, subject_id, visit, assessment, unusable, age, test_date,
+        examiner,
         if(verbal, verbal_total, NULL) AS verbal_total, if(verbal, verbal_delay, NULL) AS verbal_delay,
         if(verbal, NULL, matrix_raw) AS matrix_raw, if(verbal, NULL, matrix_scaled) AS matrix_scaled
     FROM usable

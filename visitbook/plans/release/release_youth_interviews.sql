@@ -1,7 +1,8 @@
 WITH policy AS (SELECT tier, hidden FROM tier_policy WHERE dataset = 'youth_interview'),
 joined AS (
     SELECT tier, record_id, left(column_name, 4) AS kind,
-        string_agg(if(list_contains(hidden, column_name), '', coalesce(answer, '')), '|' ORDER BY column_name) AS answers
+        string_agg(if(list_contains(hidden, column_name), '', coalesce(answer, '')),
+            '|' ORDER BY column_name) AS answers
     FROM interview_answers, policy
     GROUP BY ALL
 ), kept AS (

@@ -1,5 +1,6 @@
 WITH cut AS (
-    SELECT *, if(reviewer = 'roster' AND contains(upper(entry), 'CC'), entry, regexp_extract(entry, '^[^_(]*')) AS front,
+    SELECT *, if(reviewer = 'roster' AND contains(upper(entry), 'CC'), entry,
+        regexp_extract(entry, '^[^_(]*')) AS front,
         if(reviewer = 'ethics' AND contains(entry, 'V2'), 'V2', 'V1') AS event,
         nullif(concat_ws('...', @tidy(reason), @tidy(more_info)), '') AS explained
     FROM exclusion_lists

@@ -6,11 +6,13 @@ WITH listed AS (
     GROUP BY ALL
 ), visits AS (
     SELECT *, coalesce(event_age, listed_age) AS exact_age
-    FROM (SELECT subject, event, event_age, imaging, sessions FROM event_spine JOIN imaging_availability USING (subject, event))
+    FROM (SELECT subject, event, event_age, imaging, sessions FROM event_spine JOIN imaging_availability
+        USING (subject, event))
     FULL JOIN listed USING (subject, event)
 )
 SELECT v.subject, v.event,
-    CASE WHEN contains(v.subject, 'SYD') THEN 'youth' WHEN contains(v.subject, 'SYA') THEN 'adult' ELSE 'pilot' END AS study,
+    CASE WHEN contains(v.subject, 'SYD') THEN 'youth' WHEN contains(v.subject, 'SYA') THEN 'adult'
+        ELSE 'pilot' END AS study,
     sessions IS NOT NULL AS in_inventory, imaging, votes, scan_reason, ethics_reason, roster_reason,
     coalesce(imaging IN ('STAGED', 'Behavioral Only'), false) AS release_candidate,
     release_candidate AND votes IS NULL AS releasable, @even(10 * exact_age) / 10 AS age, new_value AS note

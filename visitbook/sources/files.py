@@ -1,6 +1,7 @@
 """Landed CSV and JSON files, read by column name against a declared schema."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -50,7 +51,7 @@ def scan_csv(
     if not paths:
         return spark.createDataFrame([], schema or StructType())
 
-    headers = run_together(spark, [lambda path=path: csv_header(spark, path, encoding) for path in paths])
+    headers = run_together(spark, [partial(csv_header, spark, path, encoding) for path in paths])
     layouts: dict[tuple[str, ...], list[str]] = {}
     for path, header in zip(paths, headers):
         require_columns(header, schema.names if schema else (), path)

@@ -9,6 +9,7 @@ from visitbook.operators.groups import last_per_key
 from visitbook.sources.folders import COMPLETE, Folder, Versions
 
 _CHANGES_ONLY = "_CHANGES_ONLY"
+# Beyond this many upserts, they are folded into a new full version so that reading stays cheap.
 MAX_PENDING_CHANGES = 16
 
 
@@ -39,7 +40,8 @@ class StoredTable:
         with self._versions.writing() as version:
             rows.write.parquet(version.path)
             (version / _CHANGES_ONLY).touch()
-        if len(self._live_versions()) > MAX_PENDING_CHANGES:
+        *pending, _ = self._live_versions()
+        if len(pending) > MAX_PENDING_CHANGES:
             self.replace(self.read())
 
     def read(self) -> DataFrame:

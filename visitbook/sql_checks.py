@@ -41,7 +41,8 @@ class SqlChecks:
     def statement(self, name: str) -> str:
         """One statement that needs nothing but the study's tables."""
         steps = ",\n".join(f"{step} AS MATERIALIZED (\n{self._texts[step]})" for step in self._steps(name))
-        return _SHORTHAND.sub(lambda call: _SHORTHANDS[call[1]].replace("#", call[2]), f"WITH {steps}\nSELECT * FROM {name}")
+        expanded = _SHORTHAND.sub(lambda call: _SHORTHANDS[call[1]].replace("#", call[2]), steps)
+        return f"WITH {expanded}\nSELECT * FROM {name}"
 
     def _steps(self, name: str) -> list[str]:
         used = [other for other in _SELECTED_FROM.findall(self._texts[name]) if other in self]
