@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import SmallStudy, assert_rows, read_files, rows_of, run_sql
 from visitbook.operators.checks import CheckFailed
-from visitbook.plans.inventory.build import adult_inventory_build, youth_inventory_build
+from visitbook.plans.inventory.build import adult_inventory_build, inventory_changes, youth_inventory_build
 from visitbook.plans.inventory.coverage import adult_coverage
 from visitbook.plans.inventory.refresh import BatteryStatuses, refresh_battery_statuses
 from visitbook.plans.inventory.roster import subject_roster
@@ -132,10 +132,15 @@ def test_siblings_share_a_parent_and_archived_interviews_carry_over(spark, study
     parent(study, 11, V2, visit2="2", parent_id_dif="SYD8")
     child(study, 3, "SYD3")
     study.add("corrections", kind="admit", subject="SYD3")
+    study.add("test_records", source="q", subject_id="SYD2", visit="1")
     second = youth_inventory_build(spark, study.write(), str(output), date(2022, 1, 1), earlier_date=date(2021, 1, 1))
     new = [("SYD1", "V2", "parent_only", "SYD8_V2", None, None), ("SYD3", "V1", "child_only", None, None, "NE AGE")]
     assert_rows(second.select(columns), known + new)
 
+    changes = inventory_changes(spark, str(output), "youth", date(2021, 1, 1), date(2022, 1, 1))
+    added = [(subject, event, "new_only", None, None, None) for subject, event, *_ in new]
+    assert_rows(changes, [*added, ("SYD2", "V1", "changed", "status_q", "NO", "YES")])
+
 
 def test_excuses_stay_in_the_total_and_recent_visits_do_not(spark, study, output):
     child(study, 1, "SYD1")

@@ -42,7 +42,7 @@ def exports(tmp_path):
 
 
 def test_any_two_exports_get_a_report_per_kind_of_finding(spark, exports, output):
-    summary = compare_exports(spark, *exports, ["Rec. no"], ignore=["skip"], output_dir=str(output))
+    summary = compare_exports(spark, *exports, ["Rec. no"], ignore=["sk*"], output_dir=str(output))
     found = ["columns_old_only", "keys_old_only", "keys_new_only", "value_cells", "note_cells"]
     assert_rows(summary.where("n > 0"), [("old_rows", 3), ("new_rows", 3), *[(measure, 1) for measure in found]])
     reports = output / "internal"

@@ -30,8 +30,8 @@ def test_csv_keeps_awkward_text(spark, output):
 
 
 def test_csv_files_are_stacked_by_name_and_checked(spark, tmp_path):
-    for name, content in {"one": "a,b\n1,2\n", "two": "c,b,a\nx,4,3\n", "short": "a\n5\n"}.items():
-        (tmp_path / f"{name}.csv").write_text(content)
+    for name, content in {"one": "a,b\n1,2\n", "two": "\ufeffb,c,a\n4,x,3\n", "short": "a\n5\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(content, "utf-8")
 
     def scan(*names):
         return scan_csv(spark, [str(tmp_path / f"{name}.csv") for name in names], text_schema("ab"))

@@ -23,6 +23,7 @@ from visitbook.session import build_session
 _OPTION_TYPES = {
     str: {},
     int: {"type": int},
+    bool: {"action": argparse.BooleanOptionalAction},
     datetime.date: {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
 }

@@ -9,7 +9,7 @@ from visitbook.functions.basics import column, holds, quoted, text_array
 from visitbook.functions.numbers import read_number, rounded
 from visitbook.functions.text import is_filled, single_line
 from visitbook.operators.columns import as_text, name_at, stack, with_computed
-from visitbook.operators.joins import join_lookup, join_sides
+from visitbook.operators.joins import join_sides
 from visitbook.workspace import reusable
 
 OLD_ONLY, NEW_ONLY = "old_only", "new_only"
@@ -42,7 +42,7 @@ def rows_only_in(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     """The rows whose key the other table lacks. Only keys are shuffled, as long as such rows are few."""
     key = F.struct(*map(column, keys)).alias("_key")
     unmatched = table.select(key).join(other.select(key), "_key", "left_anti")
-    return join_lookup(table.select("*", key), reusable(unmatched), ["_key"], "left_semi").drop("_key")
+    return table.select("*", key).join(reusable(unmatched), "_key", "left_semi").drop("_key")
 
 
 def key_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:

@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     links = links.toDF("node", "other")
     while True:
         both_ways = links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-        neighbourhoods = both_ways.distinct().repartitionByRange("node", "other")
+        # Sorting keeps a node's links together, and makes a retried task give the labels of its first attempt.
+        neighbourhoods = both_ways.distinct().repartitionByRange("node", "other").sortWithinPartitions("node", "other")
         local = neighbourhoods.mapInPandas(_merger(len(levels), batches_at_once), "node string, label string")
         # A node has at most one row per set of batches, however many links it has.
         chosen = F.min_by("label", F.xxhash64("label")).over(Window.partitionBy("node"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import constant, holds
-from visitbook.functions.text import is_filled
+from visitbook.functions.text import is_filled, tidy
 from visitbook.operators.columns import cells, name_at
 from visitbook.operators.groups import running_total
 
@@ -32,6 +32,12 @@ def crosstab(rows: DataFrame, by: str, across: str, values: Sequence[str], weigh
     return rows.where(F.isnotnull(by)).groupBy(by).pivot(across, list(values)).agg(total).fillna(0)
 
 
+def value_counts(rows: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The ``count`` of each trimmed ``value`` per group and ``column_name``. Blank cells count under null."""
+    counts = cells(rows, by, names).groupBy(*by, "position", tidy("value").alias("value")).count()
+    return counts.select(*by, name_at(names).alias("column_name"), "value", "count")
+
+
 def cell_profile(rows: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Per group and column: its null, blank and filled cells, and its distinct values with null as one of them."""
     frequencies = cells(rows, by, names).groupBy(*by, "position", "value").count()

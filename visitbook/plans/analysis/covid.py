@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitbook.functions.text import tidy
+from visitbook.functions.codes import recode
 from visitbook.operators.columns import cells, keep_columns, name_at
 from visitbook.operators.joins import mark_listed
+from visitbook.operators.profile import value_counts
 from visitbook.plans.inventory.coverage import statuses_of
 from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows
 from visitbook.plans.release.databases import adult_export_dataset
@@ -94,8 +95,5 @@ def covid_test_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     asked_at = {question: event for event, questions in TEST_QUESTIONS.items() for question in questions}
     events = adult_event_rows(StudyTables(spark, input_dir), carry=list(asked_at))
     rows = events.where(F.col("event").isin(*TEST_QUESTIONS)).select(*EXPORT_KEY, "event", *asked_at).distinct()
-    answers = cells(rows, ["event"], list(asked_at)).where(F.col("event") == name_at(list(asked_at.values())))
-    answer = F.coalesce(tidy("value"), F.lit("(blank)"))
-    return answers.groupBy(F.col("column_name").alias("question"), answer.alias("answer")).agg(
-        F.count("*").alias("subjects")
-    )
+    counts = value_counts(rows, ["event"], list(asked_at)).where(F.col("event") == recode("column_name", asked_at))
+    return counts.selectExpr("column_name AS question", "coalesce(value, '(blank)') AS answer", "count AS subjects")

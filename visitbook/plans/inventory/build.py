@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from visitbook.functions.numbers import rounded
 from visitbook.functions.text import normalize_height
 from visitbook.operators.checks import require_unique
+from visitbook.operators.columns import stack
+from visitbook.operators.compare import cell_diff, key_diff
 from visitbook.operators.joins import carry_forward, drop_listed, mark_listed
 from visitbook.plans.inventory.coverage import status_column, with_statuses
 from visitbook.plans.inventory.events import (
@@ -174,3 +176,19 @@ def youth_inventory_build(
         lambda: snapshots.write(flagged_ids(tables, YOUTH), "flagged_youths", split_by="source_db"),
     ]
     return run_together(spark, actions)[0]
+
+
+def inventory_changes(
+    spark: SparkSession,
+    output_dir: str,
+    study: str,
+    earlier_date: datetime.date,
+    snapshot_date: datetime.date = FREEZE_DATE,
+) -> DataFrame:
+    """List the events that came or went between two snapshots of a study's inventory, and the cells that changed."""
+    snapshots, keys = Snapshots(spark, output_dir, snapshot_date), _KEYS[study]
+    schema = text_schema(INVENTORY_COLUMNS[study])
+    old, new = (snapshots.on(date).read(snapshot_name(study), schema=schema) for date in (earlier_date, snapshot_date))
+    events = key_diff(old.select(keys), new.select(keys), keys).selectExpr(*keys, "side AS change")
+    cells = cell_diff(old, new, keys, [name for name in schema.names if name not in keys])
+    return snapshots.report(stack([events, cells.withColumn("change", F.lit("changed"))]), f"{study}_inventory_changes")

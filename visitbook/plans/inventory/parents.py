@@ -1,16 +1,16 @@
 """Parents take the battery too, under their own pin. This ties their data to the child's visit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import nulls_last
 from visitbook.functions.dates import elapsed_days
-from visitbook.functions.ids import leading_id, make_pin
+from visitbook.functions.ids import head, leading_id, make_pin, tail
 from visitbook.functions.text import is_filled
 from visitbook.operators.joins import join_lookup
 from visitbook.plans.instruments.battery import battery_pins
 from visitbook.plans.inventory.corrections import with_latest_correction
-from visitbook.plans.inventory.events import adult_event_rows, youth_event_rows
+from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows, youth_event_rows
 from visitbook.protocol import TEEN
 from visitbook.sources.tables import StudyTables
 from visitbook.workspace import reusable
@@ -29,12 +29,12 @@ def with_batteries(events: DataFrame, tables: StudyTables) -> DataFrame:
     """Add to youth events whether and when child and parent took the battery, and the ``gap_days`` between."""
     taken = reusable(battery_pins(tables["battery_scores"]).where(F.isnotnull("pin")))
 
-    def taken_by(role: str) -> DataFrame:
-        return taken.selectExpr(f"pin AS {role}_pin", f"true AS {role}_found", f"first_finished AS {role}_finished")
+    def taken_by(role: str, **keys: Column) -> DataFrame:
+        return taken.withColumns(keys).selectExpr(*keys, f"true AS {role}_found", f"first_finished AS {role}_finished")
 
-    # Any number of children may share a parent's pin, whereas a child's is unique.
-    joined = join_lookup(with_parent_pin(events, tables), taken_by("parent"), ["parent_pin"])
-    joined = joined.withColumn("child_pin", make_pin("subject", "event")).join(taken_by("child"), "child_pin", "left")
+    # Events are already partitioned by the child's key. Any number of children may share the parent's.
+    joined = events.join(taken_by("child", subject=head("pin"), event=tail("pin")), VISIT_KEY, "left")
+    joined = join_lookup(with_parent_pin(joined, tables), taken_by("parent", parent_pin=F.col("pin")), ["parent_pin"])
     return joined.withColumns(
         {
             "child_found": F.isnotnull("child_found"),
@@ -59,8 +59,8 @@ def parent_child_battery_gap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the parent's pin for each child visit, and count the days from the child's battery to the parent's."""
     tables = StudyTables(spark, input_dir)
     return with_batteries(youth_event_rows(tables).where(_IS_CHILD_VISIT), tables).select(
-        "subject", "event", "child_pin", "parent_pin", "child_found", "parent_found", "child_finished",
-        "parent_finished", "gap_days",
+        "subject", "event", F.col("pin").alias("child_pin"), "parent_pin", "child_found", "parent_found",
+        "child_finished", "parent_finished", "gap_days",
     )
 
 

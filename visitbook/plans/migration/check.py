@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from visitbook.sources.tables import EXPORT_KEY, StudyTables
 from visitbook.workspace import run_together
 
 # Form statuses are recomputed by the new version, so they are not compared.
-_FORM_STATUS_MARK = "complete"
+_FORM_STATUSES = "*complete*"
 # Pieces of the names of free-text columns, whose changes are reported apart.
 _NOTE_MARKS = ("note", "other", "des", "satisf")
 # Computed values of the adult database that its two versions store with different precision.
@@ -40,7 +41,11 @@ MEASURES = (
 
 @dataclass(frozen=True)
 class Migration:
-    """An export before and after a migration, with the columns to ``ignore`` and those to compare ``coarse``ly."""
+    """An export before and after a migration.
+
+    ``ignore`` holds names or patterns such as ``housekeeping_*``. Numbers in the ``coarse`` columns are compared
+    by their whole part only.
+    """
 
     old: DataFrame
     new: DataFrame
@@ -50,7 +55,8 @@ class Migration:
 
     @property
     def skipped(self) -> set[str]:
-        return {*self.ignore, *(name for name in (*self.old.columns, *self.new.columns) if _FORM_STATUS_MARK in name)}
+        names, patterns = {*self.old.columns, *self.new.columns}, (_FORM_STATUSES, *self.ignore)
+        return {name for name in names if name in patterns or any(fnmatchcase(name, each) for each in patterns)}
 
     @property
     def compared(self) -> list[str]:

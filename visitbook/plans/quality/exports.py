@@ -15,7 +15,7 @@ from visitbook.plans.inventory.events import adult_event_rows, with_timing
 from visitbook.protocol import ADULT, FREEZE_DATE
 from visitbook.sources.dictionary import Field
 from visitbook.sources.snapshots import Snapshots
-from visitbook.sources.tables import EXPORT_KEY, StudyTables
+from visitbook.sources.tables import DATASETS, EXPORT_KEY, StudyTables
 from visitbook.workspace import materialize
 
 _BOX_STATES = ("0", "1")
@@ -31,7 +31,7 @@ def invalid_cells(rows: DataFrame, keys: list[str], fields: dict[str, Field]) ->
         "radio": F.array_contains("codes", trimmed(value)),
     }
     checked = {name: field for name, field in fields.items() if field.kind in tests}
-    codes = constant([field.codes for field in checked.values()], "array<array<string>>")
+    codes = constant([list(field.labels) for field in checked.values()], "array<array<string>>")
     described = cells(rows, keys, list(checked)).withColumns(
         {"field_type": name_at([field.kind for field in checked.values()]), "codes": F.get(codes, F.col("position"))}
     )
@@ -40,20 +40,23 @@ def invalid_cells(rows: DataFrame, keys: list[str], fields: dict[str, Field]) ->
 
 
 def export_validation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    dataset: str = ADULT,
 ) -> DataFrame:
-    """List the adult export's cells that break their field's type or choices in the data dictionary.
+    """List a dataset's cells that break their field's type or choices in the data dictionary.
 
-    Writes them to ``adult_export_quarantine``, and the columns that have no field to ``undescribed_columns``.
+    Writes them to ``<dataset>_quarantine``, and the columns that have no field to ``<dataset>_undescribed``.
     """
     tables = StudyTables(spark, input_dir)
-    export = tables["adult_export"]
-    fields = tables.dictionary.describe(ADULT, export.columns)
-    failures = materialize(invalid_cells(export, EXPORT_KEY, fields))
-    Snapshots(spark, output_dir, snapshot_date).write_all(
-        adult_export_quarantine=failures,
-        undescribed_columns=labels_table(spark, "column_name", [name for name in export.columns if name not in fields]),
-    )
+    export = tables.dataset(dataset)
+    fields = tables.dictionary.describe(dataset, export.columns)
+    failures = materialize(invalid_cells(export, DATASETS[dataset].keys, fields))
+    undescribed = labels_table(spark, "column_name", [name for name in export.columns if name not in fields])
+    reports = {f"{dataset}_quarantine": failures, f"{dataset}_undescribed": undescribed}
+    Snapshots(spark, output_dir, snapshot_date).write_all(**reports)
     return failures
 
 

@@ -9,7 +9,7 @@ from visitbook.functions.basics import holds
 from visitbook.functions.codes import BOX_SEPARATOR, field_of
 from visitbook.functions.numbers import read_number
 from visitbook.functions.text import is_filled, join_filled
-from visitbook.operators.columns import cells, stack
+from visitbook.operators.columns import cells, name_at, stack
 from visitbook.operators.joins import mark_listed
 from visitbook.operators.profile import labels_table
 from visitbook.plans.release.instruments import RELEASED_COLUMNS
@@ -69,47 +69,50 @@ def _open_text(tables: StudyTables) -> dict[str, tuple[DataFrame, list[str]]]:
     return bound
 
 
+def _distinct_values(bound: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Each filled ``value`` with its ``count``, per ``position`` in the list of all datasets' columns."""
+    numbered, first = [], 0
+    for rows, names in bound.values():
+        numbered.append(cells(rows, [], names).select((F.col("position") + first).alias("position"), "value"))
+        first += len(names)
+    return stack(numbered).where(is_filled("value")).groupBy("position", "value").count()
+
+
+def _words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+
+
+def _with_findings(values: DataFrame, is_age: Column, examiners: DataFrame) -> DataFrame:
+    """Per value, its ``position`` and ``count`` and whether it has each kind of finding."""
+    value = F.col("value")
+    findings = {
+        "date_cells": value.rlike(_EXACT_DATE),
+        "high_age_cells": holds(is_age & (read_number(value) > OLDEST_OPEN_AGE)) | value.rlike(_HIGH_AGE_IN_TEXT),
+        "name_cells": value.rlike(_INTRODUCED_NAME),
+    }
+    judged = values.withColumns({"value_id": F.md5(value), **findings})
+    words = judged.withColumn("word", F.explode_outer(_words("value")))
+    staff = examiners.distinct().select(F.explode(_words("examiner")).alias("word"))
+    per_value = mark_listed(words, staff, ["word"], "is_staff").groupBy("position", "value_id", "count", *findings)
+    return per_value.agg(F.max("is_staff").alias("is_staff")).withColumn("name_cells", F.expr("name_cells OR is_staff"))
+
+
 def open_tier_identifier_screen(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search all text bound for the open tier for exact dates, ages above 90 and names; propose fields to withhold.
 
     One row per dataset and filled column, with counts only, so that the report itself gives nothing away. A name
     is an examiner's, or a capitalised word after a cue such as "by" or "cousin". All raw rows are screened, since
-    a row that is left out of this release may be in the next.
+    a row that is left out of this release may be in the next. The patterns run once per different value.
     """
     tables = StudyTables(spark, input_dir)
     bound = _open_text(tables)
-    every_cell = stack(
-        cells(rows, [], names).where("value != ''").select(F.lit(dataset).alias("dataset"), "column_name", "value")
-        for dataset, (rows, names) in bound.items()
-    )
-    # Coded answers repeat endlessly, so the patterns run once per different value.
-    values = every_cell.groupBy("dataset", "column_name", "value").count()
-
-    value = F.col("value")
-    age_columns = {name for _, names in bound.values() for name in names if _AGE_COLUMN.search(field_of(name))}
-    recorded_high_age = F.col("column_name").isin(*age_columns) & (read_number(value) > OLDEST_OPEN_AGE)
-    per_value = ["dataset", "column_name", "value_id", "filled_cells", "date_cells", "high_age_cells"]
-    words = values.select(
-        "dataset",
-        "column_name",
-        F.md5(value).alias("value_id"),
-        F.when(is_filled(value), F.col("count")).otherwise(0).alias("filled_cells"),
-        value.rlike(_EXACT_DATE).alias("date_cells"),
-        holds(recorded_high_age | value.rlike(_HIGH_AGE_IN_TEXT)).alias("high_age_cells"),
-        value.rlike(_INTRODUCED_NAME).alias("introduces_name"),
-        F.array_distinct(F.regexp_extract_all(F.lower(value), F.lit(_WORD), 0)).alias("word"),
-    ).withColumn("word", F.explode_outer("word"))
-    examiners = tables["test_records"].select("examiner").distinct()
-    staff = examiners.select(F.explode(F.regexp_extract_all(F.lower("examiner"), F.lit(_WORD), 0)).alias("word"))
-    screened = mark_listed(words, staff, ["word"], "is_staff").groupBy(per_value)
-    screened = screened.agg(F.max(F.col("is_staff") | F.col("introduces_name")).alias("name_cells"))
-
-    counts = screened.groupBy("dataset", "column_name").agg(
-        F.sum("filled_cells").alias("filled_cells"),
-        *[F.sum(F.col(name).cast("int") * F.col("filled_cells")).alias(name) for name in _FINDINGS],
+    datasets, columns = zip(*[(dataset, name) for dataset, (_, names) in bound.items() for name in names])
+    is_age = F.col("position").isin([at for at, name in enumerate(columns) if _AGE_COLUMN.search(field_of(name))])
+    screened = _with_findings(_distinct_values(bound), is_age, tables["test_records"].select("examiner"))
+    counts = screened.groupBy(name_at(datasets).alias("dataset"), name_at(columns).alias("column_name")).agg(
+        F.sum("count").alias("filled_cells"),
+        *[F.sum(F.col(name).cast("int") * F.col("count")).alias(name) for name in _FINDINGS],
     )
     reason = join_filled(", ", *[F.when(F.col(name) > 0, finding) for name, finding in _FINDINGS.items()])
-    return counts.where("filled_cells > 0").select(
-        "dataset", _field_name(), "column_name",
-        "filled_cells", *_FINDINGS, F.isnotnull(reason).alias("withhold"), reason.alias("reason"),
-    )
+    proposal = F.isnotnull(reason).alias("withhold"), reason.alias("reason")
+    return counts.select("dataset", _field_name(), "column_name", "filled_cells", *_FINDINGS, *proposal)

@@ -23,10 +23,10 @@ class Field:
     withheld: bool
 
     @property
-    def codes(self) -> list[str]:
-        """The answers that ``choices`` allows. It reads like ``1, Never | 2, Rarely``."""
-        entries = [] if self.choices is None else self.choices.split("|")
-        return [entry.partition(",")[0].strip(WHITE_SPACE) for entry in entries]
+    def labels(self) -> dict[str, str]:
+        """The codes that ``choices`` allows, with their labels. It reads like ``1, Never | 2, Rarely``."""
+        entries = [] if self.choices is None else [entry.partition(",") for entry in self.choices.split("|")]
+        return {code.strip(WHITE_SPACE): label.strip(WHITE_SPACE) for code, _, label in entries}
 
 
 class DataDictionary:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,16 +81,24 @@ SCHEMAS = {
     ),
 }
 
-# Where the rows of each dataset of the dictionary are: its table and, in a shared table, the column that names it.
+
+class DatasetSource(NamedTuple):
+    """Where a dataset of the dictionary has its rows. In a shared table, the column ``named_by`` holds its name."""
+
+    table: str
+    keys: list[str]
+    named_by: str | None = None
+
+
 DATASETS = {
-    "adult": ("adult_export", None),
-    "adult_migrated": ("adult_migrated", None),
-    "child": ("youth_export", "source_db"),
-    "parent": ("youth_export", "source_db"),
-    "teen": ("youth_export", "source_db"),
-    "adult_interview": ("adult_interviews", None),
-    "youth_interview": ("youth_interviews", None),
-    "q": ("test_records", "source"),
+    "adult": DatasetSource("adult_export", EXPORT_KEY),
+    "adult_migrated": DatasetSource("adult_migrated", EXPORT_KEY),
+    "child": DatasetSource("youth_export", EXPORT_KEY, "source_db"),
+    "parent": DatasetSource("youth_export", EXPORT_KEY, "source_db"),
+    "teen": DatasetSource("youth_export", EXPORT_KEY, "source_db"),
+    "adult_interview": DatasetSource("adult_interviews", ["study_id", "event_name"]),
+    "youth_interview": DatasetSource("youth_interviews", ["record_id"]),
+    "q": DatasetSource("test_records", ["row_no"], "source"),
 }
 RELEASED_DATASETS = tuple(name for name in DATASETS if name != "adult_migrated")
 
@@ -124,7 +133,7 @@ class StudyTables:
 
     def dataset(self, name: str) -> DataFrame:
         """The raw rows of one of the dictionary's datasets."""
-        table, named_by = DATASETS[name]
+        table, _, named_by = DATASETS[name]
         return self[table].where(F.col(named_by) == name) if named_by else self[table]
 
     def corrections(self, *kinds: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from visitbook.functions.basics import holds
 from visitbook.functions.ids import clean_pin
@@ -10,14 +10,15 @@ from visitbook.functions.text import is_filled
 from visitbook.plans.instruments.battery import is_regular_pin
 from visitbook.sources.files import text_schema
 from visitbook.sources.folders import Folder
-from visitbook.sources.stored_table import BatchTable, StoredTable
+from visitbook.sources.stored_table import BatchTable
 from visitbook.sources.tables import SCHEMAS, StudyTables
-from visitbook.streaming.uploads import BYTES_PER_BATCH, catch_up, read_uploads, stored_or_empty, upserting
+from visitbook.streaming.uploads import BYTES_PER_BATCH, catch_up, on_changes, read_uploads
 from visitbook.workspace import output_folder
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 _STORED_ANSWER = StructType([*SCHEMAS["battery_items"], *text_schema(["outcome", "shelf"])])
 _GROUP = ["study", "site", "outcome"]
+_TALLY = text_schema(_GROUP).add("count", LongType())
 
 
 def stored_answers(output: Folder) -> BatchTable:
@@ -42,7 +43,7 @@ def stream_item_intake(
     """
     output = output_folder(spark, output_dir)
     uploads = read_uploads(StudyTables(spark, input_dir), "battery_items", bytes_per_batch)
-    answers, tally = stored_answers(output), StoredTable(output / "tables" / "items_received", _GROUP)
+    answers, tally = stored_answers(output), BatchTable(output / "tables" / "items_received", _TALLY)
 
     # ``dropDuplicates`` would shuffle every copy of an answer to one task, whereas an aggregate merges copies first.
     # In a stream, the current time is that of the micro-batch, also on a replay, so it tells which answers are new.
@@ -56,11 +57,11 @@ def stream_item_intake(
         shelf = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
         answers.append(judged.withColumn("shelf", shelf), batch)
 
-    received = uploads.withColumn("outcome", _outcome()).groupBy(_GROUP).agg(F.count("*").alias("received"))
-    catch_up(
-        output,
-        item_answers=seen.writeStream.outputMode("update").foreachBatch(store_new),
-        items_received=upserting(received, tally),
-    )
+    def count_received(rows: DataFrame, batch: int) -> None:
+        tally.append(rows.withColumn("outcome", _outcome()).groupBy(_GROUP).count(), batch)
+
+    counting = uploads.select("study", "site", "pin", "inst", "item_id").writeStream.foreachBatch(count_received)
+    catch_up(output, item_answers=on_changes(seen, store_new), items_received=counting)
+    received = tally.read().groupBy(_GROUP).agg(F.sum("count").alias("received"))
     stored = answers.read().groupBy(_GROUP).agg(F.count("*").alias("answers"))
-    return stored_or_empty(tally, received).join(stored, _GROUP, "left").fillna(0)
+    return received.join(stored, _GROUP, "left").fillna(0)

@@ -1,5 +1,7 @@
 """Reading a folder of uploads as a stream, and running streams into stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,9 +23,19 @@ def read_uploads(tables: StudyTables, table: str, bytes_per_batch: int = BYTES_P
     return tables.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
 
 
+def on_changes(totals: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand the rows of a streaming aggregate that each micro-batch changed to ``write``, with the batch's number.
+
+    They come in one partition per core rather than one per state partition, which would make many tiny files.
+    """
+    context = totals.sparkSession.sparkContext
+    writer = totals.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda changed, batch: write(changed.coalesce(context.defaultParallelism), batch))
+
+
 def upserting(totals: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Upsert the rows of a streaming aggregate that each micro-batch changed. A replay writes the same totals."""
-    return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    """Keep a streaming aggregate in a stored table. A replayed batch writes the same totals again."""
+    return on_changes(totals, lambda changed, _: table.upsert(changed))
 
 
 def stored_or_empty(table: StoredTable, totals: DataFrame) -> DataFrame:
