@@ -8,10 +8,11 @@ from tests.support import SmallStudy, assert_rows, read_files, rows_of, run_sql
 from visitbook.operators.checks import CheckFailed
 from visitbook.plans.inventory.build import adult_inventory_build, inventory_changes, youth_inventory_build
 from visitbook.plans.inventory.coverage import adult_coverage
+from visitbook.plans.inventory.events import event_timing
 from visitbook.plans.inventory.refresh import BatteryStatuses, refresh_battery_statuses
 from visitbook.plans.inventory.roster import subject_roster
 from visitbook.plans.reports.exclusions import exclusion_review, release_breakdown
-from visitbook.plans.reports.explanations import status_reasons
+from visitbook.plans.reports.explanations import correction_effects, status_reasons
 from visitbook.plans.reports.missingness import youth_missingness_report
 from visitbook.sources.folders import Folder
 from visitbook.sources.tables import StudyTables
@@ -74,6 +75,43 @@ def test_explained_statuses_are_those_of_the_inventories(spark, messy):
     assert {status for *_, status, reason in explained if reason is None} == {"YES", "NO"}
 
 
+def test_corrections_are_judged_against_the_rules_alone(spark, study):
+    adult(study, 1, "SYA1")
+    child(study, 1, "SYD1")
+    score(study, "SYA1_V1")
+    cases = [
+        ("SYA1", "battery", None, "NE PM", "YES", "hides_data"),
+        ("SYA1", "cognitive", "NO", "YES", "NO", "claims_data"),
+        ("SYA1", "q", None, "SEE_V2", "NO", "unknown_status"),
+        ("SYD1", "q", "NO", "NE TICKET", "NO", "ok"),
+        ("SYD1", "task", "NO", "NE TICKET", "NE AGE", "no_effect"),
+    ]
+    for subject, instrument, old, new, *_ in cases:
+        target = {"subject": subject, "event": "V1", "instrument": instrument}
+        study.add("corrections", kind="status", **target, expected=old, new_value=new)
+    effects = correction_effects(spark, study.write()).select("subject", "instrument", "by_rules", "verdict")
+    assert_rows(effects, [case[:2] + case[4:] for case in cases])
+
+
+def test_corrections_explain_exactly_the_statuses_that_differ_without_them(spark, messy):
+    def statuses(kind):
+        statements = (SqlChecks(PACKAGE_FOLDER).statement(name) for name in ("adult_coverage", "youth_coverage"))
+        results = (run_sql(text.replace("kind = 'status'", f"kind = '{kind}'"), messy)[1] for text in statements)
+        return {(row[0], row[1], row[-2]): row[-1] for rows in results for row in rows}
+
+    corrected, uncorrected = statuses("status"), statuses("none of them")
+    effects = correction_effects(spark, messy).where("verdict != 'no_effect'").drop("study", "verdict")
+    assert_rows(effects, [(*key, old, corrected[key]) for key, old in uncorrected.items() if old != corrected[key]])
+
+
+@pytest.mark.parametrize("shift_whole_subject, at_v1", [(False, 1260), (True, 1197)])
+def test_ages_beyond_the_archive_limit_are_lowered(spark, study, shift_whole_subject, at_v1):
+    adult(study, 1, "SYA1", dob="1913-05-06")
+    study.add("adult_export", record_id=1, event_name=V2, visit2="2", v2_date="2018-06-06")
+    timing = event_timing(spark, study.write(), shift_whole_subject)
+    assert_rows(timing.select("sub_event", "age_months"), [("1.V1", at_v1), ("3.V2", 1198)])
+
+
 def test_the_roster_keeps_one_record_and_reports_the_rest(spark, study, output):
     for record, subject in enumerate(["SYA1_withdrawn", " SYA1", "SYA1", "SYA2 test", "sya3"]):
         adult(study, record, subject)

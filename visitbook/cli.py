@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit code."""
     options = vars(_parser().parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     if options.get("output_dir", "") is None:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import constant, holds, quoted
@@ -89,13 +89,17 @@ def is_unanswered(form_status: Column) -> Column:
     return F.isnull("event_date") & form_status.eqNullSafe(_UNTOUCHED)
 
 
-def days_from_first(subject: str, event: str, date: str) -> Column:
-    """Days from the subject's earliest dated event to this one.
+def dated_events(subject: str, event: str, date: str) -> WindowSpec:
+    """A window over a subject's dated events, which are few since only listed events have dates.
 
-    Only listed events have dates, so the protocol bounds the window. Undated rows get a window each.
+    Undated rows, of which there may be any number, get a window each.
     """
-    dated = Window.partitionBy(subject, F.when(F.isnull(date), F.col(event)))
-    return F.datediff(date, F.min(date).over(dated)).cast("long")
+    return Window.partitionBy(subject, F.when(F.isnull(date), F.col(event)))
+
+
+def days_from_first(subject: str, event: str, date: str) -> Column:
+    """Days from the subject's earliest dated event to this one."""
+    return F.datediff(date, F.min(date).over(dated_events(subject, event, date))).cast("long")
 
 
 def pivot_events(rows: DataFrame, keys: Sequence[str], value: str, names: Mapping[str, str], anchor: str) -> DataFrame:

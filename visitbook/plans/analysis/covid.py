@@ -15,6 +15,7 @@ from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows
 from visitbook.plans.release.databases import adult_export_dataset
 from visitbook.plans.release.instruments import released_battery_rows
 from visitbook.plans.release.inventories import Inventories
+from visitbook.plans.release.publish import may_publish
 from visitbook.protocol import ADULT, FREEZE_DATE, REMOTE_VISIT, VISITS, YOUTH
 from visitbook.sources.dictionary import Field
 from visitbook.sources.snapshots import OPEN, Snapshots
@@ -28,28 +29,38 @@ TEST_QUESTIONS = {
 }
 
 
-def _is_about_covid(field: Field) -> bool:
-    form = field.form.upper()
-    return ("COVID" in form or "rt_screen" in field.name) and "REGISTER" not in form
-
-
 def covid_survey_extract(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    forms: Sequence[str] = ("covid",),
+    fields: Sequence[str] = ("rt_screen",),
+    skipped_forms: Sequence[str] = ("register",),
+    events: Sequence[str] = tuple(TEST_QUESTIONS),
 ) -> DataFrame:
-    """Cut the pandemic's forms out of the open adult release, choosing the columns through the data dictionary.
+    """Cut a topic, by default the pandemic, out of the open adult release, choosing columns through the dictionary.
 
-    Writes ``covid_extract`` with a row per subject and event, and ``covid_extract_dictionary`` with just its fields.
-    Returns the extract with a row per cell.
+    A field is chosen if its form's name contains one of ``forms`` in any case, or its own name one of ``fields``,
+    unless the form's name contains one of ``skipped_forms``. Writes ``covid_extract`` with a row per subject and
+    event, and ``covid_extract_dictionary`` with just its fields. Returns the extract with a row per cell.
     """
-    tables = StudyTables(spark, input_dir)
-    released = adult_export_dataset(Inventories(tables)).files(ADULT, OPEN)
+
+    def is_on_topic(field: Field) -> bool:
+        in_form, skipped = (any(part.upper() in field.form.upper() for part in each) for each in (forms, skipped_forms))
+        return (in_form or any(part in field.name for part in fields)) and not skipped
+
+    tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
+    dataset = adult_export_dataset(Inventories(tables))
+    cleared, released = may_publish(dataset.faults, snapshots), dataset.files(ADULT, OPEN)
     described = tables.dictionary.describe(ADULT, [name for name in released.columns if name not in VISIT_KEY])
-    chosen = {name: field for name, field in described.items() if _is_about_covid(field)}
+    chosen = {name: field for name, field in described.items() if is_on_topic(field)}
     field_names = [field.name for field in chosen.values()]
 
-    extract = materialize(keep_columns(released.where(F.col("event").isin(*TEST_QUESTIONS)), [*VISIT_KEY, *chosen]))
+    extract = materialize(keep_columns(released.where(F.col("event").isin(*events)), [*VISIT_KEY, *chosen]))
     dictionary = tables["data_dictionary"].where((F.col("dataset") == ADULT) & F.col("field_name").isin(field_names))
-    Snapshots(spark, output_dir, snapshot_date).write_all(covid_extract=extract, covid_extract_dictionary=dictionary)
+    if cleared:
+        snapshots.write_all(covid_extract=extract, covid_extract_dictionary=dictionary)
     return cells(extract, VISIT_KEY, list(chosen)).select(
         *VISIT_KEY,
         "column_name",
@@ -67,6 +78,7 @@ def covid_score_extract(
     test: str = "Sequence Ordering v2",
     event: str = REMOTE_VISIT,
     subjects: Sequence[str] | None = None,
+    measures: Sequence[str] = ("raw_score",),
 ) -> DataFrame:
     """Extract adults' released scores of one test at one event, for all subjects or for those listed.
 
@@ -86,7 +98,7 @@ def covid_score_extract(
     redirects = adults.where((F.col("event") == event) & (target != "")).select("subject", target.alias("source_event"))
     marked = mark_listed(scores, redirects, redirects.columns, "redirected")
     extract = marked.where(F.col("redirected") | (F.col("source_event") == event))
-    extract = extract.select("pin", "subject", F.lit(event).alias("event"), "source_event", "raw_score")
+    extract = extract.select("pin", "subject", F.lit(event).alias("event"), "source_event", *measures)
     return Snapshots(spark, output_dir, snapshot_date).report(extract, f"scores_{test}_{event}".replace(" ", "_"))
 
 

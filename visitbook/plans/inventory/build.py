@@ -76,6 +76,7 @@ _LATE_ADMISSION = {
 
 
 def snapshot_name(study: str) -> str:
+    """The name under which a study's full inventory is stored."""
     return f"{study}_inventory"
 
 

@@ -40,6 +40,7 @@ from visitbook.sources.tables import StudyTables
 # Named steps, in the order in which they apply.
 Rules = Iterator[tuple[str, Column]]
 
+_CORRECTION = "correction"
 _BATTERY_ROLES = {"child": "battery", "parent": "battery_parent"}
 
 # Boxes of the visit summary that declare an instrument missing. For youths, a box for the whole group of tests or
@@ -66,6 +67,7 @@ _MOOD_SUPPLEMENT_START = datetime.date(2020, 8, 1)
 
 
 def status_column(instrument: str) -> str:
+    """The inventory's column for an instrument."""
     return f"status_{instrument}"
 
 
@@ -114,7 +116,7 @@ def _adult_rules(instrument: str) -> Rules:
         yield f"combined with {visit}", _excuse(combined, FILED_UNDER[visit])
     if instrument in _ADULT_DECLARED:
         yield "declared missing", _excuse(ticked(_ADULT_DECLARED[instrument]), PERMANENTLY_MISSING)
-    yield "correction", F.col(f"patch_{instrument}")
+    yield _CORRECTION, F.col(f"patch_{instrument}")
     if is_remote:
         yield from _remote_summary_rules(instrument)
 
@@ -129,7 +131,7 @@ def _youth_test_rules(instrument: str) -> Rules:
     if instrument in _TEST_DECLARED:
         declared = ticked(_TESTS_DECLARED) & ticked(_TEST_DECLARED[instrument])
         yield "declared missing", _excuse(declared, PERMANENTLY_MISSING)
-    yield "correction", F.col(f"patch_{instrument}")
+    yield _CORRECTION, F.col(f"patch_{instrument}")
     if instrument in ("task", "battery_parent"):
         yield "not for teens", overwrite(is_teen, NOT_AT_THIS_AGE)
     yield "not at this event", _expected_only_at(VISITS[YOUTH])
@@ -202,6 +204,24 @@ def explained_coverage(tables: StudyTables, study: str) -> DataFrame:
     )
 
 
+def corrected_coverage(tables: StudyTables, study: str) -> DataFrame:
+    """The statuses that have corrections, with whether data was ``found`` and the status ``by_rules`` alone."""
+    instruments = [name for name in INSTRUMENTS[study] if name not in YOUTH_INTERVIEWS]
+
+    def outcome(instrument: str) -> Column:
+        start, rules = _start(instrument), _rules(study, instrument)
+        compared = F.struct(
+            F.lit(instrument).alias("instrument"),
+            (start == FOUND).alias("found"),
+            apply_rules(start, [step for name, step in rules.items() if name != _CORRECTION]).alias("by_rules"),
+            apply_rules(start, rules.values()).alias("status"),
+        )
+        return F.when(F.isnotnull(rules[_CORRECTION]), compared)
+
+    events = _with_evidence(event_rows(tables, study), tables, study, instruments)
+    return events.select("*", F.inline(F.array_compact(F.array(*map(outcome, instruments)))))
+
+
 def adult_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each adult event a status for the battery, the cognitive test, the q test and the interview."""
     coverage = coverage_of(StudyTables(spark, input_dir), ADULT, ADULT_INSTRUMENTS)

@@ -16,7 +16,7 @@ from visitbook.functions.ids import make_pin
 from visitbook.functions.numbers import capped
 from visitbook.functions.text import tidy
 from visitbook.operators.columns import stack
-from visitbook.operators.events import days_from_first, harmonize_events, is_unanswered
+from visitbook.operators.events import dated_events, days_from_first, harmonize_events, is_unanswered
 from visitbook.operators.joins import side_label
 from visitbook.plans.inventory.roster import adult_roster, youth_roster
 from visitbook.protocol import ADULT, PARENT, TEEN, YOUTH
@@ -39,6 +39,7 @@ YOUTH_SUMMARY = [
 ]
 
 _EVENT_FACTS = ["event_name", "registration", "event_date"]
+_DATED = ("subject", "sub_event", "event_date")
 _SECOND_COVID_REGISTRATION = "8"
 
 
@@ -127,6 +128,7 @@ def youth_event_rows(tables: StudyTables, roster: DataFrame | None = None) -> Da
 
 
 def event_rows(tables: StudyTables, study: str) -> DataFrame:
+    """The event rows of either study."""
     return adult_event_rows(tables) if study == ADULT else youth_event_rows(tables)
 
 
@@ -141,13 +143,14 @@ def open_age() -> Column:
     return F.when(is_adult, capped("event_age", protocol.OLDEST_OPEN_AGE)).otherwise(F.col("event_age"))
 
 
-def with_timing(events: DataFrame) -> DataFrame:
+def with_timing(events: DataFrame, shift_whole_subject: bool = False) -> DataFrame:
     """Add ``days_from_baseline``, ``age_months`` and ``quarter_date``: timing that gives no exact date away."""
     months = F.col("age_months")
-    too_old = (F.col("study") == ADULT) & (months > protocol.ARCHIVE_MAX_MONTHS)
+    judged_by = F.max(months).over(dated_events(*_DATED)) if shift_whole_subject else months
+    too_old = (F.col("study") == ADULT) & (judged_by > protocol.ARCHIVE_MAX_MONTHS)
     return events.withColumns(
         {
-            "days_from_baseline": days_from_first("subject", "sub_event", "event_date"),
+            "days_from_baseline": days_from_first(*_DATED),
             "age_months": age_in_months("dob", "event_date"),
             "quarter_date": quarter_before("event_date"),
         }
@@ -182,7 +185,11 @@ def event_spine(spark: SparkSession, input_dir: str) -> DataFrame:
     return spine(StudyTables(spark, input_dir)).select(SPINE_COLUMNS)
 
 
-def event_timing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every event shareable timing: days since the first event, age in months, its quarter and a capped age."""
-    timed = with_timing(spine(StudyTables(spark, input_dir))).withColumn("capped_age", open_age())
+def event_timing(spark: SparkSession, input_dir: str, shift_whole_subject: bool = False) -> DataFrame:
+    """Give every event shareable timing: days since the first event, age in months, its quarter and a capped age.
+
+    An age in months beyond the archives' limit is lowered. With ``shift_whole_subject``, so are all of that
+    subject's ages, which keeps the intervals between them true.
+    """
+    timed = with_timing(spine(StudyTables(spark, input_dir)), shift_whole_subject).withColumn("capped_age", open_age())
     return timed.select("subject", "sub_event", "days_from_baseline", "age_months", "quarter_date", "capped_age")

@@ -31,6 +31,7 @@ def is_baseline(study: str) -> Column:
 
 
 def baseline_rows(tables: StudyTables, study: str) -> DataFrame:
+    """The V1 rows of all of a study's databases."""
     return tables.export(study).where(is_baseline(study))
 
 

@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -97,26 +97,31 @@ def changed_fields(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def report_migration(migration: Migration, fields: DataFrame | None, snapshots: Snapshots) -> DataFrame:
     """Write a report for each kind of finding, and return the count ``n`` of every ``measure``."""
-    spark, keys = snapshots.spark, list(migration.keys)
-    row_counts = migration.row_counts()
+    spark, row_counts = snapshots.spark, migration.row_counts()
 
     def report(findings: DataFrame, name: str, measure: str, split_by: str | None = None) -> DataFrame:
         return snapshots.report(findings, name, split_by).selectExpr(f"{measure} AS measure", "1L AS n")
 
+    def report_rows() -> DataFrame:
+        old, new, keys = migration.old, migration.new, migration.keys
+        dropped, added = run_together(
+            spark,
+            [
+                lambda: snapshots.report(compare.rows_only_in(old, new, keys), "migration_rows_dropped"),
+                lambda: snapshots.report(compare.rows_only_in(new, old, keys), "migration_rows_added"),
+            ],
+        )
+        return report(replace(migration, old=dropped, new=added).one_sided_keys(), "migration_keys", "'keys_' || side")
+
     reports = [
-        partial(report, migration.changed_cells(), "migration_cells", "kind || '_cells'", "kind"),
-        partial(report, migration.one_sided_keys(), "migration_keys", "'keys_' || side"),
-        partial(report, migration.one_sided_columns(), "migration_columns", "'columns_' || side"),
+        report_rows,
+        lambda: report(migration.changed_cells(), "migration_cells", "kind || '_cells'", "kind"),
+        lambda: report(migration.one_sided_columns(), "migration_columns", "'columns_' || side"),
     ]
     if fields is not None:
         measure = "IF(change = 'changed', 'attributes_changed', 'fields_' || change)"
-        reports.append(partial(report, fields, "migration_fields", measure, "change"))
-    whole_rows = partial(
-        snapshots.write_all,
-        migration_rows_dropped=compare.rows_only_in(migration.old, migration.new, keys),
-        migration_rows_added=compare.rows_only_in(migration.new, migration.old, keys),
-    )
-    *findings, _ = run_together(spark, [*reports, whole_rows])
+        reports.append(lambda: report(fields, "migration_fields", measure, "change"))
+    findings = run_together(spark, reports)
     sizes = [labels_table(spark, "measure", [name]).withColumn("n", F.lit(n)) for name, n in row_counts.items()]
     totals = stack([*findings, *sizes]).groupBy("measure").agg(F.sum("n").alias("n"))
     return snapshots.report(with_zeros(totals, "measure", MEASURES), "migration_summary")

@@ -87,6 +87,7 @@ def _released_columns(records: DataFrame, source: str) -> DataFrame:
 
 
 def cognitive_dataset(inventories: Inventories) -> Dataset:
+    """The cognitive tests that are marked neither as unusable nor, in any way, in ``cc``."""
     tables = inventories.tables
     usable = tables["test_records"].where((F.col("source") == "cognitive") & is_usable() & ~is_filled("cc"))
     kept = _of_inventoried_subjects(usable, trimmed("subject_id"), tidy("visit"), inventories.visits(*STUDIES), tables)
@@ -94,6 +95,7 @@ def cognitive_dataset(inventories: Inventories) -> Dataset:
 
 
 def task_dataset(inventories: Inventories) -> Dataset:
+    """The youths' task records that are confirmed as usable."""
     tables = inventories.tables
     usable = tables["test_records"].where((F.col("source") == "task") & is_confirmed_usable())
     kept = _of_inventoried_subjects(usable, trimmed("subject_id"), tidy("visit"), inventories.visits(YOUTH), tables)

@@ -103,6 +103,9 @@ def open_tier_identifier_screen(spark: SparkSession, input_dir: str) -> DataFram
     One row per dataset and filled column, with counts only, so that the report itself gives nothing away. A name
     is an examiner's, or a capitalised word after a cue such as "by" or "cousin". All raw rows are screened, since
     a row that is left out of this release may be in the next. The patterns run once per different value.
+
+    To act on a proposal, mark the field as withheld in the dictionary or, for an instrument that has an open tier
+    only, take it out of ``RELEASED_COLUMNS``.
     """
     tables = StudyTables(spark, input_dir)
     bound = _open_text(tables)

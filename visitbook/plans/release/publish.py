@@ -113,7 +113,7 @@ def may_publish(faults: Sequence[str], snapshots: Snapshots) -> bool:
 
 
 def publish(dataset: Dataset, snapshots: Snapshots) -> Dataset:
-    """Write a dataset's tiers and reports under the snapshot date. Returns it with rows that are cheap to reread."""
+    """Write a dataset's tiers and reports under the snapshot date. Returns it as it was written."""
     if not may_publish(dataset.faults, snapshots):
         return dataset
     if dataset.layouts:

@@ -9,10 +9,10 @@ from visitbook.operators.columns import stack
 from visitbook.operators.groups import first_per_key
 from visitbook.operators.joins import join_lookup
 from visitbook.plans.instruments.battery import battery_pins
-from visitbook.plans.inventory.coverage import explained_coverage, statuses_of
+from visitbook.plans.inventory.coverage import corrected_coverage, explained_coverage, statuses_of
 from visitbook.plans.inventory.events import VISIT_KEY
 from visitbook.plans.inventory.links import with_alias
-from visitbook.protocol import ADULT, ALL_VISITS, MISSING, STUDIES, YOUTH
+from visitbook.protocol import ADULT, ALL_VISITS, MISSING, STATUSES, STUDIES, WITH_DATA, YOUTH
 from visitbook.sources.tables import StudyTables
 
 # Per study: the battery that a person enrolled in both studies takes there, and the column with that person's id.
@@ -28,6 +28,24 @@ def status_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack(explained_coverage(tables, study).select(columns) for study in STUDIES)
 
 
+def correction_effects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show what the status corrections do, by setting each corrected status beside the one that the rules give.
+
+    A correction outlives its cause when data arrives later. The ``verdict`` is ``no_effect``, ``unknown_status``
+    for a misspelt one, ``claims_data`` where there is none, ``hides_data`` that the rules would release, or ``ok``.
+    """
+    tables, columns = StudyTables(spark, input_dir), ["study", "subject", "sub_event", "instrument", "by_rules"]
+    status = F.col("status")
+    verdict = (
+        F.when(status == F.col("by_rules"), "no_effect")
+        .when(~status.isin(*STATUSES), "unknown_status")
+        .when(status.isin(*WITH_DATA) & ~F.col("found"), "claims_data")
+        .when(~status.isin(*WITH_DATA) & F.col("by_rules").isin(*WITH_DATA), "hides_data")
+        .otherwise("ok")
+    ).alias("verdict")
+    return stack(corrected_coverage(tables, study).select(*columns, status, verdict) for study in STUDIES)
+
+
 def batteries_under_alias(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find missing batteries that may be filed under the person's id in the other study.
 

@@ -99,7 +99,7 @@ YOUTH_TESTS = ("battery", "battery_parent", "cognitive", "task", "q")
 YOUTH_INTERVIEWS = ("interview_t", "interview_p", "mood_t", "mood_p")
 INSTRUMENTS = {ADULT: ADULT_INSTRUMENTS, YOUTH: (*YOUTH_TESTS, *YOUTH_INTERVIEWS)}
 
-# Statuses that the rules give. Corrections may give others, such as NE TICKET, NE X, SEE CR and SEE DOUBLE.
+# Statuses that the rules give, and all that are in use.
 FOUND = "YES"
 FOUND_UNEXPECTEDLY = "YES BUT"
 MISSING = "NO"
@@ -108,6 +108,10 @@ NOT_AT_THIS_AGE = "NE AGE"
 PERMANENTLY_MISSING = "NE PM"
 FILED_UNDER = {"V1": "SEE V1", "V2": "SEE V2"}
 WITH_DATA = (FOUND, FOUND_UNEXPECTEDLY)
+STATUSES = (
+    *WITH_DATA, MISSING, NOT_EXPECTED, NOT_AT_THIS_AGE, PERMANENTLY_MISSING, *FILED_UNDER.values(),
+    "NE TICKET", "NE X", "SEE CR", "SEE DOUBLE",
+)
 
 # Imaging labels that the rules give. Corrections may name other imaging projects.
 STAGED, BEHAVIORAL_ONLY = "STAGED", "Behavioral Only"

@@ -14,7 +14,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the call site of every expression doubles the time it takes to build a plan.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Recording the call site of every expression makes building a large plan noticeably slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -15,6 +15,8 @@ MAX_FIELDS = 200_000
 
 @dataclass(frozen=True)
 class Field:
+    """One question or measure of a dataset. ``kind`` is its type, such as date, number, radio or checkbox."""
+
     dataset: str
     name: str
     form: str

@@ -10,8 +10,8 @@ from pathlib import Path
 PACKAGE_FOLDER = Path(__file__).parent
 
 _TRIM = r"trim(#, E' \t\r\n')"
-# ``after`` is the text after the first underscore, ``even`` rounds halves to even, and ``shown`` gives all columns
-# but those named as a tier shows them.
+# ``after`` is the text after the first underscore, ``even`` is rounding with halves to even, and ``shown`` gives all
+# columns but those named as a tier shows them.
 _SHORTHANDS = {
     "trim": _TRIM,
     "tidy": f"nullif({_TRIM}, '')",
