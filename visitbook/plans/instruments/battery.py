@@ -78,6 +78,21 @@ def irregular_pins(spark: SparkSession, input_dir: str) -> DataFrame:
     return irregular.select("pin", problem.alias("problem"), guess, "row_count", "first_finished")
 
 
+def overused_pins(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List well-formed pins that were used at more than one site or in both studies, like the tablets' preset one.
+
+    Such a pin stands for several people, yet all of its rows would be released as one subject's.
+    """
+    scores = with_clean_pin(StudyTables(spark, input_dir)["battery_scores"])
+    runs = with_computed(scores.where(is_regular_pin(F.col("pin"))), "finished", read_time("date_finished"))
+    return runs.groupBy("pin").agg(
+        F.count_distinct("study", "site").alias("places"),
+        F.count("*").alias("row_count"),
+        F.min("finished").alias("first_finished"),
+        F.max("finished").alias("last_finished"),
+    ).where("places > 1")
+
+
 def instrument_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows and subjects of each test per study and event, and rank the tests by size."""
     runs = with_clean_pin(StudyTables(spark, input_dir)["battery_scores"])

@@ -42,10 +42,10 @@ def usable_interviews(interviews: DataFrame) -> DataFrame:
     )
 
 
-def merged_interviews(interviews: DataFrame, check: bool = False) -> DataFrame:
+def merged_interviews(interviews: DataFrame) -> DataFrame:
     """One packed row per pin and informant, with the supplement's mood answers in place of the interview's.
 
-    With ``check``, the row counts are first reconciled in a pass over the key columns.
+    The row counts are first reconciled in a pass over the key columns.
     """
     groups = answer_columns(interviews)
     answers = {name for names in groups.values() for name in names}
@@ -54,11 +54,8 @@ def merged_interviews(interviews: DataFrame, check: bool = False) -> DataFrame:
         *[text_array(names).alias(group) for group, names in groups.items()],
     )
     usable = usable_interviews(packed)
-    if check:
-        keys = usable.select(*INTERVIEW_KEY, "is_supplement", "record_id")
-        merged_keys = overlay.overlay_supplements(keys, INTERVIEW_KEY, "is_supplement", "record_id", [])
-        overlay.check_overlay(keys, merged_keys, INTERVIEW_KEY, "is_supplement")
     merged = overlay.overlay_supplements(usable, INTERVIEW_KEY, "is_supplement", "record_id", ["mood"])
+    overlay.check_overlay(usable, merged, INTERVIEW_KEY, "is_supplement")
     alone = F.col("origin") == overlay.SUPPLEMENT
     return merged.withColumns(
         {
@@ -70,7 +67,7 @@ def merged_interviews(interviews: DataFrame, check: bool = False) -> DataFrame:
 
 def interview_supplement_overlay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Merge each mood supplement into its interview; one without an interview stays, with a note that says so."""
-    merged = merged_interviews(StudyTables(spark, input_dir)["youth_interviews"], check=True)
+    merged = merged_interviews(StudyTables(spark, input_dir)["youth_interviews"])
     return merged.select(
         *INTERVIEW_KEY, "origin", "record_id", "patientid", "dateofinterview", "additionalinfo",
         joined_answers(F.col("mood")).alias("mood_answers"),
