@@ -9,6 +9,7 @@ from visitbook.operators import groups, profile
 from visitbook.operators.checks import CheckFailed, collect_bounded, require_unique
 from visitbook.operators.columns import drop_columns
 from visitbook.operators.events import days_from_first
+from visitbook.operators.overlay import check_overlay, overlay_supplements
 from visitbook.operators.regression import fit_quadratic
 
 
@@ -39,6 +40,16 @@ def test_days_count_from_the_earliest_date(spark):
     assert_rows(dated.select("event", days_from_first("subject", "event", "day")), [("V1", 9), ("F1", 0), ("X", None)])
 
 
+def test_an_overlay_uses_first_rows_and_its_check_notices_a_lost_one(spark):
+    cells = [(1, False, 2, "a", "b"), (1, False, 5, "c", "d"), (1, True, 3, None, "e"), (2, True, 4, "f", "g")]
+    rows = spark.createDataFrame(cells, "key long, extra boolean, n long, mood string, item string")
+    merged = overlay_supplements(rows, ["key"], "extra", "n", ["mood"])
+    assert_rows(merged, [(1, "both", 2, None, "b", "a"), (2, "supplement", 4, "f", "g", None)])
+    check_overlay(rows, merged, ["key"], "extra")
+    with pytest.raises(CheckFailed, match="merged into 1 rows"):
+        check_overlay(rows, merged.where("key = 1"), ["key"], "extra")
+
+
 def test_describe_equals_numpy(spark, no_broadcast):
     values = np.concatenate([np.random.default_rng(1).normal(size=400), np.zeros(200)])
     cells = [(float(value), None, None) for value in values] + [(None, 4.0, None)]

@@ -2,9 +2,11 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SmallStudy, assert_rows, read_files, rows_of, run_sql
+from tests.support import SmallStudy, assert_matches_sql, assert_rows, read_files, rows_of, run_sql
 from visitbook.operators.checks import CheckFailed
 from visitbook.plans.inventory.build import adult_inventory_build, inventory_changes, youth_inventory_build
 from visitbook.plans.inventory.coverage import adult_coverage
@@ -15,7 +17,7 @@ from visitbook.plans.reports.exclusions import exclusion_review, release_breakdo
 from visitbook.plans.reports.explanations import correction_effects, status_reasons
 from visitbook.plans.reports.missingness import youth_missingness_report
 from visitbook.sources.folders import Folder
-from visitbook.sources.tables import StudyTables
+from visitbook.sources.tables import SCHEMAS, StudyTables
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
 
 V1, V2, REMOTE = "visit_1_arm_1", "visit_2_arm_1", "covid_remote_arm_1"
@@ -143,6 +145,19 @@ def test_the_adult_build_writes_its_snapshots_and_lists(spark, study, output):
     assert [row["subject"] for row in written("unknown_adult_ids")] == ["SYA2"]
 
 
+def test_row_order_file_layout_and_repeated_scores_do_not_change_the_inventory(spark, data, tmp_path):
+    original = data / "sf0.01"
+    for name in SCHEMAS:
+        table = pq.read_table(original / f"{name}.parquet")
+        table = pa.concat_tables([table] * (2 if name == "battery_scores" else 1))
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(3):
+            rows = list(reversed(range(part, len(table), 3)))
+            pq.write_table(table.take(rows), tmp_path / f"{name}.parquet" / f"{part}.parquet")
+    statement = SqlChecks(PACKAGE_FOLDER).statement("adult_inventory_build")
+    assert_matches_sql(adult_inventory_build(spark, str(tmp_path)), statement, str(original))
+
+
 def test_an_inventory_with_a_repeated_key_is_not_written(spark, study, output):
     adult(study, 1, "SYA1")
     adult(study, 1, "SYA1", v1_date="2018-05-07")

@@ -1,6 +1,7 @@
 """Every job with a ``.sql`` file returns what DuckDB computes from that file, on tables full of odd cells."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -27,7 +28,7 @@ def outcomes(request, spark, messy):
     unbroadcast = spark.newSession()
     unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     sessions = {"test_job_matches_its_sql": spark, "test_job_matches_its_sql_without_broadcasts": unbroadcast}
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.originalname in sessions]
     with ThreadPoolExecutor(5) as pool:
         return {
             item.name: pool.submit(_check, sessions[item.originalname], item.callspec.params["name"], messy)
@@ -43,3 +44,8 @@ def test_job_matches_its_sql_without_broadcasts(request, outcomes, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(request, outcomes, name):
     outcomes[request.node.name].result()
+
+
+def test_every_other_job_is_named_in_some_test():
+    written = "".join(path.read_text("utf-8") for path in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in jobs() if name not in JOBS and name not in written] == []

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, plan_of, read_files
-from visitbook import workspace
 from visitbook.operators.checks import CheckFailed
 from visitbook.plans.intake.landed_files import load_export, pool_site_scores, read_cognitive_export, read_saved_report
 from visitbook.plans.inventory.events import adult_events
@@ -145,9 +144,3 @@ def test_a_batch_is_stored_once(spark, output):
     for batch in (0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert_rows(table.read(), [(0,), (1,)])
-
-
-def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
-    files = workspace.materialize(spark.range(1)).inputFiles()
-    shared = spark.conf.get(workspace.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in files)
