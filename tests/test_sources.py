@@ -1,3 +1,5 @@
+"""Landed files, snapshots and stored tables. All rows and names are made up for the tests."""
+
 import json
 from datetime import date
 
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, plan_of, read_files
 from visitbook.operators.checks import CheckFailed
-from visitbook.plans.intake.landed_files import load_export, pool_site_scores, read_cognitive_export, read_saved_report
+from visitbook.plans.intake.landed_files import load_export, pool_site_files, read_cognitive_export, read_saved_report
 from visitbook.plans.inventory.events import adult_events
 from visitbook.sources import stored_table
 from visitbook.sources.files import scan_csv, text_schema, write_csv
@@ -51,21 +53,27 @@ def test_cognitive_export_is_decoded_and_typed(spark, tmp_path):
 
 
 def test_only_the_first_listed_export_of_a_site_is_pooled(spark, tmp_path, output):
-    names = SCHEMAS["battery_scores"].names
-
-    def entry(number, columns, study, count):
+    def entry(number, table, study, count):
+        columns = sorted(SCHEMAS[table].names, reverse=study == "youth")
         cells = {"pin": " sya1_v1", "study": study, "site": "1", "item_count": "4", "date_finished": "####"}
         row = ",".join(cells.get(column, "") for column in columns)
         path = tmp_path / f"export{number}.csv"
         path.write_text("\n".join([",".join(columns), *[row] * count]))
-        return f"{number},{study},1,{path}"
+        return f"{number},{table},{study},1,{path}"
 
     manifest = tmp_path / "manifest.csv"
-    entries = [entry(10, names, "adult", 1), entry(9, names, "adult", 3), entry(11, names[::-1], "youth", 2)]
-    manifest.write_text("\n".join(["entry_no,study,site,path", *entries]))
-    summary = pool_site_scores(spark, str(manifest), str(output))
+    entries = [
+        entry(1, "battery_items", "adult", 5),
+        entry(10, "battery_scores", "adult", 1),
+        entry(9, "battery_scores", "adult", 3),
+        entry(11, "battery_scores", "youth", 2),
+    ]
+    manifest.write_text("\n".join(["entry_no,table,study,site,path", *entries]))
+    assert_rows(pool_site_files(spark, str(manifest), table="battery_items"), [("adult", "1", 5, 1, 5, None, None, 0)])
+    summary = pool_site_files(spark, str(manifest), str(output))
     assert_rows(summary, [("adult", "1", 3, 1, 12, None, None, 3), ("youth", "1", 2, 1, 8, None, None, 2)])
     assert sorted(path.name for path in output.rglob("study=*")) == ["study=adult", "study=youth"]
+    assert StudyTables(spark, str(output / "tables"))["battery_scores"].where("study = 'youth'").count() == 2
 
 
 def test_json_values_stay_text_and_empty_is_not_null(spark, tmp_path):
@@ -74,11 +82,12 @@ def test_json_values_stay_text_and_empty_is_not_null(spark, tmp_path):
     assert_rows(read_saved_report(spark, str(path), ["b", "a"]), [("", "7"), (None, "07")])
 
 
-def test_a_loaded_export_is_held_to_its_schema(spark, tmp_path):
+def test_a_loaded_export_is_held_to_its_schema_and_serves_as_input(spark, tmp_path, output):
     path = tmp_path / "export.jsonl"
     path.write_text(json.dumps({"record_id": "12", "event_name": "visit_1_arm_1", "answer": "3"}))
-    loaded = load_export(spark, str(path), "adult_migrated")
-    assert_rows(loaded.select("record_id", "event_name", "answer"), [(12, "visit_1_arm_1", "3")])
+    returned = load_export(spark, str(path), "adult_migrated", str(output))
+    for loaded in (returned, StudyTables(spark, str(output / "tables"))["adult_migrated"]):
+        assert_rows(loaded.select("record_id", "event_name", "answer"), [(12, "visit_1_arm_1", "3")])
     with pytest.raises(CheckFailed, match="lacks the columns subject_id"):
         load_export(spark, str(path), "adult_export")
 
@@ -119,6 +128,8 @@ def test_republishing_keeps_parts_and_can_be_repeated(spark, output):
     rows = spark.createDataFrame([(1, "adult"), (2, "you/th")], "n long, study string")
     early.write(rows, "split", OPEN, split_by="study")
     early.write(rows.limit(0), "empty", OPEN, split_by="study")
+    with early.work("model").writing() as version:
+        rows.write.parquet(version.path)
     early.republish(LATE)
     late = early.republish(LATE)
     assert late.stored() == early.stored() == [("empty", OPEN), ("split", OPEN)]

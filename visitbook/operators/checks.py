@@ -1,6 +1,6 @@
 """Checks that stop a job before it writes something wrong."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ def require_columns(present: Iterable[str], wanted: Iterable[str], source: str)
         raise CheckFailed(f"{source} lacks the columns {', '.join(missing)}")
 
 
+def require_known(name: str, known: Collection[str], what: str) -> None:
+    """Stop unless a name that the caller gave is one of the known ones."""
+    if name not in known:
+        raise CheckFailed(f"There is no {what} {name!r}; choose from {', '.join(known)}")
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str], source: str) -> int:
     """Stop if a key repeats, naming one that does. Returns the number of rows."""
     per_key = rows.groupBy(F.struct(*map(column, keys)).alias("key")).count()

@@ -90,7 +90,7 @@ def missing_battery_risk(
     held_out = F.substring("subject", -1, 1).isin("0", "5").alias("held_out")
     visits = materialize(joined.select("pin", held_out, F.isnull("row_count").alias("missing"), *_FACTORS))
     counts = materialize(visits.groupBy("held_out", "missing", *_FACTORS).agg(F.count("*").alias("visits")))
-    with snapshots.versions(MODEL_NAME).writing() as version:
+    with snapshots.work(MODEL_NAME).writing() as version:
         _fit(counts.where("NOT held_out")).save(version.path)
     # Unlike a loaded model, a freshly fitted one takes its training summary, and so the session, into every task.
     model = LogisticRegressionModel.load(version.path)
@@ -102,6 +102,6 @@ def score_battery_risk(
     spark: SparkSession, input_dir: str, output_dir: str, snapshot_date: datetime.date = FREEZE_DATE
 ) -> DataFrame:
     """Give the current visits their risk under the model that was saved in the output folder on the given date."""
-    saved = Snapshots(spark, output_dir, snapshot_date).versions(MODEL_NAME).current()
+    saved = Snapshots(spark, output_dir, snapshot_date).work(MODEL_NAME).current()
     scored = _with_risk(_visits(StudyTables(spark, input_dir)), LogisticRegressionModel.load(saved.path))
     return scored.select("pin", "risk")

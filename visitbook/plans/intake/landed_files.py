@@ -1,4 +1,7 @@
-"""Reading the files that instruments, sites and databases deliver."""
+"""Reading the files that instruments, sites and databases deliver.
+
+Tables are stored under ``<output>/tables``, which can then be the input folder of the other batch jobs.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +13,7 @@ from visitbook.functions.dates import read_time
 from visitbook.functions.ids import clean_pin
 from visitbook.functions.numbers import read_number
 from visitbook.functions.text import is_filled
+from visitbook.operators.checks import require_known
 from visitbook.operators.columns import conform
 from visitbook.plans.instruments.records import is_usable
 from visitbook.sources.files import scan_csv, scan_export, scan_manifest, scan_records, text_schema
@@ -20,7 +24,9 @@ from visitbook.workspace import output_folder
 _COGNITIVE_TEXT = ["subject_id", "visit", "examiner", "unusable_specify"]
 _COGNITIVE_MEASURES = ["age", "accuracy", "median_rt"]
 _COGNITIVE_EXPORT = text_schema([*_COGNITIVE_TEXT, "unusable", *_COGNITIVE_MEASURES]).add("row_no", LongType())
-_MANIFEST = text_schema(["study", "site", "path"]).add("entry_no", LongType())
+_MANIFEST = text_schema(["table", "study", "site", "path"]).add("entry_no", LongType())
+# Each battery table's time of finishing, and how many items one of its rows stands for.
+_BATTERY_TABLES = {"battery_scores": ("date_finished", "item_count"), "battery_items": ("inst_ended", "1")}
 
 
 def _store(rows: DataFrame, table: str, output_dir: str | None, split_by: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +53,7 @@ def read_saved_report(spark: SparkSession, path: str, fields: Sequence[str]) ->
 
 def load_export(spark: SparkSession, path: str, table: str, output_dir: str | None = None) -> DataFrame:
     """Store a landed JSON or CSV export as Parquet, after holding it to the declared schema of a study table."""
+    require_known(table, SCHEMAS, "table")
     export = scan_export(spark, path)
     if not export.columns:
         # JSON without records names no columns.
@@ -54,20 +61,25 @@ def load_export(spark: SparkSession, path: str, table: str, output_dir: str | No
     return _store(conform(export, SCHEMAS[table], path, keep_others=True), table, output_dir)
 
 
-def pool_site_scores(spark: SparkSession, manifest: str, output_dir: str | None = None) -> DataFrame:
-    """Stack the sites' battery score files into one table split by study, and sum up what each site delivered.
+def pool_site_files(
+    spark: SparkSession, manifest: str, output_dir: str | None = None, table: str = "battery_scores"
+) -> DataFrame:
+    """Stack the sites' battery files into one table split by study, and sum up what each site delivered.
 
-    ``manifest`` is a CSV file with ``entry_no``, ``study``, ``site`` and ``path``. Sites leave older exports lying
-    around, so only the first entry per study and site is read. The files may order their columns differently.
+    ``manifest`` is a CSV file with ``entry_no``, ``table`` (battery_scores or battery_items), ``study``, ``site``
+    and ``path``. Sites leave older exports lying around, so only the first entry per study and site is read. The
+    files may order their columns differently.
     """
-    entries = scan_csv(spark, manifest, _MANIFEST)
-    listed = scan_manifest(entries, ["study", "site"], "entry_no", SCHEMAS["battery_scores"])
-    pooled = _store(listed.fillna("", ["study", "site"]), "battery_scores", output_dir, ["study"])
-    return pooled.withColumn("finished", read_time("date_finished")).groupBy("study", "site").agg(
+    require_known(table, _BATTERY_TABLES, "battery table")
+    finished, items = _BATTERY_TABLES[table]
+    entries = scan_csv(spark, manifest, _MANIFEST).where(F.col("table") == table)
+    listed = scan_manifest(entries, ["study", "site"], "entry_no", SCHEMAS[table])
+    pooled = _store(listed.fillna("", ["study", "site"]), table, output_dir, ["study"])
+    return pooled.withColumn("finished", read_time(finished)).groupBy("study", "site").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(clean_pin("pin")).alias("pins"),
-        F.coalesce(F.sum("item_count"), F.lit(0)).alias("item_total"),
+        F.coalesce(F.sum(F.expr(items)), F.lit(0)).alias("item_total"),
         F.min("finished").alias("first_finished"),
         F.max("finished").alias("last_finished"),
-        F.count_if(is_filled("date_finished") & F.isnull("finished")).alias("unreadable_times"),
+        F.count_if(is_filled(finished) & F.isnull("finished")).alias("unreadable_times"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitbook.functions.numbers import rounded
 from visitbook.functions.text import normalize_height
-from visitbook.operators.checks import require_unique
+from visitbook.operators.checks import require_known, require_unique
 from visitbook.operators.columns import stack
 from visitbook.operators.compare import cell_diff, key_diff
 from visitbook.operators.joins import carry_forward, drop_listed, mark_listed
@@ -187,6 +187,7 @@ def inventory_changes(
     snapshot_date: datetime.date = FREEZE_DATE,
 ) -> DataFrame:
     """List the events that came or went between two snapshots of a study's inventory, and the cells that changed."""
+    require_known(study, _KEYS, "study")
     snapshots, keys = Snapshots(spark, output_dir, snapshot_date), _KEYS[study]
     schema = text_schema(INVENTORY_COLUMNS[study])
     old, new = (snapshots.on(date).read(snapshot_name(study), schema=schema) for date in (earlier_date, snapshot_date))

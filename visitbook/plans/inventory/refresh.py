@@ -61,15 +61,16 @@ class BatteryStatuses:
 
 
 def refresh_battery_statuses(
-    spark: SparkSession, input_dir: str, uploads: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, uploads: str, output_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Bring the stored adult battery statuses up to date with a Parquet folder of late score uploads.
 
-    The first run builds the store from the study's tables. Returns all stored statuses.
+    The first run builds the store from the study's tables. Uploads change only the visits that it has, so ask for
+    a ``rebuild`` once the exports or the corrections have changed. Returns all stored statuses.
     """
     tables = StudyTables(spark, input_dir)
     statuses = BatteryStatuses(output_folder(spark, output_dir) / "tables" / "battery_statuses")
-    if not statuses.exists():
+    if rebuild or not statuses.exists():
         statuses.build(tables)
     statuses.take_in(tables, conform(spark.read.parquet(uploads), SCHEMAS["battery_scores"], uploads))
     return statuses.read()

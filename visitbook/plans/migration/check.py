@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from visitbook.functions.basics import any_of, quoted
 from visitbook.functions.text import empty_as_null, without_spaces
 from visitbook.operators import compare
-from visitbook.operators.checks import require_columns, require_unique
+from visitbook.operators.checks import CheckFailed, require_columns, require_unique
 from visitbook.operators.columns import conform, stack
 from visitbook.operators.profile import count_where, labels_table, with_zeros
 from visitbook.protocol import FREEZE_DATE
@@ -193,7 +193,7 @@ def compare_exports(
     """Check any migration in full, given two exports as Parquet, CSV or JSON and, if at hand, their dictionaries."""
     paths = [path for path in (old_dictionary, new_dictionary) if path]
     if len(paths) == 1:
-        raise ValueError("Give the dictionaries of both versions or of neither")
+        raise CheckFailed("Give the dictionaries of both versions or of neither")
     schema = text_schema(["field_name", *_FIELD_ATTRIBUTES])
     dictionaries = [conform(scan_export(spark, path), schema, path) for path in paths]
     migration = Migration(scan_export(spark, old), scan_export(spark, new), keys, ignore, coarse)

@@ -31,7 +31,7 @@ def export_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     The stored table has all columns of both versions. Returns each row's origin with a few columns to check by eye.
     """
     tables = StudyTables(spark, input_dir)
-    stored = StoredTable(output_folder(spark, output_dir) / "tables" / "adult_export", EXPORT_KEY)
+    stored = StoredTable(output_folder(spark, output_dir) / "tables" / "adult_merged", EXPORT_KEY)
     if not stored.exists():
         merge_export(stored, tables["adult_export"])
     merge_export(stored, tables["adult_migrated"])

@@ -47,6 +47,10 @@ class Snapshots:
             raise ValueError(f"Cannot keep a snapshot named {name!r} in tier {tier!r}")
         return Versions(self.root / tier / quote(name, safe="") / self.date.isoformat())
 
+    def work(self, name: str) -> Versions:
+        """A dated place for what a job keeps for itself, such as a model. It is no snapshot and is in no tier."""
+        return Versions(self.root / "work" / name / self.date.isoformat())
+
     def stored(self) -> list[tuple[str, str]]:
         """Name and tier of every snapshot of this date."""
         candidates = [(unquote(folder.name), tier) for tier in TIERS for folder in (self.root / tier).glob("*")]
@@ -81,7 +85,9 @@ class Snapshots:
 
     def republish(self, date: datetime.date) -> Snapshots:
         """Publish every snapshot of this date again under another one, from the stored files."""
-        target = self.on(date)
+        target, stored = self.on(date), self.stored()
+        if not stored:
+            raise FileNotFoundError(f"There are no snapshots of {self.date} in {self.root.path}")
 
         def copy(name: str, tier: str) -> None:
             source = self.versions(name, tier).current()
@@ -89,5 +95,5 @@ class Snapshots:
                 for folder in csv_folders(source):
                     write_csv(scan_csv(self.spark, folder.path), version.path + folder.path.removeprefix(source.path))
 
-        run_together(self.spark, [partial(copy, name, tier) for name, tier in self.stored()])
+        run_together(self.spark, [partial(copy, name, tier) for name, tier in stored])
         return target

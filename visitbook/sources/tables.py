@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitbook.functions.codes import boxes
+from visitbook.operators.checks import require_known
 from visitbook.operators.columns import conform
 from visitbook.protocol import ADULT, RACE_BOXES, RACE_UNKNOWN
 from visitbook.sources.dictionary import DataDictionary
+from visitbook.sources.folders import Folder, Versions
 
 _TYPES = {
     "": T.StringType(),
@@ -104,7 +106,10 @@ RELEASED_DATASETS = tuple(name for name in DATASETS if name != "adult_migrated")
 
 
 class StudyTables:
-    """The tables in one folder, each at ``<name>.parquet``. A table is opened and checked when first used."""
+    """The tables in one folder. A table is opened and checked when first used.
+
+    Each lies at ``<name>.parquet``, or in versions under ``<name>`` as the intake jobs write them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
@@ -112,15 +117,24 @@ class StudyTables:
         self._tables = dict(tables or {})
 
     def path(self, name: str) -> str:
+        """Where a table lies if it has no versions."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table with its declared columns in their declared types. Stops if one of them is missing."""
         if name not in self._tables:
-            path = self.path(name)
+            path = self._locate(name)
             self._tables[name] = conform(self.spark.read.parquet(path), SCHEMAS[name], path, keep_others=True)
         return self._tables[name]
 
+    def _locate(self, name: str) -> str:
+        versions = Versions(Folder(self.spark, self.folder) / name)
+        if Folder(self.spark, self.path(name)).exists():
+            return self.path(name)
+        if versions.exists():
+            return versions.current().path
+        raise FileNotFoundError(f"{self.folder} has no table {name}")
+
     def replacing(self, **tables: DataFrame) -> StudyTables:
         """The same study with some of its tables taken from elsewhere."""
         return StudyTables(self.spark, self.folder, {**self._tables, **tables})
@@ -133,6 +147,7 @@ class StudyTables:
 
     def dataset(self, name: str) -> DataFrame:
         """The raw rows of one of the dictionary's datasets."""
+        require_known(name, DATASETS, "dataset")
         table, _, named_by = DATASETS[name]
         return self[table].where(F.col(named_by) == name) if named_by else self[table]
 
