@@ -22,9 +22,11 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, no_broadcast, how):
     assert rows_of(salted.groupBy(salted.columns).count()) == rows_of(plain.groupBy(plain.columns).count())
 
 
-def test_frequent_and_null_keys_are_spread_over_tasks(skewed, no_broadcast, configure):
+@pytest.mark.parametrize("counts_are_known", [False, True])
+def test_frequent_and_null_keys_are_spread_over_tasks(skewed, no_broadcast, configure, counts_are_known):
     configure({"spark.sql.files.maxPartitionBytes": "1m"})
-    joined = joins.join_lookup(*skewed, ["key"]).withColumn("task", F.spark_partition_id())
+    counts = skewed[0].groupBy("key").count() if counts_are_known else None
+    joined = joins.join_lookup(*skewed, ["key"], counts=counts).withColumn("task", F.spark_partition_id())
     tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     assert tasks[0] >= 4 and tasks[None] >= 4
     assert tasks[2] == 1

@@ -15,11 +15,14 @@ ROWS_PER_SHARD = 10_000
 MAX_HOT_KEYS = 1_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """Join rows, whose keys may be very uneven, to a lookup with one or a few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A lookup of checked size is broadcast.
     Otherwise the frequent keys are salted: their rows are dealt over many tasks, each with a copy of the match.
+    Finding those keys takes a pass over the rows, unless the caller has their ``counts`` (keys and ``count``).
     Null keys match nothing; wrap the keys in a struct to make them match each other.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -29,7 +32,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(F.broadcast(lookup), keys, how)
 
     max_shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(_hot_keys(rows, keys, max_shards))
+    hot = F.broadcast(_hot_keys(_estimated_counts(rows, keys) if counts is None else counts, keys, max_shards))
     shards = F.coalesce(F.col("_shards"), F.lit(1))
     unmatchable = any_of(F.isnull(quoted(key)) for key in keys)
     # The partition that a row comes from is the same when a task is retried, and it also splits exact copies.
@@ -39,13 +42,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(copies.drop("_shards"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], max_shards: int) -> DataFrame:
+def _estimated_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.select(*map(quoted, keys)).sample(SAMPLED_SHARE, seed=0).withColumn("count", F.lit(1 / SAMPLED_SHARE))
+
+
+def _hot_keys(counts: DataFrame, keys: list[str], max_shards: int) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys with their number of shards, stored so that both join sides see the same."""
-    keys = [quoted(key) for key in keys]
-    counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
-    needed = F.ceil(F.col("_sampled") / (SAMPLED_SHARE * ROWS_PER_SHARD))
-    hottest = counts.where(needed > 1).orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS)
-    return materialize(hottest.select(*keys, F.least(needed, F.lit(max_shards)).cast("int").alias("_shards")))
+    needed = counts.groupBy(*map(quoted, keys)).agg(F.ceil(F.sum("count") / ROWS_PER_SHARD).alias("_shards"))
+    hottest = needed.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS)
+    return materialize(hottest.withColumn("_shards", F.least("_shards", F.lit(max_shards)).cast("int")))
 
 
 def _distinct_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -47,11 +47,11 @@ def _is_on_protocol() -> Column:
     return ~holds(any_of((F.col("study") == study) & test.isin(tests) for study, tests in OFF_PROTOCOL_TESTS.items()))
 
 
-def released_battery_rows(inventories: Inventories, table: str) -> DataFrame:
+def released_battery_rows(inventories: Inventories, table: str, pin_counts: DataFrame | None = None) -> DataFrame:
     """The rows of ``battery_scores`` or ``battery_items`` that have an allowed pin and are on protocol."""
     own = RELEASED_COLUMNS[table]
     rows = inventories.tables[table].where(_is_on_protocol()).select("study", "site", "pin", *own)
-    allowed = join_lookup(with_clean_pin(rows), inventories.allowed_pins, ["pin"], "left_semi")
+    allowed = join_lookup(with_clean_pin(rows), inventories.allowed_pins, ["pin"], "left_semi", pin_counts)
     allowed = null_empty_text(allowed).withColumn("inst", recode("inst", MISSPELT_TESTS))
     return allowed.select("study", "site", head("pin").alias("subject"), tail("pin").alias("event"), "pin", *own)
 
@@ -69,7 +69,7 @@ def battery_dataset(inventories: Inventories, table: str) -> Dataset:
         F.count_if(F.col("after") > 0).alias("pins_after"),
     )
     tally = counts.where("after > 0").select(head("pin").alias("subject"), F.col("after").alias("count"))
-    rows = released_battery_rows(inventories, table)
+    rows = released_battery_rows(inventories, table, counts.selectExpr("pin", "before AS count"))
     return Dataset(table, rows, reports={f"{table}_release_counts": report}, tally=tally)
 
 
