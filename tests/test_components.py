@@ -21,8 +21,8 @@ def flood_fill(links):
     return components
 
 
-def found(spark, links, **options):
-    labelled = connected_components(spark.createDataFrame(links, "a string, b string"), **options).collect()
+def found(spark, links, kind="string", **options):
+    labelled = connected_components(spark.createDataFrame(links, f"a {kind}, b {kind}"), **options).collect()
     assert len(labelled) == len({node for link in links for node in link})
     members = defaultdict(set)
     for node, component in labelled:
@@ -46,7 +46,12 @@ def test_components_equal_a_flood_fill(spark, links):
 
 def test_components_are_the_same_when_no_task_sees_much(spark, links, no_broadcast, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100, "spark.sql.shuffle.partitions": 3})
-    assert found(spark, links, batches_at_once=3) == flood_fill(links)
+    assert found(spark, links, links_at_once=300) == flood_fill(links)
+
+
+def test_nodes_may_be_integers(spark):
+    links = [(2**62 + n, 2**62 + n + 2) for n in range(50)]
+    assert found(spark, links, "long") == flood_fill(links)
 
 
 def test_no_links_give_no_components(spark):

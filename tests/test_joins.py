@@ -32,6 +32,23 @@ def test_frequent_and_null_keys_are_spread_over_tasks(skewed, no_broadcast, conf
     assert tasks[2] == 1
 
 
+@pytest.mark.parametrize("from_files", [False, True])
+def test_a_frequent_key_that_arrives_in_one_partition_is_split(spark, skewed, no_broadcast, from_files):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "0L AS key")
+    rows = materialize(rows.drop("id")) if from_files else rows
+    joined = joins.join_lookup(rows, skewed[1], ["key"], "left_semi", joins.key_counts(rows, ["key"]))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 40_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_filtered_join_gives_the_rows_of_a_plain_one(skewed, no_broadcast, monkeypatch, how):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 64)
+    rows, lookup = skewed
+    filtered, plain = joins.join_sparse(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    assert rows_of(filtered.groupBy(plain.columns).count()) == rows_of(plain.groupBy(plain.columns).count())
+
+
 def test_only_a_small_lookup_is_broadcast(skewed, configure):
     assert "SortMergeJoin" not in plan_of(joins.join_lookup(*skewed, ["key"]))
     configure({"spark.sql.autoBroadcastJoinThreshold": 100})

@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from visitbook import workspace
-from visitbook.sources.folders import Folder
+from visitbook.sources.folders import Folder, TemporaryFolder
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
@@ -21,7 +22,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_existing_folder_is_never_taken_as_a_temporary_one(spark, tmp_path):
     (tmp_path / "kept").mkdir()
     with pytest.raises(FileExistsError):
-        Folder(spark, tmp_path).make_temporary_child("kept")
+        TemporaryFolder(Folder(spark, tmp_path), "kept")
+
+
+def test_an_operator_frees_its_own_tables_and_keeps_its_input_and_result(spark):
+    files = []
+
+    @workspace.frees_scratch
+    def doubled(rows):
+        step = workspace.materialize(rows.selectExpr("2 * id AS id"))
+        files.extend(step.inputFiles())
+        return step
+
+    given = workspace.materialize(spark.range(3))
+    result = workspace.frees_scratch(lambda rows: doubled(doubled(rows)))(given)
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8] and given.count() == 3
+    assert files and not any(Path(path.removeprefix("file://")).exists() for path in files)
 
 
 def test_smallness_goes_by_the_input_files_and_not_by_estimates(spark, configure):

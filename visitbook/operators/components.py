@@ -4,63 +4,73 @@ The method follows Łącki, Mirrokni and Włodarczyk, "Connected Components at S
 """
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitbook.operators.joins import join_lookup
-from visitbook.workspace import materialize
+from visitbook.operators.joins import join_lookup, key_counts
+from visitbook.workspace import frees_scratch, materialize
 
-# Arrow batches of links that a task holds at once: a million links with Spark's default batch size.
-BATCHES_AT_ONCE = 100
+LINKS_AT_ONCE = 1_000_000
 
 
-def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
-    """One row per ``node`` of the links (two text columns without nulls), with a label for its ``component``.
+@frees_scratch
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """One row per ``node`` of the links (two text or integer columns without nulls), with its ``component``.
 
-    Each task merges the links that it sees. Nodes that got different labels in different places link those
-    labels, which gives a smaller graph to treat in the same way. Labels are chosen by hash, so the graph shrinks
-    by a constant factor per level, even along a chain. A node with very many links is split between tasks.
+    A component is labelled by one of its nodes. Each task merges the links that it sees, ``links_at_once`` at a
+    time. Nodes that got different labels in different places link those labels, which gives a smaller graph to
+    treat in the same way, until one task can hold what is left. Labels are chosen by hash, so the graph shrinks by
+    a constant factor per level, even along a chain. A node with very many links is split between tasks.
     """
+    kind = links.dtypes[0][1]
+    schema = f"node {kind}, label {kind}"
     levels = []
-    links = links.toDF("node", "other")
-    while True:
+    links = materialize(links.toDF("node", "other"))
+    while links.count() > links_at_once:
         both_ways = links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
         # Sorting keeps a node's links together, and makes a retried task give the labels of its first attempt.
         neighbourhoods = both_ways.distinct().repartitionByRange("node", "other").sortWithinPartitions("node", "other")
-        local = neighbourhoods.mapInPandas(_merger(len(levels), batches_at_once), "node string, label string")
-        # A node has at most one row per set of batches, however many links it has.
+        local = neighbourhoods.mapInPandas(_merger(len(levels), links_at_once), schema)
+        # A node has at most one row per set of merged links, however many links it has.
         chosen = F.min_by("label", F.xxhash64("label")).over(Window.partitionBy("node"))
-        labelled = materialize(local.withColumn("component", chosen))
-        levels.append(labelled.select("node", "component").distinct())
-        links = labelled.where("label != component").selectExpr("label AS node", "component AS other")
-        if links.isEmpty():
-            break
+        levels.append(materialize(local.withColumn("component", chosen)))
+        links = levels[-1].where("label != component").selectExpr("label AS node", "component AS other")
 
-    resolved = levels.pop()
+    resolved = links.coalesce(1).mapInPandas(_merger(len(levels), links_at_once), schema).toDF("node", "component")
     for level in reversed(levels):
-        relabelled = join_lookup(level, resolved.toDF("component", "merged"), ["component"])
-        resolved = materialize(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
+        merged = materialize(resolved.toDF("component", "merged"))
+        nodes = level.select("node", "component").distinct()
+        relabelled = join_lookup(nodes, merged, ["component"], counts=key_counts(level, ["component"]))
+        resolved = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
     return resolved
 
 
-def _merger(level: int, batches_at_once: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _merger(level: int, links_at_once: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that labels each node with the node of lowest hash that its own links connect it to."""
 
+    def label(links: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(links.to_numpy().ravel())
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) + np.uint64(level)))
+        ends, nodes = np.argsort(by_hash)[ends].reshape(-1, 2), nodes[by_hash]
+        root = np.arange(len(nodes))
+        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+        return pd.DataFrame({"node": nodes, "label": nodes[root]})
+
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while held := list(islice(batches, batches_at_once)):
-            ends, nodes = pd.factorize(pd.concat(held).to_numpy().ravel())
-            by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{level:016d}", categorize=False))
-            ends, nodes = np.argsort(by_hash)[ends].reshape(-1, 2), nodes[by_hash]
-            root = np.arange(len(nodes))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-            yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_at_once:
+                yield label(pd.concat(held))
+                held = []
+        if held:
+            yield label(pd.concat(held))
 
     return merge

@@ -5,14 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitbook.functions.basics import any_of, quoted
-from visitbook.workspace import is_small, materialize, reusable
+from visitbook.functions.basics import any_of, constant, holds, quoted
+from visitbook.workspace import is_scan, is_small, materialize, reusable, shuffle_partitions
 
 # Frequent keys are spotted in a sample. It only steers where rows go; every row is joined either way.
 SAMPLED_SHARE = 0.01
 ROWS_PER_SHARD = 10_000
 # Any key beyond the thousand most frequent holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# A Bloom filter has at most this many 64-bit words, and is not worth building for more keys than this.
+FILTER_WORDS = 1 << 20
+FILTER_CAPACITY = 16 * FILTER_WORDS
 
 
 def join_lookup(
@@ -22,7 +25,8 @@ def join_lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A lookup of checked size is broadcast.
     Otherwise the frequent keys are salted: their rows are dealt over many tasks, each with a copy of the match.
-    Finding those keys takes a pass over the rows, unless the caller has their ``counts`` (keys and ``count``).
+    ``counts`` (keys and ``count``, see ``key_counts``) says which keys are frequent. Without it they are counted
+    from the rows, which are first stored unless they come straight from files, so that no work is done twice.
     Null keys match nothing; wrap the keys in a struct to make them match each other.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -31,26 +35,63 @@ def join_lookup(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    max_shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(_hot_keys(_estimated_counts(rows, keys) if counts is None else counts, keys, max_shards))
-    shards = F.coalesce(F.col("_shards"), F.lit(1))
-    unmatchable = any_of(F.isnull(quoted(key)) for key in keys)
-    # The partition that a row comes from is the same when a task is retried, and it also splits exact copies.
-    salt = F.spark_partition_id() % F.when(unmatchable, max_shards).otherwise(shards)
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_shards")
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(copies.drop("_shards"), [*keys, "_salt"], how).drop("_salt")
+    if counts is None:
+        rows = rows if is_scan(rows) else materialize(rows)
+        counts = key_counts(rows, keys)
+    max_shards = shuffle_partitions(rows.sparkSession)
+    shards = _shards_of_key(counts, keys, max_shards)
+    spread = F.when(any_of(F.isnull(quoted(key)) for key in keys), max_shards).otherwise(shards)
+    salted = rows.withColumn("_salt", F.when(spread > 1, F.pmod(_row_hash(rows), spread)).otherwise(0).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _estimated_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``count`` adds up to about the number of rows of each key. Only the keys are read."""
     return rows.select(*map(quoted, keys)).sample(SAMPLED_SHARE, seed=0).withColumn("count", F.lit(1 / SAMPLED_SHARE))
 
 
-def _hot_keys(counts: DataFrame, keys: list[str], max_shards: int) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys with their number of shards, stored so that both join sides see the same."""
-    needed = counts.groupBy(*map(quoted, keys)).agg(F.ceil(F.sum("count") / ROWS_PER_SHARD).alias("_shards"))
-    hottest = needed.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS)
-    return materialize(hottest.withColumn("_shards", F.least("_shards", F.lit(max_shards)).cast("int")))
+def _shards_of_key(counts: DataFrame, keys: list[str], max_shards: int) -> Column:
+    """The number of tasks that a row's key is dealt over. Only the hashes of the frequent keys are collected."""
+    # Hashed as text, so that tables that hold a key in integers of different widths agree.
+    key = F.xxhash64(*[F.col(quoted(name)).cast("string") for name in keys])
+    needed = counts.groupBy(key).agg(F.ceil(F.sum("count") / ROWS_PER_SHARD).alias("shards"))
+    hottest = needed.where("shards > 1").orderBy(F.desc("shards")).limit(MAX_HOT_KEYS).collect()
+    if not hottest:
+        return F.lit(1)
+    hashes, shards = zip(*hottest)
+    by_hash = F.map_from_arrays(constant(hashes, "array<long>"), constant(shards, "array<int>"))
+    return F.when(key.isin(*hashes), F.least(by_hash[key], F.lit(max_shards))).otherwise(1)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that differs from row to row and is the same when a task is retried."""
+    if is_scan(rows):
+        return F.xxhash64(F.monotonically_increasing_id())
+    # After a shuffle, a retried task gets the same rows but in another order.
+    return F.xxhash64(F.spark_partition_id(), *[quoted(name) for name, kind in rows.dtypes if "map<" not in kind])
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``join_lookup``, for large rows of which few have a match in a stored lookup with the same key types.
+
+    A Bloom filter of fixed size keeps most rows without a match out of the shuffle. For ``left`` and ``left_anti``
+    the rows are read twice instead. If keys are uneven, the lookup must give each one's number of rows as ``count``.
+    """
+    counts = lookup if "count" in lookup.columns else lookup.limit(0).withColumn("count", F.lit(0))
+    if is_small(lookup) or lookup.count() > FILTER_CAPACITY:
+        return join_lookup(rows, lookup, keys, how, counts)
+
+    key = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"pmod({key} >> 12, {FILTER_WORDS})")
+    bits = F.expr(f"shiftleft(1L, int({key} & 63)) | shiftleft(1L, int(({key} >> 6) & 63))")
+    bloom = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_match = holds(F.col("_bits").bitwiseAND(bits) == bits)
+    joined = join_lookup(probed.where(may_match).drop(*bloom.columns), lookup, keys, how, counts)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~may_match).drop(*bloom.columns), allowMissingColumns=True)
 
 
 def _distinct_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

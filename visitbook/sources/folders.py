@@ -40,6 +40,11 @@ class Folder:
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, for readers that do not share Spark's default one."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -57,14 +62,20 @@ class Folder:
         """Create this path as an empty file. Fails if it exists."""
         self._system.create(self._location, False).close()
 
-    def make_temporary_child(self, name: str) -> Folder:
-        """Create a new folder inside this one, to be removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        child._system.mkdirs(child._location)
-        child._system.deleteOnExit(child._location)
-        return child
+
+class TemporaryFolder(Folder):
+    """A folder that this run creates, and that is removed when the application ends or on request."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, (parent / name).path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 class Versions:

@@ -4,17 +4,23 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from visitbook.sources.folders import Folder
+from visitbook.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 6
 
 T = TypeVar("T")
+P = ParamSpec("P")
+
+_SCAN_STEPS = {"Project", "Filter", "SubqueryAlias"}
+_tables_to_free: ContextVar[list[TemporaryFolder]] = ContextVar("tables_to_free")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,9 +34,9 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder that every executor can reach. It holds restricted data, so it ends with the application."""
-    return Folder(spark, _shared_root(spark)).make_temporary_child(f"visitbook-{uuid.uuid4().hex}")
+    return TemporaryFolder(Folder(spark, _shared_root(spark)), f"visitbook-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
@@ -44,11 +50,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives the executors that wrote it, and Spark knows its true size.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    folder = scratch_folder(spark)
+    _tables_to_free.get([]).append(folder)
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def frees_scratch(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result and then remove the tables that it materialized on the way.
+
+    The function must keep no reference to those tables.
+    """
+
+    @wraps(compute)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        tables: list[TemporaryFolder] = []
+        outer = _tables_to_free.set(tables)
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _tables_to_free.reset(outer)
+        result = materialize(rows)
+        for table in tables:
+            table.remove()
+        return result
+
+    return run
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that every reading of them is cheap and in the same order."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in _SCAN_STEPS:
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files that ``rows`` is computed from fit under the session's broadcast threshold.
 
