@@ -49,12 +49,10 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB statement over the study's tables in a folder."""
+    """Column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
@@ -85,6 +83,7 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
 
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     columns, rows = run_sql(statement, folder)
+    assert rows, "An empty result proves nothing"
     assert frame.columns == columns
     assert_rows(frame, rows)
 
