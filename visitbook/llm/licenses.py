@@ -17,12 +17,15 @@ from visitbook.workspace import materialize
 MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 # A passage counts as a notice if it holds one of these. Every template holds one too.
-CUES = ("licen", "copyright", "rights reserved", "public domain")
+CUES = ("licen", "copyright", "reserved", "domain")
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    cues: Sequence[str] = CUES,
+    min_cosine: float = MIN_COSINE,
 ) -> DataFrame:
     """For each row of ``doc_id``, ``path`` and ``text``: the first two, ``license``, ``cosine`` and ``license_path``.
 
@@ -41,7 +44,7 @@ def scan_licenses(
         holds(F.col("path").rlike(_LICENSE_FILE)).alias("is_license_file"),
         F.col("text").cast("string"),
     )
-    matches = materialize(_best_matches(_passages(files), templates, min_cosine))
+    matches = materialize(_best_matches(_passages(files, cues), templates, min_cosine))
     listed = files.drop("text")
     unrecognised = F.when(F.col("is_license_file"), _match(F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None)))
     scanned = listed.join(matches, "file", "left").withColumn("own", F.coalesce("own", unrecognised))
@@ -64,16 +67,16 @@ def _match(evidence: Column, license_name: Column, cosine: Column) -> Column:
     )
 
 
-def _is_notice(text: Column) -> Column:
-    return any_of(text.contains(cue) for cue in CUES)
+def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """What may state a licence: the comment blocks, paragraphs, lines and sentences with a cue, and licence files."""
 
+    def has_cue(text: Column) -> Column:
+        return any_of(text.contains(cue) for cue in cues)
 
-def _passages(files: DataFrame) -> DataFrame:
-    """What may state a licence: the comment blocks, paragraphs, lines and sentences with a cue, and licence files."""
-    lowered = with_computed(files, "lowered", F.lower("text")).where(_is_notice(F.col("lowered")))
+    lowered = with_computed(files, "lowered", F.lower("text")).where(has_cue(F.col("lowered")))
     pieces = [F.split("lowered", gap) for gap in (r"\n[ \t\r]*\n", r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=\.) ")]
     whole = F.array(F.when(F.col("is_license_file"), F.col("lowered")))
-    passages = F.array_distinct(F.filter(F.concat(whole, *pieces), _is_notice))
+    passages = F.array_distinct(F.filter(F.concat(whole, *pieces), has_cue))
     return lowered.select("file", F.posexplode(passages).alias("passage", "text"))
 
 

@@ -150,6 +150,7 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
 
     up_to_slice = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     offsets = sliced.groupBy("length", "slice").count().withColumn("before", up_to_slice - F.col("count"))
-    order = Window.partitionBy("length", "slice").orderBy("turn", "piece.doc_id", "piece.start")
+    tie_breakers = [F.col("piece")[name] for name, kind in pieces.dtypes if "map<" not in kind]
+    order = Window.partitionBy("length", "slice").orderBy("turn", *tie_breakers)
     ranked = sliced.withColumn("place", F.row_number().over(order)).join(offsets, ["length", "slice"])
     return ranked.selectExpr("piece", "length", "before + place - 1 AS rank")

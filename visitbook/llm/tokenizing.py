@@ -49,10 +49,10 @@ class DocumentEncoder:
 
     def __init__(self, tokenizer_path: str, end_id: int):
         self._definition = Path(tokenizer_path).read_text("utf-8")
-        self._splits_at_words = _splits_at_words(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._splits_at_words = _splits_at_words(definition)
         self.end_id = end_id
-        largest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self.narrowest_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        self.narrowest_type = np.dtype("<u2" if max(end_id, _largest_id(definition)) < 1 << 16 else "<u4")
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each portion of documents: their ``doc_id``, all their token ids end to end, and how many each has."""
@@ -109,6 +109,12 @@ class _FragmentCache:
         self._bytes += len(ids) + sum(map(len, fragments)) + _CACHE_ENTRY_BYTES * len(fragments)
 
 
+def _largest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(ids, (token["id"] for token in definition["added_tokens"])))
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer treats the two sides of every cut of ``_fragment_starts`` independently."""
 
