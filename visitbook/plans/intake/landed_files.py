@@ -51,10 +51,15 @@ def read_saved_report(spark: SparkSession, path: str, fields: Sequence[str]) ->
     return scan_records(spark, path, text_schema(fields), lines=path.endswith(".jsonl"))
 
 
-def load_export(spark: SparkSession, path: str, table: str, output_dir: str | None = None) -> DataFrame:
-    """Store a landed JSON or CSV export as Parquet, after holding it to the declared schema of a study table."""
+def load_export(
+    spark: SparkSession, path: str, table: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Store a landed JSON or CSV export as Parquet, after holding it to the declared schema of a study table.
+
+    If no cell of a CSV export spans lines, turn ``line_breaks`` off so that many tasks can read it.
+    """
     require_known(table, SCHEMAS, "table")
-    export = scan_export(spark, path)
+    export = scan_export(spark, path, line_breaks)
     if not export.columns:
         # JSON without records names no columns.
         export = spark.createDataFrame([], SCHEMAS[table])
@@ -62,18 +67,23 @@ def load_export(spark: SparkSession, path: str, table: str, output_dir: str | No
 
 
 def pool_site_files(
-    spark: SparkSession, manifest: str, output_dir: str | None = None, table: str = "battery_scores"
+    spark: SparkSession,
+    manifest: str,
+    output_dir: str | None = None,
+    table: str = "battery_scores",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Stack the sites' battery files into one table split by study, and sum up what each site delivered.
 
     ``manifest`` is a CSV file with ``entry_no``, ``table`` (battery_scores or battery_items), ``study``, ``site``
     and ``path``. Sites leave older exports lying around, so only the first entry per study and site is read. The
-    files may order their columns differently.
+    files may order their columns differently. If none of their cells spans lines, turn ``line_breaks`` off so that
+    many tasks can read each file.
     """
     require_known(table, _BATTERY_TABLES, "battery table")
     finished, items = _BATTERY_TABLES[table]
     entries = scan_csv(spark, manifest, _MANIFEST).where(F.col("table") == table)
-    listed = scan_manifest(entries, ["study", "site"], "entry_no", SCHEMAS[table])
+    listed = scan_manifest(entries, ["study", "site"], "entry_no", SCHEMAS[table], line_breaks)
     pooled = _store(listed.fillna("", ["study", "site"]), table, output_dir, ["study"])
     return pooled.withColumn("finished", read_time(finished)).groupBy("study", "site").agg(
         F.count("*").alias("row_count"),

@@ -7,10 +7,6 @@ from pyspark.sql import DataFrame
 
 from visitbook.functions.codes import field_of
 from visitbook.functions.text import WHITE_SPACE
-from visitbook.operators.checks import collect_bounded
-
-# The dictionary describes columns, so it does not grow with the number of subjects.
-MAX_FIELDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -32,18 +28,24 @@ class Field:
 
 
 class DataDictionary:
-    """The fields of all datasets, held in memory because they decide which columns a plan selects."""
+    """The fields of all datasets, held in memory because they decide which columns a plan selects.
+
+    The dictionary describes columns, so it is as large as the tables' schemas and does not grow with their rows.
+    """
 
     def __init__(self, table: DataFrame):
         described = table.select("dataset", "field_name", "form_name", "field_type", "choices", "withheld")
-        rows = collect_bounded(described, MAX_FIELDS, "dictionary fields")
-        self.fields = [Field(*row[:-1], withheld=row.withheld == "y") for row in rows]
+        self.fields = [Field(*row[:-1], withheld=row.withheld == "y") for row in described.collect()]
 
     def describe(self, dataset: str, columns: Iterable[str]) -> dict[str, Field]:
         """The field of each column that has one. All boxes of a checkbox group share theirs."""
         fields = {field.name: field for field in self.fields if field.dataset == dataset}
         return {name: fields[field_of(name)] for name in columns if field_of(name) in fields}
 
+    def withheld_fields(self, dataset: str) -> list[str]:
+        """The names of the fields that must stay out of the open tier."""
+        return [field.name for field in self.fields if field.dataset == dataset and field.withheld]
+
     def withheld_columns(self, dataset: str, columns: Iterable[str]) -> list[str]:
         """The columns that must stay out of the open tier."""
         return [name for name, field in self.describe(dataset, columns).items() if field.withheld]
@@ -53,9 +55,11 @@ class DataDictionary:
 
         A withheld field without a column is usually misspelt, and then the real column would be published.
         """
-        fields = [field for field in self.fields if field.dataset == dataset]
-        if not fields:
+        if not any(field.dataset == dataset for field in self.fields):
             return [f"the dictionary does not describe dataset {dataset}"]
-        present = set(map(field_of, columns))
-        unmatched = sorted(field.name for field in fields if field.withheld and field.name not in present)
-        return [f"withheld field {name} of dataset {dataset} has no column" for name in unmatched]
+        return unmatched_fields(self.withheld_fields(dataset), dataset, map(field_of, columns))
+
+
+def unmatched_fields(withheld: Iterable[str], dataset: str, present: Iterable[str]) -> list[str]:
+    """A policy fault for each withheld field that is not present."""
+    return [f"withheld field {name} of dataset {dataset} has no column" for name in sorted({*withheld} - {*present})]

@@ -1,12 +1,14 @@
 """Landed CSV and JSON files, read by column name against a declared schema."""
 
+import csv
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from visitbook.operators.checks import collect_bounded, require_columns
+from visitbook.operators.checks import require_columns
 from visitbook.operators.columns import conform, stack
 from visitbook.operators.groups import first_per_key
 from visitbook.sources.folders import Folder
@@ -16,8 +18,7 @@ from visitbook.workspace import run_together
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A CSV file with line breaks inside quotes cannot be split between tasks, so none may grow without bound.
-ROWS_PER_FILE = 2_000_000
-MAX_LISTED_EXPORTS = 10_000
+CELLS_PER_FILE = 20_000_000
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -25,40 +26,65 @@ def text_schema(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), encoding: str = "UTF-8") -> None:
-    """Write headed CSV files to a new folder, with one subfolder per value of the ``split_by`` columns."""
-    writer = rows.write.options(**CSV_DIALECT, encoding=encoding, maxRecordsPerFile=ROWS_PER_FILE)
+def write_csv(
+    rows: DataFrame, path: str, split_by: Sequence[str] = (), encoding: str = "UTF-8", mode: str = "errorifexists"
+) -> None:
+    """Write headed CSV files to a folder, with one subfolder per value of the ``split_by`` columns."""
+    rows_per_file = max(CELLS_PER_FILE // len(rows.columns), 1)
+    writer = rows.write.mode(mode).options(**CSV_DIALECT, encoding=encoding, maxRecordsPerFile=rows_per_file)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").partitionBy(*split_by).csv(path)
 
 
-def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> list[str]:
-    """The column names of a CSV file, or of a folder of CSV files with one layout."""
-    return spark.read.options(**CSV_DIALECT, multiLine=True, encoding=encoding).csv(path).columns
+def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> tuple[str, ...]:
+    """The column names of a CSV file, or of a folder of CSV files with one layout. This starts no Spark job."""
+    location = Folder(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"Missing export: {path}")
+    for file in [location] if location.is_file() else location.glob("[^._]*"):
+        with closing(file.lines(encoding)) as lines:
+            records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+            if header := next(filter(None, records), None):
+                return tuple(header)
+    return ()
+
+
+def csv_layouts(spark: SparkSession, paths: Sequence[str], encoding: str = "UTF-8") -> dict[tuple[str, ...], list[str]]:
+    """The paths by their column names."""
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, header in zip(paths, run_together(spark, [partial(csv_header, spark, path, encoding) for path in paths])):
+        layouts.setdefault(header, []).append(path)
+    return layouts
+
+
+def csv_reader(spark: SparkSession, columns: Iterable[str]) -> DataFrameReader:
+    """A reader of text columns that stops at a stray header or a malformed row."""
+    options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.schema(text_schema(columns)).options(**options)
 
 
 def scan_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None, encoding: str = "UTF-8"
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType | None = None,
+    encoding: str = "UTF-8",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV exports and stack them by column name. Each path is a file, or a folder of files with one layout.
 
     The result has the columns of ``schema``, or all columns as text without one. Empty cells are null. A missing
     path or column stops the job here; a stray layout or a cell of the wrong type stops it while reading.
+
+    A file is read by one task, since a quoted cell may span lines. Turn ``line_breaks`` off for exports that are
+    known to have no such cells, and Spark splits each between many tasks.
     """
     paths = [paths] if isinstance(paths, str) else paths
-    missing = [path for path in paths if not Folder(spark, path).exists()]
-    if missing:
-        raise FileNotFoundError(f"Missing exports: {', '.join(missing)}")
     if not paths:
         return spark.createDataFrame([], schema or StructType())
 
-    headers = run_together(spark, [partial(csv_header, spark, path, encoding) for path in paths])
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, header in zip(paths, headers):
-        require_columns(header, schema.names if schema else (), path)
-        layouts.setdefault(tuple(header), []).append(path)
-
-    options = {**CSV_DIALECT, "multiLine": True, "encoding": encoding, "enforceSchema": False, "mode": "FAILFAST"}
-    scans = [spark.read.schema(text_schema(header)).options(**options).csv(same) for header, same in layouts.items()]
+    scans = []
+    for header, same in csv_layouts(spark, paths, encoding).items():
+        require_columns(header, schema.names if schema else (), same[0])
+        scans.append(csv_reader(spark, header).options(encoding=encoding, multiLine=line_breaks).csv(same))
     return conform(stack(scans), schema, paths[0]) if schema else stack(scans)
 
 
@@ -66,27 +92,32 @@ def scan_records(spark: SparkSession, path: str, schema: StructType | None = Non
     """Read a database export or saved report that was landed as flat JSON records.
 
     Each file holds one array of records, or with ``lines`` one record per line, which Spark can split between
-    tasks. Values are read as text, and empty text stays distinct from null. With a schema, the result has its
-    columns in its order; without one, it has every column that occurs, which takes another pass to find out.
+    tasks. Values are read as text, and empty text stays distinct from null. A first pass finds the columns that
+    occur. With a schema, the result has its columns in its order, and one that no record has stops the job.
     """
-    options = {"multiLine": not lines, "primitivesAsString": True, "mode": "FAILFAST"}
+    records = spark.read.options(multiLine=not lines, primitivesAsString=True, mode="FAILFAST").json(path)
     if schema is None:
-        return spark.read.options(**options).json(path)
-    return conform(spark.read.schema(text_schema(schema.names)).options(**options).json(path), schema, path)
+        return records
+    return conform(records, schema, path) if records.columns else spark.createDataFrame([], schema)
 
 
-def scan_manifest(manifest: DataFrame, keys: Sequence[str], order: str, schema: StructType) -> DataFrame:
-    """Read the CSV export at the ``path`` that a manifest lists first for each key, and stack them."""
+def scan_manifest(
+    manifest: DataFrame, keys: Sequence[str], order: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
+    """Read the CSV export at the ``path`` that a manifest lists first for each key, and stack them.
+
+    Any number of exports may be listed. Those with the same columns share one scan.
+    """
     listed = first_per_key(manifest, keys, [order, "path"], ["path"]).select("path").distinct()
-    paths = sorted(row.path for row in collect_bounded(listed, MAX_LISTED_EXPORTS, "listed exports"))
-    return scan_csv(manifest.sparkSession, paths, schema)
+    paths = sorted(row.path for row in listed.toLocalIterator())
+    return scan_csv(manifest.sparkSession, paths, schema, line_breaks=line_breaks)
 
 
-def scan_export(spark: SparkSession, path: str) -> DataFrame:
+def scan_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a whole export in the format that its name ends with: ``.csv``, ``.json``, ``.jsonl``, else Parquet."""
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix == "csv":
-        return scan_csv(spark, path)
+        return scan_csv(spark, path, line_breaks=line_breaks)
     if suffix in ("json", "jsonl"):
         return scan_records(spark, path, lines=suffix == "jsonl")
     return spark.read.parquet(path)

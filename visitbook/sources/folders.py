@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -58,6 +58,23 @@ class Folder:
         names = ("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries)
         return [self / name for name in sorted(names)]
 
+    def lines(self, encoding: str) -> Iterator[str]:
+        """The lines of this file, decompressed if need be, for reading a header. Close the iterator when done."""
+        java = self.spark._jvm
+        codecs = java.org.apache.spark.sql.execution.datasources.CodecStreams
+        stream = codecs.createInputStream(self.spark._jsc.hadoopConfiguration(), self._location)
+        with closing(java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, encoding))) as reader:
+            while (line := reader.readLine()) is not None:
+                yield f"{line}\n"
+
+    def move_to(self, target: Folder) -> None:
+        """Give this folder a path that is not in use."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._system.mkdirs(target.parent._location)
+        if not self._system.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def touch(self) -> None:
         """Create this path as an empty file. Fails if it exists."""
         self._system.create(self._location, False).close()
