@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from visitbook.sources.tables import SCHEMAS
 
 _UNTOUCHED = {"record_id", "event_name", "source_db", "study_id", "row_no", "seq", "uploaded_at"}
-_NEVER_NULL = {"study", "source", "kind", "reviewer"}
+_NEVER_NULL = {"study", "source", "kind", "reviewer", "dataset", "tier"}
 _FREQUENT = {"pin", "patientid", "parent_id", "pseudo_guid", "left_id", "subject", "entry"}
 
 _ANY_TEXT = [None, "", " ", "\t\r\n", "0", "1", " 1", "1.0", "2", "8", "9", "11", "12", "NA", 'a,"b"\r\nc\\', "é🙂", "_"]

@@ -1,11 +1,12 @@
 """Hand-worked cases for the inventory. All people in them are made up."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.people import REMOTE, V1, V2, adult, child, parent, score
 from tests.support import SmallStudy, assert_matches_sql, assert_rows, read_files, rows_of, run_sql
 from visitbook.operators.checks import CheckFailed
 from visitbook.plans.inventory.build import adult_inventory_build, inventory_changes, youth_inventory_build
@@ -20,27 +21,6 @@ from visitbook.sources.folders import Folder
 from visitbook.sources.tables import SCHEMAS, StudyTables
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
 
-V1, V2, REMOTE = "visit_1_arm_1", "visit_2_arm_1", "covid_remote_arm_1"
-
-
-def adult(study, record, subject, **cells):
-    baseline = {"visit": "1", "v1_date": "2018-05-06", "dob": "1925-01-01", "age": "93.3", "site": "1"}
-    study.add("adult_export", record_id=record, event_name=V1, subject_id=subject, **baseline | cells)
-
-
-def child(study, record, subject, **cells):
-    baseline = {"subject_id": subject, "visit": "1", "intake_date": "2020-01-01", "age": "10", "site": "1"}
-    study.add("youth_export", source_db="child", record_id=record, event_name=V1, **baseline | cells)
-
-
-def parent(study, record, event_name, **cells):
-    study.add("youth_export", source_db="parent", record_id=record, event_name=event_name, **cells)
-
-
-def score(study, pin, finished=None):
-    upload = {"study": "adult", "site": "1", "uploaded_at": datetime(2021, 1, 1)}
-    study.add("battery_scores", pin=pin, date_finished=finished, **upload)
-
 
 def test_rules_and_corrections_apply_in_order(spark, study):
     for record in (1, 2, 3):

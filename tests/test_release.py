@@ -1,40 +1,58 @@
 import re
 import shutil
-from pathlib import Path
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.people import V2, adult, child, score
 from tests.support import assert_rows, read_files, rows_of
 from visitbook.operators.checks import CheckFailed
+from visitbook.plans.inventory.build import adult_inventory_build, youth_inventory_build
 from visitbook.plans.release import whole
+from visitbook.plans.release.changelog import changed_visits
+from visitbook.plans.release.codebook import release_codebook
+from visitbook.plans.release.databases import release_adult_export
+from visitbook.plans.release.instruments import release_cognitive_tests
 from visitbook.plans.release.interviews import release_youth_interviews
 from visitbook.plans.release.policy import open_tier_identifier_screen
 from visitbook.plans.release.publish import Dataset, Layout, publish
 from visitbook.plans.release.published import audit_release
+from visitbook.plans.release.withheld_lists import release_instruments_by_policy
+from visitbook.plans.reports.exclusions import exclusion_review
+from visitbook.plans.reports.missingness import adult_missingness_report
 from visitbook.protocol import FREEZE_DATE
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import RELEASED_DATASETS
 
 
-def current(spark, output, name, tier):
-    return Path(Snapshots(spark, str(output), FREEZE_DATE).versions(name, tier).current().path)
+def current(output, name, tier):
+    return output / tier / name / str(FREEZE_DATE)
 
 
-def describe(study, dataset, field, withheld=None):
-    study.add("data_dictionary", dataset=dataset, field_name=field, form_name="f", field_type="text", withheld=withheld)
+def describe(study, dataset, field, withheld=None, kind="text", choices=None):
+    entry = {"field_name": field, "form_name": "f", "field_type": kind, "withheld": withheld, "choices": choices}
+    study.add("data_dictionary", dataset=dataset, **entry)
 
 
 @pytest.fixture(scope="module")
 def release(spark, data, tmp_path_factory):
-    """A whole release whose first run is stopped at one dataset. Gives the output folder and the counts."""
+    """A whole release whose first run stops before one dataset is published, and just after another is.
+
+    Gives the output folder and the counts.
+    """
     output, folder = tmp_path_factory.mktemp("release"), str(data / "sf0.001")
 
     def stop(*_):
         raise RuntimeError("stopped for the test")
 
+    def publish_then_stop(dataset, snapshots):
+        published = publish(dataset, snapshots)
+        return stop() if dataset.name == "cognitive_tests" else published
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        patch.setattr(whole, "publish", publish_then_stop)
         patch.setitem(whole.CUTS, "q_tests", stop)
         whole.release_all_datasets(spark, folder, str(output))
     with pytest.MonkeyPatch.context() as patch:
@@ -48,7 +66,8 @@ def test_a_resumed_release_holds_every_row_once(spark, release):
     for name, tier, _, row_count, subjects in counts:
         rows = read_files(output / tier / name)
         assert (len(rows), len({row["subject"] for row in rows} - {""})) == (row_count, subjects)
-        assert row_count > 0 and current(spark, output, name, tier).name == "version=000001"
+        assert row_count > 0
+    assert [path.name for path in (output / "work" / "superseded").glob("*/*")] == ["cognitive_tests"]
 
 
 def test_open_files_have_no_withheld_columns_or_exact_dates(release):
@@ -62,7 +81,7 @@ def test_open_files_have_no_withheld_columns_or_exact_dates(release):
 
 def test_each_part_has_its_own_columns(spark, release):
     def header(name, tier, part):
-        return set(read_files(current(spark, release[0], name, tier) / part)[0])
+        return set(read_files(current(release[0], name, tier) / part)[0])
 
     adult, youth = header("q_tests", "restricted", "study=adult"), header("q_tests", "restricted", "study=youth")
     assert (adult - youth, youth - adult) == ({"verbal_total", "verbal_delay"}, {"matrix_raw", "matrix_scaled"})
@@ -78,7 +97,7 @@ def test_the_battery_report_agrees_with_the_files(spark, release):
     report = read_files(output / "internal" / "battery_items_release_counts")
     assert len(report) == 2
     for counts in report:
-        rows = read_files(current(spark, output, "battery_items", "open") / f"study={counts['study']}")
+        rows = read_files(current(output, "battery_items", "open") / f"study={counts['study']}")
         assert (len(rows), len({row["pin"] for row in rows})) == (int(counts["rows_after"]), int(counts["pins_after"]))
         assert int(counts["rows_before"]) > len(rows)
 
@@ -119,7 +138,130 @@ def test_tiers_that_differ_are_not_published(spark, output):
     snapshots = Snapshots(spark, str(output), FREEZE_DATE)
     with pytest.raises(CheckFailed, match="different rows"):
         publish(Uneven("uneven", rows, {"adult": Layout(withheld=())}), snapshots)
-    assert snapshots.stored() == []
+    assert snapshots.stored() == [] and not (output / "open").exists() and read_files(output) == []
+
+
+def test_a_new_cut_leaves_no_withdrawn_visit_or_withheld_column_in_the_open_tier(spark, study, output):
+    for record in (1, 2):
+        adult(study, record, f"SYA{record}")
+        study.add("test_records", source="cognitive", subject_id=f"SYA{record}", visit="V1", examiner="E")
+    release_cognitive_tests(spark, study.write(), str(output))
+    assert [row["examiner"] for row in read_files(output / "open")] == ["E", "E"]
+
+    study.add("corrections", kind="withdraw", subject="SYA1", event="V1")
+    describe(study, "cognitive", "examiner", withheld="y")
+    assert release_cognitive_tests(spark, study.write(), str(output)).count() == 1
+    plainly_read = spark.read.csv(str(current(output, "cognitive_tests", "open")), header=True)
+    assert [row.subject for row in plainly_read.collect()] == ["SYA2"] and "examiner" not in plainly_read.columns
+    assert len(read_files(output / "open")) == 1
+
+    describe(study, "cognitive", "acuracy", withheld="y")
+    with pytest.raises(CheckFailed, match="acuracy"):
+        release_cognitive_tests(spark, study.write(), str(output))
+
+
+def test_a_subject_entered_after_the_inventories_were_stored_stays_out(spark, study, output):
+    def enrol(record):
+        adult(study, record, f"SYA{record}")
+        score(study, f"SYA{record}_V1")
+        for visit in ("V1", "V2"):
+            study.add("test_records", source="cognitive", subject_id=f"SYA{record}", visit=visit)
+
+    for dataset in RELEASED_DATASETS:
+        describe(study, dataset, "site")
+    enrol(1)
+    child(study, 1, "SYD1")
+    signed_off, arguments = date(2021, 7, 1), (spark, study.write(), str(output))
+    adult_inventory_build(*arguments, signed_off)
+    with pytest.raises(FileNotFoundError, match="youth_inventory"):
+        whole.release_all_datasets(*arguments, inventory_date=signed_off)
+    assert not (output / "open").exists()
+    youth_inventory_build(*arguments, signed_off)
+
+    enrol(2)
+    study.add("adult_export", record_id=1, event_name=V2, visit2="2", v2_date="2021-09-01")
+    study.write()
+    counts = whole.release_all_datasets(*arguments, inventory_date=signed_off).where("tier = 'open' AND row_count > 0")
+    single = [(name, 1, 1) for name in ("adult_export", "child_teen_exports", "battery_scores")]
+    assert_rows(counts.drop("tier", "snapshot_date"), [("inventories", 2, 2), ("cognitive_tests", 2, 1), *single])
+    assert {row["subject"] for row in read_files(output / "open")} == {"SYA1", "SYD1"}
+    unlisted = {"subject": "SYA1", "event": "V2", "dataset": "cognitive_tests", "row_count": "1"}
+    assert read_files(output / "internal" / "released_visits_unlisted") == [unlisted]
+
+    review = exclusion_review(*arguments, inventory_date=signed_off)
+    assert_rows(review.select("subject", "event", "age"), [("SYA1", "V1", 93.3), ("SYD1", "V1", 10.0)])
+    assert {row.total for row in adult_missingness_report(*arguments, inventory_date=signed_off).collect()} == {1}
+
+
+def test_a_longer_withheld_list_replaces_the_open_files(spark, study, output, tmp_path):
+    adult(study, 1, "SYA1")
+    score(study, "SYA1_V1", "2018-05-06 10:00")
+    folder, listed = study.write(), tmp_path / "withheld.csv"
+
+    def columns_after(*fields):
+        listed.write_text("dataset,field_name\n" + "".join(f"battery_scores,{field}\n" for field in fields))
+        release_instruments_by_policy(spark, folder, str(output), withheld_list=str(listed))
+        (restricted,), (opened,) = read_files(output / "restricted"), read_files(output / "open")
+        return set(restricted) - set(opened)
+
+    with pytest.raises(CheckFailed, match="Date_Finished"):
+        columns_after("Date_Finished")
+    assert not output.exists()
+    assert columns_after("date_finished") == {"date_finished"}
+    assert columns_after("date_finished", "subject") == {"date_finished", "subject"}
+
+
+def test_a_wrong_recall_task_is_blanked_at_its_visit_and_in_the_baseline_row(spark, study):
+    for record in (1, 2):
+        adult(study, record, f"SYA{record}", recall_1="a", counterbalance_v1="1", counterbalance_v2="2")
+        study.add("adult_export", record_id=record, event_name=V2, visit2="2", recall_1="b", life_01="c")
+    adult(study, 3, "SYA3_withdrawn")
+    study.add("corrections", kind="redact", subject="SYA1", event="V2")
+    study.add("corrections", kind="redact", subject="SYA2", event="V1")
+    describe(study, "adult", "life_01", withheld="y")
+    released = release_adult_export(spark, study.write())
+    expected = [
+        row
+        for tier, life in (("restricted", "c"), ("open", None))
+        for row in [
+            (tier, "SYA1", "V1", "a", "1", None, None),
+            (tier, "SYA1", "V2", None, None, None, life),
+            (tier, "SYA2", "V1", None, None, "2", None),
+            (tier, "SYA2", "V2", "b", None, None, life),
+        ]
+    ]
+    columns = ["tier", "subject", "event", "recall_1", "counterbalance_v1", "counterbalance_v2", "life_01"]
+    assert_rows(released.select(columns), expected)
+
+
+def test_the_codebook_counts_the_open_answers_of_released_rows(spark, study):
+    answers = {"SYA1": "1", "SYA2": " 1", "SYA3": "7", "SYA4": "", "not enrolled": "2"}
+    for record, (subject, answer) in enumerate(answers.items()):
+        adult(study, record, subject, gender=answer)
+    describe(study, "adult", "gender", kind="radio", choices="1, Male | 2, Female")
+    describe(study, "adult", "site", withheld="y", kind="radio", choices="1, North")
+    expected = [("adult", "gender", *entry) for entry in [("1", "Male", 2), ("7", None, 1), (None, None, 1)]]
+    assert_rows(release_codebook(spark, study.write()), expected)
+
+
+def test_each_kind_of_change_between_releases(spark):
+    def release(*visits):
+        rows = spark.createDataFrame(visits, "subject string, event string, row_count long")
+        return rows.selectExpr("'d' AS dataset", "'open' AS tier", "*")
+
+    old = release(("a", "V1", 1), ("a", "V1", 1), ("a", "V2", 1), ("a", None, 1), ("b", "V1", 1), (None, "V1", 1))
+    new = release(("a", "V1", 2), ("a", "V2", 3), ("a", "V3", 1), ("B", "V1", 1), (None, "V1", 2))
+    assert_rows(
+        changed_visits(old, new).drop("dataset", "tier"),
+        [
+            ("a", "V2", "rows_changed", 1, 3),
+            ("a", "V3", "visit_added", 0, 1),
+            ("a", None, "visit_removed", 1, 0),
+            ("b", "V1", "subject_removed", 1, 0),
+            ("B", "V1", "subject_added", 0, 1),
+            (None, "V1", "rows_changed", 1, 2),
+        ],
+    )
 
 
 def test_wide_interviews_take_even_blanks_from_their_supplement(spark, study, output):
@@ -136,29 +278,27 @@ def test_wide_interviews_take_even_blanks_from_their_supplement(spark, study, ou
 
 def test_the_screen_finds_planted_identifiers_in_open_columns_only(spark, study):
     # The names, dates and ages below are made up for the test.
-    texts = {
-        "dated": "fine. " * 4_000 + "rebooked from 3/14/2019",
-        "worded_date": "seen on March 3rd, 2020",
-        "staff": "QUESSEL helped",
-        "relative": "came with cousin Ilvañe",
-        "told_age": "is 94 years old",
-        "age_v2": "90.5",
-        "harmless": "room at 26°, 91 points, shelf 3/14, Word Meaning v2",
-        "age": "90",
-        "general_note": "Quessel on 2020-01-02",
-    }
+    dates = ["fine. " * 4_000 + "rebooked from 3/14/2019", "seen on March 3rd, 2020", "2019/03/14", "03-14-2019"]
+    dates += ["14-Mar-2019", "2019-3-4", "14.3.19", "14mar2019", "the 3rd of May 2020", "file 20190314"]
+    ages = ["is 94 years old", "90.5 years", "aged 120", "age: 94", "a 102-year-old", "her 91st birthday"]
+    names = ["QUESSEL helped", "came with cousin Ilvañe", "her daughter Anna came", "Maria Vostrel drove her", "ask Li"]
+    harmless = ["room at 26°, 91 points, shelf 3/14", "aged 90, 89.95 years, age 96 months", "page 120 of 130"]
+    harmless += ["Felt fine. Left early, with a jr clerk", "version 1.2.3, marked 12 of 2000", "li"]
+    kinds = {(2, 0, 0): dates, (0, 2, 0): ages, (0, 0, 2): names, (0, 0, 0): harmless}
+    notes = dict(enumerate((found, text) for found, texts in kinds.items() for text in texts))
+    cases = {f"note_{number}": case for number, case in notes.items()}
+    cases |= {"age_v2": ((0, 2, 0), "90.5"), "age": ((0, 0, 0), "90"), "test": ((0, 0, 0), "Word Meaning v2")}
+    cases |= {"event_name": ((0, 0, 0), "visit_1_arm_1"), "remarks": ((0, 0, 2), "Maria Vostrel")}
     for record in (1, 2):
-        study.add("adult_export", record_id=record, event_name="visit_1_arm_1", **texts)
+        cells = {name: text for name, (_, text) in cases.items()}
+        study.add("adult_export", record_id=record, general_note="Quessel on 2020-01-02", **cells)
+        study.add("test_records", source="cognitive", examiner="Li")
     study.add("test_records", source="q", examiner="Quessel, Jr.")
     describe(study, "adult", "general_note", withheld="y")
+    describe(study, "adult", "remarks", kind="notes")
     describe(study, "q", "examiner", withheld="y")
     screen = open_tier_identifier_screen(spark, study.write())
     assert_rows(
         screen.select("column_name", "filled_cells", "date_cells", "high_age_cells", "name_cells", "withhold"),
-        [
-            *[(name, 2, 2, 0, 0, True) for name in ("dated", "worded_date")],
-            *[(name, 2, 0, 2, 0, True) for name in ("told_age", "age_v2")],
-            *[(name, 2, 0, 0, 2, True) for name in ("staff", "relative")],
-            *[(name, 2, 0, 0, 0, False) for name in ("harmless", "age", "event_name")],
-        ],
+        [("examiner", 2, 0, 0, 2, True), *[(name, 2, *found, any(found)) for name, (found, _) in cases.items()]],
     )

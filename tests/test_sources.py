@@ -11,7 +11,7 @@ from tests.support import assert_rows, plan_of, read_files
 from visitbook.operators.checks import CheckFailed
 from visitbook.plans.intake.landed_files import load_export, pool_site_files, read_cognitive_export, read_saved_report
 from visitbook.plans.inventory.events import adult_events
-from visitbook.sources import stored_table
+from visitbook.sources import files, stored_table
 from visitbook.sources.files import scan_csv, text_schema, write_csv
 from visitbook.sources.folders import Folder
 from visitbook.sources.snapshots import OPEN, Snapshots
@@ -44,6 +44,24 @@ def test_csv_files_are_stacked_by_name_and_checked(spark, tmp_path):
         scan("one", "gone")
 
 
+def test_an_export_without_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    path = tmp_path / "large.csv"
+    path.write_text("n,note\n" + "".join(f'{n},"a, ""b"""\n' for n in range(5_000)))
+    for line_breaks, enough_tasks in ((True, 1), (False, 5)):
+        rows = scan_csv(spark, str(path), line_breaks=line_breaks)
+        assert_rows(rows, [(str(n), 'a, "b"') for n in range(5_000)])
+        assert rows.select(F.spark_partition_id()).distinct().count() >= enough_tasks
+
+
+def test_wider_tables_get_fewer_rows_per_file(spark, output, monkeypatch):
+    monkeypatch.setattr(files, "CELLS_PER_FILE", 100)
+    for width in (1, 10):
+        rows = spark.range(100, numPartitions=1).selectExpr(*[f"id AS c{n}" for n in range(width)])
+        write_csv(rows, f"{output}/{width}")
+        assert len(list((output / str(width)).glob("*.csv"))) == width
+
+
 def test_cognitive_export_is_decoded_and_typed(spark, tmp_path):
     path = tmp_path / "cognitive.csv"
     header = "examiner,row_no,subject_id,visit,unusable,unusable_specify,age,accuracy,median_rt,extra\r\n"
@@ -80,6 +98,8 @@ def test_json_values_stay_text_and_empty_is_not_null(spark, tmp_path):
     path = tmp_path / "report.json"
     path.write_text(json.dumps([{"b": "", "a": 7, "c": "x"}, {"a": "07"}], indent=1))
     assert_rows(read_saved_report(spark, str(path), ["b", "a"]), [("", "7"), (None, "07")])
+    with pytest.raises(CheckFailed, match="lacks the columns bb"):
+        read_saved_report(spark, str(path), ["bb", "a"])
 
 
 def test_a_loaded_export_is_held_to_its_schema_and_serves_as_input(spark, tmp_path, output):
@@ -111,6 +131,8 @@ def test_a_snapshot_replaces_only_itself(spark, output):
     early.write(spark.range(5, 6), "a")
     assert_rows(early.read("a"), [("5",)])
     assert early.read("b/c").count() == late.read("a").count() == 2
+    assert read_files(output / "internal" / "a" / str(EARLY)) == [{"id": "5"}]
+    assert read_files(output / "work" / "superseded") == [{"id": "0"}, {"id": "1"}]
 
 
 def test_a_failed_write_leaves_the_earlier_snapshot_current(spark, output):
@@ -135,7 +157,17 @@ def test_republishing_keeps_parts_and_can_be_repeated(spark, output):
     assert late.stored() == early.stored() == [("empty", OPEN), ("split", OPEN)]
     assert_rows(late.read("split", OPEN, rows.schema), [(1, "adult"), (2, "you/th")])
     assert_rows(late.read("empty", OPEN, rows.schema), [])
-    assert read_files(f"{late.versions('split', OPEN).current().path}/study=adult") == [{"n": "1"}]
+    assert read_files(output / OPEN / "split" / str(LATE) / "study=adult") == [{"n": "1"}]
+
+
+def test_one_part_can_be_rewritten_and_stays_through_republishing_even_if_empty(spark, output):
+    early = Snapshots(spark, str(output), EARLY)
+    rows = spark.createDataFrame([(1, "a/b"), (2, "01"), (3, "c"), (4, None)], "n long, source string")
+    early.write(rows, "records", split_by="source")
+    early.rewrite_part(rows.withColumn("n", -rows.n), "records", "source", "a/b")
+    early.rewrite_part(rows.limit(0), "records", "source", "c")
+    assert_rows(early.republish(LATE).read("records", schema=rows.schema), [(-1, "a/b"), (2, "01"), (4, None)])
+    assert (output / "internal" / "records" / str(LATE) / "source=c").is_dir()
 
 
 def test_upserts_replace_by_key_and_are_folded_in_now_and_then(spark, output, monkeypatch):

@@ -10,13 +10,12 @@ from visitbook.functions.codes import recode
 from visitbook.operators.columns import cells, keep_columns, name_at
 from visitbook.operators.joins import mark_listed
 from visitbook.operators.profile import value_counts
-from visitbook.plans.inventory.coverage import statuses_of
 from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows
 from visitbook.plans.release.databases import adult_export_dataset
 from visitbook.plans.release.instruments import released_battery_rows
-from visitbook.plans.release.inventories import Inventories
+from visitbook.plans.inventory.inventories import BATTERIES, Inventories
 from visitbook.plans.release.publish import may_publish
-from visitbook.protocol import ADULT, FREEZE_DATE, REMOTE_VISIT, VISITS, YOUTH
+from visitbook.protocol import ADULT, FREEZE_DATE, REMOTE_VISIT, VISITS
 from visitbook.sources.dictionary import Field
 from visitbook.sources.snapshots import OPEN, Snapshots
 from visitbook.sources.tables import EXPORT_KEY, StudyTables
@@ -38,6 +37,7 @@ def covid_survey_extract(
     fields: Sequence[str] = ("rt_screen",),
     skipped_forms: Sequence[str] = ("register",),
     events: Sequence[str] = tuple(TEST_QUESTIONS),
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Cut a topic, by default the pandemic, out of the open adult release, choosing columns through the dictionary.
 
@@ -50,8 +50,9 @@ def covid_survey_extract(
         in_form, skipped = (any(part.upper() in field.form.upper() for part in each) for each in (forms, skipped_forms))
         return (in_form or any(part in field.name for part in fields)) and not skipped
 
-    tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
-    dataset = adult_export_dataset(Inventories(tables))
+    inventories = Inventories.of(spark, input_dir, output_dir, inventory_date)
+    tables, snapshots = inventories.tables, Snapshots(spark, output_dir, snapshot_date)
+    dataset = adult_export_dataset(inventories)
     cleared, released = may_publish(dataset.faults, snapshots), dataset.files(ADULT, OPEN)
     described = tables.dictionary.describe(ADULT, [name for name in released.columns if name not in VISIT_KEY])
     chosen = {name: field for name, field in described.items() if is_on_topic(field)}
@@ -79,16 +80,15 @@ def covid_score_extract(
     event: str = REMOTE_VISIT,
     subjects: Sequence[str] | None = None,
     measures: Sequence[str] = ("raw_score",),
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Extract adults' released scores of one test at one event, for all subjects or for those listed.
 
     Where the inventory says that the event's battery was filed under another visit, that visit's scores are
     borrowed; ``source_event`` shows it.
     """
-    tables = StudyTables(spark, input_dir)
-    adults = materialize(statuses_of(tables, ADULT, ["battery"]).select(*VISIT_KEY, "pin", "status_battery"))
-    youths = statuses_of(tables, YOUTH, ["battery", "battery_parent"])
-    released = released_battery_rows(Inventories(tables, {ADULT: adults, YOUTH: youths}), "battery_scores")
+    inventories = Inventories.of(spark, input_dir, output_dir, inventory_date).for_admitting(BATTERIES)
+    adults, released = inventories.events(ADULT), released_battery_rows(inventories, "battery_scores")
     scores = released.withColumnRenamed("event", "source_event")
     scores = scores.where((F.col("study") == ADULT) & (F.col("inst") == test))
     if subjects is not None:

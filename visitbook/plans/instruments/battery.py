@@ -107,7 +107,8 @@ def item_score_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = StudyTables(spark, input_dir)
 
     def per_test(rows: DataFrame, side: str, items: Column, score: str) -> DataFrame:
-        tests = _identified(rows.drop("uploaded_at").distinct()).groupBy("pin", "inst")
+        named = rows.where(is_filled("pin") & is_filled("inst"))
+        tests = with_clean_pin(named.drop("uploaded_at").distinct()).groupBy("pin", "inst")
         return tests.agg(F.sum(items).alias(f"{side}_items"), F.sum(finite(score)).alias(f"{side}_score"))
 
     # Composite scores have no items of their own.

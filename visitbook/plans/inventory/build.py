@@ -10,7 +10,7 @@ from visitbook.functions.text import normalize_height
 from visitbook.operators.checks import require_known, require_unique
 from visitbook.operators.columns import stack
 from visitbook.operators.compare import cell_diff, key_diff
-from visitbook.operators.joins import carry_forward, drop_listed, mark_listed
+from visitbook.operators.joins import carry_forward, mark_listed
 from visitbook.plans.inventory.coverage import status_column, with_statuses
 from visitbook.plans.inventory.events import (
     ADULT_SUMMARY,
@@ -39,8 +39,8 @@ from visitbook.protocol import (
 )
 from visitbook.sources.files import text_schema
 from visitbook.sources.snapshots import Snapshots
-from visitbook.sources.tables import StudyTables
-from visitbook.workspace import materialize, run_together
+from visitbook.sources.tables import StudyTables, declared_schema
+from visitbook.workspace import materialize, reusable, run_together
 
 INVENTORY_COLUMNS = {
     ADULT: [
@@ -64,6 +64,13 @@ EVIDENCE_COLUMNS = {
     ],
 }
 _KEYS = {ADULT: ["subject", "sub_event"], YOUTH: VISIT_KEY}
+# The types of the columns that are not text.
+_COLUMN_TYPES = {
+    **dict.fromkeys(["record_id", "parent_record_id", "days_from_baseline", "age_months", "gap_days"], "long"),
+    **dict.fromkeys(["event_date", "quarter_date", "dob"], "date"),
+    **dict.fromkeys(["child_finished", "parent_finished"], "time"),
+    "event_age": "double",
+}
 
 # Events without interviews, and the statuses of a subject who was admitted after the interviews were archived.
 _WITHOUT_INTERVIEWS = ("Covid", "Covid2", "F1")
@@ -80,11 +87,11 @@ def snapshot_name(study: str) -> str:
     return f"{study}_inventory"
 
 
-def adult_inventory(tables: StudyTables) -> DataFrame:
-    """The adult inventory with its evidence columns."""
+def adult_inventory(tables: StudyTables, found: DataFrame | None = None) -> DataFrame:
+    """The adult inventory with its evidence columns. ``found`` is the tables' ``presence``, if that is at hand."""
     roster = with_family(adult_roster(tables, demographics=True), tables)
     events = adult_event_rows(tables, with_alias(roster, tables, "subject", ADULT, "alias_id"))
-    inventory = with_timing(with_imaging(with_statuses(events, tables, ADULT, INSTRUMENTS[ADULT]), tables))
+    inventory = with_timing(with_imaging(with_statuses(events, tables, ADULT, INSTRUMENTS[ADULT], found), tables))
     return inventory.select(*INVENTORY_COLUMNS[ADULT], *EVIDENCE_COLUMNS[ADULT])
 
 
@@ -119,9 +126,20 @@ def with_archived_interviews(events: DataFrame, tables: StudyTables, earlier: Sn
     return carried.withColumns(statuses).drop("admitted_late")
 
 
-def checked_inventory(tables: StudyTables, study: str, earlier: Snapshots | None = None) -> DataFrame:
+def checked_inventory(tables: StudyTables, study: str) -> DataFrame:
     """A study's inventory, computed once and known to have one row per key."""
-    inventory = materialize(adult_inventory(tables) if study == ADULT else youth_inventory(tables, earlier))
+    return _checked(adult_inventory(tables) if study == ADULT else youth_inventory(tables), study)
+
+
+def stored_inventory(snapshots: Snapshots, study: str) -> DataFrame:
+    """A study's full inventory as it was stored, read once and known to have one row per key."""
+    names = [*INVENTORY_COLUMNS[study], *EVIDENCE_COLUMNS[study]]
+    schema = declared_schema(*[f"{name}:{_COLUMN_TYPES.get(name, '')}" for name in names])
+    return _checked(snapshots.read(snapshot_name(study), schema=schema), study)
+
+
+def _checked(inventory: DataFrame, study: str) -> DataFrame:
+    inventory = materialize(inventory)
     require_unique(inventory, _KEYS[study], f"the {study} inventory")
     return inventory
 
@@ -133,11 +151,11 @@ def _write_snapshots(full: DataFrame, study: str, snapshots: Snapshots) -> DataF
     return full.select(INVENTORY_COLUMNS[study])
 
 
-def _unknown_adult_ids(tables: StudyTables) -> DataFrame:
+def _unknown_adult_ids(tables: StudyTables, found: DataFrame) -> DataFrame:
     """Ids with instrument data that are neither on the adult roster nor of the youth study."""
-    candidates = presence(tables).where(~F.col("subject").startswith(ID_PREFIXES[YOUTH]))
+    candidates = found.where(~F.col("subject").startswith(ID_PREFIXES[YOUTH]))
     held = candidates.groupBy("instrument", "subject").agg(F.sum("row_count").alias("row_count"))
-    return drop_listed(held, adult_roster(tables), ["subject"])
+    return held.join(adult_roster(tables), "subject", "left_anti")
 
 
 def adult_inventory_build(
@@ -149,10 +167,11 @@ def adult_inventory_build(
     above 90, and the lists ``flagged_adults`` and ``unknown_adult_ids``.
     """
     tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
+    found = reusable(presence(tables))
     actions = [
-        lambda: _write_snapshots(checked_inventory(tables, ADULT), ADULT, snapshots),
+        lambda: _write_snapshots(_checked(adult_inventory(tables, found), ADULT), ADULT, snapshots),
         lambda: snapshots.write(flagged_ids(tables, ADULT), "flagged_adults"),
-        lambda: snapshots.write(_unknown_adult_ids(tables), "unknown_adult_ids"),
+        lambda: snapshots.write(_unknown_adult_ids(tables, found), "unknown_adult_ids"),
     ]
     return run_together(spark, actions)[0]
 
@@ -173,7 +192,7 @@ def youth_inventory_build(
     tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
     earlier = snapshots.on(earlier_date) if earlier_date else None
     actions = [
-        lambda: _write_snapshots(checked_inventory(tables, YOUTH, earlier), YOUTH, snapshots),
+        lambda: _write_snapshots(_checked(youth_inventory(tables, earlier), YOUTH), YOUTH, snapshots),
         lambda: snapshots.write(flagged_ids(tables, YOUTH), "flagged_youths", split_by="source_db"),
     ]
     return run_together(spark, actions)[0]

@@ -161,25 +161,29 @@ def _start(instrument: str) -> Column:
     return F.when(F.col(f"found_{instrument}"), FOUND).otherwise(MISSING)
 
 
-def _with_evidence(events: DataFrame, tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
+def _with_evidence(
+    events: DataFrame, tables: StudyTables, study: str, instruments: Sequence[str], found: DataFrame | None = None
+) -> DataFrame:
     """Add ``found_<instrument>`` and ``patch_<instrument>``, with a few joins however many instruments there are."""
     by_pin = [name for name in instruments if study == YOUTH and name in _BATTERY_ROLES.values()]
     by_visit = [name for name in instruments if name not in by_pin]
     correctable = [name for name in instruments if name not in YOUTH_INTERVIEWS]
     if by_visit:
-        events = with_presence(events, tables, by_visit)
+        events = with_presence(events, tables, by_visit, found)
     if correctable:
         events = with_patches(events, tables.corrections("status"), VISIT_KEY, "instrument", correctable)
     if by_pin:
-        found = {f"{role}_found": f"found_{name}" for role, name in _BATTERY_ROLES.items()}
-        events = with_batteries(events, tables).withColumnsRenamed(found)
+        names = {f"{role}_found": f"found_{name}" for role, name in _BATTERY_ROLES.items()}
+        events = with_batteries(events, tables).withColumnsRenamed(names)
     return events
 
 
-def with_statuses(events: DataFrame, tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
+def with_statuses(
+    events: DataFrame, tables: StudyTables, study: str, instruments: Sequence[str], found: DataFrame | None = None
+) -> DataFrame:
     """Add ``status_<instrument>`` to a study's event rows. Youths' batteries bring ``parent_pin`` and ``gap_days``."""
     statuses = {status_column(name): apply_rules(_start(name), _rules(study, name).values()) for name in instruments}
-    return _with_evidence(events, tables, study, instruments).withColumns(statuses)
+    return _with_evidence(events, tables, study, instruments, found).withColumns(statuses)
 
 
 def statuses_of(tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
@@ -187,13 +191,17 @@ def statuses_of(tables: StudyTables, study: str, instruments: Sequence[str]) ->
     return with_statuses(event_rows(tables, study), tables, study, instruments)
 
 
-def coverage_of(tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
-    """A study's event rows, once for each ``instrument`` with its ``status``."""
+def per_instrument(events: DataFrame, instruments: Sequence[str]) -> DataFrame:
+    """Rows that have status columns, once for each ``instrument`` with its ``status``."""
     pairs = ", ".join(f"'{name}', {status_column(name)}" for name in instruments)
-    events = statuses_of(tables, study, instruments)
     return events.selectExpr("*", f"stack({len(instruments)}, {pairs}) AS (instrument, status)")
 
 
+def coverage_of(tables: StudyTables, study: str, instruments: Sequence[str]) -> DataFrame:
+    """A study's event rows, once for each ``instrument`` with its ``status``."""
+    return per_instrument(statuses_of(tables, study, instruments), instruments)
+
+
 def explained_coverage(tables: StudyTables, study: str) -> DataFrame:
     """Like ``coverage_of`` for all of a study's instruments, with the name of the deciding rule as ``reason``."""
     events = _with_evidence(event_rows(tables, study), tables, study, INSTRUMENTS[study])

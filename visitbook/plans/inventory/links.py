@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitbook.functions.text import tidy, trimmed
 from visitbook.operators.columns import stack
 from visitbook.operators.components import connected_components
-from visitbook.operators.joins import drop_listed, join_lookup
+from visitbook.operators.joins import join_lookup, key_counts
 from visitbook.plans.inventory.roster import whole_roster
 from visitbook.protocol import ADULT, ID_PREFIXES, YOUTH
 from visitbook.sources.tables import StudyTables
@@ -19,10 +19,10 @@ _PERSON, _FAMILY = "p:", "f:"
 def _alias_pairs(tables: StudyTables) -> DataFrame:
     """The hand-kept pairs of ids, trimmed, without those that were paired by mistake."""
     pairs = tables.crosswalk("alias").select(trimmed("left_id").alias("left_id"), trimmed("right_id").alias("right_id"))
-    mistaken = tables.corrections("not_alias").select("subject")
+    mistaken, kept = reusable(tables.corrections("not_alias").select("subject").distinct()), pairs
     for side in pairs.columns:
-        pairs = drop_listed(pairs, mistaken.toDF(side), [side])
-    return pairs
+        kept = join_lookup(kept, mistaken.toDF(side), [side], "left_anti", key_counts(pairs, [side]))
+    return kept
 
 
 def cross_study_aliases(tables: StudyTables) -> DataFrame:

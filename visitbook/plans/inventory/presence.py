@@ -80,10 +80,16 @@ def presence(tables: StudyTables) -> DataFrame:
     return grouped.agg(F.sum("row_count").alias("row_count"), F.min("first_finished").alias("first_finished"))
 
 
-def with_presence(events: DataFrame, tables: StudyTables, instruments: Collection[str]) -> DataFrame:
-    """Add ``found_<instrument>``, true where there is usable data, through one join for all instruments."""
-    found = [F.max(F.col("instrument") == name).alias(f"found_{name}") for name in instruments]
-    return events.join(_usable_data(tables, instruments).groupBy(VISIT_KEY).agg(*found), VISIT_KEY, "left")
+def with_presence(
+    events: DataFrame, tables: StudyTables, instruments: Collection[str], found: DataFrame | None = None
+) -> DataFrame:
+    """Add ``found_<instrument>``, true where there is usable data, through one join for all instruments.
+
+    A caller that has the tables' ``presence`` already passes it as ``found``.
+    """
+    found = _usable_data(tables, instruments) if found is None else found
+    flags = [F.max(F.col("instrument") == name).alias(f"found_{name}") for name in instruments]
+    return events.join(found.groupBy(VISIT_KEY).agg(*flags), VISIT_KEY, "left")
 
 
 def presence_index(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,11 +9,9 @@ from visitbook.functions.basics import constant
 from visitbook.operators.columns import stack
 from visitbook.operators.profile import value_counts
 from visitbook.plans.release import databases, interviews
-from visitbook.plans.release.inventories import Inventories
+from visitbook.plans.inventory.inventories import Inventories
 from visitbook.protocol import ADULT, CHILD, FREEZE_DATE, PARENT, TEEN, YOUTH
 from visitbook.sources.snapshots import OPEN, Snapshots
-from visitbook.sources.tables import StudyTables
-from visitbook.workspace import materialize
 
 # The dictionary's datasets with coded answers: how each is cut for the release, and which part of that it is.
 _CODED_DATASETS = {
@@ -27,22 +25,22 @@ _CODED_DATASETS = {
 
 
 def release_codebook(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Count the answers to every single-choice question in the open tier, each with its label from the dictionary.
 
     A null ``code`` counts the blank cells. Any other code without a ``label`` is one that the dictionary lacks.
     """
-    tables = StudyTables(spark, input_dir)
-    derived, keys = Inventories(tables), ["subject", "event", "record_id", "event_name"]
-    adults = materialize(derived.events(ADULT, "interview").select(*keys, "status_interview"))
-    youths = materialize(derived.events(YOUTH).select(*keys, "db_source", "parent_record_id"))
-    inventories = Inventories(tables, {ADULT: adults, YOUTH: youths})
+    inventories = Inventories.of(spark, input_dir, output_dir, inventory_date).for_admitting()
 
     def answers_in(dataset: str) -> DataFrame:
         cut, part = _CODED_DATASETS[dataset]
         rows = cut(inventories).files(part, OPEN)
-        fields = tables.dictionary.describe(dataset, rows.columns)
+        fields = inventories.tables.dictionary.describe(dataset, rows.columns)
         labels = {name: field.labels for name, field in fields.items() if field.kind == "radio"}
         label = constant(labels, "map<string,map<string,string>>")[F.col("column_name")][F.col("value")]
         counts = value_counts(rows, [], list(labels)).withColumns({"dataset": F.lit(dataset), "label": label})

@@ -1,6 +1,8 @@
 """Releasing the battery and the three smaller instruments."""
 
 import datetime
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +12,17 @@ from visitbook.functions.codes import recode
 from visitbook.functions.ids import head, leading_id, tail, visit_code
 from visitbook.functions.text import is_filled, mentions, tidy, trimmed
 from visitbook.operators.columns import columns_matching, null_empty_text
-from visitbook.operators.joins import drop_listed, join_lookup, mark_listed
+from visitbook.operators.joins import drop_listed, join_lookup, key_counts
 from visitbook.plans.instruments.battery import with_clean_pin
 from visitbook.plans.instruments.records import is_confirmed_usable, is_usable
 from visitbook.plans.inventory.events import VISIT_KEY, withdrawals
-from visitbook.plans.release.inventories import Inventories
+from visitbook.plans.inventory.inventories import Inventories
 from visitbook.plans.release.publish import Dataset, Layout, policy_faults, publish
 from visitbook.protocol import ADULT, FREEZE_DATE, STUDIES, SUPERSEDED_MARK, YOUTH
+from visitbook.sources.dictionary import unmatched_fields
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables
-from visitbook.workspace import materialize, reusable
+from visitbook.workspace import is_small, materialize, reusable
 
 # The columns that are released. Naming them keeps times, and whatever a new export adds, out of the files.
 RELEASED_COLUMNS = {
@@ -32,6 +35,13 @@ RELEASED_COLUMNS = {
         "verbal_total", "verbal_delay", "matrix_raw", "matrix_scaled",
     ],
 }
+# The datasets that have an open tier only, each with its name in the dictionary.
+OPEN_ONLY = {
+    "cognitive_tests": "cognitive",
+    "task_records": "task",
+    "battery_scores": "battery_scores",
+    "battery_items": "battery_items",
+}
 
 # A test name that some tablets garbled, and the tests that each study's protocol does not include.
 MISSPELT_TESTS = {"Shape Natch`v2": "Shape Match v2"}
@@ -47,29 +57,45 @@ def _is_on_protocol() -> Column:
     return ~holds(any_of((F.col("study") == study) & test.isin(tests) for study, tests in OFF_PROTOCOL_TESTS.items()))
 
 
-def released_battery_rows(inventories: Inventories, table: str, pin_counts: DataFrame | None = None) -> DataFrame:
-    """The rows of ``battery_scores`` or ``battery_items`` that have an allowed pin and are on protocol."""
-    own = RELEASED_COLUMNS[table]
-    rows = inventories.tables[table].where(_is_on_protocol()).select("study", "site", "pin", *own)
-    allowed = join_lookup(with_clean_pin(rows), inventories.allowed_pins, ["pin"], "left_semi", pin_counts)
-    allowed = null_empty_text(allowed).withColumn("inst", recode("inst", MISSPELT_TESTS))
+def released_battery_rows(
+    inventories: Inventories, table: str, pins: DataFrame | None = None, extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``battery_scores`` or ``battery_items`` that have an allowed pin and are on protocol.
+
+    ``pins`` lists the table's pins with their ``count`` and whether they are ``allowed``. With it, the rows need no
+    shuffle if either the allowed or the other pins are few enough to broadcast.
+    """
+    own = [*RELEASED_COLUMNS[table], *extra_columns]
+    rows = with_clean_pin(inventories.tables[table].where(_is_on_protocol()).select("study", "site", "pin", *own))
+    listed, how = inventories.allowed_pins, "left_semi"
+    if pins is not None and not is_small(listed):
+        rejected = materialize(pins.where("NOT allowed").select("pin"))
+        if is_small(rejected):
+            listed, how = rejected, "left_anti"
+    counts = key_counts(rows, ["pin"]) if pins is None else pins
+    allowed = join_lookup(rows.where(F.isnotnull("pin")), listed, ["pin"], how, counts)
+    allowed = null_empty_text(allowed, keep=extra_columns).withColumn("inst", recode("inst", MISSPELT_TESTS))
     return allowed.select("study", "site", head("pin").alias("subject"), tail("pin").alias("event"), "pin", *own)
 
 
-def battery_dataset(inventories: Inventories, table: str) -> Dataset:
-    """One of the battery's two tables, with a report of its rows and pins before and after the cut."""
+def battery_dataset(inventories: Inventories, table: str, extra_columns: Sequence[str] = ()) -> Dataset:
+    """One of the battery's two tables, with a report of its rows and pins before and after the cut.
+
+    The table is read twice: three of its columns to count the pins, and then the released ones.
+    """
     per_pin = with_clean_pin(inventories.tables[table]).groupBy("study", "pin")
-    counts = per_pin.agg(F.count("*").alias("before"), F.count_if(_is_on_protocol()).alias("on_protocol"))
+    counts = per_pin.agg(F.count("*").alias("count"), F.count_if(_is_on_protocol()).alias("on_protocol"))
+    marked = counts.join(inventories.allowed_pins.withColumn("allowed", F.lit(True)), "pin", "left")
     after = F.when(F.col("allowed"), F.col("on_protocol")).otherwise(0)
-    counts = materialize(mark_listed(counts, inventories.allowed_pins, ["pin"], "allowed").withColumn("after", after))
-    report = counts.groupBy("study").agg(
-        F.sum("before").alias("rows_before"),
+    pins = materialize(marked.withColumns({"allowed": F.isnotnull("allowed"), "after": after}))
+    report = pins.groupBy("study").agg(
+        F.sum("count").alias("rows_before"),
         F.count("pin").alias("pins_before"),
         F.sum("after").alias("rows_after"),
         F.count_if(F.col("after") > 0).alias("pins_after"),
     )
-    tally = counts.where("after > 0").select(head("pin").alias("subject"), F.col("after").alias("count"))
-    rows = released_battery_rows(inventories, table, counts.selectExpr("pin", "before AS count"))
+    tally = pins.where("after > 0").select(head("pin"), tail("pin"), "after").toDF(*VISIT_KEY, "count")
+    rows = released_battery_rows(inventories, table, pins, extra_columns)
     return Dataset(table, rows, reports={f"{table}_release_counts": report}, tally=tally)
 
 
@@ -78,8 +104,8 @@ def _of_inventoried_subjects(
 ) -> DataFrame:
     """The records of subjects in ``visits``, with their study. The visit need not be listed, only not withdrawn."""
     placed = records.withColumns({"subject": subject, "event": event})
-    known = join_lookup(placed, reusable(visits.select("subject", "study").distinct()), ["subject"], "inner")
-    return drop_listed(known, withdrawals(tables), VISIT_KEY)
+    subjects, counts = reusable(visits.select("subject", "study").distinct()), key_counts(placed, ["subject"])
+    return join_lookup(drop_listed(placed, withdrawals(tables), VISIT_KEY), subjects, ["subject"], "inner", counts)
 
 
 def _released_columns(records: DataFrame, source: str) -> DataFrame:
@@ -102,6 +128,27 @@ def task_dataset(inventories: Inventories) -> Dataset:
     return Dataset("task_records", _released_columns(kept, "task"))
 
 
+def instrument_dataset(inventories: Inventories, name: str, extra_columns: Sequence[str] = ()) -> Dataset:
+    """One of the ``OPEN_ONLY`` datasets with all its released columns, and for the battery any extra ones."""
+    if name in ("battery_scores", "battery_items"):
+        return battery_dataset(inventories, name, extra_columns)
+    return cognitive_dataset(inventories) if name == "cognitive_tests" else task_dataset(inventories)
+
+
+def open_only_faults(tables: StudyTables, *names: str) -> list[str]:
+    """The fields that the dictionary withholds from these ``OPEN_ONLY`` datasets but that match no column."""
+    own = [OPEN_ONLY[name] for name in names]
+    faults = (unmatched_fields(tables.dictionary.withheld_fields(name), name, RELEASED_COLUMNS[name]) for name in own)
+    return sum(faults, [])
+
+
+def open_only_dataset(inventories: Inventories, name: str) -> Dataset:
+    """One of the ``OPEN_ONLY`` datasets without the columns that the dictionary withholds."""
+    tables, dataset = inventories.tables, instrument_dataset(inventories, name)
+    withheld = tables.dictionary.withheld_columns(OPEN_ONLY[name], RELEASED_COLUMNS[OPEN_ONLY[name]])
+    return replace(dataset, rows=dataset.rows.drop(*withheld), faults=open_only_faults(tables, name))
+
+
 def q_dataset(inventories: Inventories) -> Dataset:
     """Each study's own q tests, with a report of the released visits that its inventory lacks."""
     tables, visits = inventories.tables, materialize(inventories.visits(*STUDIES))
@@ -117,45 +164,65 @@ def q_dataset(inventories: Inventories) -> Dataset:
         study: Layout(withheld, [name for name in rows.columns if owners.get(name, study) != study])
         for study in STUDIES
     }
-    unlisted = drop_listed(rows.select("study", *VISIT_KEY).distinct(), visits, VISIT_KEY)
+    unlisted = rows.select("study", *VISIT_KEY).distinct().join(visits, VISIT_KEY, "left_anti")
     return Dataset("q_tests", rows, layouts, faults=policy_faults(tables, "q"), reports={"q_visits_unlisted": unlisted})
 
 
 def release_battery_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Publish the battery scores of allowed pins per study, without times and off-protocol tests."""
-    dataset = battery_dataset(Inventories(StudyTables(spark, input_dir)), "battery_scores")
+    dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "battery_scores")
     return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows
 
 
 def release_battery_items(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Publish the battery's single answers for allowed pins per study, without times and off-protocol tests."""
-    dataset = battery_dataset(Inventories(StudyTables(spark, input_dir)), "battery_items")
+    dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "battery_items")
     return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows
 
 
 def release_cognitive_tests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Publish inventoried subjects' usable cognitive tests per study, without ages."""
-    dataset = cognitive_dataset(Inventories(StudyTables(spark, input_dir)))
+    dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "cognitive_tests")
     return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows
 
 
 def release_task_records(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Publish inventoried youths' task records, but only those that somebody confirmed as usable."""
-    dataset = task_dataset(Inventories(StudyTables(spark, input_dir)))
+    dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "task_records")
     return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows.drop("study")
 
 
 def release_q_tests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Publish the usable q tests in both tiers, each study with its own tests and columns only."""
-    dataset = q_dataset(Inventories(StudyTables(spark, input_dir)))
+    dataset = q_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date))
     return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).side_by_side()

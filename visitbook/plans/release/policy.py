@@ -16,19 +16,44 @@ from visitbook.plans.release.instruments import RELEASED_COLUMNS
 from visitbook.protocol import OLDEST_OPEN_AGE
 from visitbook.sources.tables import DATASETS, RELEASED_DATASETS, StudyTables
 
-_MONTH = r"(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]{0,6}\.?"
-_DAY = r"\d\d?(?:st|nd|rd|th)?"
-_EXACT_DATE = (
-    r"(?i)(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d\d(?:\d\d)?|\d\d?\.\d\d?\.\d{4}"
-    rf"|\b{_MONTH} {_DAY},? \d{{4}}|{_DAY} {_MONTH} \d{{4}})(?!\d)"
+_MONTH = (
+    "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sep(?:t|tember)?|oct(?:ober)?"
+    "|nov(?:ember)?|dec(?:ember)?)"
 )
+_DAY, _YEAR, _GAP = r"\d\d?(?:st|nd|rd|th)?", r"(?:\d{4}|'?\d\d)", r"[^\p{L}\p{N}]"
+# The ways to write a day. Numbers may be set apart by any mark, as long as it is the same twice.
+_DATE_FORMS = (
+    rf"\d{{4}}(?<first>{_GAP})\d\d?\k<first>\d\d?",
+    rf"\d\d?(?<second>{_GAP})\d\d?\k<second>\d{{4}}",
+    r"\d\d?(?<third>[-/.])\d\d?\k<third>\d\d",
+    r"(?<![\p{L}.])(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])",
+    rf"\b{_MONTH}{_GAP}{{0,2}}{_DAY}{_GAP}{{1,2}}{_YEAR}",
+    rf"{_DAY}(?: of)?{_GAP}{{0,2}}{_MONTH}{_GAP}{{0,3}}{_YEAR}",
+    rf"\d{{4}}{_GAP}?{_MONTH}{_GAP}{{0,2}}{_DAY}",
+)
+_EXACT_DATE = rf"(?i)(?<!\d)(?:{'|'.join(_DATE_FORMS)})(?!\d)"
+
 _AGE_COLUMN = re.compile(r"(^|_)age($|_)")
-_ABOVE_90 = r"(?:9[1-9]|1[01]\d)"
-_HIGH_AGE_IN_TEXT = rf"(?i)\b(?:aged? {_ABOVE_90}|{_ABOVE_90}[ -]?(?:years?|yrs?|y/?o))\b"
-# Words after which a capitalised word is most likely a person's name.
-_NAME_CUES = "by|examiner|called|named|dr|mr|mrs|ms|mother|father|sister|brother|aunt|uncle|cousin|wife|husband"
-_INTRODUCED_NAME = rf"\b(?i:{_NAME_CUES})\.? +\p{{Lu}}\p{{Ll}}"
-_WORD = r"[\p{L}\p{M}]{3,}"
+_NUMBER = r"(?<![\d.])(\d++(?:\.\d++)?+)"
+# The ways to tell an age in years, with the number as their only group.
+_AGE_FORMS = (
+    rf"(?i)\b(?:aged?|turn(?:s|ed)?)(?: is| was| of)?[ :=]*{_NUMBER}(?! ?(?:months?|weeks?|days?)\b)",
+    rf"(?i){_NUMBER}(?:st|nd|rd|th)?[ -]?(?:years?|yrs?|y[./]?o|birthday)\b",
+)
+
+# Words after which a capitalised word is most likely a person's name: titles, relatives and companions.
+_NAME_CUES = (
+    "by|examiner|called|named|name|dr|prof|mr|mrs|ms|miss|nurse"
+    "|(?:grand|step|god)?(?:mother|father|parent|daughter|son|child|sister|brother)(?:-in-law)?|mom|mum|dad|grandma"
+    "|grandpa|sibling|twin|aunt|uncle|cousin|niece|nephew|wife|husband|spouse|partner|fianc[eé]e?"
+    "|(?:boy|girl)?friend|neighbou?r|guardian|caregiver|carer|teacher"
+)
+_INTRODUCED_NAME = rf"\b(?i:{_NAME_CUES})[.,:]? +\(?\p{{Lu}}\p{{Ll}}"
+_CAPITALISED_PAIR = r"(?<!\p{L})\p{Lu}[\p{Ll}\p{M}]++ (?:\p{Lu}\. )?\p{Lu}['’]?\p{Lu}?\p{Ll}"
+_WORD = r"[\p{L}\p{M}]+"
+# Shorter words are taken for an examiner's name only in the same case, so that "An" does not flag every "an".
+_SHORTEST_IN_ANY_CASE = 3
+_TITLES = ("dr", "jr", "md", "mr", "mrs", "ms", "phd", "prof", "sr")
 
 _FINDINGS = {"date_cells": "exact dates", "high_age_cells": "ages above 90", "name_cells": "names"}
 
@@ -79,21 +104,37 @@ def _distinct_values(bound: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
 
 
 def _words(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    def as_compared(word: Column) -> Column:
+        return F.when(F.length(word) < _SHORTEST_IN_ANY_CASE, word).otherwise(F.lower(word))
+
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), as_compared))
+
+
+def _staff_words(examiners: DataFrame) -> DataFrame:
+    """Each ``word`` that names an examiner, however short. Titles, initials and particles count only if alone."""
+    names = examiners.distinct().select(_words("examiner").alias("words"))
+    word = F.col("word")
+    is_minor = F.lower(word).isin(*_TITLES) | word.rlike(r"\A(?:\p{Lu}|\p{Ll}{1,2})\z")
+    return names.withColumn("word", F.explode("words")).where(~is_minor | (F.size("words") == 1))
+
+
+def _tells_high_age(text: Column) -> Column:
+    ages = F.concat(*[F.regexp_extract_all(text, F.lit(form), 1) for form in _AGE_FORMS])
+    return F.exists(ages, lambda age: age.cast("double") > OLDEST_OPEN_AGE)
 
 
-def _with_findings(values: DataFrame, is_age: Column, examiners: DataFrame) -> DataFrame:
+def _with_findings(values: DataFrame, is_age: Column, is_note: Column, examiners: DataFrame) -> DataFrame:
     """Per value, its ``position`` and ``count`` and whether it has each kind of finding."""
     value = F.col("value")
     findings = {
         "date_cells": value.rlike(_EXACT_DATE),
-        "high_age_cells": holds(is_age & (read_number(value) > OLDEST_OPEN_AGE)) | value.rlike(_HIGH_AGE_IN_TEXT),
-        "name_cells": value.rlike(_INTRODUCED_NAME),
+        "high_age_cells": holds(is_age & (read_number(value) > OLDEST_OPEN_AGE)) | _tells_high_age(value),
+        "name_cells": value.rlike(_INTRODUCED_NAME) | (is_note & value.rlike(_CAPITALISED_PAIR)),
     }
     judged = values.withColumns({"value_id": F.md5(value), **findings})
-    words = judged.withColumn("word", F.explode_outer(_words("value")))
-    staff = examiners.distinct().select(F.explode(_words("examiner")).alias("word"))
-    per_value = mark_listed(words, staff, ["word"], "is_staff").groupBy("position", "value_id", "count", *findings)
+    words = judged.withColumn("word", F.explode_outer(_words("value"))).drop("value")
+    marked = mark_listed(words, _staff_words(examiners), ["word"], "is_staff")
+    per_value = marked.groupBy("position", "value_id", "count", *findings)
     return per_value.agg(F.max("is_staff").alias("is_staff")).withColumn("name_cells", F.expr("name_cells OR is_staff"))
 
 
@@ -101,17 +142,20 @@ def open_tier_identifier_screen(spark: SparkSession, input_dir: str) -> DataFram
     """Search all text bound for the open tier for exact dates, ages above 90 and names; propose fields to withhold.
 
     One row per dataset and filled column, with counts only, so that the report itself gives nothing away. A name
-    is an examiner's, or a capitalised word after a cue such as "by" or "cousin". All raw rows are screened, since
-    a row that is left out of this release may be in the next. The patterns run once per different value.
+    is an examiner's, a capitalised word after a cue such as "by" or "cousin", or two capitalised words in a row in
+    a notes field. All raw rows are screened, since a row that is left out of this release may be in the next. The
+    patterns run once per different value.
 
-    To act on a proposal, mark the field as withheld in the dictionary or, for an instrument that has an open tier
-    only, take it out of ``RELEASED_COLUMNS``.
+    To act on a proposal, enter its dataset and field in the dictionary as withheld.
     """
     tables = StudyTables(spark, input_dir)
     bound = _open_text(tables)
     datasets, columns = zip(*[(dataset, name) for dataset, (_, names) in bound.items() for name in names])
     is_age = F.col("position").isin([at for at, name in enumerate(columns) if _AGE_COLUMN.search(field_of(name))])
-    screened = _with_findings(_distinct_values(bound), is_age, tables["test_records"].select("examiner"))
+    notes = {(field.dataset, field.name) for field in tables.dictionary.fields if field.kind == "notes"}
+    note_places = [at for at, entry in enumerate(zip(datasets, columns)) if entry in notes or "note" in entry[1]]
+    is_note = F.col("position").isin(note_places)
+    screened = _with_findings(_distinct_values(bound), is_age, is_note, tables["test_records"].select("examiner"))
     counts = screened.groupBy(name_at(datasets).alias("dataset"), name_at(columns).alias("column_name")).agg(
         F.sum("count").alias("filled_cells"),
         *[F.sum(F.col(name).cast("int") * F.col("count")).alias(name) for name in _FINDINGS],

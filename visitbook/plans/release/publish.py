@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from visitbook.functions.basics import column, constant
 from visitbook.operators.checks import CheckFailed
 from visitbook.operators.columns import drop_columns, unpack
-from visitbook.sources.files import scan_csv, write_csv
+from visitbook.plans.inventory.events import VISIT_KEY
+from visitbook.sources.files import write_csv
 from visitbook.sources.folders import Folder
-from visitbook.sources.snapshots import OPEN, RESTRICTED, Snapshots
+from visitbook.sources.snapshots import OPEN, RESTRICTED, Snapshots, read_snapshot
 from visitbook.sources.tables import StudyTables
 from visitbook.workspace import materialize, run_together
 
+# Stands for all parts of a dataset, if they have one layout.
+EVERY_PART = "*"
+
 log = logging.getLogger(__name__)
 
 
@@ -40,7 +44,7 @@ class Layout:
 class Dataset:
     """Rows that are ready for release, with a folder for each value of ``split_by``.
 
-    ``layouts`` has an entry per such value; a dataset without any has nothing to restrict and is open only.
+    ``layouts`` has an entry per such value, or one for ``EVERY_PART``. A dataset without any is open only.
     """
 
     name: str
@@ -53,32 +57,30 @@ class Dataset:
     faults: Sequence[str] = ()
     # Written for the curators along with the dataset.
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
-    # A table with ``subject`` and ``count`` that adds up like the rows, if there is one that is cheaper to read.
+    # A table of visits whose ``count`` adds up like the rows, if there is one that is cheaper to read.
     tally: DataFrame | None = None
 
     @property
     def tiers(self) -> tuple[str, ...]:
         return (RESTRICTED, OPEN) if self.layouts else (OPEN,)
 
-    def counts(self) -> DataFrame:
-        """One row with the dataset's ``row_count`` and its number of ``subjects``."""
-        tally = self.rows.withColumn("count", F.lit(1)) if self.tally is None else self.tally
-        row_count = F.coalesce(F.sum("count"), F.lit(0))
-        return tally.agg(row_count.alias("row_count"), F.count_distinct("subject").alias("subjects"))
+    def visits(self) -> DataFrame:
+        """Each ``subject`` and ``event`` with its ``row_count`` and the name of the ``dataset``."""
+        tally = self.rows.select(*VISIT_KEY, F.lit(1).alias("count")) if self.tally is None else self.tally
+        return tally.groupBy(F.lit(self.name).alias("dataset"), *VISIT_KEY).agg(F.sum("count").alias("row_count"))
 
     def files(self, part: str, tier: str) -> DataFrame:
         """The rows and columns of one part in one tier."""
-        layout = self.layouts[part]
-        rows = self.rows.where(F.col(self.split_by) == part)
+        layout, rows = self.layouts[part], self.rows.where(self._is_in(part))
         if tier == OPEN and layout.coarsened:
             rows = rows.withColumns(dict(layout.coarsened))
-        left_out = [self.split_by, *layout.omitted, *(layout.withheld if tier == OPEN else ())]
-        return drop_columns(unpack(rows, self.arrays), left_out)
+        left_out = [*layout.omitted, *(layout.withheld if tier == OPEN else ())]
+        return drop_columns(unpack(rows, self.arrays), left_out if part == EVERY_PART else [self.split_by, *left_out])
 
     def side_by_side(self) -> DataFrame:
         """Every row once per ``tier``, for checking a release. Withheld cells are null in the open rows."""
         rows = self.rows.select(F.explode(F.lit(list(self.tiers))).alias("tier"), "*")
-        is_open = {part: (F.col("tier") == OPEN) & (F.col(self.split_by) == part) for part in self.layouts}
+        is_open = {part: (F.col("tier") == OPEN) & self._is_in(part) for part in self.layouts}
         shown = {}
         for name in filter(self._is_restricted, self.rows.columns):
             shown[name] = column(name)
@@ -86,6 +88,9 @@ class Dataset:
                 shown[name] = F.when(is_open[part], self._open_value(name, layout)).otherwise(shown[name])
         return rows.withColumns(shown) if shown else rows
 
+    def _is_in(self, part: str) -> Column:
+        return F.lit(True) if part == EVERY_PART else F.col(self.split_by) == part
+
     def _is_restricted(self, name: str) -> bool:
         return name in self.arrays or any(name in (*each.withheld, *each.coarsened) for each in self.layouts.values())
 
@@ -126,16 +131,15 @@ def publish(dataset: Dataset, snapshots: Snapshots) -> Dataset:
 
 
 def _write_both_tiers(dataset: Dataset, snapshots: Snapshots) -> None:
-    """Neither tier becomes current unless both were written in full and hold the same rows."""
+    """Neither tier gets any file unless both were written in full and hold the same rows."""
     with (
-        snapshots.versions(dataset.name, OPEN).writing() as open_version,
-        snapshots.versions(dataset.name, RESTRICTED).writing() as restricted_version,
+        snapshots.replacing(snapshots.folder(dataset.name, RESTRICTED)) as staged_restricted,
+        snapshots.replacing(snapshots.folder(dataset.name, OPEN)) as staged_open,
     ):
-        versions = {OPEN: open_version, RESTRICTED: restricted_version}
         writes = {
-            (part, tier): partial(_write_part, dataset, part, tier, version)
+            (part, tier): partial(_write_part, dataset, part, tier, staged)
             for part in dataset.layouts
-            for tier, version in versions.items()
+            for tier, staged in {OPEN: staged_open, RESTRICTED: staged_restricted}.items()
         }
         written = dict(zip(writes, run_together(snapshots.spark, writes.values())))
         for part in dataset.layouts:
@@ -143,12 +147,13 @@ def _write_both_tiers(dataset: Dataset, snapshots: Snapshots) -> None:
                 raise CheckFailed(f"The tiers of {dataset.name} ({part}) hold different rows")
 
 
-def _write_part(dataset: Dataset, part: str, tier: str, version: Folder) -> Row:
-    """Write one folder of files and read it back. Returns the count and a checksum of the visits that it holds."""
-    folder = version / f"{dataset.split_by}={part}"
-    write_csv(dataset.files(part, tier), folder.path)
-    written = scan_csv(folder.spark, folder.path)
-    leaked = set(written.columns) & set(dataset.layouts[part].withheld)
+def _write_part(dataset: Dataset, part: str, tier: str, staged: Folder) -> Row:
+    """Write one part's files and read them back. Returns the count and a checksum of the visits that they hold."""
+    folder = staged if part == EVERY_PART else staged / f"{dataset.split_by}={part}"
+    write_csv(dataset.files(part, tier), folder.path, [dataset.split_by] if part == EVERY_PART else [])
+    written, withheld = read_snapshot(folder), set(dataset.layouts[part].withheld)
+    leaked = withheld.intersection(written.columns)
     if tier == OPEN and leaked:
         raise CheckFailed(f"The open files of {dataset.name} hold the withheld columns {sorted(leaked)}")
-    return written.agg(F.count("*"), F.sum(F.xxhash64("subject", "event").cast("decimal(38,0)"))).first()
+    visit = F.struct(*[name for name in VISIT_KEY if name in written.columns and name not in withheld])
+    return written.agg(F.count("*"), F.sum(F.xxhash64(visit).cast("decimal(38,0)"))).first()

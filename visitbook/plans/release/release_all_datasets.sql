@@ -1,16 +1,4 @@
-WITH released AS (
-    SELECT 'inventories' AS dataset, tier, subject FROM release_inventories
-    UNION ALL SELECT 'adult_export', tier, subject FROM release_adult_export
-    UNION ALL SELECT 'child_teen_exports', tier, subject FROM release_child_teen_exports
-    UNION ALL SELECT 'parent_export', tier, subject FROM release_parent_export
-    UNION ALL SELECT 'adult_interviews', tier, subject FROM release_adult_interviews
-    UNION ALL SELECT 'youth_interviews', tier, subject FROM release_youth_interviews
-    UNION ALL SELECT 'q_tests', tier, subject FROM release_q_tests
-    UNION ALL SELECT 'cognitive_tests', 'open', subject FROM release_cognitive_tests
-    UNION ALL SELECT 'task_records', 'open', subject FROM release_task_records
-    UNION ALL SELECT 'battery_scores', 'open', subject FROM release_battery_scores
-    UNION ALL SELECT 'battery_items', 'open', subject FROM release_battery_items
-), planned AS (
+WITH planned AS (
     SELECT dataset, unnest(['restricted', 'open']) AS tier
     FROM unnest([
         'inventories', 'adult_export', 'child_teen_exports', 'parent_export', 'adult_interviews', 'youth_interviews',
@@ -22,5 +10,5 @@ WITH released AS (
 SELECT dataset, tier, DATE '2022-02-04' AS snapshot_date, count(r.tier) AS row_count,
     count(DISTINCT subject) AS subjects
 FROM planned
-LEFT JOIN released r USING (dataset, tier)
+LEFT JOIN released_visits r USING (dataset, tier)
 GROUP BY dataset, tier

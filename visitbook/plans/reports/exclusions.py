@@ -13,11 +13,10 @@ from visitbook.functions.basics import holds
 from visitbook.functions.ids import classify, head
 from visitbook.functions.numbers import read_number, rounded
 from visitbook.functions.text import join_filled, mentions, tidy
-from visitbook.operators.joins import drop_listed
 from visitbook.operators.profile import count_where, crosstab
 from visitbook.plans.inventory.corrections import with_latest_correction
 from visitbook.plans.inventory.events import VISIT_KEY
-from visitbook.plans.inventory.imaging import imaged_visits
+from visitbook.plans.inventory.inventories import Inventories
 from visitbook.protocol import ADULT, BEHAVIORAL_ONLY, FREEZE_DATE, ID_PREFIXES, STAGED, YOUTH
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables
@@ -53,18 +52,19 @@ def _exclusions(tables: StudyTables) -> DataFrame:
         reason.alias("reason"), read_number(first("age")).alias("age"), F.count("*").alias("entries")
     )
     reinstated = tables.corrections("reinstate").select(F.lit(ROSTER).alias("reviewer"), "subject")
-    return drop_listed(merged, reinstated, ["reviewer", "subject"])
+    return merged.join(reinstated.distinct(), ["reviewer", "subject"], "left_anti")
 
 
-def _votes(tables: StudyTables) -> DataFrame:
+def _votes(inventories: Inventories) -> DataFrame:
     """Every visit that is inventoried or on a list, with the votes against it and whether it can be released."""
+    tables = inventories.tables
     reasons = {f"{name}_reason": F.max(F.when(F.col("reviewer") == name, F.col("reason"))) for name in LISTS}
     listed = _exclusions(tables).groupBy(VISIT_KEY).agg(
         F.count("*").alias("votes"),
         F.max(F.when(F.col("reviewer") == ROSTER, F.col("age"))).alias("listed_age"),
         *[reason.alias(name) for name, reason in reasons.items()],
     )
-    inventoried = imaged_visits(tables).selectExpr(*VISIT_KEY, "imaging", "event_age", "true AS in_inventory")
+    inventoried = inventories.visits_in_person().withColumn("in_inventory", F.lit(True))
     visits = with_latest_correction(inventoried.join(listed, VISIT_KEY, "full"), tables, "note")
     candidate = holds(F.col("imaging").isin(STAGED, BEHAVIORAL_ONLY))
     return visits.select(
@@ -87,23 +87,32 @@ def exclusion_lists_normalize(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def exclusion_review(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Set the exclusion lists beside the inventories, with each visit's votes and reasons.
 
     A ``release_candidate`` is staged for imaging or behavioural only; it is ``releasable`` if no list names it.
     """
-    return Snapshots(spark, output_dir, snapshot_date).report(_votes(StudyTables(spark, input_dir)), "exclusion_votes")
+    votes = _votes(Inventories.of(spark, input_dir, output_dir, inventory_date))
+    return Snapshots(spark, output_dir, snapshot_date).report(votes, "exclusion_votes")
 
 
 def release_breakdown(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, snapshot_date: datetime.date = FREEZE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Count candidates, releasable visits and votes per study and visit, and write them as cross-tables."""
     candidate, behavior_only = F.col("release_candidate"), F.col("imaging").eqNullSafe(BEHAVIORAL_ONLY)
     kinds = {"candidates": candidate, "imaged_candidates": candidate & ~behavior_only, "behavior_only": behavior_only}
     votes = {name: F.col("votes") == number for name, number in _VOTE_COUNTS.items()}
-    visits = _votes(StudyTables(spark, input_dir))
+    visits = _votes(Inventories.of(spark, input_dir, output_dir, inventory_date))
     counts = materialize(
         count_where(visits, ["study", "event"], visits=True, **kinds, releasable=F.col("releasable"), **votes)
     )

@@ -11,7 +11,7 @@ from visitbook.operators.joins import join_lookup
 from visitbook.plans.instruments.battery import battery_pins
 from visitbook.plans.inventory.coverage import corrected_coverage, explained_coverage, statuses_of
 from visitbook.plans.inventory.events import VISIT_KEY
-from visitbook.plans.inventory.links import with_alias
+from visitbook.plans.inventory.links import cross_study_aliases
 from visitbook.protocol import ADULT, ALL_VISITS, MISSING, STATUSES, STUDIES, WITH_DATA, YOUTH
 from visitbook.sources.tables import StudyTables
 
@@ -50,20 +50,22 @@ def batteries_under_alias(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find missing batteries that may be filed under the person's id in the other study.
 
     An adult who is also the parent of an enrolled child often takes the battery once for both. For each missing
-    battery of such a person, this gives the pin of the other id that was finished closest to the visit, so that a
-    curator can enter a ``SEE DOUBLE`` correction.
+    battery of such a person, this gives the pin, under any of their other ids, that was finished closest to the
+    visit, so that a curator can enter a ``SEE DOUBLE`` correction.
     """
     tables = StudyTables(spark, input_dir)
 
     def missing_in(study: str) -> DataFrame:
         instrument, person = _DOUBLE_ROLES[study]
         missing = statuses_of(tables, study, [instrument]).where(F.col(f"status_{instrument}") == MISSING)
-        aliased = with_alias(missing, tables, person, study, "alias_id")
-        return aliased.select(*VISIT_KEY, F.lit(instrument).alias("instrument"), "alias_id", "event_date")
+        return missing.selectExpr(*VISIT_KEY, f"'{instrument}' AS instrument", "study", f"{person} AS id", "event_date")
 
+    both_ways = f"stack(2, '{ADULT}', adult_id, youth_id, '{YOUTH}', youth_id, adult_id) AS (study, id, alias_id)"
+    aliases = cross_study_aliases(tables).dropna().selectExpr(both_ways)
     at_visits = battery_pins(tables["battery_scores"]).where(tail("pin").isin(*ALL_VISITS))
     taken = at_visits.select(head("pin").alias("alias_id"), F.col("pin").alias("alias_pin"), "first_finished")
-    candidates = join_lookup(stack(map(missing_in, STUDIES)), taken, ["alias_id"], "inner")
+    under_alias = join_lookup(aliases, taken, ["alias_id"], "inner")
+    candidates = join_lookup(stack(map(missing_in, STUDIES)), under_alias, ["study", "id"], "inner")
     timed = candidates.withColumn("days_apart", F.abs(F.datediff("first_finished", "event_date")).cast("long"))
     order = [nulls_last("days_apart"), "alias_pin"]
     return first_per_key(timed, [*VISIT_KEY, "instrument"], order, ["alias_pin", "days_apart"])

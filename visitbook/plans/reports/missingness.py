@@ -13,7 +13,8 @@ from visitbook.operators.columns import stack
 from visitbook.operators.profile import count_where
 from visitbook.plans.inventory.coverage import REMOTE_BOXES, coverage_of, statuses_of, was_given_remotely
 from visitbook.plans.inventory.imaging import with_imaging
-from visitbook.protocol import ADULT, FOUND, FREEZE_DATE, GRACE_DAYS, MISSING, YOUTH
+from visitbook.plans.inventory.inventories import Inventories
+from visitbook.protocol import ADULT, FOUND, FREEZE_DATE, GRACE_DAYS, INSTRUMENTS, MISSING, YOUTH
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables
 
@@ -33,9 +34,10 @@ def adult_missingness_report(
     output_dir: str | None = None,
     report_date: datetime.date = FREEZE_DATE,
     grace_days: int = GRACE_DAYS,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Report the share of each site's adult visits that lack each instrument, leaving out the most recent visits."""
-    coverage = coverage_of(StudyTables(spark, input_dir), ADULT, protocol.ADULT_INSTRUMENTS)
+    coverage = Inventories.of(spark, input_dir, output_dir, inventory_date).coverage(ADULT, INSTRUMENTS[ADULT])
     shares = _missing_shares(coverage, ADULT, report_date, grace_days)
     return Snapshots(spark, output_dir, report_date).report(shares, "adult_missingness")
 
@@ -46,12 +48,13 @@ def youth_missingness_report(
     output_dir: str | None = None,
     report_date: datetime.date = FREEZE_DATE,
     grace_days: int = GRACE_DAYS,
+    inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Report the share of each site's expected youth and parent data that is missing, leaving out recent visits.
 
     Which instruments a youth gets depends on age, so, unlike for adults, only expected data counts in the total.
     """
-    coverage = coverage_of(StudyTables(spark, input_dir), YOUTH, protocol.INSTRUMENTS[YOUTH])
+    coverage = Inventories.of(spark, input_dir, output_dir, inventory_date).coverage(YOUTH, INSTRUMENTS[YOUTH])
     shares = _missing_shares(coverage.where(~F.col("status").isin(*_NOT_DUE)), YOUTH, report_date, grace_days)
     return Snapshots(spark, output_dir, report_date).report(shares, "youth_missingness")
 

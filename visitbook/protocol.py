@@ -9,6 +9,8 @@ from visitbook.operators.events import EventLayout
 
 # The close of the current data freeze. Jobs date their output with it unless they are given another day.
 FREEZE_DATE = datetime.date(2022, 2, 4)
+# The date of the release before this one.
+LAST_RELEASE_DATE = datetime.date(2021, 11, 19)
 # Days that a site has to hand in a visit's data.
 GRACE_DAYS = 14
 

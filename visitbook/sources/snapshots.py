@@ -1,21 +1,25 @@
-"""Dated CSV snapshots, laid out as ``<root>/<tier>/<name>/<date>/<version>/``.
+"""Dated CSV snapshots, laid out as ``<root>/<tier>/<name>/<date>/``.
 
-The tier comes first because it decides who may read a file: grant access to that one folder.
+The tier comes first because it decides who may read a file: grant access to that one folder. A snapshot is written
+under ``<root>/work`` and moved into its tier only when it is whole. The one that it replaces is kept for the record
+under ``<root>/work/superseded``, so a tier never holds anything but current files.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitbook.operators.columns import conform, stack
-from visitbook.sources.files import scan_csv, write_csv
-from visitbook.sources.folders import Folder, Versions
+from visitbook.sources.files import csv_layouts, csv_reader, scan_csv, write_csv
+from visitbook.sources.folders import COMPLETE, Folder, TemporaryFolder, Versions
 from visitbook.workspace import materialize, output_folder, run_together
 
 OPEN = "open"
@@ -24,9 +28,22 @@ INTERNAL = "internal"
 TIERS = (OPEN, RESTRICTED, INTERNAL)
 
 
-def csv_folders(version: Folder) -> list[Folder]:
-    """The folders that hold a snapshot's files: one per ``column=value`` if it is split, none if it has no files."""
-    return version.glob("*=*") or ([version] if version.glob("part-00000*") else [])
+def read_snapshot(folder: Folder, schema: StructType | None = None) -> DataFrame:
+    """The rows of a folder of CSV files, which may be split by a column: those of ``schema``, or all as text."""
+    tables = [rows for rows, _ in _layouts_in(folder)]
+    if not tables:
+        return scan_csv(folder.spark, [], schema)
+    return conform(stack(tables), schema, folder.path) if schema else stack(tables)
+
+
+def _layouts_in(folder: Folder) -> Iterator[tuple[DataFrame, list[str]]]:
+    """The rows under each header, with the names of their ``column=value`` subfolders. That column comes last."""
+    spark, parts = folder.spark, {part.path: part.name for part in folder.glob("*=*")}
+    if folder.glob("part-00000*"):
+        yield scan_csv(spark, folder.path), []
+    for header, paths in csv_layouts(spark, list(parts)).items():
+        columns = [*header, unquote(parts[paths[0]].partition("=")[0])]
+        yield csv_reader(spark, columns).option("basePath", folder.path).csv(paths), [parts[path] for path in paths]
 
 
 class Snapshots:
@@ -42,24 +59,49 @@ class Snapshots:
         """The snapshots of another date under the same root."""
         return Snapshots(self.spark, self.root.path, date)
 
-    def versions(self, name: str, tier: str = INTERNAL) -> Versions:
+    def folder(self, name: str, tier: str = INTERNAL) -> Folder:
         if tier not in TIERS or not name.strip("."):
             raise ValueError(f"Cannot keep a snapshot named {name!r} in tier {tier!r}")
-        return Versions(self.root / tier / quote(name, safe="") / self.date.isoformat())
+        return self.root / tier / quote(name, safe="") / self.date.isoformat()
 
     def work(self, name: str) -> Versions:
         """A dated place for what a job keeps for itself, such as a model. It is no snapshot and is in no tier."""
         return Versions(self.root / "work" / name / self.date.isoformat())
 
+    def has(self, name: str, tier: str = INTERNAL) -> bool:
+        return (self.folder(name, tier) / COMPLETE).exists()
+
     def stored(self) -> list[tuple[str, str]]:
         """Name and tier of every snapshot of this date."""
         candidates = [(unquote(folder.name), tier) for tier in TIERS for folder in (self.root / tier).glob("*")]
-        return [(name, tier) for name, tier in candidates if self.versions(name, tier).exists()]
+        return [(name, tier) for name, tier in candidates if self.has(name, tier)]
+
+    @contextmanager
+    def replacing(self, target: Folder) -> Iterator[Folder]:
+        """A folder outside all tiers to write to. It takes the target's place if the block ends without an error."""
+        attempt = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        staging = TemporaryFolder(self.root / "work" / "staging", attempt)
+        try:
+            yield staging / "files"
+            if target.exists():
+                place = target.path.removeprefix(f"{self.root.path}/")
+                target.move_to(self.root / "work" / "superseded" / place / attempt)
+            if (staging / "files").exists():
+                (staging / "files").move_to(target)
+            (target / COMPLETE).touch()
+        finally:
+            staging.remove()
 
     def write(self, rows: DataFrame, name: str, tier: str = INTERNAL, split_by: str | None = None) -> None:
         """Write a snapshot in one pass, with a subfolder for each value of ``split_by`` if that is given."""
-        with self.versions(name, tier).writing() as version:
-            write_csv(rows, version.path, [split_by] if split_by else [])
+        with self.replacing(self.folder(name, tier)) as staged:
+            write_csv(rows, staged.path, [split_by] if split_by else [])
+
+    def rewrite_part(self, rows: DataFrame, name: str, split_by: str, value: str, tier: str = INTERNAL) -> None:
+        """Replace the rows of one value in a stored, split snapshot by those of ``rows``, and leave the others."""
+        catalog = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        with self.replacing(self._stored_at(name, tier) / catalog.getPartitionPathString(split_by, value)) as staged:
+            write_csv(rows.where(rows[split_by] == value).drop(split_by), staged.path)
 
     def write_all(self, **reports: DataFrame) -> None:
         """Write several reports for the curators, each under its keyword."""
@@ -73,15 +115,7 @@ class Snapshots:
 
     def read(self, name: str, tier: str = INTERNAL, schema: StructType | None = None) -> DataFrame:
         """A stored snapshot: the columns of ``schema``, or all of them as text."""
-        version = self.versions(name, tier).current()
-        parts = []
-        for folder in csv_folders(version):
-            split_by, _, value = map(unquote, folder.name.partition("="))
-            rows = scan_csv(self.spark, folder.path)
-            parts.append(rows if folder is version else rows.withColumn(split_by, F.lit(value)))
-        if not parts:
-            return scan_csv(self.spark, [], schema)
-        return conform(stack(parts), schema, version.path) if schema else stack(parts)
+        return read_snapshot(self._stored_at(name, tier), schema)
 
     def republish(self, date: datetime.date) -> Snapshots:
         """Publish every snapshot of this date again under another one, from the stored files."""
@@ -90,10 +124,17 @@ class Snapshots:
             raise FileNotFoundError(f"There are no snapshots of {self.date} in {self.root.path}")
 
         def copy(name: str, tier: str) -> None:
-            source = self.versions(name, tier).current()
-            with target.versions(name, tier).writing() as version:
-                for folder in csv_folders(source):
-                    write_csv(scan_csv(self.spark, folder.path), version.path + folder.path.removeprefix(source.path))
+            with target.replacing(target.folder(name, tier)) as staged:
+                for rows, parts in _layouts_in(self.folder(name, tier)):
+                    split_by = rows.columns[-1:] if parts else []
+                    write_csv(rows, staged.path, split_by, mode="append")
+                    for empty in (staged / part for part in parts if not (staged / part).exists()):
+                        write_csv(rows.limit(0).drop(*split_by), empty.path)
 
         run_together(self.spark, [partial(copy, name, tier) for name, tier in stored])
         return target
+
+    def _stored_at(self, name: str, tier: str) -> Folder:
+        if not self.has(name, tier):
+            raise FileNotFoundError(f"There is no snapshot {name} of {self.date} in {self.root.path}/{tier}")
+        return self.folder(name, tier)

@@ -22,11 +22,12 @@ _TYPES = {
     "int": T.IntegerType(),
     "long": T.LongType(),
     "double": T.DoubleType(),
+    "date": T.DateType(),
     "time": T.TimestampNTZType(),
 }
 
 
-def _schema(*groups: str) -> T.StructType:
+def declared_schema(*groups: str) -> T.StructType:
     """A schema from space-separated columns, each written ``name:type`` or just ``name`` for text."""
     columns = [entry.partition(":") for group in groups for entry in group.split()]
     return T.StructType([T.StructField(name, _TYPES[kind]) for name, _, kind in columns])
@@ -36,7 +37,7 @@ EXPORT_KEY = ["record_id", "event_name"]
 
 # Exports also hold any number of answer columns, which are carried along as they are.
 SCHEMAS = {
-    "adult_export": _schema(
+    "adult_export": declared_schema(
         "record_id:long event_name subject_id dob pseudo_guid gender site racial ethnic",
         "counterbalance_v1 counterbalance_v2 v1_date v2_date v3_date v6_startdate age age_v2 age_v3 age_v6",
         "visit visit2 visit3 visit4 visit5 visit6 visit7 visit8 visit9",
@@ -45,8 +46,8 @@ SCHEMAS = {
         *boxes("covid_summary_rt_pt", range(1, 10)),
         *boxes("misscat", (3, 4, 7, 8)),
     ),
-    "adult_migrated": _schema("record_id:long event_name"),
-    "youth_export": _schema(
+    "adult_migrated": declared_schema("record_id:long event_name"),
+    "youth_export": declared_schema(
         "record_id:long source_db event_name subject_id dob pseudo_guid gender site",
         "intake_date v3_date covid_dt covidy_dt covid18_dt age age_v3 covidy_age covid18_age",
         "visit_type visit visit2 visit3 visit4 visit7 visit8 covid_complete covid_2_complete",
@@ -57,27 +58,30 @@ SCHEMAS = {
         *boxes("p_c_race", [*RACE_BOXES, RACE_UNKNOWN]),
         *boxes("sub_race", [*RACE_BOXES, RACE_UNKNOWN]),
     ),
-    "battery_items": _schema(
+    "battery_items": declared_schema(
         "pin inst study site device_id item_id item_order:int response score:double response_time:double",
         "inst_ended uploaded_at:time",
     ),
-    "battery_scores": _schema(
+    "battery_scores": declared_schema(
         "pin inst study site device_id date_finished raw_score:double theta:double t_score:double se:double",
         "item_count:int uploaded_at:time",
     ),
-    "test_records": _schema(
+    "test_records": declared_schema(
         "row_no:long source subject_id visit assessment unusable unusable_specify cc age test_date examiner",
         "accuracy median_rt verbal_total verbal_delay matrix_raw matrix_scaled",
     ),
-    "adult_interviews": _schema(
+    "adult_interviews": declared_schema(
         "study_id event_name subject_id v1_date v2_date",
         "register_visit_1_complete register_visit_2_complete interview_complete",
     ),
-    "youth_interviews": _schema("record_id:long patientid patienttype dateofinterview k_unusable additionalinfo"),
-    "crosswalks": _schema("row_no:long kind left_id right_id"),
-    "exclusion_lists": _schema("row_no:long reviewer sheet entry reason more_info data_collected age"),
-    "corrections": _schema("seq:long kind subject event instrument expected new_value"),
-    "data_dictionary": _schema(
+    "youth_interviews": declared_schema(
+        "record_id:long patientid patienttype dateofinterview k_unusable additionalinfo"
+    ),
+    "crosswalks": declared_schema("row_no:long kind left_id right_id"),
+    "exclusion_lists": declared_schema("row_no:long reviewer sheet entry reason more_info data_collected age"),
+    "corrections": declared_schema("seq:long kind subject event instrument expected new_value"),
+    "published_rows": declared_schema("row_no:long snapshot_date:date dataset tier subject event"),
+    "data_dictionary": declared_schema(
         "dataset field_name form_name section_header field_type field_label choices branching_logic",
         "field_annotation withheld",
     ),
@@ -151,6 +155,10 @@ class StudyTables:
         table, _, named_by = DATASETS[name]
         return self[table].where(F.col(named_by) == name) if named_by else self[table]
 
+    def fields(self, dataset: str) -> DataFrame:
+        """The dictionary's rows for one dataset."""
+        return self["data_dictionary"].where(F.col("dataset") == dataset)
+
     def corrections(self, *kinds: str) -> DataFrame:
         return self["corrections"].where(F.col("kind").isin(*kinds))
 
