@@ -1,8 +1,10 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, read_files, rows_of
+from tests.support import SmallStudy, assert_rows, read_files, rows_of
 from visitbook.operators.checks import CheckFailed
-from visitbook.plans.migration.check import Migration, compare_columns, compare_exports
+from visitbook.plans.migration.check import Migration, compare_columns, compare_databases, compare_exports
 from visitbook.plans.migration.merge import merge_export
 from visitbook.sources.folders import Folder
 from visitbook.sources.stored_table import StoredTable
@@ -57,6 +59,31 @@ def test_changes_are_counted_for_every_column(spark, exports):
     assert_rows(compare_columns(spark, *exports, ["Rec. no"]), expected)
 
 
+def test_planted_changes_are_found_among_thousands_of_columns(spark, tmp_path, configure):
+    configure({"spark.sql.parquet.columnarReaderBatchSize": 16})
+    old = {"id": [1, 2, 3], **{f"q{n}": [str(n), None, "x"] for n in range(8_300)}}
+    planted = {"q0": ["1", None, "x"], "q4000": ["4000.0", " ", "x\n"], "q8299": [None, "new", ""]}
+    paths = [str(tmp_path / name) for name in ("old.parquet", "new.parquet")]
+    for path, columns in zip(paths, (old, old | planted)):
+        pq.write_table(pa.table(columns), path)
+    counts = {name: figures for name, *figures in compare_columns(spark, *paths, ["id"]).collect()}
+    assert counts == {name: [3, 0, 0] for name in old if name != "id"} | {"q0": [3, 1, 0], "q8299": [3, 3, 2]}
+
+
+def test_equal_record_ids_of_different_databases_never_match(spark, tmp_path, output):
+    old, new = SmallStudy(tmp_path / "old"), SmallStudy(tmp_path / "new")
+    old.add("youth_export", source_db="child", record_id=1, event_name="e")
+    new.add("youth_export", source_db="teen", record_id=1, event_name="e")
+    for version, age, kind in ((old, "17.24", "notes"), (new, "17", "text")):
+        version.add("youth_export", source_db="teen", record_id=2, event_name="e", covid18_age=age, weight=age)
+        version.add("data_dictionary", dataset="teen", field_name="weight", form_name="f", field_type=kind)
+    summary = compare_databases(spark, old.write(), new.write(), ["child", "teen"], output_dir=str(output))
+    teen = [("teen", measure, 1) for measure in ("old_rows", "keys_new_only", "value_cells", "attributes_changed")]
+    expected = [("child", "old_rows", 1), ("child", "keys_old_only", 1), ("teen", "new_rows", 2), *teen]
+    assert_rows(summary.where("n > 0"), expected)
+    assert [row["column_name"] for row in read_files(output / "internal" / "teen_migration_cells")] == ["weight"]
+
+
 def test_a_repeated_key_stops_the_check(spark, exports, output):
     with pytest.raises(CheckFailed, match="repeat in the old export"):
         compare_exports(spark, *exports, ["skip"], output_dir=str(output))

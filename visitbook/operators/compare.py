@@ -2,17 +2,42 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import column, holds, quoted, text_array
 from visitbook.functions.numbers import read_number, rounded
 from visitbook.functions.text import is_filled, single_line
-from visitbook.operators.columns import as_text, name_at, stack, with_computed
-from visitbook.operators.joins import join_sides
-from visitbook.workspace import reusable
-
-OLD_ONLY, NEW_ONLY = "old_only", "new_only"
+from visitbook.operators.checks import CheckFailed, require_columns
+from visitbook.operators.columns import as_text, keep_columns, name_at, stack, unpack, with_computed
+from visitbook.operators.joins import join_sides, side_label
+from visitbook.workspace import materialize, reusable
+
+BOTH, OLD_ONLY, NEW_ONLY = "both", "old_only", "new_only"
+_CHANGE = ["column_name", "old_value", "new_value"]
+
+
+def _key(keys: Sequence[str]) -> Column:
+    """The keys as one value, under which nulls match each other."""
+    return F.struct(*map(column, keys)).alias("_key")
+
+
+def paired_counts(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Row:
+    """``old_rows``, ``new_rows`` and ``shared_rows``, from the keys alone. Stops if a key repeats in either version."""
+    versions = {"old": old, "new": new}
+    for name, rows in versions.items():
+        require_columns(rows.columns, keys, f"The {name} export")
+    listed = stack(rows.select(_key(keys), F.lit(1).alias(name)) for name, rows in versions.items())
+    per_key = listed.groupBy("_key").agg(*[F.count(name).alias(name) for name in versions])
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_rows") for name in versions],
+        F.count_if(F.expr("old > 0 AND new > 0")).alias("shared_rows"),
+        *[F.min(F.when(F.col(name) > 1, F.col("_key"))).alias(name) for name in versions],
+    ).first()
+    for name in versions:
+        if totals[name] is not None:
+            raise CheckFailed(f"Keys repeat in the {name} export, for example {totals[name].asDict()}")
+    return totals
 
 
 def schema_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -40,25 +65,58 @@ def schema_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def rows_only_in(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key the other table lacks. Only keys are shuffled, as long as such rows are few."""
-    key = F.struct(*map(column, keys)).alias("_key")
-    unmatched = table.select(key).join(other.select(key), "_key", "left_anti")
-    return table.select("*", key).join(reusable(unmatched), "_key", "left_semi").drop("_key")
+    unmatched = table.select(_key(keys)).join(other.select(_key(keys)), "_key", "left_anti")
+    return table.select("*", _key(keys)).join(reusable(unmatched), "_key", "left_semi").drop("_key")
+
+
+def filled_cells(rows: DataFrame, keys: Sequence[str], side: str, ignore: Collection[str] = ()) -> DataFrame:
+    """The keys of some rows, with their ``side`` and their ``filled_cells`` outside keys and ``ignore``."""
+    names = [name for name in rows.columns if name not in keys and name not in ignore]
+    filled = F.size(F.filter("_cells", is_filled)).cast("long")
+    return packed(rows, keys, names).select(*map(quoted, keys), F.lit(side).alias("side"), filled.alias("filled_cells"))
 
 
 def key_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
-    """The keys that only one version has, with the ``filled_cells`` of their row outside keys and ``ignore``."""
+    """The ``filled_cells`` of the rows that only one version has."""
+    dropped, added = rows_only_in(old, new, keys), rows_only_in(new, old, keys)
+    return filled_cells(dropped, keys, OLD_ONLY, ignore).unionByName(filled_cells(added, keys, NEW_ONLY, ignore))
+
+
+def packed(table: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The keys, and the named columns as the text array ``_cells``. Plans on it do not grow with the table's width."""
+    return as_text(table, names).select(*map(quoted, keys), text_array(names).alias("_cells"))
 
-    def only_in(table: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        names = [name for name in table.columns if name not in keys and name not in ignore]
-        unmatched = _packed(rows_only_in(table, other, keys), keys, names, "values")
-        filled = F.size(F.filter("values", is_filled)).cast("long")
-        return unmatched.select(*map(quoted, keys), F.lit(side).alias("side"), filled.alias("filled_cells"))
 
-    return only_in(old, new, OLD_ONLY).unionByName(only_in(new, old, NEW_ONLY))
+def _shared_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return old.withColumnRenamed("_cells", "_old").join(new.withColumnRenamed("_cells", "_new"), list(keys))
 
 
-def _packed(table: DataFrame, keys: Sequence[str], names: Sequence[str], name: str) -> DataFrame:
-    return as_text(table, names).select(*map(quoted, keys), text_array(names).alias(name))
+def _unequal(pairs: DataFrame, names: Sequence[str], clean: Callable[[Column], Column]) -> DataFrame:
+    """Spread the arrays ``_old`` and ``_new`` over a row per cell whose cleaned text differs.
+
+    Rows and cells that are stored alike are set aside before anything is cleaned. A row that lacks either array
+    stays as one row without a ``column_name``.
+    """
+    carried = [quoted(name) for name in pairs.columns if name not in ("_old", "_new")]
+    cells = F.posexplode_outer(F.when(F.isnotnull("_new"), F.col("_old"))).alias("position", "old_value")
+    touched = pairs.where("NOT _old <=> _new").select(*carried, "_new", cells)
+    stored = touched.withColumns({"new_value": F.get("_new", F.col("position")), "column_name": name_at(names)})
+    differs = F.isnull("position") | ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    cleaned = stored.where(differs).drop("_new")
+    for side in ("old_value", "new_value"):
+        cleaned = with_computed(cleaned, side, clean(F.col(side)))
+    return cleaned.where(differs).select(*carried, *_CHANGE)
+
+
+def _changed(pairs: DataFrame, names: Sequence[str], coarse: Collection[str]) -> DataFrame:
+    is_coarse = F.col("column_name").isin(*coarse)
+
+    def as_compared(text: str) -> Column:
+        number = read_number(text)
+        tenths = rounded(number, 1)
+        return F.when(is_coarse, F.rint(tenths - F.pmod(tenths, 1))).otherwise(number)
+
+    return _unequal(pairs, names, single_line).where(~holds(as_compared("old_value") == as_compared("new_value")))
 
 
 def unequal_cells(
@@ -66,18 +124,16 @@ def unequal_cells(
 ) -> DataFrame:
     """The cells of shared keys whose cleaned text differs: keys, ``column_name``, ``old_value`` and ``new_value``.
 
-    Each row travels as one array, so the plan has one join at any width. Rows and cells that are stored alike are
-    set aside before anything is cleaned. ``clean`` may look at ``column_name``.
+    ``clean`` may look at ``column_name``.
     """
-    pairs = _packed(old, keys, names, "_old").join(_packed(new, keys, names, "_new"), list(keys))
-    keys = [quoted(key) for key in keys]
-    touched = pairs.where("_old != _new").select(*keys, "_new", F.posexplode("_old").alias("position", "old_value"))
-    stored = touched.withColumns({"new_value": F.get("_new", F.col("position")), "column_name": name_at(names)})
-    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
-    cleaned = stored.where(differs).select(*keys, "column_name", "old_value", "new_value")
-    for side in ("old_value", "new_value"):
-        cleaned = with_computed(cleaned, side, clean(F.col(side)))
-    return cleaned.where(differs)
+    return _unequal(_shared_rows(packed(old, keys, names), packed(new, keys, names), keys), names, clean)
+
+
+def packed_cell_diff(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], names: Sequence[str], coarse: Collection[str] = ()
+) -> DataFrame:
+    """Like ``cell_diff``, for two versions that are ``packed`` already."""
+    return _changed(_shared_rows(old, new, keys), names, coarse)
 
 
 def cell_diff(
@@ -88,15 +144,35 @@ def cell_diff(
     Numbers in the ``coarse`` columns were stored with varying precision. They count as equal if they have the
     same whole part once rounded to one decimal.
     """
-    is_coarse = F.col("column_name").isin(*coarse)
+    return packed_cell_diff(packed(old, keys, names), packed(new, keys, names), keys, names, coarse)
 
-    def as_compared(text: str) -> Column:
-        number = read_number(text)
-        tenths = rounded(number, 1)
-        return F.when(is_coarse, F.rint(tenths - F.pmod(tenths, 1))).otherwise(number)
 
-    same_number = holds(as_compared("old_value") == as_compared("new_value"))
-    return unequal_cells(old, new, keys, names, single_line).where(~same_number)
+def table_diff(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], names: Sequence[str], coarse: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The whole rows that are ``OLD_ONLY`` or ``NEW_ONLY``, as text, and under ``BOTH`` the ``cell_diff``.
+
+    One full outer join finds all three, and only its findings are stored.
+    """
+    versions, covered = {OLD_ONLY: old, NEW_ONLY: new}, {*keys, *names}
+    others = {side: [name for name in rows.columns if name not in covered] for side, rows in versions.items()}
+
+    def as_arrays(side: str, alias: str) -> DataFrame:
+        arrays = text_array(names).alias(alias), text_array(others[side]).alias(f"{alias}_others")
+        return as_text(versions[side], [*names, *others[side]]).select(_key(keys), *arrays)
+
+    label = side_label(F.isnotnull("_old"), F.isnotnull("_new"), (BOTH, OLD_ONLY, NEW_ONLY))
+    whole_row = F.when(label != BOTH, F.coalesce(F.concat("_old", "_old_others"), F.concat("_new", "_new_others")))
+    pairs = as_arrays(OLD_ONLY, "_old").join(as_arrays(NEW_ONLY, "_new"), "_key", "full")
+    pairs = pairs.select("_key.*", label.alias("_side"), whole_row.alias("_row"), "_old", "_new")
+    findings = materialize(_changed(pairs, names, coarse))
+
+    def on_side(side: str, *columns: str) -> DataFrame:
+        return keep_columns(findings.where(F.col("_side") == side), [*keys, *columns])
+
+    one_sided = {side: unpack(on_side(side, "_row"), {"_row": [*names, *others[side]]}) for side in versions}
+    in_order = {side: keep_columns(rows, versions[side].columns) for side, rows in one_sided.items()}
+    return {**in_order, BOTH: on_side(BOTH, *_CHANGE)}
 
 
 def merge_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

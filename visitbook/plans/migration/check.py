@@ -1,8 +1,8 @@
 """Did moving a database to a new version change its columns, rows, cells or dictionary?"""
 
 import datetime
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 from visitbook.functions.basics import any_of, quoted
 from visitbook.functions.text import empty_as_null, without_spaces
 from visitbook.operators import compare
-from visitbook.operators.checks import CheckFailed, require_columns, require_unique
+from visitbook.operators.checks import CheckFailed, require_columns
 from visitbook.operators.columns import conform, stack
+from visitbook.operators.compare import BOTH, NEW_ONLY, OLD_ONLY
 from visitbook.operators.profile import count_where, labels_table, with_zeros
-from visitbook.protocol import FREEZE_DATE
+from visitbook.protocol import CHILD, FREEZE_DATE, PARENT, TEEN
 from visitbook.sources.files import scan_export, text_schema
 from visitbook.sources.snapshots import Snapshots
-from visitbook.sources.tables import EXPORT_KEY, StudyTables
+from visitbook.sources.tables import DATASETS, EXPORT_KEY, StudyTables
 from visitbook.workspace import run_together
 
 # Form statuses are recomputed by the new version, so they are not compared.
 _FORM_STATUSES = "*complete*"
 # Pieces of the names of free-text columns, whose changes are reported apart.
 _NOTE_MARKS = ("note", "other", "des", "satisf")
-# Computed values of the adult database that its two versions store with different precision.
+# Computed values that the two versions of a database store with different precision.
 ADULT_COARSE_COLUMNS = ("age", "age_v2", "age_v3", "age_v6", "insulin", "creatinine", "potassium", "cholesterol")
+COARSE_COLUMNS = (*ADULT_COARSE_COLUMNS, "covidy_age", "covid18_age")
+OTHER_DATABASES = (CHILD, PARENT, TEEN, "adult_interview")
 
 _FIELD_ATTRIBUTES = (
     "form_name", "section_header", "field_type", "choices", "branching_logic", "field_annotation", "withheld",
@@ -44,7 +47,7 @@ class Migration:
     """An export before and after a migration.
 
     ``ignore`` holds names or patterns such as ``housekeeping_*``. Numbers in the ``coarse`` columns are compared
-    by their whole part only.
+    by their whole part only. ``dictionaries`` are the old and the new data dictionary, if they are to be compared.
     """
 
     old: DataFrame
@@ -52,6 +55,7 @@ class Migration:
     keys: Sequence[str]
     ignore: Sequence[str] = ()
     coarse: Sequence[str] = ()
+    dictionaries: Sequence[DataFrame] = ()
 
     @property
     def skipped(self) -> set[str]:
@@ -62,14 +66,6 @@ class Migration:
     def compared(self) -> list[str]:
         return sorted((set(self.old.columns) & set(self.new.columns)) - self.skipped - set(self.keys))
 
-    def row_counts(self) -> dict[str, int]:
-        """The rows of both versions. Stops if a key repeats, since rows could then not be paired."""
-        versions = {"old": self.old, "new": self.new}
-        for name, rows in versions.items():
-            require_columns(rows.columns, self.keys, f"The {name} export")
-        checks = [partial(require_unique, rows, self.keys, f"the {name} export") for name, rows in versions.items()]
-        return dict(zip(("old_rows", "new_rows"), run_together(self.old.sparkSession, checks)))
-
     def one_sided_columns(self) -> DataFrame:
         return compare.schema_diff(self.old, self.new)
 
@@ -77,7 +73,10 @@ class Migration:
         return compare.key_diff(self.old, self.new, self.keys, self.skipped)
 
     def changed_cells(self) -> DataFrame:
-        changed = compare.cell_diff(self.old, self.new, self.keys, self.compared, self.coarse)
+        return self.with_kind(compare.cell_diff(self.old, self.new, self.keys, self.compared, self.coarse))
+
+    def with_kind(self, changed: DataFrame) -> DataFrame:
+        """Changed cells with their ``kind``: note or value."""
         kind = F.when(any_of(F.col("column_name").contains(mark) for mark in _NOTE_MARKS), "note").otherwise("value")
         return changed.select(*map(quoted, self.keys), "column_name", kind.alias("kind"), "old_value", "new_value")
 
@@ -95,59 +94,70 @@ def changed_fields(old: DataFrame, new: DataFrame) -> DataFrame:
     return stack([one_sided.selectExpr("field_name", "'field_name' AS attribute", "side AS change"), attributes])
 
 
-def report_migration(migration: Migration, fields: DataFrame | None, snapshots: Snapshots) -> DataFrame:
-    """Write a report for each kind of finding, and return the count ``n`` of every ``measure``."""
-    spark, row_counts = snapshots.spark, migration.row_counts()
-
-    def report(findings: DataFrame, name: str, measure: str, split_by: str | None = None) -> DataFrame:
-        return snapshots.report(findings, name, split_by).selectExpr(f"{measure} AS measure", "1L AS n")
-
-    def report_rows() -> DataFrame:
-        old, new, keys = migration.old, migration.new, migration.keys
-        dropped, added = run_together(
-            spark,
-            [
-                lambda: snapshots.report(compare.rows_only_in(old, new, keys), "migration_rows_dropped"),
-                lambda: snapshots.report(compare.rows_only_in(new, old, keys), "migration_rows_added"),
-            ],
-        )
-        return report(replace(migration, old=dropped, new=added).one_sided_keys(), "migration_keys", "'keys_' || side")
-
-    reports = [
-        report_rows,
-        lambda: report(migration.changed_cells(), "migration_cells", "kind || '_cells'", "kind"),
-        lambda: report(migration.one_sided_columns(), "migration_columns", "'columns_' || side"),
-    ]
-    if fields is not None:
-        measure = "IF(change = 'changed', 'attributes_changed', 'fields_' || change)"
-        reports.append(lambda: report(fields, "migration_fields", measure, "change"))
-    findings = run_together(spark, reports)
-    sizes = [labels_table(spark, "measure", [name]).withColumn("n", F.lit(n)) for name, n in row_counts.items()]
-    totals = stack([*findings, *sizes]).groupBy("measure").agg(F.sum("n").alias("n"))
-    return snapshots.report(with_zeros(totals, "measure", MEASURES), "migration_summary")
-
-
-def changes_per_column(migration: Migration, snapshots: Snapshots) -> DataFrame:
-    """Write every changed cell, and count per column the rows ``compared``, ``changed`` and ``emptied``.
+def report_migration(migration: Migration, snapshots: Snapshots, title: str = "migration") -> DataFrame:
+    """Write a report ``<title>_...`` for each kind of finding, and return the count ``n`` of every ``measure``.
+
+    Each export is read in full once. Its keys, and the columns that the other lacks, are read once more.
+    """
+    spark, old, new, keys = snapshots.spark, migration.old, migration.new, migration.keys
+    row_counts = compare.paired_counts(old, new, keys)
+
+    def counted(findings: DataFrame, measure: str) -> DataFrame:
+        return findings.selectExpr(f"{measure} AS measure", "1L AS n")
+
+    def report_rows_and_cells() -> DataFrame:
+        found = compare.table_diff(old, new, keys, migration.compared, migration.coarse)
+        cells, sides = migration.with_kind(found[BOTH]), (OLD_ONLY, NEW_ONLY)
+        one_sided = stack(compare.filled_cells(found[side], keys, side, migration.skipped) for side in sides)
+        reports = {"rows_dropped": found[OLD_ONLY], "rows_added": found[NEW_ONLY], "keys": one_sided}
+        writes = [partial(snapshots.write, rows, f"{title}_{name}") for name, rows in reports.items()]
+        run_together(spark, [*writes, partial(snapshots.write, cells, f"{title}_cells", split_by="kind")])
+        return counted(one_sided, "'keys_' || side").union(counted(cells, "kind || '_cells'"))
+
+    def report_columns() -> DataFrame:
+        return counted(snapshots.report(migration.one_sided_columns(), f"{title}_columns"), "'columns_' || side")
+
+    def report_fields() -> DataFrame:
+        fields = snapshots.report(changed_fields(*migration.dictionaries), f"{title}_fields", "change")
+        return counted(fields, "IF(change = 'changed', 'attributes_changed', 'fields_' || change)")
+
+    reports = [report_rows_and_cells, report_columns, *([report_fields] if migration.dictionaries else [])]
+    size = F.when(F.col("measure") == "old_rows", row_counts.old_rows).otherwise(row_counts.new_rows)
+    sizes = labels_table(spark, "measure", ["old_rows", "new_rows"]).withColumn("n", size)
+    totals = stack([*run_together(spark, reports), sizes]).groupBy("measure").agg(F.sum("n").alias("n"))
+    return snapshots.report(with_zeros(totals, "measure", MEASURES), f"{title}_summary")
+
+
+def report_migrations(migrations: Mapping[str, Migration], snapshots: Snapshots) -> DataFrame:
+    """Check several databases side by side. Each has reports of its own, and is named in ``source_db``."""
+
+    def report(name: str) -> DataFrame:
+        summary = report_migration(migrations[name], snapshots, f"{name}_migration")
+        return summary.select(F.lit(name).alias("source_db"), "*")
+
+    return stack(run_together(snapshots.spark, [partial(report, name) for name in migrations]))
+
+
+def changes_per_column(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], names: Sequence[str], snapshots: Snapshots
+) -> DataFrame:
+    """Write the changed cells of two ``packed`` versions, and count each column's compared, changed and emptied ones.
 
     For a table of thousands of columns this shows at a glance which ones the migration damaged.
     """
-    keys = list(migration.keys)
-    migration.row_counts()
-    shared_rows = migration.old.select(*map(quoted, keys)).join(migration.new.select(*map(quoted, keys)), keys).count()
-    changed = snapshots.report(migration.changed_cells(), "migration_cells", "kind")
+    compared = F.lit(compare.paired_counts(old, new, keys).shared_rows).cast("long").alias("compared")
+    changed = snapshots.report(compare.packed_cell_diff(old, new, keys, names), "migration_cells")
     counts = count_where(changed, ["column_name"], changed=True, emptied=F.isnull("new_value"))
-    compared = F.lit(shared_rows).cast("long").alias("compared")
-    return with_zeros(counts, "column_name", migration.compared).select("column_name", compared, "changed", "emptied")
+    return with_zeros(counts, "column_name", names).select("column_name", compared, "changed", "emptied")
 
 
-def _adult_migration(tables: StudyTables) -> Migration:
-    return Migration(tables["adult_export"], tables["adult_migrated"], EXPORT_KEY, coarse=ADULT_COARSE_COLUMNS)
+def _adult_migration(tables: StudyTables, dictionaries: Sequence[DataFrame] = ()) -> Migration:
+    old, new = tables["adult_export"], tables["adult_migrated"]
+    return Migration(old, new, EXPORT_KEY, coarse=ADULT_COARSE_COLUMNS, dictionaries=dictionaries)
 
 
-def _adult_fields(tables: StudyTables) -> DataFrame:
-    dictionary = tables["data_dictionary"]
-    return changed_fields(dictionary.where("dataset = 'adult'"), dictionary.where("dataset = 'adult_migrated'"))
+def _adult_dictionaries(tables: StudyTables) -> list[DataFrame]:
+    return [tables.fields("adult"), tables.fields("adult_migrated")]
 
 
 def migration_schema_diff(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -167,7 +177,7 @@ def migration_cell_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dictionary_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the fields that the adult dictionary lost or gained, and the attributes that changed."""
-    return _adult_fields(StudyTables(spark, input_dir))
+    return changed_fields(*_adult_dictionaries(StudyTables(spark, input_dir)))
 
 
 def migration_check(
@@ -175,7 +185,26 @@ def migration_check(
 ) -> DataFrame:
     """Check the adult database's migration in full: write a report per kind of finding and return the counts."""
     tables, snapshots = StudyTables(spark, input_dir), Snapshots(spark, output_dir, snapshot_date)
-    return report_migration(_adult_migration(tables), _adult_fields(tables), snapshots)
+    return report_migration(_adult_migration(tables, _adult_dictionaries(tables)), snapshots)
+
+
+def compare_databases(
+    spark: SparkSession,
+    old_dir: str,
+    new_dir: str,
+    databases: Sequence[str] = OTHER_DATABASES,
+    ignore: Sequence[str] = (),
+    output_dir: str | None = None,
+    snapshot_date: datetime.date = FREEZE_DATE,
+) -> DataFrame:
+    """Check several databases' migration in one run, given the study's tables and dictionary before and after it."""
+    old, new = StudyTables(spark, old_dir), StudyTables(spark, new_dir)
+
+    def migration(name: str) -> Migration:
+        exports, dictionaries = (old.dataset(name), new.dataset(name)), (old.fields(name), new.fields(name))
+        return Migration(*exports, DATASETS[name].keys, ignore, COARSE_COLUMNS, dictionaries)
+
+    return report_migrations({name: migration(name) for name in databases}, Snapshots(spark, output_dir, snapshot_date))
 
 
 def compare_exports(
@@ -196,9 +225,8 @@ def compare_exports(
         raise CheckFailed("Give the dictionaries of both versions or of neither")
     schema = text_schema(["field_name", *_FIELD_ATTRIBUTES])
     dictionaries = [conform(scan_export(spark, path), schema, path) for path in paths]
-    migration = Migration(scan_export(spark, old), scan_export(spark, new), keys, ignore, coarse)
-    fields = changed_fields(*dictionaries) if dictionaries else None
-    return report_migration(migration, fields, Snapshots(spark, output_dir, snapshot_date))
+    migration = Migration(scan_export(spark, old), scan_export(spark, new), keys, ignore, coarse, dictionaries)
+    return report_migration(migration, Snapshots(spark, output_dir, snapshot_date))
 
 
 def compare_columns(
@@ -211,5 +239,9 @@ def compare_columns(
     snapshot_date: datetime.date = FREEZE_DATE,
 ) -> DataFrame:
     """Count the changed cells per column between two versions of a very wide export, and write those cells."""
-    migration = Migration(scan_export(spark, old), scan_export(spark, new), keys, ignore)
-    return changes_per_column(migration, Snapshots(spark, output_dir, snapshot_date))
+    exports = [scan_export(spark, old), scan_export(spark, new)]
+    for rows, path in zip(exports, (old, new)):
+        require_columns(rows.columns, keys, path)
+    names = Migration(*exports, keys, ignore).compared
+    versions = [compare.packed(rows, keys, names) for rows in exports]
+    return changes_per_column(*versions, keys, names, Snapshots(spark, output_dir, snapshot_date))
