@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +65,10 @@ def test_times_in_every_form_and_in_any_zone(spark, configure):
     spans = {("3/4/21 10:00", "3/4/21 9:00"): -1, ("3/13/21 9:00", "3/14/21 9:00"): 1, ("3/4/21 9:00", None): None}
     check(spark, lambda a, b: dates.elapsed_days(dates.read_time(a), dates.read_time(b)), spans, "a string, b string")
 
+    noon = datetime(2021, 3, 4, 12)
+    delays = {(noon, noon + timedelta(seconds=late)): days for late, days in ((-0.5, -1), (0.5, 0), (86_399.9, 0))}
+    check(spark, dates.elapsed_days, delays, "a timestamp_ntz, b timestamp_ntz")
+
 
 def test_ages_and_shareable_dates(spark):
     born = date(2000, 1, 31)

@@ -41,7 +41,8 @@ def read_time(text: ColumnOrName) -> Column:
 
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Days of 24 hours from one time to another, rounded down: an hour backwards is -1."""
-    return F.floor((column(end) - column(start)).cast("long") / SECONDS_PER_DAY)
+    seconds = F.floor((column(end) - column(start)).cast("decimal(18, 6)")).cast("long")
+    return F.floor(seconds / SECONDS_PER_DAY)
 
 
 def age_in_years(born: ColumnOrName, day: ColumnOrName) -> Column:

@@ -84,8 +84,6 @@ class BatchTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         versions = Versions(self._folder / f"batch={batch}")
         if versions.exists():
-            # A replayed micro-batch must still be computed, or its streaming state would not be saved.
-            rows.write.format("noop").mode("append").save()
             return
         with versions.writing() as version:
             rows.select(self._schema.names).write.partitionBy(*self._split_by).parquet(version.path)

@@ -1,29 +1,34 @@
-"""Taking in the battery's single answers: each is stored once, however often and however late it is uploaded."""
+"""Taking in the battery's single answers: each is stored once, however often and however late it is uploaded.
+
+The stream keeps no state of its own. Each micro-batch is held against the digests of the stored answers, and only of
+those that were given in the same years as its own.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from visitbook.functions.basics import holds
+from visitbook.functions.dates import read_time
 from visitbook.functions.ids import clean_pin
 from visitbook.functions.text import is_filled
 from visitbook.plans.instruments.battery import is_regular_pin
-from visitbook.sources.files import text_schema
 from visitbook.sources.folders import Folder
 from visitbook.sources.stored_table import BatchTable
-from visitbook.sources.tables import SCHEMAS, StudyTables
-from visitbook.streaming.uploads import BYTES_PER_BATCH, catch_up, on_changes, read_uploads
-from visitbook.workspace import output_folder
+from visitbook.sources.tables import SCHEMAS, StudyTables, declared_schema
+from visitbook.streaming.uploads import BYTES_PER_BATCH, catch_up, read_uploads
+from visitbook.workspace import output_folder, temporary_table
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
-_STORED_ANSWER = StructType([*SCHEMAS["battery_items"], *text_schema(["outcome", "shelf"])])
+_ADDED_COLUMNS = declared_schema("outcome shelf year:int").add("digest", "binary")
+_STORED_ANSWER = StructType([*SCHEMAS["battery_items"], *_ADDED_COLUMNS])
 _GROUP = ["study", "site", "outcome"]
-_TALLY = text_schema(_GROUP).add("count", LongType())
+_TALLY = declared_schema(*_GROUP, "count:long")
 
 
 def stored_answers(output: Folder) -> BatchTable:
-    """The answers taken in so far, in folders by ``shelf`` (accepted or quarantine) and study."""
-    return BatchTable(output / "tables" / "item_answers", _STORED_ANSWER, ["shelf", "study"])
+    """The answers so far, in folders by ``shelf`` (accepted or quarantine), study and ``year`` (0 if unknown)."""
+    return BatchTable(output / "tables" / "item_answers", _STORED_ANSWER, ["shelf", "study", "year"])
 
 
 def _outcome() -> Column:
@@ -34,6 +39,19 @@ def _outcome() -> Column:
     )
 
 
+def _distinct_answers(uploads: DataFrame) -> DataFrame:
+    """Each answer once, with its first upload and the ``count`` of its copies, which are merged before the shuffle."""
+    content = [name for name in uploads.columns if name != "uploaded_at"]
+    answers = uploads.groupBy(content).agg(F.min("uploaded_at").alias("uploaded_at"), F.count("*").alias("count"))
+    return answers.withColumns(
+        {
+            "outcome": _outcome(),
+            "year": F.coalesce(F.year(read_time("inst_ended")), F.lit(0)),
+            "digest": F.unhex(F.md5(F.to_json(F.struct(content)))),
+        }
+    )
+
+
 def stream_item_intake(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
@@ -45,23 +63,15 @@ def stream_item_intake(
     uploads = read_uploads(StudyTables(spark, input_dir), "battery_items", bytes_per_batch)
     answers, tally = stored_answers(output), BatchTable(output / "tables" / "items_received", _TALLY)
 
-    # ``dropDuplicates`` would shuffle every copy of an answer to one task, whereas an aggregate merges copies first.
-    # In a stream, the current time is that of the micro-batch, also on a replay, so it tells which answers are new.
-    stamped = uploads.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy([name for name in uploads.columns if name != "uploaded_at"]).agg(
-        F.min("uploaded_at").alias("uploaded_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-
-    def store_new(changed: DataFrame, batch: int) -> None:
-        judged = changed.where("is_new").withColumn("outcome", _outcome())
-        shelf = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
-        answers.append(judged.withColumn("shelf", shelf), batch)
-
-    def count_received(rows: DataFrame, batch: int) -> None:
-        tally.append(rows.withColumn("outcome", _outcome()).groupBy(_GROUP).count(), batch)
+    def take_in(rows: DataFrame, batch: int) -> None:
+        with temporary_table(_distinct_answers(rows)) as arrived:
+            tally.append(arrived.groupBy(_GROUP).agg(F.sum("count").alias("count")), batch)
+            years = arrived.agg(F.collect_set("year")).first()[0]
+            new = arrived.join(answers.read().where(F.col("year").isin(years)), "digest", "left_anti")
+            shelf = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
+            answers.append(new.withColumn("shelf", shelf), batch)
 
-    counting = uploads.select("study", "site", "pin", "inst", "item_id").writeStream.foreachBatch(count_received)
-    catch_up(output, item_answers=on_changes(seen, store_new), items_received=counting)
+    catch_up(output, item_intake=uploads.writeStream.foreachBatch(take_in))
     received = tally.read().groupBy(_GROUP).agg(F.sum("count").alias("received"))
     stored = answers.read().groupBy(_GROUP).agg(F.count("*").alias("answers"))
     return received.join(stored, _GROUP, "left").fillna(0)

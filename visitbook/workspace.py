@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec, TypeVar
@@ -49,12 +50,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table outlives the executors that wrote it, and Spark knows its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(rows.sparkSession)
     _tables_to_free.get([]).append(folder)
-    path = (folder / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(folder, rows)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written_to(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet((folder / "rows").path)
+    return rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path)
 
 
 def frees_scratch(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
