@@ -25,8 +25,9 @@ def join_lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A lookup of checked size is broadcast.
     Otherwise the frequent keys are salted: their rows are dealt over many tasks, each with a copy of the match.
-    ``counts`` (keys and ``count``, see ``key_counts``) says which keys are frequent. Without it they are counted
-    from the rows, which are first stored unless they come straight from files, so that no work is done twice.
+    ``counts`` says which keys are frequent: the result of ``key_counts``, or the lookup itself if that has one row
+    per key with its ``count``. Without it they are counted from the rows, which are first stored unless they come
+    straight from files, so that no work is done twice.
     Null keys match nothing; wrap the keys in a struct to make them match each other.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -38,6 +39,8 @@ def join_lookup(
     if counts is None:
         rows = rows if is_scan(rows) else materialize(rows)
         counts = key_counts(rows, keys)
+    elif counts is lookup:
+        counts = lookup.where(F.col("count") > ROWS_PER_SHARD)
     max_shards = shuffle_partitions(rows.sparkSession)
     shards = _shards_of_key(counts, keys, max_shards)
     spread = F.when(any_of(F.isnull(quoted(key)) for key in keys), max_shards).otherwise(shards)
@@ -72,26 +75,35 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *[quoted(name) for name, kind in rows.dtypes if "map<" not in kind])
 
 
-def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Like ``join_lookup``, for large rows of which few have a match in a stored lookup with the same key types.
+def split_by_listing(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored table with the same key types, and those whose key is surely not.
 
-    A Bloom filter of fixed size keeps most rows without a match out of the shuffle. For ``left`` and ``left_anti``
-    the rows are read twice instead. If keys are uneven, the lookup must give each one's number of rows as ``count``.
+    A Bloom filter of fixed size decides, so the rows are not shuffled. If they are few anyway, or the table is too
+    large for the filter, all rows are of the first kind.
     """
-    counts = lookup if "count" in lookup.columns else lookup.limit(0).withColumn("count", F.lit(0))
-    if is_small(lookup) or lookup.count() > FILTER_CAPACITY:
-        return join_lookup(rows, lookup, keys, how, counts)
-
+    if is_small(rows) or listed.count() > FILTER_CAPACITY:
+        return rows, rows.limit(0)
     key = f"xxhash64({', '.join(map(quoted, keys))})"
     word = F.expr(f"pmod({key} >> 12, {FILTER_WORDS})")
     bits = F.expr(f"shiftleft(1L, int({key} & 63)) | shiftleft(1L, int(({key} >> 6) & 63))")
-    bloom = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    bloom = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     may_match = holds(F.col("_bits").bitwiseAND(bits) == bits)
-    joined = join_lookup(probed.where(may_match).drop(*bloom.columns), lookup, keys, how, counts)
-    if how in ("inner", "left_semi"):
-        return joined
-    return joined.unionByName(probed.where(~may_match).drop(*bloom.columns), allowMissingColumns=True)
+    return probed.where(may_match).drop(*bloom.columns), probed.where(~may_match).drop(*bloom.columns)
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``join_lookup``, for large rows of which few have a match in a stored lookup with the same key types.
+
+    ``split_by_listing`` keeps most rows without a match out of the shuffle. For ``left`` and ``left_anti`` the rows
+    are read twice instead. If keys are uneven, the lookup must give each one's number of rows as ``count``.
+    """
+    if is_small(lookup):
+        return join_lookup(rows, lookup, keys, how)
+    counts = lookup if "count" in lookup.columns else lookup.limit(0).withColumn("count", F.lit(0))
+    may_match, unmatched = split_by_listing(rows, lookup, keys)
+    joined = join_lookup(may_match, lookup, keys, how, counts)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _distinct_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
