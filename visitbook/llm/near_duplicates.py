@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from visitbook.llm.corpus import texts_of, uniform
 from visitbook.llm.minhash import PARITY_WORDS, Similarity, shingle_set, sketch_documents
 from visitbook.operators.components import connected_components
-from visitbook.operators.joins import join_lookup, join_sparse, key_counts
+from visitbook.operators.joins import join_lookup, join_sparse, key_counts, split_by_listing
 from visitbook.workspace import frees_scratch, materialize, shuffle_partitions
 
 # The first round has one pivot per bucket, and each later round this many times more.
@@ -33,6 +33,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Documents are linked if their shingle sets reach the Jaccard similarity, and a group is all that links connect.
     A null text or one without words has no shingles and no links. Texts of any length are compared whole. Rows that
     repeat an id count as one document and all get its group. A row without an id is kept and has no group.
+    Other columns are ignored, and an empty table gives no rows.
     """
     docs = texts_of(docs)
     sketches = materialize(sketch_documents(docs, similarity))
@@ -49,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps: of each group, those with the smallest id."""
+    """The rows that ``near_duplicate_groups`` keeps: of each group those with the smallest id, with all columns."""
     dropped = materialize(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     return join_sparse(rows, dropped, ["doc_id"], "left_anti").select("row.*")
@@ -157,6 +158,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     compared = pairs
     for side in sides:
         side_texts = texts.select(F.col("doc_id").alias(side), F.col("text").cast("binary").alias(f"{side}_text"))
-        needed = join_sparse(side_texts, materialize(pairs.select(side).distinct()), [side], "left_semi")
+        needed, _ = split_by_listing(side_texts, pairs, [side])
         compared = join_lookup(compared, needed, [side], "inner", key_counts(pairs, [side]))
     return compared.mapInArrow(confirm, pairs.schema)
