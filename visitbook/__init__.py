@@ -4,4 +4,4 @@
 particular study, ``sources`` reads and writes files, and ``plans`` and ``streaming`` hold the jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

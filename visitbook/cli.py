@@ -11,7 +11,7 @@ import inspect
 import pkgutil
 import sys
 import types
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ from visitbook import plans, streaming
 from visitbook.operators.checks import CheckFailed
 from visitbook.session import build_session
 
+Job = Callable[..., DataFrame]
+
 _OPTION_TYPES = {
     str: {},
     int: {"type": int},
@@ -29,22 +31,27 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def jobs_in(*modules: types.ModuleType) -> dict[str, Job]:
+    """The jobs of some modules by name."""
     found = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
-                if takes_session and function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
+            if takes_session and function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return found
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="visitbook", description="Curate and release a longitudinal study.")
+def jobs() -> dict[str, Job]:
+    """All of the study's jobs by name."""
+    walks = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(*(importlib.import_module(entry.name) for walk in walks for entry in walk))
+
+
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="visitbook", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -60,9 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit code."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run one of the offered jobs, by default the study's, and return the exit code."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     if options.get("output_dir", "") is None:
         print("No --output-dir: this is a trial run, and the job's files will not be kept.", file=sys.stderr)
