@@ -8,13 +8,13 @@ first four stages return the columns that they are given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitbook.llm.corpus import read_table
+from visitbook.llm.corpus import quality_labels, read_table
 from visitbook.llm.line_templates import TemplateRules, drop_template_lines
 from visitbook.llm.mixing import mix_documents
 from visitbook.llm.near_duplicates import drop_near_duplicates
 from visitbook.llm.packing import cut_documents, pack_pieces
 from visitbook.llm.quality_rules import fit_quality_rules
-from visitbook.llm.queries import MIX, packing_encoder, quality_labels
+from visitbook.llm.queries import MIX, packing_encoder
 from visitbook.workspace import frees_scratch, materialize
 
 

@@ -68,7 +68,8 @@ def test_the_cosine_is_that_of_dense_vectors_and_ties_go_by_name(spark):
 
     def vector(text):
         holders = Counter(term for _, own in templates for term in set(own.split()))
-        return {term: (1 + math.log(n)) * math.log1p(3 / max(holders[term], 1)) for term, n in Counter(text.split()).items()}
+        counts = Counter(text.split())
+        return {term: (1 + math.log(n)) * math.log1p(3 / max(holders[term], 1)) for term, n in counts.items()}
 
     one, other = vector(notice), vector(templates[0][1])
     cosine = sum(one[term] * other[term] for term in other) / math.hypot(*one.values()) / math.hypot(*other.values())

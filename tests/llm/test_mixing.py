@@ -7,6 +7,8 @@ from tests.support import assert_rows, rows_of
 from visitbook.llm.mixing import Recipe, draw_mix, mix_documents
 from visitbook.llm.queries import MIX
 
+SOURCED = "doc_id long, text string, source string"
+
 
 def reshared_targets(sizes):
     """Hand the excess of full sources to the others until none is above its limit."""
@@ -25,7 +27,7 @@ def reshared_targets(sizes):
 def test_every_source_comes_near_its_target_whatever_the_partitioning(spark, configure):
     sources = ["hot", "hot", "hot", "hot", "B", "a", "é", "￿", "🙂", "", None]
     rows = [(n, "w " * (1 + n * n % 97), sources[n % 11]) for n in range(1_100)] + [(-1, None, "empty"), (-2, " ", "B")]
-    docs = table(spark, rows, "doc_id long, text string, source string")
+    docs = table(spark, rows, SOURCED)
     drawn = rows_of(draw_mix(docs, MIX))
     facts = {doc_id: (source, len((text or "").split())) for doc_id, text, source in rows}
     sizes, taken = defaultdict(int), defaultdict(int)
@@ -47,7 +49,7 @@ def test_every_source_comes_near_its_target_whatever_the_partitioning(spark, con
 
 def test_documents_are_included_with_their_unequal_probabilities(spark):
     sizes = [1] * 4_000 + [3] * 2_000 + [50] * 20
-    docs = table(spark, [(n, "w " * size, "a") for n, size in enumerate(sizes)], "doc_id long, text string, source string")
+    docs = table(spark, [(n, "w " * size, "a") for n, size in enumerate(sizes)], SOURCED)
     recipe = Recipe({"a": 1}, total_share=(4_000 * 0.2 + 6_000 * 0.6 + 1_000) / 11_000, size_exponent=1)
     shares = dict(draw_mix(docs, recipe).groupBy("size").avg("copies").collect())
     assert shares == {1: pytest.approx(0.2, abs=0.03), 3: pytest.approx(0.6, abs=0.03), 50: 1}
@@ -55,11 +57,11 @@ def test_documents_are_included_with_their_unequal_probabilities(spark):
 
 def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     rows = [*[(*row, "wanted") for row in ODD_ROWS], (1, "left out", "other"), (2, "left out", None)]
-    docs = table(spark, rows, "doc_id long, text string, source string")
+    docs = table(spark, rows, SOURCED)
     mixed = mix_documents(docs, Recipe({"wanted": 1}, total_share=5, max_copies=3))
     assert Counter(map(tuple, mixed.select("doc_id", "text").collect())) == Counter(ODD_ROWS * 3)
     assert_carries_columns(mixed, docs)
 
 
 def test_no_documents_give_an_empty_mix(spark):
-    assert_rows(draw_mix(table(spark, [], "doc_id long, text string, source string"), MIX), [])
+    assert_rows(draw_mix(table(spark, [], SOURCED), MIX), [])

@@ -32,7 +32,8 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
     def longest(left, right):
         if not left or not right:
             return 0
-        return max(longest(left[1:], right), longest(left, right[1:]), longest(left[1:], right[1:]) + (left[0] == right[0]))
+        paired = longest(left[1:], right[1:]) + (left[0] == right[0])
+        return max(longest(left[1:], right), longest(left, right[1:]), paired)
 
     places, rest = sorted(common_lines(list(one), list(other))), iter(other)
     assert len(places) == longest(one, other) and all(one[place] in rest for place in places)

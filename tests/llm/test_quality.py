@@ -72,7 +72,8 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark, data, tmp_pa
 
     flipped = {"doc_id": list(labels), "quality": [label ^ (doc_id in held_out) for doc_id, label in labels.items()]}
     pq.write_table(pa.table(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    only_texts = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(only_texts, tmp_path / "documents.parquet")
     assert_rows(quality_scores(spark, str(tmp_path)), scores)
 
 
@@ -126,8 +127,9 @@ def test_statistics_match_their_sql_and_verdicts_match_unseen_labels(spark, data
     assert_matches_sql(verdicts.drop("kept", "probability"), statement, str(tmp_path))
     by_id = {row.doc_id: row for row in verdicts.collect()}
     assert not any(row.kept for row in by_id.values() if row.base_failed)
+    left_to_the_trees = [n for n in unseen if not by_id[n].base_failed]
     for label in (0, 1):
-        assert np.mean([by_id[n].kept == label for n in unseen if labels[n] == label and not by_id[n].base_failed]) > 0.9
+        assert np.mean([by_id[n].kept == label for n in left_to_the_trees if labels[n] == label]) > 0.9
 
 
 def test_without_examples_nothing_is_learnt(spark):

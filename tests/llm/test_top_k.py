@@ -1,10 +1,10 @@
 import random
+import runpy
 
 import pytest
 
 from tests.llm.support import table
 from tests.support import assert_matches_sql, assert_rows
-from visitbook.llm.queries import nearest_vectors
 from visitbook.llm.top_k import quantized, top_k_search
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
 
@@ -31,7 +31,8 @@ def test_hits_equal_brute_force_with_ties_negative_scores_and_huge_ones(spark, l
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     broken = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [3e38, 1.0], [1e8, 1.0]]
-    rows = [(1, [1.0, -0.001]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, [-1.0, 0.0]), (None, [1.0]), *enumerate(broken, 4)]
+    rows = [(1, [1.0, -0.001]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, [-1.0, 0.0]), (None, [1.0])]
+    rows += enumerate(broken, 4)
     vectors = table(spark, rows, "vec_id long, embedding array<float>").withColumn("vector", quantized("embedding"))
     usable = [(1, [256, -1]), (2, [128, 128]), (3, [-256, 0])]
     assert_rows(top_k_search(vectors, vectors, 5), brute_force(usable, usable, 5))
@@ -39,6 +40,9 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_rows(top_k_search(vectors.limit(0), vectors, 5), [])
 
 
-def test_the_query_matches_its_sql(spark, data):
+def test_the_query_matches_its_sql_when_run_from_the_command_line(spark, data, output, monkeypatch):
     folder = str(data / "sf0.1")
-    assert_matches_sql(nearest_vectors(spark, folder), SqlChecks(PACKAGE_FOLDER).statement("nearest_vectors"), folder)
+    monkeypatch.setattr("sys.argv", ["llm", "nearest_vectors", "--input-dir", folder, "--result", str(output)])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("visitbook.llm", run_name="__main__")
+    assert_matches_sql(spark.read.parquet(str(output)), SqlChecks(PACKAGE_FOLDER).statement("nearest_vectors"), folder)

@@ -3,10 +3,11 @@ WITH texts AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), runs AS (
-    SELECT doc_id, unnest(range(1, len(w) - 1)) AS place, unnest([w[i:i + 2] FOR i IN range(1, len(w) - 1)]) AS run
-    FROM texts
+    SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS run
+    FROM (SELECT doc_id, unnest(range(len(w))) AS place, unnest(w) AS word FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
-    SELECT doc_id, place FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
+    SELECT doc_id, place FROM runs QUALIFY count(run) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY doc_id
 )

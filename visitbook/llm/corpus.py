@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def quality_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``doc_id`` and ``label`` from the table ``labels``: 1 for a good document and 0 for a bad one."""
+    return read_table(spark, input_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, in the types that the operators rely on."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

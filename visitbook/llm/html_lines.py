@@ -17,7 +17,9 @@ _CONTAINERS = set(
     "tfoot thead tr ul".split()
 )
 _BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 

@@ -17,7 +17,7 @@ from visitbook.workspace import materialize
 MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 # A passage counts as a notice if it holds one of these. Every template holds one too.
-CUES = ("licen", "copyright", "reserved", "domain")
+CUES = ("licen", "copyright", "released", "reserved", "domain")
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 
 
@@ -36,6 +36,7 @@ def scan_licenses(
     Notices are sought in the whole text, however long. Of several in a file, or several licence files in a folder,
     the one with the most matching text wins, then the first by name. A bare reservation of rights yields to any
     licence. A null or empty text can only inherit, and a null path cannot. Rows equal in id and path are one file.
+    Other columns are ignored, and an empty table gives no rows.
     """
     parts = F.filter(F.split(F.col("path").cast("string"), "/"), lambda part: ~part.isin("", "."))
     files = files.select(
@@ -95,7 +96,7 @@ def _idf(holders: Column, licenses: int) -> Column:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], licenses: int) -> DataFrame:
-    """For each ``term``: its number of ``holders`` among the licences, and its weight in each template's unit vector."""
+    """For each ``term``: its number of ``holders`` among the licences, and its ``unit`` weight in each template."""
     listed = constant([{"license": name, "text": text} for name, text in templates], "array<map<string, string>>")
     texts = spark.range(1).select(F.posexplode(listed).alias("template", "entry"))
     terms = _term_frequencies(texts.select("template", "entry.license", "entry.text").coalesce(1))
@@ -132,7 +133,8 @@ def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min
 def _nearest_declarations(folders: DataFrame, declared: DataFrame) -> DataFrame:
     """For each ``folder``, what the deepest folder at or above it declares. The top folder is the empty text."""
     parts = F.split("folder", "/")
-    lineage = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
+    depths = F.sequence(F.lit(0), F.size(parts))
+    lineage = F.transform(depths, lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
     ancestors = folders.where("folder IS NOT NULL").select("folder", F.posexplode(lineage).alias("depth", "ancestor"))
     reached = join_lookup(ancestors, declared.withColumnRenamed("folder", "ancestor"), ["ancestor"], "inner")
     return reached.groupBy("folder").agg(F.max_by("inherited", "depth").alias("inherited"))

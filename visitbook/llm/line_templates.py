@@ -43,7 +43,7 @@ def drop_template_lines(
 
     Lines end at ``\\n``. Blank lines always stay, and all that stays is unchanged, at any length. Null text stays
     null. A text that loses all its words is left blank, or its row goes if ``drop_emptied`` is set. Repeated rows
-    are all treated alike, and so are rows without an id.
+    are all treated alike, and so are rows without an id. Other columns are untouched, and an empty table stays empty.
     """
     rows = docs.select(*_row_key(), F.struct("*").alias("row"))
     marked = join_sparse(rows, _lines_to_drop(docs, rules), _ROW_KEY)
@@ -96,7 +96,8 @@ def _masked(line: Column) -> Column:
 @frees_scratch
 def _lines_in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines whose ``leaf`` has enough lines for a template to recur. The texts of the others are not shuffled."""
-    lines = docs.select(*_row_key(), "text").select(*_ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    keyed = docs.select(*_row_key(), "text")
+    lines = keyed.select(*_ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     lines = with_computed(lines, "line", _masked(F.col("raw"))).where("line != ''").drop("raw")
     gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = lines.withColumn("leaf", F.xxhash64(gaps, F.substring_index("line", " ", rules.leading_tokens)))

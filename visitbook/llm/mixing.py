@@ -42,13 +42,14 @@ def draw_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Documents are taken whole, however long, so a source misses its target by at most half of one document. A null
     text has size 0, and such documents get only the certain copies. Null is a source like any other. The draw
     depends on ids and sizes alone, so reruns agree, and rows that are equal in both are taken or left together.
+    Columns other than ``doc_id``, ``source`` and ``text`` are ignored, and an empty table gives no rows.
     """
     drawn = _with_copies(docs, recipe)
     return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mixed corpus: each row as many times as ``draw_mix`` takes it."""
+    """The mixed corpus: each row, with all its columns, as many times as ``draw_mix`` takes it."""
     return _with_copies(docs, recipe).selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
 
 

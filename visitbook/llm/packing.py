@@ -32,6 +32,7 @@ def cut_documents(
     Returns ``doc_id``, the piece's ``start`` in its document, its ``length``, the document's ``doc_tokens``, and
     ``ids``, the bytes of the piece's ids in ``id_type``. A null or empty text gives one piece with the end id.
     Rows with a repeated or null id are cut like any other, so a document that a mix repeats is packed twice.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     if not np.can_cast(encoder.narrowest_type, id_type):
         raise CheckFailed(f"The tokenizer's ids do not fit in {np.dtype(id_type)}")
@@ -60,6 +61,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to the capacity. Its other columns are carried
     along. Pieces of one length are dealt out in the order of a hash, so the result does not depend on partitioning.
+    An earlier placement is replaced, and no pieces give no rows.
     """
     spark = pieces.sparkSession
     pieces = materialize(pieces.drop("sequence_id", "offset"))

@@ -35,7 +35,8 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
 
     A neighbour that would leave nothing of a page is a copy of it and is passed over, so repeated rows keep their
     text. A page that is alone on its host or has no URL shares nothing. Null or empty HTML gives empty text, and
-    long pages are read whole. Of equally near neighbours, the one that sorts earlier is used.
+    long pages are read whole. Of equally near neighbours, the one that sorts earlier is used. Other columns are
+    ignored, and an empty table gives no rows.
 
     All pages are sorted by host and path and cut into ranges, so a large host spreads over many tasks. Pages at the
     edge of a range are lent to the adjacent one, which makes the result independent of where the cuts fall.

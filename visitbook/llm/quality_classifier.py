@@ -91,7 +91,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id`` and ``score``, the probability of label 1 given the whole text and nothing else.
 
-        A null or empty text is scored by the bias alone. Repeated rows get equal scores.
+        A null or empty text is scored by the bias alone. Repeated rows get equal scores. Other columns are ignored,
+        and an empty table gives no rows.
         """
         features, weights = self.features, self.weights
 

@@ -41,7 +41,8 @@ class QualityRules:
     """A document is kept if it meets both fixed limits and the trees give it at least ``min_probability``.
 
     Whole texts are measured. A null text counts as empty, and fails. The verdict depends on the text alone, so
-    repeated rows and rows without an id are judged like any other.
+    repeated rows and rows without an id are judged like any other. Other columns play no part, whatever their names,
+    and an empty table gives no rows.
     """
 
     forest: Forest

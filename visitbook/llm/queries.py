@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import holds
-from visitbook.llm.corpus import read_table, texts_of
+from visitbook.llm.corpus import quality_labels, read_table, texts_of
 from visitbook.llm.line_templates import drop_template_lines
 from visitbook.llm.mixing import Recipe, draw_mix
 from visitbook.llm.near_duplicates import near_duplicate_groups
@@ -26,11 +26,6 @@ QUERY_SPACING = 50
 NEAREST = 5
 
 
-def quality_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """``doc_id`` and ``label``: 1 for a good document and 0 for a bad one."""
-    return read_table(spark, input_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-
-
 def packing_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
     """The tokenizer and end id of packed sequences."""
     return DocumentEncoder(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)

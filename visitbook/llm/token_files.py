@@ -45,6 +45,7 @@ def write_token_files(
 
     A null or empty text is just the end id, and a long one spans many sequences. Rows without an id come first, and
     rows that repeat an id are all written, in the order of their texts. No documents give an empty manifest.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
     folder = Folder(spark, output_dir)

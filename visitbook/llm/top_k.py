@@ -50,6 +50,7 @@ def top_k_search(
     the smaller id, and a query with fewer than ``k`` candidates gets them all. A shorter vector counts as padded
     with zeros. Rows take no part if the id, the vector or a component is null, or if the squared length exceeds
     ``2 ** 62``, beyond which a score might not fit in a long. Of rows that repeat an id, the greatest vector counts.
+    Other columns are ignored, and if either table is empty there are no hits.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     query_blocks, vector_blocks = (side.count() // block_size + 1 for side in (queries, vectors))
