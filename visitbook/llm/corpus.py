@@ -67,7 +67,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tu
     docs = texts_of(docs)
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    # Only about twice as many as are wanted meet in the task that makes the cut.
+    shortlist = present.where(uniform("doc_id") * present.count() < 2 * max_examples)
+    chosen = materialize(shortlist.orderBy(uniform("doc_id"), "doc_id").limit(max_examples))
     return docs.join(F.broadcast(chosen), "doc_id"), chosen.count()
 
 

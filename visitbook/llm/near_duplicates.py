@@ -32,7 +32,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Documents are linked if their shingle sets reach the Jaccard similarity, and a group is all that links connect.
     A null text or one without words has no shingles and no links. Texts of any length are compared whole. Rows that
-    repeat an id count as one document and all get its group. A row without an id is kept and has no group.
+    repeat an id get one group and stay or go together. A row without an id is kept and has no group.
     Other columns are ignored, and an empty table gives no rows.
     """
     docs = texts_of(docs)

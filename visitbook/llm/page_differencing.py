@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from visitbook.llm.corpus import portions
 from visitbook.llm.html_lines import ARTICLE_PROSE, FURNITURE, IN_ARTICLE, UNMARKED, page_lines
+from visitbook.workspace import shuffle_partitions
 
 NEIGHBOURS = 2
 _ORDER = ["host", "path", "turn"]
@@ -50,7 +51,8 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
         F.col("url").cast("string"),
         F.col("html").cast("string").alias("text"),
     )
-    ranges = _Ranges(_range_edges(keyed, neighbours), neighbours)
+    range_count = shuffle_partitions(pages.sparkSession)
+    ranges = _Ranges(_range_edges(keyed, range_count, neighbours), neighbours)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -71,7 +73,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     lined = keyed.mapInArrow(read, f"{keyed.schema.toDDL()}, kinds binary, range int, lent boolean")
-    ordered = lined.repartition("range").sortWithinPartitions("range", *_ORDER, "text", "kinds")
+    ordered = lined.repartitionById(range_count, "range").sortWithinPartitions("range", *_ORDER, "text", "kinds")
     extracted = ordered.mapInArrow(difference, "page_id long, url string, text string, n_shared_lines long")
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")
 
@@ -132,7 +134,7 @@ def _with_nearby(pages: Iterator[dict], reach: int) -> Iterator[tuple[dict, list
             yield page, sorted(nearby, key=lambda other: -len(commonprefix([page["path"], other["path"]])))
 
 
-def _range_edges(keyed: DataFrame, reach: int) -> list[tuple[tuple, int]]:
+def _range_edges(keyed: DataFrame, range_count: int, reach: int) -> list[tuple[tuple, int]]:
     """The first and last ``reach`` sort keys of each range, in order, with its number. Only URLs and ids are read."""
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +145,8 @@ def _range_edges(keyed: DataFrame, reach: int) -> list[tuple[tuple, int]]:
         if held is not None:
             yield held.append_column("range", pa.array([TaskContext.get().partitionId()] * len(held), pa.int32()))
 
-    keys = keyed.select(_ORDER).repartitionByRange(*_ORDER).sortWithinPartitions(_ORDER)
+    # Left to itself, Spark would size the ranges by these small keys and not by their pages.
+    keys = keyed.select(_ORDER).repartitionByRange(range_count, *_ORDER).sortWithinPartitions(_ORDER)
     rows = keys.mapInArrow(edges, f"{keys.schema.toDDL()}, range int").collect()
     return sorted((tuple(key), number) for *key, number in rows)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from visitbook.llm.boosted_trees import Boosting, Forest, fit_forest
 from visitbook.llm.corpus import computed_from_text, labelled_sample
@@ -82,9 +83,9 @@ def fit_quality_rules(
     """
     examples, _ = labelled_sample(docs, labels, max_examples)
     statistics = computed_from_text(lambda texts: _struct(text_statistics(texts)), _STATISTICS_FIELDS)
-    measured = examples.select("doc_id", "label", statistics.alias("counts")).groupBy("doc_id", "label")
-    sample = measured.agg({"counts": "max"}).toDF("doc_id", "label", "counts").select("*", "counts.*").drop("counts")
-    sample = sample.toArrow().sort_by("doc_id")
+    measured = examples.select("doc_id", "label", statistics.alias("counts"))
+    once_each = measured.groupBy("doc_id", "label").agg(F.max("counts").alias("counts"))
+    sample = once_each.select("doc_id", "label", "counts.*").toArrow().sort_by("doc_id")
     rows = _features({name: sample[name].to_numpy() for name in STATISTICS})
     return QualityRules(fit_forest(rows, sample["label"].to_numpy(), [way for *_, way in FEATURES], boosting))
 
