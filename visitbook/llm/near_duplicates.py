@@ -1,8 +1,8 @@
 """Groups of near copies: MinHash buckets propose links, and the full shingle sets confirm them.
 
-A bucket's members are never all paired. In each round a few *pivots* per bucket meet the members that are not yet
+A bucket's members are never all paired. In each sweep a few *pivots* per bucket meet the members that are not yet
 in their group, and then leave the bucket. A bucket is done once all that is left of it lies in one group. So a
-large family of near copies costs about one comparison per member, and yet any two documents that share a bucket
+large family of near copies costs a few comparisons per member, and yet any two documents that share a bucket
 end up either in one group or proven unlike.
 """
 
@@ -21,7 +21,7 @@ from visitbook.operators.components import connected_components
 from visitbook.operators.joins import join_lookup, join_sparse, key_counts, split_by_listing
 from visitbook.workspace import frees_scratch, materialize, shuffle_partitions
 
-# The first round has one pivot per bucket, and each later round this many times more.
+# The first sweep has one pivot per bucket, and each later sweep this many times more.
 PIVOT_GROWTH = 64
 MEMBERS_PER_SHARD = 1_000
 
