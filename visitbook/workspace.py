@@ -45,14 +45,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return scratch_folder(spark) if output_dir is None else Folder(spark, output_dir)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """The same rows, computed once and read back from shared storage.
 
-    Unlike a cache, the table outlives the executors that wrote it, and Spark knows its true size.
+    Unlike a cache, the table outlives the executors that wrote it, and Spark knows its true size. ``compression``
+    names a Parquet codec to use instead of the session's.
     """
     folder = scratch_folder(rows.sparkSession)
     _tables_to_free.get([]).append(folder)
-    return _written_to(folder, rows)
+    return _written_to(folder, rows, compression)
 
 
 @contextmanager
@@ -65,8 +66,8 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet((folder / "rows").path)
+def _written_to(folder: Folder, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    rows.write.parquet((folder / "rows").path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path)
 
 
