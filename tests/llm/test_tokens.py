@@ -38,7 +38,7 @@ def plain_ids(name, text, end_id):
 
 def encoded(path, texts):
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    portions = DocumentEncoder(path, end_id=7).encode(iter([batch[:3], batch[3:]]))
+    portions = DocumentEncoder(path, end_id=7).encode(iter([batch[:3], batch[3:]]), {})
     return [part.tolist() for _, ids, sizes in portions for part in np.split(ids, np.cumsum(sizes)[:-1])]
 
 

@@ -36,9 +36,10 @@ def cut_documents(
     """
     if not np.can_cast(encoder.narrowest_type, id_type):
         raise CheckFailed(f"The tokenizer's ids do not fit in {np.dtype(id_type)}")
+    encode = encoder.on_executors(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, sizes in encoder.encode(batches):
+        for doc_ids, ids, sizes in encode(batches):
             pieces = -(-sizes // capacity)
             owners = np.repeat(np.arange(len(sizes)), pieces)
             starts = (np.arange(len(owners)) - (np.cumsum(pieces) - pieces)[owners]) * capacity

@@ -51,10 +51,10 @@ def write_token_files(
     folder = Folder(spark, output_dir)
     if (folder / MANIFEST).exists():
         raise FileExistsError(f"{folder.path} already holds token files")
-    uri = folder.uri
+    uri, encode = folder.uri, encoder.on_executors(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encoded = TaskContext.get(), encoder.encode(batches)
+        task, encoded = TaskContext.get(), encode(batches)
         system, path = FileSystem.from_uri(uri)
         system.create_dir(path)
         for number, first in enumerate(encoded):

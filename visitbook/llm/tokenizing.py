@@ -3,21 +3,23 @@
 import json
 import os
 import string
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from visitbook.llm.corpus import portions
 
 ENCODED_BYTES_AT_ONCE = 2 << 20
-# A task forgets the fragments that it has encoded once they take about this much memory.
-CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
-_FRAGMENTS_PER_CALL = 256
+# A worker forgets the fragments that it has encoded once they take this much memory.
+CACHE_BYTES = 32 << 20
+_FRAGMENTS_PER_CALL = 128
+_BYTE_LEVEL_SPACE = "Ġ"
 
 # Normalizers that never act across the places where ``_fragment_starts`` cuts, and the split pattern of tokenizers
 # that keep letters, digits and punctuation apart and drop white space.
@@ -33,6 +35,9 @@ _WORD_SPLIT = {
     "invert": True,
 }
 
+# A portion of documents: their ``doc_id``, all their token ids end to end, and how many each has.
+Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -43,7 +48,7 @@ class DocumentEncoder:
     """Turns each text into the ids that the tokenizer gives it without special tokens, followed by ``end_id``.
 
     A null text counts as empty. Where the tokenizer is known never to merge across a word's edges, texts are cut
-    there and each distinct fragment is encoded once per task. Any other tokenizer gets the texts whole. The encoder
+    there and each distinct fragment is encoded only once. Any other tokenizer gets the texts whole. The encoder
     holds the tokenizer's definition, so executors do not need the file.
     """
 
@@ -54,24 +59,29 @@ class DocumentEncoder:
         self.end_id = end_id
         self.narrowest_type = np.dtype("<u2" if max(end_id, _largest_id(definition)) < 1 << 16 else "<u4")
 
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For each portion of documents: their ``doc_id``, all their token ids end to end, and how many each has."""
-        cache = _FragmentCache(Tokenizer.from_str(self._definition), self.narrowest_type)
+    def on_executors(self, spark: SparkSession) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
+        """``encode`` for use in tasks. A Python worker holds on to a broadcast value, so its tasks share a cache."""
+        memory = spark.sparkContext.broadcast({})
+        return lambda batches: self.encode(batches, memory.value)
+
+    def encode(self, batches: Iterator[pa.RecordBatch], memory: dict) -> Iterator[Encoded]:
+        """Encode batches of ``doc_id`` and ``text``. What is kept in ``memory`` only saves later calls time."""
+        if not memory:
+            # Spark gives each task one core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = Tokenizer.from_str(self._definition)
+            memory["cache"] = _FragmentCache(tokenizer, self.narrowest_type, self._splits_at_words)
         for batch in portions(batches, ENCODED_BYTES_AT_ONCE):
             fragments, bounds = self._cut(batch["text"].fill_null(""))
-            distinct = fragments.dictionary_encode()
-            known_ids, known_sizes = cache.ids_of(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-            codes = distinct.indices.to_numpy()
-            sizes = known_sizes[codes]
-            edges = np.concatenate([[0], np.cumsum(sizes)])
-            ids = known_ids[np.repeat(np.cumsum(known_sizes)[codes] - edges[1:], sizes) + np.arange(edges[-1])]
+            ids, edges = memory["cache"].ids_of(fragments)
             yield batch["doc_id"], np.insert(ids, edges[bounds[1:]], self.end_id), np.diff(edges[bounds]) + 1
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The fragments of all texts. Those of text ``i`` lie between ``bounds[i]`` and ``bounds[i + 1]``."""
+        texts = pa.concat_arrays([texts]).cast(pa.large_string())
         if not self._splits_at_words:
             return texts, np.arange(len(texts) + 1)
-        _, offsets, content = pa.concat_arrays([texts]).cast(pa.large_string()).buffers()
+        _, offsets, content = texts.buffers()
         text_edges = np.frombuffer(offsets, np.int64, len(texts) + 1)
         starts = np.append(_fragment_starts(np.frombuffer(content, np.uint8, text_edges[-1])), True)
         starts[text_edges] = True
@@ -81,32 +91,75 @@ class DocumentEncoder:
 
 
 class _FragmentCache:
-    """The ids of the fragments that a task has met."""
+    """The fragments met so far, with their ids end to end."""
 
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, splits_at_words: bool):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._id_type = tokenizer, id_type
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
-
-    def ids_of(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some distinct fragments end to end, and how many each has."""
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        new = [fragment for fragment in fragments if fragment not in self._known]
-        for start in range(0, len(new), _FRAGMENTS_PER_CALL):
-            self._learn(new[start : start + _FRAGMENTS_PER_CALL])
-        encoded = list(map(self._known.__getitem__, fragments))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self._id_type.itemsize
-        return np.frombuffer(b"".join(encoded), self._id_type), sizes
-
-    def _learn(self, fragments: list[str]) -> None:
+        self._word_marks = _word_marks(tokenizer) if splits_at_words else None
+        self._forget()
+
+    def ids_of(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the fragments end to end. Those of fragment ``i`` lie between edges ``i`` and ``i + 1``."""
+        if self._known.nbytes + self._ids.nbytes + self._edges.nbytes > CACHE_BYTES:
+            self._forget()
+        distinct = fragments.dictionary_encode()
+        places, codes = self._places(distinct.dictionary), distinct.indices.to_numpy()
+        starts, sizes = self._edges[places][codes], (self._edges[places + 1] - self._edges[places])[codes]
+        edges = np.append(0, np.cumsum(sizes))
+        sources = np.repeat(starts - edges[:-1], sizes)
+        sources += np.arange(edges[-1])
+        return self._ids[sources], edges
+
+    def _forget(self) -> None:
+        self._known = pa.chunked_array([], pa.large_string())
+        self._ids, self._edges = np.empty(0, self._id_type), np.zeros(1, np.int64)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each fragment is in the cache, once the new ones have been added."""
+        hits = pc.index_in(self._known, distinct).combine_chunks()
+        places = np.full(len(distinct), -1)
+        places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
+        is_word = pc.and_(pc.starts_with(distinct, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(distinct, 1)))
+        is_word = is_word.to_numpy(zero_copy_only=False) & (self._word_marks is not None)
+        for is_kind, encode in ((is_word, self._encode_as_one_text), (~is_word, self._encode_apart)):
+            new = np.flatnonzero(is_kind & (places < 0))
+            if len(new):
+                places[new] = len(self._known) + np.arange(len(new))
+                self._add(distinct.take(new), encode)
+        return places
+
+    def _add(self, fragments: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        texts, ids, edges = fragments.to_numpy(zero_copy_only=False).tolist(), [self._ids], [self._edges]
+        for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
+            new_ids, new_edges = encode(texts[start : start + _FRAGMENTS_PER_CALL])
+            ids.append(new_ids)
+            edges.append(edges[-1][-1] + new_edges[1:])
+        self._known = pa.chunked_array([*self._known.chunks, fragments])
+        self._ids, self._edges = np.concatenate(ids), np.concatenate(edges)
+
+    def _encode_apart(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1)) * self._id_type.itemsize
-        self._known.update(zip(fragments, [ids[start:stop] for start, stop in pairwise(edges.tolist())]))
-        self._bytes += len(ids) + sum(map(len, fragments)) + _CACHE_ENTRY_BYTES * len(fragments)
+        return np.array(encoding.ids, self._id_type), np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
+
+    def _encode_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Faster for plain words, whose edges show in their tokens."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids, (opens, closes) = np.array(encoding.ids, self._id_type), self._word_marks
+        edges = np.flatnonzero(np.append(opens[ids], True) | np.append(True, closes[ids]))
+        return (ids, edges) if len(edges) == len(words) + 1 else self._encode_apart(words)
+
+
+def _word_marks(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of a byte-level tokenizer, whether it opens a word and whether it closes one."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    opens, closes = np.zeros((2, max(vocabulary.values()) + 1), bool)
+    opens[[number for token, number in vocabulary.items() if token.startswith(_BYTE_LEVEL_SPACE)]] = True
+    closes[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    added = list(tokenizer.get_added_tokens_decoder())
+    opens[added] = closes[added] = True
+    return opens, closes
 
 
 def _largest_id(definition: dict) -> int:
