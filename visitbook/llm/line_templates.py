@@ -116,19 +116,32 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     tokens = distinct.select("leaf", "line_id", F.posexplode(F.split("line", " ")).alias("position", "token"))
     fields = tokens.select("line_id", "position", F.xxhash64("leaf", "position", "token").alias("field"))
     shared = materialize(fields.groupBy("field").count().where("count > 1"))
-    supported = join_lookup(fields, shared, ["field"], counts=shared).fillna({"count": 1})
-    in_order = F.sort_array(F.collect_list(F.struct("position", "count")))["count"]
-    described = distinct.join(supported.groupBy("line_id").agg(in_order.alias("supports")), "line_id")
-
-    constants = F.ceil(F.size("supports").cast("long") * rules.constant_percent / 100).cast("int")
-    described = with_computed(described, "needed", F.get(F.sort_array("supports", asc=False), constants - 1))
-    generalised = F.zip_with(
-        F.split("line", " "), "supports", lambda token, count: F.when(count >= F.col("needed"), token)
-    )
-    templates = described.select("line_id", "leaf", F.array_join(generalised, " ", WILDCARD).alias("template"))
+    # Most tokens of running text are alone in their field, and need not be shuffled again.
+    supported = join_sparse(fields, shared, ["field"], "inner").groupBy("line_id")
+    best_first = F.sort_array(F.collect_list(F.struct("count", "position")), asc=False)
+    described = distinct.join(supported.agg(best_first.alias("supports")), "line_id", "left")
+
+    described = with_computed(described, "tokens", F.split("line", " "))
+    constants = F.ceil(F.size("tokens").cast("long") * rules.constant_percent / 100).cast("int")
+    described = with_computed(described, "needed", F.get("supports", constants - 1)["count"])
+    kept = F.filter("supports", lambda support: support["count"] >= F.col("needed"))["position"]
+    template = F.when(F.isnull("needed"), F.col("line")).otherwise(_with_wildcards(F.col("tokens"), kept))
+    templates = described.select("line_id", "leaf", template.alias("template"))
     return templates.select("line_id", "template", F.xxhash64("leaf", "template").alias("template_id"))
 
 
+def _with_wildcards(tokens: Column, kept: Column) -> Column:
+    """The tokens as one line, with a wildcard at each position that is not ``kept``."""
+
+    def placed(position: Column, token: Column) -> Column:
+        return F.struct(position.alias("position"), token.alias("token"))
+
+    variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), kept)
+    constants = F.transform(kept, lambda position: placed(position, tokens[position]))
+    wildcards = F.transform(variable, lambda position: placed(position, F.lit(WILDCARD)))
+    return F.array_join(F.sort_array(F.concat(constants, wildcards))["token"], " ")
+
+
 def _with_template_ids(lines: DataFrame, templates: DataFrame) -> DataFrame:
     return join_lookup(lines.select("line_id", *_ROW_KEY, "number"), templates.drop("template"), ["line_id"], "inner")
 
