@@ -65,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     An earlier placement is replaced, and no pieces give no rows.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    # Token ids shrink only under a codec with entropy coding.
+    pieces = materialize(pieces.drop("sequence_id", "offset"), compression="zstd")
     counts = dict(collect_bounded(pieces.groupBy("length").agg(F.count("*")), capacity, "different lengths"))
     if not all(length and 0 < length <= capacity for length in counts):
         raise CheckFailed(f"Every piece must have 1 to {capacity} tokens")
