@@ -1,4 +1,5 @@
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -6,9 +7,10 @@ import numpy as np
 from tests.llm.support import ODD_ROWS, assert_carries_columns, edited, in_order, pairs_of, prose, table
 from tests.support import assert_matches_sql, assert_rows
 from visitbook.llm import near_duplicates
-from visitbook.llm.minhash import CirculantMinHash
+from visitbook.llm.minhash import CirculantMinHash, Similarity
 from visitbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from visitbook.llm.queries import near_duplicate_documents
+from visitbook.llm.rare_passages import rare_passage_buckets
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
 
 
@@ -75,6 +77,38 @@ def test_a_large_family_needs_a_few_comparisons_per_member(spark, monkeypatch):
     assert_carries_columns(kept, docs)
 
 
+def test_documents_that_only_quote_one_passage_are_not_all_paired(spark, monkeypatch):
+    pivots, propose = [], near_duplicates._candidates
+
+    def count_and_propose(contest, *others):
+        pivots.extend(row["count"] for row in contest.where("is_pivot").groupBy("bucket").count().collect())
+        return propose(contest, *others)
+
+    monkeypatch.setattr(near_duplicates, "_candidates", count_and_propose)
+    quoting = [f"{prose('passage', 100)} {prose(n, 18 + n % 20)}" for n in range(1_200)]
+    rows = list(enumerate([*quoting, *[edited(text, n, 1) for n, text in enumerate(quoting[::10])]]))
+    assert_rows(near_duplicate_groups(table(spark, rows)), all_pairs_groups(rows))
+    assert max(pivots) < 2 * near_duplicates.PIVOT_GROWTH
+
+
+def test_near_copies_always_share_a_rare_passage(spark, no_broadcast):
+    texts = [
+        *[edited(prose("family", 80), n, n % 4) for n in range(60)],
+        *[f"{prose(n % 3, 40)} {prose(10 + n % 5, 20)} {prose(100 + n, n % 25)}" for n in range(120)],
+        *[prose("at the limit", count) for count in (79, 104)],
+    ]
+    loners = {n: f"{prose(0, 40)} {prose(n, 40)}" for n in range(500, 520)}
+    rows = [*enumerate(texts), *loners.items(), *ODD_ROWS[:-1], (0, texts[0]), (1, texts[70]), (600, "ONE")]
+    docs = table(spark, rows).selectExpr("doc_id", "doc_id AS component", "text")
+    buckets = defaultdict(set)
+    for row in rare_passage_buckets(docs, Similarity()).collect():
+        buckets[row.doc_id].add(row.bucket)
+    assert not buckets.keys() & loners.keys()
+    for (one, own), (other, theirs) in combinations([(doc_id, shingles(text)) for doc_id, text in rows], 2):
+        if one != other and own and 100 * len(own & theirs) >= 75 * len(own | theirs):
+            assert buckets[one] & buckets[other]
+
+
 def test_no_documents_give_no_groups(spark):
     assert_rows(near_duplicate_groups(table(spark, [])), [])
 

@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from visitbook.llm.corpus import portions
+from visitbook.llm.corpus import computed_from_text, portions
 from visitbook.llm.words import HASH_MULTIPLIER, Words, tally, window_hashes
 
 DOMAIN_BITS = 20
@@ -78,6 +78,15 @@ def _hashed_shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield window_hashes(hashes[start:stop], max(stop - start, 1))
 
 
+def hashed_shingles(width: int) -> Column:
+    """The distinct shingles of ``text``, as an array of 64-bit hashes."""
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([found.view(np.int64) for found in _hashed_shingle_sets(texts, width)], pa.list_(pa.int64()))
+
+    return computed_from_text(hashed, "array<long>")
+
+
 def _parity(shingles: np.ndarray) -> np.ndarray:
     """One bit per class of shingles, set if the set holds an odd number of them."""
     classes = 64 * PARITY_WORDS

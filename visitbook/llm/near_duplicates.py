@@ -4,6 +4,9 @@ A bucket's members are never all paired. In each sweep a few *pivots* per bucket
 in their group, and then leave the bucket. A bucket is done once all that is left of it lies in one group. So a
 large family of near copies costs a few comparisons per member, and yet any two documents that share a bucket
 end up either in one group or proven unlike.
+
+A bucket that outlasts two sweeps is crowded with unlike documents, mostly because they quote one passage. The third
+sweep therefore sorts them by their rare passages instead, which settles all that have enough text of their own.
 """
 
 import operator
@@ -12,11 +15,12 @@ from functools import lru_cache, partial, reduce
 from itertools import chain, count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitbook.llm.corpus import texts_of, uniform
 from visitbook.llm.minhash import PARITY_WORDS, Similarity, shingle_set, sketch_documents
+from visitbook.llm.rare_passages import rare_passage_buckets
 from visitbook.operators.components import connected_components
 from visitbook.operators.joins import join_lookup, join_sparse, key_counts, split_by_listing
 from visitbook.workspace import frees_scratch, materialize, shuffle_partitions
@@ -24,6 +28,9 @@ from visitbook.workspace import frees_scratch, materialize, shuffle_partitions
 # The first sweep has one pivot per bucket, and each later sweep this many times more.
 PIVOT_GROWTH = 64
 MEMBERS_PER_SHARD = 1_000
+# A document is settled by its rare passages if that takes no more comparisons than this. Others stay in their buckets.
+RARE_PASSAGE_MATES = 256
+_BY_RARE_PASSAGES = None
 
 
 @frees_scratch
@@ -71,15 +78,21 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     texts = materialize(join_sparse(docs, materialize(profiles.select("doc_id")), ["doc_id"], "left_semi"))
     members = profiles.select(F.explode("buckets").alias("bucket"), "doc_id", "mates")
     labels = docs.limit(0).selectExpr("doc_id", "doc_id AS component")
-    for quota in chain([0], (PIVOT_GROWTH**power for power in count(1))):
+    for quota in chain([0, PIVOT_GROWTH, _BY_RARE_PASSAGES], (PIVOT_GROWTH**power for power in count(2))):
         placed = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         buckets = materialize(_open_buckets(placed))
         if buckets.isEmpty():
             break
-        contest = materialize(_with_pivots(placed, buckets, quota))
-        links = _confirmed(materialize(_candidates(contest, profiles, similarity)), texts, similarity)
-        labels = connected_components(labels.union(links)).toDF("doc_id", "component")
-        members = contest.where("NOT is_pivot").select(members.columns)
+        if quota is _BY_RARE_PASSAGES:
+            contest = materialize(_by_rare_passages(placed, buckets, texts, similarity))
+            members = members.join(contest.where("NOT is_pivot"), "doc_id", "left_semi")
+        else:
+            contest = materialize(_with_pivots(placed, buckets, quota))
+            members = contest.where("NOT is_pivot").select(members.columns)
+        pairs = materialize(_candidates(contest, profiles, similarity))
+        if not pairs.isEmpty():
+            links = _confirmed(pairs, texts, similarity)
+            labels = connected_components(labels.union(links)).toDF("doc_id", "component")
 
     smallest = materialize(labels.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return join_lookup(labels, smallest, ["component"]).select("doc_id", "component_id")
@@ -115,15 +128,23 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
 def _with_pivots(placed: DataFrame, buckets: DataFrame, quota: int) -> DataFrame:
     """The members of open buckets. Each bucket's centre and about ``quota`` of its strays are pivots."""
     drawn = (F.col("component") != F.col("main")) & (uniform("doc_id") * F.col("strays") < quota)
-    shards = F.least(F.ceil(F.col("count") / MEMBERS_PER_SHARD), F.lit(shuffle_partitions(placed.sparkSession)))
     return join_lookup(placed, buckets, ["bucket"], "inner", buckets).select(
-        *placed.columns, shards.alias("shards"), (drawn | (F.col("doc_id") == F.col("centre"))).alias("is_pivot")
+        *placed.columns, "count", (drawn | (F.col("doc_id") == F.col("centre"))).alias("is_pivot")
     )
 
 
+def _by_rare_passages(placed: DataFrame, buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of open buckets in the buckets of their rare passages. Those with few mates there are pivots."""
+    crowd = join_lookup(placed, buckets, ["bucket"], "left_semi", buckets).select("doc_id", "component").distinct()
+    mates = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = rare_passage_buckets(join_sparse(texts, materialize(crowd), ["doc_id"], "inner"), similarity)
+    return members.withColumn("is_pivot", mates <= RARE_PASSAGE_MATES)
+
+
 def _candidates(contest: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Each pivot with the members of other groups in its bucket, unless their sketches rule a link out."""
-    described = contest.join(profiles.select("doc_id", "n_shingles", "parity"), "doc_id")
+    shards = F.least(F.ceil(F.col("count") / MEMBERS_PER_SHARD), F.lit(shuffle_partitions(contest.sparkSession)))
+    described = contest.withColumn("shards", shards).join(profiles.select("doc_id", "n_shingles", "parity"), "doc_id")
     members = described.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards"))
     pivots = described.where("is_pivot").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     met = members.alias("member").join(pivots.alias("pivot"), ["bucket", "shard"])
