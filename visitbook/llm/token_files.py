@@ -1,6 +1,6 @@
 """Token ids as Arrow stream files of equal-length sequences, which a trainer can map into memory and index.
 
-A folder holds ``*.arrows`` files and a Parquet table ``manifest`` that lists them in order. The ids of all documents
+A folder holds ``*.arrows`` files and a Parquet table ``manifest`` that gives their order. The ids of all documents
 run on from one sequence to the next. A file holds whole documents, and only its last sequence is padded. Each
 sequence is one row:
 
@@ -17,11 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.llm.corpus import binary_array, spans_of_size, texts_of
 from visitbook.llm.tokenizing import DocumentEncoder
+from visitbook.operators.groups import running_total
 from visitbook.sources.folders import Folder
 from visitbook.workspace import materialize
 
@@ -70,8 +71,8 @@ def write_token_files(
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = materialize(ordered.mapInArrow(write, "file string, n_sequences long, n_tokens long"))
-    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    files.withColumn("start", start).write.parquet((folder / MANIFEST).path)
+    summed = running_total(files.withColumn("corpus", F.lit(0)), "corpus", "file", F.col("n_tokens"))
+    summed.selectExpr(*files.columns, "running - n_tokens AS start").write.parquet((folder / MANIFEST).path)
     return spark.read.parquet((folder / MANIFEST).path)
 
 
