@@ -10,6 +10,7 @@ from tests.llm.support import ODD_TEXTS, prose, python_steps, table
 from tests.support import assert_rows
 from visitbook.llm.license_templates import RESERVED, TEMPLATES
 from visitbook.llm.licenses import UNRECOGNISED, scan_licenses
+from visitbook.operators import joins
 
 FILES = "doc_id long, path string, text string"
 
@@ -77,6 +78,13 @@ def test_the_cosine_is_that_of_dense_vectors_and_ties_go_by_name(spark):
     assert (found.license, found.cosine) == ("A", pytest.approx(cosine, abs=1e-6))
 
 
+def test_a_notice_that_most_files_repeat_reaches_them_all(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
+    names = ["BSD-2-Clause" if n % 50 == 0 else "MIT" for n in range(400)]
+    texts = [f"{wording(name, '# ')}\n\n{prose(n, 30)}" for n, name in enumerate(names)]
+    assert_found(spark, [(f"{n}.py", text, names[n], f"{n}.py") for n, text in enumerate(texts)])
+
+
 def test_odd_rows_each_get_a_result(spark):
     notice = (None, None, "Released under the MIT License.")
     files = table(spark, [*[(n, "same/path", text) for n, text in enumerate(ODD_TEXTS)], notice, notice], FILES)

@@ -3,12 +3,12 @@
 Notices are matched to templates by the cosine of sparse TF-IDF vectors. Uses no Python in tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitbook.functions.basics import any_of, constant, holds
+from visitbook.functions.basics import ColumnOrName, any_of, constant, holds
 from visitbook.llm.license_templates import RESERVED, TEMPLATES
 from visitbook.operators.columns import with_computed
 from visitbook.operators.joins import join_lookup, key_counts
@@ -48,7 +48,8 @@ def scan_licenses(
     matches = materialize(_best_matches(_passages(files, cues), templates, min_cosine))
     listed = files.drop("text")
     unrecognised = F.when(F.col("is_license_file"), _match(F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None)))
-    scanned = listed.join(matches, "file", "left").withColumn("own", F.coalesce("own", unrecognised))
+    own = F.coalesce("own", unrecognised).withField("license_path", F.col("file.path"))
+    scanned = listed.join(matches, "file", "left").withColumn("own", own)
 
     declared = materialize(scanned.where("is_license_file").groupBy("folder").agg(F.min("own").alias("inherited")))
     nearest = materialize(_nearest_declarations(listed.select("folder").distinct(), declared))
@@ -59,13 +60,8 @@ def scan_licenses(
 
 
 def _match(evidence: Column, license_name: Column, cosine: Column) -> Column:
-    """A finding in the current ``file``. Better findings sort first."""
-    return F.struct(
-        (-evidence).alias("order"),
-        license_name.alias("license"),
-        cosine.cast("double").alias("cosine"),
-        F.col("file.path").alias("license_path"),
-    )
+    """A finding. Better findings sort first."""
+    return F.struct((-evidence).alias("order"), license_name.alias("license"), cosine.cast("double").alias("cosine"))
 
 
 def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
@@ -78,16 +74,27 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     pieces = [F.split("lowered", gap) for gap in (r"\n[ \t\r]*\n", r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=\.) ")]
     whole = F.array(F.when(F.col("is_license_file"), F.col("lowered")))
     passages = F.array_distinct(F.filter(F.concat(whole, *pieces), has_cue))
-    return lowered.select("file", F.posexplode(passages).alias("passage", "text"))
+    return lowered.select("file", F.explode(passages).alias("text"))
+
 
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``terms``: each distinct ``term`` with its damped frequency ``tf``. ``v2.0`` counts as ``2``.
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """One row per distinct ``term`` of each ``text``, with its damped frequency ``tf``. ``v2.0`` is the term ``2``."""
+    Terms are counted as runs of the sorted words, so nothing is shuffled.
+    """
     plain = F.regexp_replace(F.lower("text"), r"v(?=\d)|(?<=\d)\.0\b|\b(?:19|20)\d\d\b", " ")
-    terms = F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    keys = [name for name in texts.columns if name != "text"]
-    counted = texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
+    words = F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+
+    def end_of_run(word: Column, place: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get("words", place + 1)), place + 1)
+
+    def counted(end: Column, run: Column) -> Column:
+        repeats = end - F.coalesce(F.get("ends", run - 1), F.lit(0))
+        return F.struct(F.get("words", end - 1).alias("term"), (1 + F.log(repeats)).alias("tf"))
+
+    rows = with_computed(texts, "words", F.sort_array(words))
+    rows = with_computed(rows, "ends", F.array_compact(F.transform("words", end_of_run)))
+    return with_computed(rows, "terms", F.transform("ends", counted)).drop("text", "words", "ends")
 
 
 def _idf(holders: Column, licenses: int) -> Column:
@@ -99,35 +106,58 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], l
     """For each ``term``: its number of ``holders`` among the licences, and its ``unit`` weight in each template."""
     listed = constant([{"license": name, "text": text} for name, text in templates], "array<map<string, string>>")
     texts = spark.range(1).select(F.posexplode(listed).alias("template", "entry"))
-    terms = _term_frequencies(texts.select("template", "entry.license", "entry.text").coalesce(1))
+    texts = texts.select("template", "entry.license", "entry.text").coalesce(1)
+    terms = _with_terms(texts).select("template", "license", F.inline("terms"))
     terms = terms.withColumn("holders", F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     weight = F.col("tf") * _idf(F.col("holders"), licenses)
     terms = terms.withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
     return terms.groupBy("term", "holders").agg(F.collect_list(F.struct("template", "license", "unit")).alias("uses"))
 
 
+def _hopeful_vectors(passages: DataFrame, index: DataFrame, licenses: int, min_cosine: float) -> DataFrame:
+    """``file``, ``norm`` and the weights of the terms ``known`` to the index, for the passages that could match."""
+    by_holders = index.groupBy("holders").agg(F.collect_list("term")).collect()
+
+    def weighed(entry: Column) -> Column:
+        holders = F.coalesce(*[F.when(entry.term.isin(terms), count) for count, terms in by_holders], F.lit(None))
+        weight = entry.tf * _idf(holders, licenses)
+        return F.struct(entry.term.alias("term"), weight.alias("weight"))
+
+    def total(entries: ColumnOrName, value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + value(entry))
+
+    vocabulary = [term for _, terms in by_holders for term in terms]
+    known = F.transform(F.filter("terms", lambda entry: entry.term.isin(vocabulary)), weighed)
+    known_square = total("known", lambda entry: entry.weight * entry.weight)
+    other_tfs = total("terms", lambda entry: F.when(entry.term.isin(vocabulary), 0.0).otherwise(entry.tf * entry.tf))
+    norm = F.sqrt(known_square + other_tfs * _idf(F.lit(None), licenses) ** 2)
+    vectors = with_computed(with_computed(_with_terms(passages), "known", known), "norm", norm)
+    # No cosine can exceed the share of a passage's length that lies in terms which some template has.
+    return vectors.where(F.sqrt(known_square) >= min_cosine * F.col("norm")).select("file", "norm", "known")
+
+
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """Each ``file`` with a passage close enough to a template, and the best such finding as ``own``."""
+    """Each ``file`` with a passage close enough to a template, and the best such finding as ``own``.
+
+    A notice is held against the templates once, however many files repeat it.
+    """
     licenses = len({name for name, _ in templates})
     # The index is made from the caller's list of templates, so it does not grow with the files.
-    index = F.broadcast(materialize(_template_index(passages.sparkSession, templates, licenses)))
-    terms = _term_frequencies(passages).join(index.drop("uses"), "term", "left")
-    terms = terms.withColumn("weight", F.col("tf") * _idf(F.col("holders"), licenses))
-    squared, is_known = F.col("weight") ** 2, F.isnotnull("holders")
-    vectors = terms.groupBy("file", "passage").agg(
-        F.sqrt(F.sum(squared)).alias("norm"),
-        F.sqrt(F.sum(F.when(is_known, squared))).alias("known_norm"),
-        F.collect_list(F.when(is_known, F.struct("term", "weight"))).alias("known"),
-    )
-    # No cosine can exceed the share of a passage's length that lies in terms which some template has.
-    hopeful = vectors.where(F.col("known_norm") >= min_cosine * F.col("norm"))
-    products = hopeful.select("file", "passage", "norm", F.inline("known")).join(index, "term")
-    per_template = products.select("*", F.inline("uses")).groupBy("file", "passage", "norm", "template", "license")
+    index = materialize(_template_index(passages.sparkSession, templates, licenses))
+    vectors = _hopeful_vectors(passages, index, licenses, min_cosine)
+    vectors = materialize(vectors.withColumn("notice", F.xxhash64("norm", "known")))
+
+    notices = vectors.groupBy("notice", "norm", "known").count()
+    products = notices.select("notice", "count", "norm", F.inline("known")).join(F.broadcast(index), "term")
+    per_template = products.select("*", F.inline("uses")).groupBy("notice", "count", "norm", "template", "license")
     dots = per_template.agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
     cosine = F.round(F.col("dot") / F.col("norm"), 6)
     evidence = F.when(F.col("license") == RESERVED, 0.0).otherwise(F.round("dot", 6))
-    found = dots.where(cosine >= min_cosine).groupBy("file")
-    return found.agg(F.min(_match(evidence, F.col("license"), cosine)).alias("own"))
+    per_notice = dots.where(cosine >= min_cosine).groupBy("notice", "count")
+    best = materialize(per_notice.agg(F.min(_match(evidence, F.col("license"), cosine)).alias("own")))
+
+    found = join_lookup(vectors.select("file", "notice"), best, ["notice"], "inner", best)
+    return found.groupBy("file").agg(F.min("own").alias("own"))
 
 
 def _nearest_declarations(folders: DataFrame, declared: DataFrame) -> DataFrame:
