@@ -85,10 +85,11 @@ def test_documents_that_only_quote_one_passage_are_not_all_paired(spark, monkeyp
         return propose(contest, *others)
 
     monkeypatch.setattr(near_duplicates, "_candidates", count_and_propose)
+    monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 12)
     quoting = [f"{prose('passage', 100)} {prose(n, 18 + n % 20)}" for n in range(1_200)]
     rows = list(enumerate([*quoting, *[edited(text, n, 1) for n, text in enumerate(quoting[::10])]]))
     assert_rows(near_duplicate_groups(table(spark, rows)), all_pairs_groups(rows))
-    assert max(pivots) < 2 * near_duplicates.PIVOT_GROWTH
+    assert max(pivots) < 40
 
 
 def test_near_copies_always_share_a_rare_passage(spark, no_broadcast):

@@ -5,8 +5,8 @@ in their group, and then leave the bucket. A bucket is done once all that is lef
 large family of near copies costs a few comparisons per member, and yet any two documents that share a bucket
 end up either in one group or proven unlike.
 
-A bucket that outlasts two sweeps is crowded with unlike documents, mostly because they quote one passage. The third
-sweep therefore sorts them by their rare passages instead, which settles all that have enough text of their own.
+A bucket that three sweeps cannot close is crowded with unlike documents, mostly because they quote one passage. If
+there is one, the third sweep goes by rare passages instead, which settles all documents with enough text of their own.
 """
 
 import operator
@@ -30,7 +30,6 @@ PIVOT_GROWTH = 64
 MEMBERS_PER_SHARD = 1_000
 # A document is settled by its rare passages if that takes no more comparisons than this. Others stay in their buckets.
 RARE_PASSAGE_MATES = 256
-_BY_RARE_PASSAGES = None
 
 
 @frees_scratch
@@ -78,16 +77,17 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     texts = materialize(join_sparse(docs, materialize(profiles.select("doc_id")), ["doc_id"], "left_semi"))
     members = profiles.select(F.explode("buckets").alias("bucket"), "doc_id", "mates")
     labels = docs.limit(0).selectExpr("doc_id", "doc_id AS component")
-    for quota in chain([0, PIVOT_GROWTH, _BY_RARE_PASSAGES], (PIVOT_GROWTH**power for power in count(2))):
+    quotas = chain([0], (PIVOT_GROWTH**power for power in count(1)))
+    for sweep in count(1):
         placed = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         buckets = materialize(_open_buckets(placed))
         if buckets.isEmpty():
             break
-        if quota is _BY_RARE_PASSAGES:
+        if sweep == 3 and not buckets.where(F.col("strays") > PIVOT_GROWTH**2).isEmpty():
             contest = materialize(_by_rare_passages(placed, buckets, texts, similarity))
             members = members.join(contest.where("NOT is_pivot"), "doc_id", "left_semi")
         else:
-            contest = materialize(_with_pivots(placed, buckets, quota))
+            contest = materialize(_with_pivots(placed, buckets, next(quotas)))
             members = contest.where("NOT is_pivot").select(members.columns)
         pairs = materialize(_candidates(contest, profiles, similarity))
         if not pairs.isEmpty():
