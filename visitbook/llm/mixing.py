@@ -44,23 +44,28 @@ def draw_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     depends on ids and sizes alone, so reruns agree, and rows that are equal in both are taken or left together.
     Columns other than ``doc_id``, ``source`` and ``text`` are ignored, and an empty table gives no rows.
     """
-    drawn = _with_copies(docs, recipe)
+    sizes = materialize(_sized(docs).drop("row"))
+    drawn = _with_copies(sizes, _plan(sizes, recipe), recipe)
     return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as many times as ``draw_mix`` takes it."""
-    return _with_copies(docs, recipe).selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
+    sized = _sized(docs)
+    drawn = _with_copies(sized, _plan(materialize(sized.drop("row")), recipe), recipe)
+    return drawn.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
 
 
-def _with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    sized = docs.select(
+def _sized(docs: DataFrame) -> DataFrame:
+    return docs.select(
         nulls_last(F.col("source").cast("string")).alias("source"),
         F.col("doc_id").cast("long"),
         word_count().alias("size"),
         F.struct("*").alias("row"),
     )
-    plan = _plan(sized.drop("row"), recipe)
+
+
+def _with_copies(sized: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
     sampled = holds((F.col("size") > 0) & (_pareto_rank(recipe) <= F.col("cutoff")))
     planned = join_lookup(sized, plan, ["source"], counts=plan)
     return planned.withColumn("copies", (F.col("certain") + sampled.cast("int")).cast("int"))
@@ -69,7 +74,6 @@ def _with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
 @frees_scratch
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """For each source: its target, its ``certain`` copies, and the last rank that its sample takes as ``cutoff``."""
-    sized = materialize(sized)
     filled = sized.where("size > 0")
     sources = materialize(_with_scale(_with_targets(sized, recipe), filled, recipe))
 
