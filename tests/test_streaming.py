@@ -60,7 +60,9 @@ def test_late_rows_count_on_their_own_day(run_with_a_stop):
     run_with_a_stop(stream_daily_site_activity, "battery_scores", StoredTable, StoredTable.upsert)
 
 
-def test_each_answer_is_stored_once_on_its_shelf(spark, run_with_a_stop, output):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_each_answer_is_stored_once_on_its_shelf(spark, run_with_a_stop, output, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     run_with_a_stop(stream_item_intake, "battery_items", BatchTable, BatchTable.append)
     answers = stored_answers(Folder(spark, output)).read()
     assert answers.count() == answers.drop("uploaded_at").distinct().count()

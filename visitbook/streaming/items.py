@@ -1,7 +1,7 @@
 """Taking in the battery's single answers: each is stored once, however often and however late it is uploaded.
 
 The stream keeps no state of its own. Each micro-batch is held against the digests of the stored answers, and only of
-those that were given in the same years as its own.
+those that were given in the same years as its own. A Bloom filter of the batch keeps most of them out of the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from visitbook.functions.basics import holds
 from visitbook.functions.dates import read_time
 from visitbook.functions.ids import clean_pin
 from visitbook.functions.text import is_filled
+from visitbook.operators.joins import split_by_listing
 from visitbook.plans.instruments.battery import is_regular_pin
 from visitbook.sources.folders import Folder
 from visitbook.sources.stored_table import BatchTable
@@ -67,7 +68,9 @@ def stream_item_intake(
         with temporary_table(_distinct_answers(rows)) as arrived:
             tally.append(arrived.groupBy(_GROUP).agg(F.sum("count").alias("count")), batch)
             years = arrived.agg(F.collect_set("year")).first()[0]
-            new = arrived.join(answers.read().where(F.col("year").isin(years)), "digest", "left_anti")
+            digests = answers.read().where(F.col("year").isin(years)).select("digest")
+            likely_repeats, _ = split_by_listing(digests, arrived, ["digest"])
+            new = arrived.join(likely_repeats, "digest", "left_anti")
             shelf = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
             answers.append(new.withColumn("shelf", shelf), batch)
 
