@@ -3,11 +3,12 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_carries_columns, edited, in_order, pairs_of, prose, table
 from tests.support import assert_matches_sql, assert_rows
 from visitbook.llm import near_duplicates
-from visitbook.llm.minhash import CirculantMinHash, Similarity
+from visitbook.llm.minhash import CirculantMinHash, Similarity, sketch_documents
 from visitbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from visitbook.llm.queries import near_duplicate_documents
 from visitbook.llm.rare_passages import rare_passage_buckets
@@ -92,6 +93,18 @@ def test_documents_that_only_quote_one_passage_are_not_all_paired(spark, monkeyp
     assert max(pivots) < 40
 
 
+def test_no_link_is_lost_when_all_documents_share_their_only_bucket(spark, monkeypatch):
+    def in_one_bucket(*arguments):
+        return sketch_documents(*arguments).withColumn("buckets", F.expr("array(0L)"))
+
+    monkeypatch.setattr(near_duplicates, "sketch_documents", in_one_bucket)
+    monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 10)
+    quoting = [f"{prose(n % 2, 60)} {prose(10 + n, 5 + n % 40)}" for n in range(200)]
+    family = [edited(prose("family", 120), n, 1 + n % 5) for n in range(60)]
+    rows = [*enumerate([*quoting, *family, *[edited(text, n, 2) for n, text in enumerate(quoting[::3])]]), *ODD_ROWS]
+    assert_rows(near_duplicate_groups(table(spark, rows)), all_pairs_groups(rows))
+
+
 def test_near_copies_always_share_a_rare_passage(spark, no_broadcast):
     texts = [
         *[edited(prose("family", 80), n, n % 4) for n in range(60)],
