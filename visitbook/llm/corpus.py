@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 from visitbook.workspace import materialize
 
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+T = TypeVar("T")
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -24,8 +29,25 @@ def quality_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "labels").select("doc_id", F.col("quality").alias("label"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session has chosen a size itself.
+
+    Both the JVM and the worker keep buffers of several times the largest batch that they have seen.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def then_release_memory(items: Iterable[T]) -> Iterator[T]:
+    """The same items. After the last, freed memory goes back to the system, since a worker outlives its task."""
+    yield from items
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, in the types that the operators rely on."""
+    """Just ``doc_id`` and ``text``, in the types and batch sizes that the operators rely on."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
@@ -46,15 +68,17 @@ def _text_spans(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes of ``text``. No text is cut."""
-    return (batch[span] for batch in batches for span in _text_spans(batch["text"], limit))
+    return then_release_memory(batch[span] for batch in batches for span in _text_spans(batch["text"], limit))
 
 
 def computed_from_text(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column that ``compute`` derives from portions of ``text``, in which null has become empty text."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(data_type)
-    def from_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[span].fill_null("")) for span in _text_spans(texts, PORTION_BYTES)])
+    def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in then_release_memory(batches):
+            yield pa.concat_arrays([compute(texts[span].fill_null("")) for span in _text_spans(texts, PORTION_BYTES)])
 
     return from_text(F.col("text").cast("string"))
 
