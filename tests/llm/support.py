@@ -1,8 +1,10 @@
 """Texts for the tests, all made up."""
 
 import random
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.workspace import materialize
@@ -59,6 +61,17 @@ def in_order(rows) -> list:
     return sorted(rows, key=repr)
 
 
+def pieces_in(sequences: list[Row], capacity: int, pad_id: int = 0) -> list[tuple]:
+    """Id and token ids of every piece of some packed sequences, whose padding is checked on the way."""
+    pieces = []
+    for sequence in sequences:
+        ids = np.frombuffer(sequence.ids, "<u2").tolist()
+        assert sequence.offsets[0] == 0 and ids[sequence.n_tokens :] == [pad_id] * (capacity - sequence.n_tokens)
+        spans = pairwise([*sequence.offsets, sequence.n_tokens])
+        pieces += [(doc_id, ids[start:stop]) for doc_id, (start, stop) in zip(sequence.doc_ids, spans, strict=True)]
+    return pieces
+
+
 def assert_carries_columns(result: DataFrame, docs: DataFrame) -> None:
     assert result.dtypes == docs.dtypes
     assert {tuple(row) for row in result.select(CLASHING).collect()} == {tuple(CLASHING)}

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, assert_carries_columns, edited, prose, table
+from tests.llm.support import ODD_ROWS, assert_carries_columns, edited, pairs_of, pieces_in, prose, table
 from visitbook.workspace import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -27,7 +27,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     results = []
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1] if results else docs, str(tmp_path))))
-    good, cleaned, distinct, mixed, pieces = (result.collect() for result in results)
+    good, cleaned, distinct, mixed, sequences = (result.collect() for result in results)
     for result in results[:-1]:
         assert_carries_columns(result, docs)
 
@@ -39,8 +39,25 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in cleaned)
     assert ids(distinct) == ids(cleaned) - Counter([60, 61])
     assert ids(distinct) != ids(mixed) <= ids(distinct * 2)
-    assert ids(piece for piece in pieces if piece.start == 0) == ids(mixed)
-    assert all(len(piece.ids) == 2 * piece.length and piece.offset + piece.length <= 1024 for piece in pieces)
+    assert Counter(doc_id for doc_id, piece in pieces_in(sequences, 1024) if piece[-1] == 0) == ids(mixed)
+
+
+def test_a_family_of_near_copies_leaves_one_document_and_no_scraps(spark):
+    body = "\n".join(prose(("line", n), 20) for n in range(20))
+    family = [(n, f"{body}\n{prose(n, 6)}") for n in range(8)]
+    short_but_untouched = (8, prose("short", 10))
+    cleaned = materialize(corpus_pipeline.remove_boilerplate(spark, table(spark, [*family, short_but_untouched]), ""))
+    assert pairs_of(cleaned) == [family[0], short_but_untouched]
+
+
+def test_a_whole_run_gives_full_sequences_without_copies_or_short_documents(spark, data):
+    documents = pq.read_table(data / "sf0.001" / "documents.parquet").to_pydict()
+    texts = dict(zip(documents["doc_id"], documents["text"]))
+    sequences = corpus_pipeline.run(spark, str(data / "sf0.001")).collect()
+    packed = {doc_id for doc_id, _ in pieces_in(sequences, 1024)}
+    assert len({texts[doc_id] for doc_id in packed}) == len(packed) > len(texts) / 2
+    assert min(len(texts[doc_id].split()) for doc_id in packed) >= 50
+    assert sum(sequence.n_tokens for sequence in sequences) > 0.97 * 1024 * len(sequences)
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -15,7 +15,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_ROWS, ODD_TEXTS, in_order, prose, table
+from tests.llm.support import ODD_ROWS, ODD_TEXTS, in_order, pieces_in, prose, table
 from tests.support import assert_rows, rows_of
 from visitbook.llm import packing, tokenizing
 from visitbook.llm.packing import assemble_sequences, cut_documents, fullest_filling, pack_pieces, plan_sequences
@@ -145,6 +145,22 @@ def test_sequences_hold_every_token_once_however_the_pieces_are_partitioned(spar
     assert rows_of(pack_pieces(pieces.repartition(5), 64)) == rows_of(placed)
 
 
+def test_shards_hold_every_token_once_however_the_documents_are_partitioned(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_SHARD", 100_000)
+    monkeypatch.setattr(packing, "_SEQUENCES_AT_ONCE", 100)
+    rows = [*ODD_ROWS, *[(n, prose(n % 60, n % 60)) for n in range(300)]]
+    packed = packing.pack_documents(table(spark, rows), packing_encoder(), 64, pad_id=9)
+    sequences, whole = packed.collect(), [(doc_id, plain_ids(BYTES, text, 0)) for doc_id, text in rows]
+    expected = [(doc_id, ids[at : at + 64]) for doc_id, ids in whole for at in range(0, len(ids), 64)]
+    assert in_order(pieces_in(sequences, 64, pad_id=9)) == in_order(expected)
+    assert sum(sequence.n_tokens for sequence in sequences) > 0.99 * 64 * len(sequences)
+
+    sizes = Counter(sequence.shard for sequence in sequences)
+    assert len(sizes) > 2 and {row[:2] for row in sequences} == {(n, at) for n in sizes for at in range(sizes[n])}
+    again = packing.pack_documents(table(spark, rows[::-1]).repartition(5), packing_encoder(), 64, pad_id=9)
+    assert in_order(again.collect()) == in_order(sequences)
+
+
 def test_no_documents_give_no_pieces_and_oversized_pieces_are_refused(spark):
     assert_rows(pack_pieces(cut_documents(table(spark, []), packing_encoder())), [])
     with pytest.raises(CheckFailed, match="1 to 8 tokens"):

@@ -37,13 +37,13 @@ class TemplateRules:
 
 
 def drop_template_lines(
-    docs: DataFrame, rules: TemplateRules = TemplateRules(), count_as: str | None = None, drop_emptied: bool = False
+    docs: DataFrame, rules: TemplateRules = TemplateRules(), count_as: str | None = None, min_words_left: int = 0
 ) -> DataFrame:
     """The same rows without the boilerplate lines of ``text``. ``count_as`` names a column for the number removed.
 
     Lines end at ``\\n``. Blank lines always stay, and all that stays is unchanged, at any length. Null text stays
-    null. A text that loses all its words is left blank, or its row goes if ``drop_emptied`` is set. Repeated rows
-    are all treated alike, and so are rows without an id. Other columns are untouched, and an empty table stays empty.
+    null. A row goes if it loses lines and has fewer than ``min_words_left`` words after that. Repeated rows are all
+    treated alike, and so are rows without an id. Other columns are untouched, and an empty table stays empty.
     """
     rows = docs.select(*_row_key(), F.struct("*").alias("row"))
     marked = join_sparse(rows, _lines_to_drop(docs, rules), _ROW_KEY)
@@ -52,8 +52,8 @@ def drop_template_lines(
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     cleaned = with_computed(marked, "rest", F.when(is_changed, rest).otherwise(F.col("row.text")))
-    if drop_emptied:
-        cleaned = cleaned.where(~is_changed | F.col("rest").rlike(r"\S"))
+    if min_words_left:
+        cleaned = cleaned.where(~is_changed | F.col("rest").rlike(rf"\A(?:\s*+\S++){{{min_words_left}}}"))
     row = F.col("row").withField("text", F.col("rest"))
     if count_as:
         row = row.withField(count_as, F.when(is_changed, F.size("dropped")).otherwise(0).cast("long"))

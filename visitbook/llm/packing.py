@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import constant
-from visitbook.llm.corpus import binary_array, texts_of
+from visitbook.llm.corpus import binary_array, texts_of, then_release_memory
 from visitbook.llm.tokenizing import DocumentEncoder
 from visitbook.operators.checks import CheckFailed, collect_bounded
 from visitbook.workspace import materialize, shuffle_partitions
 
 CAPACITY = 1024
 PIECES_PER_SLICE = 256
+TEXT_BYTES_PER_SHARD = 16 << 20
+_BYTES_PER_ROW = 64
+_SEQUENCES_AT_ONCE = 1024
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -84,7 +87,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(
     placed: DataFrame, capacity: int = CAPACITY, id_type: DTypeLike = "<u4", pad_id: int = 0
 ) -> DataFrame:
-    """One row per ``sequence_id``: its ``doc_ids``, their ``offsets``, its ``n_tokens`` and its padded ``ids``."""
+    """One row per ``sequence_id``: its ``doc_ids``, their ``offsets``, its ``n_tokens`` and its padded ``ids``.
+
+    ``placed`` is the result of ``pack_pieces``. A null or repeated id is listed as it is, other columns are ignored,
+    and no pieces give no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     padding = np.array(pad_id, id_type).tobytes()
@@ -98,6 +105,62 @@ def assemble_sequences(
     )
 
 
+def pack_documents(
+    docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACITY, pad_id: int = 0
+) -> DataFrame:
+    """Sequences that are ready for training, for which the token ids are shuffled just once.
+
+    Pieces are dealt by hash over shards of about ``TEXT_BYTES_PER_SHARD`` of text, and each shard is planned and
+    filled on its own. So every shard is a random sample of the corpus. Returns the ``shard``, the sequence's
+    ``position`` in it, its ``doc_ids``, their ``offsets``, its ``n_tokens`` and its ``ids``, padded to the capacity,
+    as bytes in the encoder's narrowest type. Odd rows are treated as by ``cut_documents``, and ties in the hash go by
+    id, start and content, so the result does not depend on partitioning.
+    """
+    id_type = encoder.narrowest_type
+    text_bytes = texts_of(docs).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0]
+    shards = (text_bytes or 0) // TEXT_BYTES_PER_SHARD + 1
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.Table.from_batches(list(batches))
+        pieces = pieces.sort_by([(name, "ascending") for name in ("length", "turn", "doc_id", "start", "ids")])
+        yield from then_release_memory(_filled_sequences(pieces, capacity, id_type, pad_id))
+
+    pieces = cut_documents(docs, encoder, capacity, id_type).withColumn("turn", F.xxhash64("doc_id", "start", "ids"))
+    dealt = pieces.select(F.pmod("turn", F.lit(shards)).alias("shard"), "turn", "doc_id", "start", "length", "ids")
+    schema = "shard long, position long, doc_ids array<long>, offsets array<long>, n_tokens long, ids binary"
+    return dealt.groupBy("shard").applyInArrow(fill, schema)
+
+
+def _filled_sequences(pieces: pa.Table, capacity: int, id_type: np.dtype, pad_id: int) -> Iterator[pa.RecordBatch]:
+    """The sequences of one shard, whose pieces are sorted by length. They come in random order, not the plan's."""
+    lengths, shard = pieces["length"].to_numpy(), pieces["shard"][0].as_py()
+    sequences, offsets = np.empty((2, len(lengths)), np.int64)
+    for length, first_rank, end_rank, per_sequence, sequence, offset in _slots(Counter(lengths.tolist()), capacity):
+        places = np.searchsorted(lengths, length) + np.arange(first_rank, end_rank)
+        later, beside = np.divmod(np.arange(len(places)), per_sequence)
+        sequences[places], offsets[places] = sequence + later, offset + beside * length
+
+    positions = np.random.default_rng(shard).permutation(sequences.max() + 1)[sequences]
+    order, edges = np.lexsort([offsets, positions]), np.append(0, np.cumsum(np.bincount(positions)))
+    for first in range(0, len(edges) - 1, _SEQUENCES_AT_ONCE):
+        bounds = edges[first : first + _SEQUENCES_AT_ONCE + 1]
+        members, bounds = order[bounds[0] : bounds[-1]], bounds - bounds[0]
+        n_tokens = np.add.reduceat(lengths[members], bounds[:-1])
+        ids = np.full((len(n_tokens), capacity), pad_id, id_type)
+        content = pieces["ids"].take(members).combine_chunks().buffers()[2]
+        ids[np.arange(capacity) < n_tokens[:, None]] = np.frombuffer(content, id_type, n_tokens.sum())
+        yield pa.record_batch(
+            {
+                "shard": np.full(len(ids), shard),
+                "position": first + np.arange(len(ids)),
+                "doc_ids": pa.ListArray.from_arrays(bounds, pieces["doc_id"].take(members).combine_chunks()),
+                "offsets": pa.ListArray.from_arrays(bounds, offsets[members]),
+                "n_tokens": n_tokens,
+                "ids": binary_array(ids.ravel(), np.arange(len(ids) + 1) * capacity),
+            }
+        )
+
+
 def fullest_filling(counts: Mapping[int, int], room: int) -> Counter:
     """How many pieces of each length come closest to ``room`` without exceeding it, preferring long pieces.
 
