@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. Null,
-empty and very long texts, repeated rows and empty tables get the results that the stage's operator describes. The
-first four stages return the columns that they are given.
+empty and very long texts, repeated rows and empty tables get the results that the stage's operator describes. Where
+documents tie, the smallest id wins. The first four stages return the columns that they are given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from visitbook.llm.corpus import quality_labels, read_table
 from visitbook.llm.line_templates import TemplateRules, drop_template_lines
 from visitbook.llm.mixing import mix_documents
 from visitbook.llm.near_duplicates import drop_near_duplicates
-from visitbook.llm.packing import cut_documents, pack_pieces
-from visitbook.llm.quality_rules import fit_quality_rules
+from visitbook.llm.packing import pack_documents
+from visitbook.llm.quality_rules import QualityRules, fit_quality_rules
 from visitbook.llm.queries import MIX, packing_encoder
 from visitbook.workspace import frees_scratch, materialize
 
@@ -24,11 +24,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines from all but the first document that has them, and documents that had nothing else.
+    """Remove recurring lines from all but the first document that has them, and documents that this leaves too short.
 
-    Sparing the first leaves one whole member of a large family of near copies. ``n_chars`` is brought up to date.
+    Sparing the first leaves one whole member of a large family of near copies. Of the others only scraps remain,
+    which the quality rules' limit on words then removes. ``n_chars`` is brought up to date.
     """
-    cleaned = drop_template_lines(docs, TemplateRules(keep_first=True), drop_emptied=True)
+    cleaned = drop_template_lines(docs, TemplateRules(keep_first=True), min_words_left=QualityRules.min_words)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -43,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its place in a sequence, and its ``ids`` as little-endian 16-bit integers."""
-    return pack_pieces(cut_documents(docs, packing_encoder(), id_type="<u2"))
+    """Shuffled sequences of 1,024 little-endian 16-bit ``ids``, each with its ``doc_ids`` and their ``offsets``."""
+    return pack_documents(docs, packing_encoder())
 
 
 STAGES = [
