@@ -5,7 +5,9 @@ import pytest
 
 from tests.llm.support import table
 from tests.support import assert_matches_sql, assert_rows
-from visitbook.llm.top_k import quantized, top_k_search
+from visitbook.llm import blocks, top_k
+from visitbook.llm.top_k import top_k_search
+from visitbook.llm.vectors import quantized
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
 
 VECTORS = "vec_id long, vector array<long>"
@@ -30,7 +32,7 @@ def test_hits_equal_brute_force_with_ties_negative_scores_and_huge_ones(spark, l
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    broken = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [3e38, 1.0], [1e8, 1.0]]
+    broken = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(1, [1.0, -0.001]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, [-1.0, 0.0]), (None, [1.0])]
     rows += enumerate(broken, 4)
     vectors = table(spark, rows, "vec_id long, embedding array<float>").withColumn("vector", quantized("embedding"))
@@ -40,6 +42,35 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_rows(top_k_search(vectors.limit(0), vectors, 5), [])
 
 
+def test_vectors_of_any_size_are_scored_exactly(spark):
+    def quantized_table(rows):
+        return table(spark, rows, "vec_id long, embedding array<float>").withColumn("vector", quantized("embedding"))
+
+    huge = 2.0**127
+    rows = [(1, [1e7, 0.0, 0.0]), (2, [0.5, huge, -huge]), (3, [-huge, 0.0, 0.0]), (4, [0.25, 0.0, 0.0])]
+    query, vectors = quantized_table([(0, [1.0, 1.0, 1.0])]), quantized_table(rows)
+    assert_rows(top_k_search(query, vectors, 3), [(0, 1, 1, 655_360_000_000), (0, 2, 2, 32_768), (0, 3, 4, 16_384)])
+    with pytest.raises(Exception, match="query 0 and vector 3 does not fit"):
+        top_k_search(query, vectors, 4).collect()
+
+
+def test_each_product_is_computed_once_however_many_blocks_the_queries_need(spark, monkeypatch):
+    products, compute = spark.sparkContext.accumulator(0), top_k._Lists.partial_scores
+
+    def count_and_compute(lists, queries):
+        products.add(len(lists.ids) * len(queries))
+        return compute(lists, queries)
+
+    monkeypatch.setattr(top_k._Lists, "partial_scores", count_and_compute)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 8_000)
+    chance = random.Random(0)
+    rows = [(n, [chance.randint(-50, 50) for _ in range(8)]) for n in range(400)]
+    queries, vectors = rows[::10], rows + rows[:200]
+    found = top_k_search(table(spark, queries, VECTORS), table(spark, vectors, VECTORS), 5, block_size=100)
+    assert_rows(found, brute_force(queries, rows, 5))
+    assert products.value == len(queries) * len(vectors)
+
+
 def test_the_query_matches_its_sql_when_run_from_the_command_line(spark, data, output, monkeypatch):
     folder = str(data / "sf0.1")
     monkeypatch.setattr("sys.argv", ["llm", "nearest_vectors", "--input-dir", folder, "--result", str(output)])

@@ -3,42 +3,38 @@
 The method follows Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks" (2004). The dimensions
 are dealt over a few *lists*, so a score is the sum of one partial score per list.
 
-1. Every list names its best entries. The k-th best of their scores is a cutoff that the true answers must reach.
+1. The lists name their best entries. The k-th best of their scores is a cutoff that the true answers must reach.
 2. A vector that reaches the cutoff has its equal share of it in at least one list, so every list reports just the
    entries that have that share.
-3. Only for those are the missing partial scores looked up, which gives their exact scores.
+3. Only for those are the partial scores put together, which gives their exact scores.
 
-The work is cut into tiles of one block of queries and one block of vectors, so neither side has to fit in memory.
-All lists of a vector lie in its tile, so phase 3 needs no further shuffle.
+Any k scores give a safe cutoff, so the heads of the lists are gathered from an early share of the vectors only. The
+cutoff is then broadcast, and the other vectors go straight to phase 2. So no partial score is computed twice. The
+vectors stay in their partitions, and the queries come to them in blocks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitbook.workspace import materialize
+from visitbook.llm.vectors import answer_in_blocks, as_matrix, best_hits, regrouped, searchable, widest
+from visitbook.workspace import frees_scratch, materialize
 
 LISTS = 2
 VECTORS_PER_BLOCK = 8_192
+# One vector in so many is early.
+EARLY_SPACING = 8
 _QUERIES_AT_ONCE = 128
-_HITS = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()}
-
-# Given partial scores by list, query and vector, and the queries' rows, marks the query and vector pairs to score.
-_Phase = Callable[[np.ndarray, pa.Table], np.ndarray]
-
-
-def quantized(embedding: str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component as a long; null for one that is null, not finite or too large for that."""
-
-    def level(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < float(1 << 62), F.floor(scaled))
-
-    return F.transform(embedding, level)
+# Two vectors below this length have a score that doubles hold exactly.
+_ORDINARY_LENGTH = 1 << 26
+# A score that does not lie between these is replaced by the nearer one, and is an error if it is returned.
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 def top_k_search(
@@ -46,83 +42,120 @@ def top_k_search(
 ) -> DataFrame:
     """The ``k`` best vectors of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer ``vector``. A query never finds the row with its own id, ties go to
-    the smaller id, and a query with fewer than ``k`` candidates gets them all. A shorter vector counts as padded
-    with zeros. Rows take no part if the id, the vector or a component is null, or if the squared length exceeds
-    ``2 ** 62``, beyond which a score might not fit in a long. Of rows that repeat an id, the greatest vector counts.
-    Other columns are ignored, and if either table is empty there are no hits.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers of any size. Scores are exact, and the search fails
+    only if one that it must return does not fit in a long. A query never finds a row with its own id, ties go to the
+    smaller id, and a query with fewer than ``k`` candidates gets them all. A shorter vector counts as padded with
+    zeros. Rows take no part if the id or the vector is null, or if a component is null or not finite. A repeated id is
+    found once, with its best score. Other columns are ignored, and if either table is empty there are no hits.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
-    query_blocks, vector_blocks = (side.count() // block_size + 1 for side in (queries, vectors))
-
-    def best_hits(asking: DataFrame, phase: _Phase) -> DataFrame:
-        def search(tile_queries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_tile_hits(tile_queries, tile_vectors, phase, lists, k), pa.schema(_HITS))
-
-        left = _in_tiles(asking, "query_block", query_blocks, "vector_block", vector_blocks)
-        right = _in_tiles(vectors, "vector_block", vector_blocks, "query_block", query_blocks)
-        tiles = left.groupBy("query_block", "vector_block").cogroup(right.groupBy("query_block", "vector_block"))
-        hits = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    def heads_of_lists(partial_scores: np.ndarray, _: pa.Table) -> np.ndarray:
-        # One entry more than k, since a query's own row may be among them.
-        head = min(k + 1, partial_scores.shape[2])
-        named = np.zeros(partial_scores.shape[1:], bool)
-        for scores in partial_scores:
-            np.put_along_axis(named, np.argpartition(scores, -head)[:, -head:], True, axis=1)
-        return named
-
-    def above_threshold(partial_scores: np.ndarray, asking: pa.Table) -> np.ndarray:
-        threshold = -(-asking["cutoff"].to_numpy() // lists)
-        return (partial_scores >= threshold[:, None]).any(axis=0)
-
-    unbounded = queries.withColumn("cutoff", F.lit(1 - (1 << 63)))
-    kth_best = best_hits(unbounded, heads_of_lists).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
-    bounded = unbounded.join(kth_best, "vec_id", "left").withColumn("cutoff", F.coalesce("score", "cutoff"))
-    return best_hits(materialize(bounded.drop("score")), above_threshold)
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.where(F.isnotnull("vec_id") & (squared_length <= float(1 << 62)))
-    return materialize(rows.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-
-
-def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in its own block, once for every block of the other side."""
-    blocked = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int"))
-    return blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-
-
-def _tile_hits(queries: pa.Table, vectors: pa.Table, phase: _Phase, lists: int, k: int) -> Iterator[pa.RecordBatch]:
-    """For each query of a tile, the ``k`` best of the entries that the phase marks and that reach its cutoff."""
-    if not len(queries) or not len(vectors):
-        return
-    asked, stored = _matrices(queries, vectors)
-    vec_ids = vectors["vec_id"].to_numpy()
-    parts = [np.ascontiguousarray(stored[:, part::lists].T) for part in range(lists)]
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        span = slice(start, start + _QUERIES_AT_ONCE)
-        partial_scores = np.stack([asked[span, part::lists].copy() @ parts[part] for part in range(lists)])
-        rows, columns = np.nonzero(phase(partial_scores, queries[span]))
-        scores = partial_scores[:, rows, columns].sum(axis=0).astype(np.int64)
-        hits = np.stack([queries[span]["vec_id"].to_numpy()[rows], vec_ids[columns], scores])
-        hits = hits[:, (hits[0] != hits[1]) & (scores >= queries[span]["cutoff"].to_numpy()[rows])]
-        hits = hits[:, np.lexsort([hits[1], -hits[2], hits[0]])]
-        places = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
-        yield pa.record_batch(dict(zip(_HITS, hits[:, places < k])))
-
-
-def _matrices(*sides: pa.Table) -> list[np.ndarray]:
-    """The vectors of both sides at one width: as doubles if those hold every score exactly, or else as longs."""
-    lengths = [pc.list_value_length(side["vector"]).to_numpy() for side in sides]
-    width = max(map(np.max, lengths))
-    matrices = [np.zeros((len(side), width), np.int64) for side in sides]
-    for matrix, side, side_lengths in zip(matrices, sides, lengths):
-        matrix[np.arange(width) < side_lengths[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
-    doubles = [matrix.astype(np.float64) for matrix in matrices]
-    largest_score = np.prod([np.linalg.norm(matrix, axis=1).max() for matrix in doubles])
-    return doubles if largest_score < 1 << 52 else matrices
+    context, vectors = vectors.sparkSession.sparkContext, searchable(vectors)
+    is_early = F.pmod(F.xxhash64("vec_id"), F.lit(EARLY_SPACING)) == 0
+
+    def hits_among(rows: DataFrame, block: Broadcast[pa.Table], cutoffs: Broadcast[pa.Table] | None) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            groups = list(_query_groups(block.value, cutoffs and cutoffs.value, k))
+            for tile in regrouped(batches, block_size):
+                stored = as_matrix(tile["vector"], widest(tile["vector"]))
+                parts = [_Lists(tile["vec_id"].to_numpy()[own], stored[own], lists) for own in _by_length(stored)]
+                for part, group in product(parts, groups):
+                    group.search(part)
+            return (group.hits() for group in groups)
+
+        return rows.mapInArrow(search, "query_id long, vec_id long, score long")
+
+    @frees_scratch
+    def answer(block: Broadcast[pa.Table]) -> DataFrame:
+        early = materialize(best_hits(hits_among(vectors.where(is_early), block, None), k, highest=True))
+        # At most one row per query of the block.
+        cutoffs = context.broadcast(early.where(F.col("rank") == k).select("query_id", "score").toArrow())
+        late = hits_among(vectors.where(~is_early), block, cutoffs)
+        return best_hits(late.unionByName(early.drop("rank")), k, highest=True)
+
+    too_large = F.format_string("The score of query %d and vector %d does not fit in a long", "query_id", "vec_id")
+    checked = F.when(F.col("score").isin(_LOWEST, _HIGHEST), F.raise_error(too_large)).otherwise(F.col("score"))
+    return answer_in_blocks(queries, k, answer).withColumn("score", checked)
+
+
+class _Lists:
+    """Some stored vectors with their dimensions dealt over the lists."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, lists: int):
+        self.ids, self._longest = ids, _lengths(vectors).max()
+        self._parts = [np.ascontiguousarray(vectors[:, part::lists].T) for part in range(lists)]
+
+    def partial_scores(self, queries: np.ndarray) -> np.ndarray:
+        """By list, query and vector, in the fastest type that is exact for them."""
+        largest_score, scores = max(self._longest, 1) * max(_lengths(queries).max(), 1), []
+        for number, stored in enumerate(self._parts):
+            asked = queries[:, number :: len(self._parts)][:, : len(stored)]
+            scores.append(_exact(asked, largest_score) @ _exact(stored[: asked.shape[1]], largest_score))
+        return np.stack(scores)
+
+
+class _QueryGroup:
+    """A few queries with their best hits so far in one task. Those raise the cutoffs as they come in."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray, k: int):
+        self._ids, self._vectors, self._cutoffs, self._k = ids, vectors, cutoffs, k
+        self._best = np.empty((3, 0), np.int64)
+
+    def search(self, lists: _Lists) -> None:
+        partial_scores = lists.partial_scores(self._vectors)
+        if (self._cutoffs == _LOWEST).any():
+            # One entry more than k, since a query's own row may be among them.
+            self._resolve(_heads(partial_scores, self._k + 1), partial_scores, lists.ids)
+        thresholds = self._cutoffs[:, None] // len(partial_scores)
+        sufficient = (partial_scores >= thresholds).any(axis=0)
+        sufficient[self._cutoffs == _LOWEST] = True
+        self._resolve(sufficient, partial_scores, lists.ids)
+
+    def hits(self) -> pa.RecordBatch:
+        queries, vec_ids, scores = self._best
+        return pa.record_batch({"query_id": self._ids[queries], "vec_id": vec_ids, "score": scores})
+
+    def _resolve(self, marked: np.ndarray, partial_scores: np.ndarray, vec_ids: np.ndarray) -> None:
+        queries, columns = np.nonzero(marked)
+        scores = np.clip(partial_scores[:, queries, columns].sum(axis=0), _LOWEST, _HIGHEST).astype(np.int64)
+        counts = (vec_ids[columns] != self._ids[queries]) & (scores >= self._cutoffs[queries])
+        hits = np.hstack([self._best, np.stack([queries, vec_ids[columns], scores])[:, counts]])
+        hits = hits[:, np.lexsort([~hits[2], hits[1], hits[0]])]
+        hits = hits[:, np.diff(hits[:2], prepend=-1).any(axis=0)]
+        hits = hits[:, np.lexsort([~hits[2], hits[0]])]
+        ranks = np.arange(1, hits.shape[1] + 1) - np.searchsorted(hits[0], hits[0])
+        self._best = hits[:, ranks <= self._k]
+        self._cutoffs[hits[0, ranks == self._k]] = hits[2, ranks == self._k]
+
+
+def _query_groups(queries: pa.Table, cutoffs: pa.Table | None, k: int) -> Iterator[_QueryGroup]:
+    ids, vectors = queries["vec_id"].to_numpy(), as_matrix(queries["vector"], widest(queries["vector"]))
+    known = np.full(len(ids), _LOWEST)
+    if cutoffs:
+        known[pc.index_in(cutoffs["query_id"], queries["vec_id"]).to_numpy()] = cutoffs["score"].to_numpy()
+    for alike in _by_length(vectors):
+        for rows in np.split(alike, range(_QUERIES_AT_ONCE, len(alike), _QUERIES_AT_ONCE)):
+            yield _QueryGroup(ids[rows], vectors[rows], known[rows], k)
+
+
+def _heads(partial_scores: np.ndarray, entries: int) -> np.ndarray:
+    """Marks for each query the vectors that are among the best ``entries`` of some list."""
+    entries, named = min(entries, partial_scores.shape[2]), np.zeros(partial_scores.shape[1:], bool)
+    for scores in partial_scores:
+        np.put_along_axis(named, np.argpartition(scores, -entries)[:, -entries:], True, axis=1)
+    return named
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors, axis=1)
+
+
+def _by_length(vectors: np.ndarray) -> list[np.ndarray]:
+    """The rows of ordinary and of very long vectors apart, so that wide integers slow down only the latter."""
+    is_ordinary = _lengths(vectors) < _ORDINARY_LENGTH
+    return [np.flatnonzero(kind) for kind in (is_ordinary, ~is_ordinary) if kind.any()]
+
+
+def _exact(matrix: np.ndarray, largest_score: float) -> np.ndarray:
+    """The matrix as doubles, longs or Python's integers, whichever is the first to hold such scores."""
+    if largest_score < 1 << 62:
+        return np.ascontiguousarray(matrix, np.float64 if largest_score <= 1 << 52 else np.int64)
+    return np.frompyfunc(int, 1, 1)(matrix)
