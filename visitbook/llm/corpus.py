@@ -66,9 +66,11 @@ def _text_spans(texts: pa.Array, limit: int) -> Iterator[slice]:
     return spans_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``limit`` bytes of ``text``. No text is cut."""
-    return then_release_memory(batch[span] for batch in batches for span in _text_spans(batch["text"], limit))
+def portions(
+    batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES, sized_by: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``limit`` bytes in the column ``sized_by``. No value is cut."""
+    return then_release_memory(batch[span] for batch in batches for span in _text_spans(batch[sized_by], limit))
 
 
 def computed_from_text(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:

@@ -2,10 +2,12 @@
 tables of a folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitbook.functions.basics import holds
+from visitbook.functions.basics import constant, holds
+from visitbook.llm.alignment import align_tokenizers
+from visitbook.llm.collision_counting import nearest_neighbours
 from visitbook.llm.corpus import quality_labels, read_table, texts_of
 from visitbook.llm.line_templates import drop_template_lines
 from visitbook.llm.mixing import Recipe, draw_mix
@@ -16,14 +18,23 @@ from visitbook.llm.quality_classifier import train_classifier
 from visitbook.llm.quality_rules import fit_quality_rules
 from visitbook.llm.token_files import read_token_files, write_token_files
 from visitbook.llm.tokenizing import DocumentEncoder, tokenizer_file
-from visitbook.llm.top_k import quantized, top_k_search
-from visitbook.workspace import output_folder
+from visitbook.llm.top_k import top_k_search
+from visitbook.llm.vectors import finite_vectors, quantized
+from visitbook.llm.whitening import fit_whitening, scaled_square_distance
+from visitbook.workspace import output_folder, temporary_table
 
 MIX = Recipe(weights=(5, 2, 1), total_share=1.5, max_copies=2)
 FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 QUERY_SPACING = 50
 NEAREST = 5
+NEIGHBOUR_QUERY_SPACING = 100
+NEIGHBOURS = 10
+WHITENED_COMPONENTS = 16
+# For whitening, a component x becomes the long floor(LEVELS_PER_UNIT * x) + ZERO_LEVEL.
+LEVELS_PER_UNIT = 64
+ZERO_LEVEL = 1_000_000
+_FARTHEST_LEVEL = float(1 << 62)
 
 
 def packing_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
@@ -31,6 +42,10 @@ def packing_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
     return DocumentEncoder(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
 
 
+def _embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    return finite_vectors(read_table(spark, input_dir, "embeddings").selectExpr("vec_id", "embedding AS vector"))
+
+
 def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, input_dir, "documents"))
@@ -73,7 +88,7 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
-    vectors = read_table(spark, input_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
+    vectors = _embeddings(spark, input_dir).withColumn("vector", quantized("vector"))
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEAREST)
 
 
@@ -87,3 +102,47 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_table(spark, input_dir, "documents")
     verdicts = fit_quality_rules(docs, quality_labels(spark, input_dir)).assess(docs)
     return verdicts.drop("n_lines", "n_upper_words", "n_letter_words")
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each quantized embedding's 16 whitened principal components, fitted on the ``n`` distinct vectors.
+
+    A row per embedding and ``component``, with the embedding's ``deviation`` from the mean (``n`` squared times its
+    squared distance), the component's ``explained`` share of the variance and the fit's ``identity_error``. A level
+    beyond 2 ** 62 counts as that, so that it fits in a long.
+    """
+
+    def as_long(level: Column) -> Column:
+        return F.greatest(F.least(level, F.lit(_FARTHEST_LEVEL)), F.lit(-_FARTHEST_LEVEL)).cast("long") + ZERO_LEVEL
+
+    levels = F.transform(quantized("vector", LEVELS_PER_UNIT), as_long)
+    vectors = _embeddings(spark, input_dir).withColumn("vector", levels)
+    with temporary_table(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))) as distinct:
+        whitening = fit_whitening(distinct, WHITENED_COMPONENTS)
+        deviation, error = scaled_square_distance(distinct, whitening.count), whitening.identity_error(distinct)
+    whitened = whitening.transform(vectors).withColumn("deviation", deviation)
+    components = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return components.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        constant(whitening.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def approximate_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest others found by collision counting. Zero vectors stay out."""
+    vectors = _embeddings(spark, input_dir).where(F.exists("vector", lambda component: component != 0))
+    return nearest_neighbours(vectors.where(F.col("vec_id") % NEIGHBOUR_QUERY_SPACING == 0), vectors, NEIGHBOURS)
+
+
+def tokenizer_alignment(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece ones, with a digest of its groups."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    alignment = align_tokenizers(read_table(spark, input_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digests = alignment.groups().select("text_key", digest.alias("groups_sha256"))
+    return alignment.per_document(alignment.measures().join(digests, "text_key"))

@@ -3,9 +3,12 @@
 import json
 import os
 import string
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,10 @@ _WORD_SPLIT = {
 
 # A portion of documents: their ``doc_id``, all their token ids end to end, and how many each has.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
+# Gives the ids of some fragments end to end, and the edges between which each one's lie.
+EncodeFragments = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+
+T = TypeVar("T")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,93 +51,85 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-class DocumentEncoder:
-    """Turns each text into the ids that the tokenizer gives it without special tokens, followed by ``end_id``.
+def narrowest_type(largest_id: int) -> np.dtype:
+    """Little-endian unsigned integers of 16 bits if those hold the id, or else of 32."""
+    return np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
 
-    A null text counts as empty. Where the tokenizer is known never to merge across a word's edges, texts are cut
-    there and each distinct fragment is encoded only once. Any other tokenizer gets the texts whole. The encoder
-    holds the tokenizer's definition, so executors do not need the file.
-    """
 
-    def __init__(self, tokenizer_path: str, end_id: int):
-        self._definition = Path(tokenizer_path).read_text("utf-8")
-        definition = json.loads(self._definition)
-        self._splits_at_words = _splits_at_words(definition)
-        self.end_id = end_id
-        self.narrowest_type = np.dtype("<u2" if max(end_id, _largest_id(definition)) < 1 << 16 else "<u4")
+def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """``build`` for use in tasks, such that consecutive tasks of one Python worker share its result.
 
-    def on_executors(self, spark: SparkSession) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
-        """``encode`` for use in tasks. A Python worker holds on to a broadcast value, so its tasks share a cache."""
-        memory = spark.sparkContext.broadcast({})
-        return lambda batches: self.encode(batches, memory.value)
-
-    def encode(self, batches: Iterator[pa.RecordBatch], memory: dict) -> Iterator[Encoded]:
-        """Encode batches of ``doc_id`` and ``text``. What is kept in ``memory`` only saves later calls time."""
-        if not memory:
-            # Spark gives each task one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = Tokenizer.from_str(self._definition)
-            memory["cache"] = _FragmentCache(tokenizer, self.narrowest_type, self._splits_at_words)
-        for batch in portions(batches, ENCODED_BYTES_AT_ONCE):
-            fragments, bounds = self._cut(batch["text"].fill_null(""))
-            ids, edges = memory["cache"].ids_of(fragments)
-            yield batch["doc_id"], np.insert(ids, edges[bounds[1:]], self.end_id), np.diff(edges[bounds]) + 1
+    The result hangs on a broadcast value, which a worker lets go when it gets a task that does not use it.
+    """
+    memory = spark.sparkContext.broadcast([])
 
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The fragments of all texts. Those of text ``i`` lie between ``bounds[i]`` and ``bounds[i + 1]``."""
-        texts = pa.concat_arrays([texts]).cast(pa.large_string())
-        if not self._splits_at_words:
-            return texts, np.arange(len(texts) + 1)
-        _, offsets, content = texts.buffers()
-        text_edges = np.frombuffer(offsets, np.int64, len(texts) + 1)
-        starts = np.append(_fragment_starts(np.frombuffer(content, np.uint8, text_edges[-1])), True)
-        starts[text_edges] = True
-        edges = np.flatnonzero(starts)
-        fragments = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), content])
-        return fragments, np.searchsorted(edges, text_edges)
+    def built() -> T:
+        if not memory.value:
+            memory.value.append(build())
+        return memory.value[0]
+
+    return built
 
 
-class _FragmentCache:
-    """The fragments met so far, with their ids end to end."""
+class FragmentEncoder(ABC):
+    """Encodes texts by cutting them where the tokenizer cannot merge, and remembers the ids of the fragments."""
 
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, splits_at_words: bool):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._id_type = tokenizer, id_type
-        self._word_marks = _word_marks(tokenizer) if splits_at_words else None
+    def __init__(self, id_type: np.dtype):
+        self.id_type = id_type
         self._forget()
 
-    def ids_of(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the fragments end to end. Those of fragment ``i`` lie between edges ``i`` and ``i + 1``."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end. Those of text ``i`` lie between ``bounds[i]`` and ``bounds[i + 1]``."""
         if self._known.nbytes + self._ids.nbytes + self._edges.nbytes > CACHE_BYTES:
             self._forget()
+        fragments, bounds = self._cut(texts)
         distinct = fragments.dictionary_encode()
         places, codes = self._places(distinct.dictionary), distinct.indices.to_numpy()
         starts, sizes = self._edges[places][codes], (self._edges[places + 1] - self._edges[places])[codes]
         edges = np.append(0, np.cumsum(sizes))
         sources = np.repeat(starts - edges[:-1], sizes)
         sources += np.arange(edges[-1])
-        return self._ids[sources], edges
+        return self._ids[sources], edges[bounds]
+
+    @abstractmethod
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+
+    @abstractmethod
+    def _starts(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+        """Marks the bytes before which texts that lie end to end may be cut."""
+
+    @abstractmethod
+    def _ways(self, fragments: pa.Array) -> list[tuple[np.ndarray, EncodeFragments]]:
+        """The ways to encode fragments, each with a mark on those that take it."""
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        texts = pa.concat_arrays([texts]).cast(pa.large_string())
+        _, offsets, content = texts.buffers()
+        text_edges = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        starts = np.append(self._starts(np.frombuffer(content, np.uint8, text_edges[-1]), np.unique(text_edges)), True)
+        starts[text_edges] = True
+        edges = np.flatnonzero(starts)
+        fragments = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), content])
+        return fragments, np.searchsorted(edges, text_edges)
 
     def _forget(self) -> None:
         self._known = pa.chunked_array([], pa.large_string())
-        self._ids, self._edges = np.empty(0, self._id_type), np.zeros(1, np.int64)
+        self._ids, self._edges = np.empty(0, self.id_type), np.zeros(1, np.int64)
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where each fragment is in the cache, once the new ones have been added."""
         hits = pc.index_in(self._known, distinct).combine_chunks()
         places = np.full(len(distinct), -1)
         places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
-        is_word = pc.and_(pc.starts_with(distinct, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(distinct, 1)))
-        is_word = is_word.to_numpy(zero_copy_only=False) & (self._word_marks is not None)
-        for is_kind, encode in ((is_word, self._encode_as_one_text), (~is_word, self._encode_apart)):
+        for is_kind, encode in self._ways(distinct):
             new = np.flatnonzero(is_kind & (places < 0))
             if len(new):
                 places[new] = len(self._known) + np.arange(len(new))
                 self._add(distinct.take(new), encode)
         return places
 
-    def _add(self, fragments: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+    def _add(self, fragments: pa.Array, encode: EncodeFragments) -> None:
         texts, ids, edges = fragments.to_numpy(zero_copy_only=False).tolist(), [self._ids], [self._edges]
         for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
             new_ids, new_edges = encode(texts[start : start + _FRAGMENTS_PER_CALL])
@@ -139,18 +138,80 @@ class _FragmentCache:
         self._known = pa.chunked_array([*self._known.chunks, fragments])
         self._ids, self._edges = np.concatenate(ids), np.concatenate(edges)
 
+
+class LibraryEncoder(FragmentEncoder):
+    """Encodes by the definition of a ``tokenizers`` file, and adds no special tokens.
+
+    Where the tokenizer is known never to merge across a word's edges, texts are cut there. Any other tokenizer gets
+    them whole. With ``special_as_text``, the string of a special token in a text is encoded like any other.
+    """
+
+    def __init__(self, definition: str, special_as_text: bool = False):
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = special_as_text
+        parsed = json.loads(definition)
+        self._splits_at_words, self._word_marks = _splits_at_words(parsed), _word_marks(self._tokenizer)
+        super().__init__(narrowest_type(_largest_id(parsed)))
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id of a byte-level tokenizer stands for.
+
+        Its entries write a visible byte of Latin-1 as itself, and the other bytes as the characters from U+0100 on.
+        """
+        hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+        to_latin_1 = {0x100 + number: byte for number, byte in enumerate(hidden)}
+        entries = map(self._tokenizer.id_to_token, range(len(self._word_marks[0])))
+        return [(entry or "").translate(to_latin_1).encode("latin-1", "replace") for entry in entries]
+
+    def _starts(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+        return _fragment_starts(content) if self._splits_at_words else np.zeros(len(content), bool)
+
+    def _ways(self, fragments: pa.Array) -> list[tuple[np.ndarray, EncodeFragments]]:
+        is_word = pc.and_(pc.starts_with(fragments, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(fragments, 1)))
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._splits_at_words
+        return [(is_word, self._encode_as_one_text), (~is_word, self._encode_apart)]
+
     def _encode_apart(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type), np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
+        return np.array(encoding.ids, self.id_type), np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
 
     def _encode_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Faster for plain words, whose edges show in their tokens."""
         (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
-        ids, (opens, closes) = np.array(encoding.ids, self._id_type), self._word_marks
+        ids, (opens, closes) = np.array(encoding.ids, self.id_type), self._word_marks
         edges = np.flatnonzero(np.append(opens[ids], True) | np.append(True, closes[ids]))
         return (ids, edges) if len(edges) == len(words) + 1 else self._encode_apart(words)
 
 
+class DocumentEncoder:
+    """Turns each text into the ids that the tokenizer gives it without special tokens, followed by ``end_id``.
+
+    A null text counts as empty. The encoder holds the tokenizer's definition, so executors do not need the file.
+    """
+
+    def __init__(self, tokenizer_path: str, end_id: int):
+        self._definition = Path(tokenizer_path).read_text("utf-8")
+        self.end_id = end_id
+        self.narrowest_type = narrowest_type(max(end_id, _largest_id(json.loads(self._definition))))
+
+    def on_executors(self, spark: SparkSession) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
+        """``encode`` for use in tasks, which then share their worker's cache of fragments."""
+        shared = once_per_worker(spark, partial(LibraryEncoder, self._definition))
+        return lambda batches: self.encode(batches, shared())
+
+    def encode(self, batches: Iterator[pa.RecordBatch], encoder: LibraryEncoder | None = None) -> Iterator[Encoded]:
+        """Encode batches of ``doc_id`` and ``text``, with the ``encoder`` of an earlier call if there is one."""
+        encoder = encoder or LibraryEncoder(self._definition)
+        for batch in portions(batches, ENCODED_BYTES_AT_ONCE):
+            ids, bounds = encoder.encode(batch["text"].fill_null(""))
+            ended = np.insert(ids.astype(self.narrowest_type, copy=False), bounds[1:], self.end_id)
+            yield batch["doc_id"], ended, np.diff(bounds) + 1
+
+
 def _word_marks(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """For each id of a byte-level tokenizer, whether it opens a word and whether it closes one."""
     vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
