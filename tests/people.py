@@ -22,3 +22,8 @@ def parent(study, record, event_name, **cells):
 def score(study, pin, finished=None, **cells):
     upload = {"study": "adult", "site": "1", "uploaded_at": datetime(2021, 1, 1)}
     study.add("battery_scores", pin=pin, date_finished=finished, **upload | cells)
+
+
+def describe(study, dataset, field, withheld=None, kind="text", choices=None, form="f"):
+    entry = {"field_name": field, "form_name": form, "field_type": kind, "withheld": withheld, "choices": choices}
+    return study.add("data_dictionary", dataset=dataset, **entry)

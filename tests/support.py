@@ -2,14 +2,19 @@
 
 import csv
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from visitbook.sources.folders import Folder, TemporaryFolder
 from visitbook.sources.tables import SCHEMAS
 
 
@@ -28,10 +33,12 @@ class SmallStudy:
         self._folder = folder
         self._rows: dict[str, list[dict]] = {table: [] for table in SCHEMAS}
 
-    def add(self, table: str, **cells: object) -> None:
+    def add(self, table: str, **cells: object) -> dict:
+        """Add a row and return it, so that it can be changed before the next ``write``."""
         if table in self._NUMBERED:
             cells.setdefault(self._NUMBERED[table], len(self._rows[table]) + 1)
         self._rows[table].append(cells)
+        return cells
 
     def write(self) -> str:
         self._folder.mkdir(exist_ok=True)
@@ -48,6 +55,45 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def scans_of(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The description of every file scan in the plans that an action runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def recent_runs() -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return [runs.apply(place).executionId() for place in range(runs.size())]
+
+    last = max(recent_runs(), default=-1)
+    action()
+    plans = [store.planGraph(number).allNodes() for number in recent_runs() if number > last]
+    steps = (plan.apply(place).desc() for plan in plans for place in range(plan.size()))
+    return [step for step in steps if step.startswith("FileScan")]
+
+
+class _Died(BaseException):
+    pass
+
+
+@contextmanager
+def dying_at(step: int, within: Path | str = "") -> Iterator[None]:
+    """Let a job mark, move or remove so many paths within a folder, and then no more, as if it had been killed."""
+    steps = count()
+
+    def mortal(method: Callable) -> Callable:
+        def call(folder: Folder, *arguments: Folder) -> None:
+            if folder.path.startswith(str(within)) and next(steps) >= step:
+                raise _Died
+            method(folder, *arguments)
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(_Died):
+        for owner, name in ((Folder, "touch"), (Folder, "move_to"), (TemporaryFolder, "remove")):
+            patch.setattr(owner, name, mortal(getattr(owner, name)))
+        yield
+
+
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tests.support import scans_of
 from visitbook.plans.inventory.build import adult_inventory_build, youth_inventory_build
 from visitbook.plans.migration.check import migration_check
 from visitbook.plans.release.instruments import release_battery_items
@@ -17,22 +18,9 @@ MOST_SCANS = {
 }
 
 
-def recent_runs(spark):
-    """The numbers of the last plans that Spark ran, and the store that describes them."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    store = spark._jsparkSession.sharedState().statusStore()
-    runs = store.executionsList(max(store.executionsCount() - 100, 0), 100)
-    return [runs.apply(place).executionId() for place in range(runs.size())], store
-
-
 @pytest.mark.parametrize("job", MOST_SCANS)
 def test_large_tables_are_scanned_only_a_few_times(spark, data, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1_000})
-    last = max(recent_runs(spark)[0], default=-1)
-    job(spark, str(data / "sf0.001"))
-    numbers, store = recent_runs(spark)
-    scans = Counter()
-    for steps in (store.planGraph(number).allNodes() for number in numbers if number > last):
-        for place in range(steps.size()):
-            scans.update(re.findall(r"(?s)\AFileScan .*?/(\w+)\.parquet", steps.apply(place).desc()))
+    ran = scans_of(spark, lambda: job(spark, str(data / "sf0.001")))
+    scans = Counter(table for scan in ran for table in re.findall(r"(?s)\A.*?/(\w+)\.parquet", scan))
     assert all(0 < scans[table] <= most for table, most in MOST_SCANS[job].items()), scans

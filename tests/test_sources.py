@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, plan_of, read_files
 from visitbook.operators.checks import CheckFailed
+from visitbook.operators.columns import text_schema
 from visitbook.plans.intake.landed_files import load_export, pool_site_files, read_cognitive_export, read_saved_report
 from visitbook.plans.inventory.events import adult_events
 from visitbook.sources import files, stored_table
-from visitbook.sources.files import scan_csv, text_schema, write_csv
+from visitbook.sources.files import scan_csv, write_csv
 from visitbook.sources.folders import Folder
 from visitbook.sources.snapshots import OPEN, Snapshots
 from visitbook.sources.stored_table import BatchTable, StoredTable

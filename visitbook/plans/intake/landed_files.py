@@ -4,6 +4,7 @@ Tables are stored under ``<output>/tables``, which can then be the input folder
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from visitbook.functions.ids import clean_pin
 from visitbook.functions.numbers import read_number
 from visitbook.functions.text import is_filled
 from visitbook.operators.checks import require_known
-from visitbook.operators.columns import conform
+from visitbook.operators.columns import conform, text_schema
 from visitbook.plans.instruments.records import is_usable
-from visitbook.sources.files import scan_csv, scan_export, scan_manifest, scan_records, text_schema
+from visitbook.sources.files import format_of, scan_csv, scan_export, scan_manifest
 from visitbook.sources.folders import Versions
+from visitbook.sources.records import load_records, scan_records
 from visitbook.sources.tables import SCHEMAS
 from visitbook.workspace import output_folder
 
@@ -48,7 +50,7 @@ def read_cognitive_export(spark: SparkSession, path: str, encoding: str = "ISO-8
 
 def read_saved_report(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Read chosen fields of a database report that was saved as JSON, as text and in the order given."""
-    return scan_records(spark, path, text_schema(fields), lines=path.endswith(".jsonl"))
+    return scan_records(spark, path, text_schema(fields), lines=format_of(path) == "jsonl")
 
 
 def load_export(
@@ -59,11 +61,10 @@ def load_export(
     If no cell of a CSV export spans lines, turn ``line_breaks`` off so that many tasks can read it.
     """
     require_known(table, SCHEMAS, "table")
-    export = scan_export(spark, path, line_breaks)
-    if not export.columns:
-        # JSON without records names no columns.
-        export = spark.createDataFrame([], SCHEMAS[table])
-    return _store(conform(export, SCHEMAS[table], path, keep_others=True), table, output_dir)
+    store = partial(_store, table=table, output_dir=output_dir)
+    if format_of(path) in ("json", "jsonl"):
+        return load_records(spark, path, SCHEMAS[table], format_of(path) == "jsonl", store)
+    return store(conform(scan_export(spark, path, line_breaks), SCHEMAS[table], path, keep_others=True))
 
 
 def pool_site_files(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitbook.functions.numbers import rounded
 from visitbook.functions.text import normalize_height
 from visitbook.operators.checks import require_known, require_unique
-from visitbook.operators.columns import stack
+from visitbook.operators.columns import stack, text_schema
 from visitbook.operators.compare import cell_diff, key_diff
 from visitbook.operators.joins import carry_forward, mark_listed
 from visitbook.plans.inventory.coverage import status_column, with_statuses
@@ -37,7 +37,6 @@ from visitbook.protocol import (
     YOUTH_INTERVIEWS,
     YOUTH_TESTS,
 )
-from visitbook.sources.files import text_schema
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables, declared_schema
 from visitbook.workspace import materialize, reusable, run_together

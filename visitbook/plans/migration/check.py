@@ -13,11 +13,11 @@ from visitbook.functions.basics import any_of, quoted
 from visitbook.functions.text import empty_as_null, without_spaces
 from visitbook.operators import compare
 from visitbook.operators.checks import CheckFailed, require_columns
-from visitbook.operators.columns import conform, stack
+from visitbook.operators.columns import conform, stack, text_schema
 from visitbook.operators.compare import BOTH, NEW_ONLY, OLD_ONLY
 from visitbook.operators.profile import count_where, labels_table, with_zeros
 from visitbook.protocol import CHILD, FREEZE_DATE, PARENT, TEEN
-from visitbook.sources.files import scan_export, text_schema
+from visitbook.sources.files import scan_export
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import DATASETS, EXPORT_KEY, StudyTables
 from visitbook.workspace import run_together

@@ -1,4 +1,4 @@
-"""Landed CSV and JSON files, read by column name against a declared schema."""
+"""Landed files, read by column name against a declared schema."""
 
 import csv
 from collections.abc import Iterable, Sequence
@@ -6,12 +6,13 @@ from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from visitbook.operators.checks import require_columns
-from visitbook.operators.columns import conform, stack
+from visitbook.operators.columns import conform, stack, text_schema
 from visitbook.operators.groups import first_per_key
 from visitbook.sources.folders import Folder
+from visitbook.sources.records import scan_records
 from visitbook.workspace import run_together
 
 # Quotes are doubled and white space is data, as spreadsheets and study databases write CSV.
@@ -21,11 +22,6 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 CELLS_PER_FILE = 20_000_000
 
 
-def text_schema(names: Iterable[str]) -> StructType:
-    """A schema in which every column is text."""
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 def write_csv(
     rows: DataFrame, path: str, split_by: Sequence[str] = (), encoding: str = "UTF-8", mode: str = "errorifexists"
 ) -> None:
@@ -40,7 +36,7 @@ def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> tuple
     location = Folder(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"Missing export: {path}")
-    for file in [location] if location.is_file() else location.glob("[^._]*"):
+    for file in location.data_files():
         with closing(file.lines(encoding)) as lines:
             records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
             if header := next(filter(None, records), None):
@@ -88,19 +84,6 @@ def scan_csv(
     return conform(stack(scans), schema, paths[0]) if schema else stack(scans)
 
 
-def scan_records(spark: SparkSession, path: str, schema: StructType | None = None, lines: bool = False) -> DataFrame:
-    """Read a database export or saved report that was landed as flat JSON records.
-
-    Each file holds one array of records, or with ``lines`` one record per line, which Spark can split between
-    tasks. Values are read as text, and empty text stays distinct from null. A first pass finds the columns that
-    occur. With a schema, the result has its columns in its order, and one that no record has stops the job.
-    """
-    records = spark.read.options(multiLine=not lines, primitivesAsString=True, mode="FAILFAST").json(path)
-    if schema is None:
-        return records
-    return conform(records, schema, path) if records.columns else spark.createDataFrame([], schema)
-
-
 def scan_manifest(
     manifest: DataFrame, keys: Sequence[str], order: str, schema: StructType, line_breaks: bool = True
 ) -> DataFrame:
@@ -113,9 +96,14 @@ def scan_manifest(
     return scan_csv(manifest.sparkSession, paths, schema, line_breaks=line_breaks)
 
 
+def format_of(path: str) -> str:
+    """The ending of a file's or folder's name, in lower case and without its dot."""
+    return path.rstrip("/").rpartition(".")[2].lower()
+
+
 def scan_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a whole export in the format that its name ends with: ``.csv``, ``.json``, ``.jsonl``, else Parquet."""
-    suffix = path.rstrip("/").rpartition(".")[2].lower()
+    suffix = format_of(path)
     if suffix == "csv":
         return scan_csv(spark, path, line_breaks=line_breaks)
     if suffix in ("json", "jsonl"):

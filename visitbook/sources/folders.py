@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
@@ -9,10 +10,11 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 COMPLETE = "_COMPLETE"
+_CHUNK_BYTES = 1 << 16
 
 
 class Folder:
-    """A path with the few file system calls that the jobs need. Only names pass through here, never rows."""
+    """A path with the few file system calls that the jobs need. Only names and headers pass through here."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -34,7 +36,7 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
@@ -53,20 +55,39 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Folder]:
         """The entries below this folder that match the pattern, in name order; none if it does not exist."""
-        entries = self._system.globStatus((self / pattern)._location) or []
-        depth = pattern.count("/") + 1
-        names = ("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries)
-        return [self / name for name in sorted(names)]
+        return [self / name for name in sorted(self._matches(pattern))]
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches the pattern, by its path below this folder."""
+        return {name: entry.getLen() for name, entry in self._matches(pattern).items()}
+
+    def data_files(self) -> Iterator[Folder]:
+        """This file, or the files in this folder that Spark would read."""
+        return (entry for entry in ([self] if self.is_file() else self.glob("[^._]*")) if entry.is_file())
 
     def lines(self, encoding: str) -> Iterator[str]:
         """The lines of this file, decompressed if need be, for reading a header. Close the iterator when done."""
-        java = self.spark._jvm
-        codecs = java.org.apache.spark.sql.execution.datasources.CodecStreams
-        stream = codecs.createInputStream(self.spark._jsc.hadoopConfiguration(), self._location)
-        with closing(java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, encoding))) as reader:
+        java = self.spark._jvm.java
+        with closing(java.io.BufferedReader(java.io.InputStreamReader(self._open(), encoding))) as reader:
             while (line := reader.readLine()) is not None:
                 yield f"{line}\n"
 
+    def chunks(self) -> Iterator[bytes]:
+        """Like ``lines``, for a file whose lines may be of any length."""
+        with closing(self._open()) as stream:
+            while chunk := stream.readNBytes(_CHUNK_BYTES):
+                yield chunk
+
+    def read_json(self, default: dict) -> dict:
+        """The content of a small JSON file, or the default if the file is missing or empty."""
+        content = b"".join(self.chunks()) if self.exists() else b""
+        return json.loads(content) if content else default
+
+    def write_json(self, content: dict) -> None:
+        """Create this path as a small JSON file. Fails if it exists."""
+        with closing(self._system.create(self._location, False)) as stream:
+            stream.write(json.dumps(content, indent=1, sort_keys=True).encode())
+
     def move_to(self, target: Folder) -> None:
         """Give this folder a path that is not in use."""
         if target.exists():
@@ -79,6 +100,14 @@ class Folder:
         """Create this path as an empty file. Fails if it exists."""
         self._system.create(self._location, False).close()
 
+    def _matches(self, pattern: str) -> dict:
+        entries, depth = self._system.globStatus((self / pattern)._location) or [], pattern.count("/") + 1
+        return {"/".join(entry.getPath().toString().split("/")[-depth:]): entry for entry in entries}
+
+    def _open(self):
+        codecs = self.spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+        return codecs.createInputStream(self.spark._jsc.hadoopConfiguration(), self._location)
+
 
 class TemporaryFolder(Folder):
     """A folder that this run creates, and that is removed when the application ends or on request."""
@@ -90,6 +119,10 @@ class TemporaryFolder(Folder):
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._system.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
