@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.people import V2, adult, child, score
+from tests.people import V2, adult, child, describe, score
 from tests.support import assert_rows, read_files, rows_of
 from visitbook.operators.checks import CheckFailed
 from visitbook.plans.inventory.build import adult_inventory_build, youth_inventory_build
@@ -31,11 +31,6 @@ def current(output, name, tier):
     return output / tier / name / str(FREEZE_DATE)
 
 
-def describe(study, dataset, field, withheld=None, kind="text", choices=None):
-    entry = {"field_name": field, "form_name": "f", "field_type": kind, "withheld": withheld, "choices": choices}
-    study.add("data_dictionary", dataset=dataset, **entry)
-
-
 @pytest.fixture(scope="module")
 def release(spark, data, tmp_path_factory):
     """A whole release whose first run stops before one dataset is published, and just after another is.
@@ -184,7 +179,7 @@ def test_a_subject_entered_after_the_inventories_were_stored_stays_out(spark, st
     counts = whole.release_all_datasets(*arguments, inventory_date=signed_off).where("tier = 'open' AND row_count > 0")
     single = [(name, 1, 1) for name in ("adult_export", "child_teen_exports", "battery_scores")]
     assert_rows(counts.drop("tier", "snapshot_date"), [("inventories", 2, 2), ("cognitive_tests", 2, 1), *single])
-    assert {row["subject"] for row in read_files(output / "open")} == {"SYA1", "SYD1"}
+    assert {row["subject"] for name in whole.CUTS for row in read_files(output / "open" / name)} == {"SYA1", "SYD1"}
     unlisted = {"subject": "SYA1", "event": "V2", "dataset": "cognitive_tests", "row_count": "1"}
     assert read_files(output / "internal" / "released_visits_unlisted") == [unlisted]
 

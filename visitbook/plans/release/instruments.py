@@ -17,10 +17,10 @@ from visitbook.plans.instruments.battery import with_clean_pin
 from visitbook.plans.instruments.records import is_confirmed_usable, is_usable
 from visitbook.plans.inventory.events import VISIT_KEY, withdrawals
 from visitbook.plans.inventory.inventories import Inventories
-from visitbook.plans.release.publish import Dataset, Layout, policy_faults, publish
+from visitbook.plans.release.publish import EVERY_PART, Dataset, Layout, policy_faults, publish
 from visitbook.protocol import ADULT, FREEZE_DATE, STUDIES, SUPERSEDED_MARK, YOUTH
 from visitbook.sources.dictionary import unmatched_fields
-from visitbook.sources.snapshots import Snapshots
+from visitbook.sources.snapshots import OPEN, Snapshots
 from visitbook.sources.tables import StudyTables
 from visitbook.workspace import is_small, materialize, reusable
 
@@ -42,6 +42,8 @@ OPEN_ONLY = {
     "battery_scores": "battery_scores",
     "battery_items": "battery_items",
 }
+# What a dataset gains once it has a restricted tier.
+TIME_COLUMNS = {"battery_scores": ["date_finished"], "battery_items": ["inst_ended"]}
 
 # A test name that some tablets garbled, and the tests that each study's protocol does not include.
 MISSPELT_TESTS = {"Shape Natch`v2": "Shape Match v2"}
@@ -78,7 +80,7 @@ def released_battery_rows(
     return allowed.select("study", "site", head("pin").alias("subject"), tail("pin").alias("event"), "pin", *own)
 
 
-def battery_dataset(inventories: Inventories, table: str, extra_columns: Sequence[str] = ()) -> Dataset:
+def _battery_dataset(inventories: Inventories, table: str, layout: Layout) -> Dataset:
     """One of the battery's two tables, with a report of its rows and pins before and after the cut.
 
     The table is read twice: three of its columns to count the pins, and then the released ones.
@@ -95,8 +97,8 @@ def battery_dataset(inventories: Inventories, table: str, extra_columns: Sequenc
         F.count_if(F.col("after") > 0).alias("pins_after"),
     )
     tally = pins.where("after > 0").select(head("pin"), tail("pin"), "after").toDF(*VISIT_KEY, "count")
-    rows = released_battery_rows(inventories, table, pins, extra_columns)
-    return Dataset(table, rows, reports={f"{table}_release_counts": report}, tally=tally)
+    rows = released_battery_rows(inventories, table, pins, TIME_COLUMNS[table])
+    return Dataset(table, rows, {EVERY_PART: layout}, reports={f"{table}_release_counts": report}, tally=tally)
 
 
 def _of_inventoried_subjects(
@@ -112,27 +114,31 @@ def _released_columns(records: DataFrame, source: str) -> DataFrame:
     return null_empty_text(records.select("study", *VISIT_KEY, *RELEASED_COLUMNS[source]))
 
 
-def cognitive_dataset(inventories: Inventories) -> Dataset:
+def _cognitive_rows(inventories: Inventories) -> DataFrame:
     """The cognitive tests that are marked neither as unusable nor, in any way, in ``cc``."""
     tables = inventories.tables
     usable = tables["test_records"].where((F.col("source") == "cognitive") & is_usable() & ~is_filled("cc"))
     kept = _of_inventoried_subjects(usable, trimmed("subject_id"), tidy("visit"), inventories.visits(*STUDIES), tables)
-    return Dataset("cognitive_tests", _released_columns(kept, "cognitive"))
+    return _released_columns(kept, "cognitive")
 
 
-def task_dataset(inventories: Inventories) -> Dataset:
+def _task_rows(inventories: Inventories) -> DataFrame:
     """The youths' task records that are confirmed as usable."""
     tables = inventories.tables
     usable = tables["test_records"].where((F.col("source") == "task") & is_confirmed_usable())
     kept = _of_inventoried_subjects(usable, trimmed("subject_id"), tidy("visit"), inventories.visits(YOUTH), tables)
-    return Dataset("task_records", _released_columns(kept, "task"))
+    return _released_columns(kept, "task")
 
 
-def instrument_dataset(inventories: Inventories, name: str, extra_columns: Sequence[str] = ()) -> Dataset:
-    """One of the ``OPEN_ONLY`` datasets with all its released columns, and for the battery any extra ones."""
-    if name in ("battery_scores", "battery_items"):
-        return battery_dataset(inventories, name, extra_columns)
-    return cognitive_dataset(inventories) if name == "cognitive_tests" else task_dataset(inventories)
+def instrument_dataset(inventories: Inventories, name: str, withheld: Sequence[str]) -> Dataset:
+    """One of the ``OPEN_ONLY`` datasets in two tiers: with all its released columns and times, and without some.
+
+    These are the largest tables and each tier is written in one go, so of their files only the headers are checked.
+    """
+    if name in TIME_COLUMNS:
+        return replace(_battery_dataset(inventories, name, Layout(withheld)), compare_tiers=False)
+    rows = _cognitive_rows(inventories) if name == "cognitive_tests" else _task_rows(inventories)
+    return Dataset(name, rows, {EVERY_PART: Layout(withheld)}, compare_tiers=False)
 
 
 def open_only_faults(tables: StudyTables, *names: str) -> list[str]:
@@ -143,10 +149,16 @@ def open_only_faults(tables: StudyTables, *names: str) -> list[str]:
 
 
 def open_only_dataset(inventories: Inventories, name: str) -> Dataset:
-    """One of the ``OPEN_ONLY`` datasets without the columns that the dictionary withholds."""
-    tables, dataset = inventories.tables, instrument_dataset(inventories, name)
+    """One of the ``OPEN_ONLY`` datasets without its times and the columns that the dictionary withholds."""
+    tables = inventories.tables
     withheld = tables.dictionary.withheld_columns(OPEN_ONLY[name], RELEASED_COLUMNS[OPEN_ONLY[name]])
-    return replace(dataset, rows=dataset.rows.drop(*withheld), faults=open_only_faults(tables, name))
+    dataset = instrument_dataset(inventories, name, [*TIME_COLUMNS.get(name, ()), *withheld])
+    return replace(dataset, tiers=(OPEN,), faults=open_only_faults(tables, name))
+
+
+def q_columns(tables: StudyTables) -> list[str]:
+    """The columns of ``q_dataset``. They are the same for any tables."""
+    return ["study", *VISIT_KEY, *RELEASED_COLUMNS["q"]]
 
 
 def q_dataset(inventories: Inventories) -> Dataset:
@@ -177,7 +189,7 @@ def release_battery_scores(
 ) -> DataFrame:
     """Publish the battery scores of allowed pins per study, without times and off-protocol tests."""
     dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "battery_scores")
-    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows
+    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).files(EVERY_PART, OPEN)
 
 
 def release_battery_items(
@@ -189,7 +201,7 @@ def release_battery_items(
 ) -> DataFrame:
     """Publish the battery's single answers for allowed pins per study, without times and off-protocol tests."""
     dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "battery_items")
-    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows
+    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).files(EVERY_PART, OPEN)
 
 
 def release_cognitive_tests(
@@ -201,7 +213,7 @@ def release_cognitive_tests(
 ) -> DataFrame:
     """Publish inventoried subjects' usable cognitive tests per study, without ages."""
     dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "cognitive_tests")
-    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows
+    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).files(EVERY_PART, OPEN)
 
 
 def release_task_records(
@@ -213,7 +225,7 @@ def release_task_records(
 ) -> DataFrame:
     """Publish inventoried youths' task records, but only those that somebody confirmed as usable."""
     dataset = open_only_dataset(Inventories.of(spark, input_dir, output_dir, inventory_date), "task_records")
-    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).rows.drop("study")
+    return publish(dataset, Snapshots(spark, output_dir, snapshot_date)).files(EVERY_PART, OPEN).drop("study")
 
 
 def release_q_tests(

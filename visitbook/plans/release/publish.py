@@ -1,8 +1,11 @@
 """Turning a dataset's rows into the files of the open and the restricted tier.
 
-Rows are cut once and each tier is a projection of them, so no row rule can reach one tier and miss the other.
+Rows are cut once and each tier is a projection of them, so no row rule can reach one tier and miss the other. The
+columns that a cut withholds are stored with its open files, and every later cut of that date withholds them too.
 """
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -17,8 +20,9 @@ from visitbook.operators.columns import drop_columns, unpack
 from visitbook.plans.inventory.events import VISIT_KEY
 from visitbook.sources.files import write_csv
 from visitbook.sources.folders import Folder
-from visitbook.sources.snapshots import OPEN, RESTRICTED, Snapshots, read_snapshot
+from visitbook.sources.snapshots import OPEN, RESTRICTED, SnapshotFiles, Snapshots
 from visitbook.sources.tables import StudyTables
+from visitbook.sources.withheld import WithheldColumns
 from visitbook.workspace import materialize, run_together
 
 # Stands for all parts of a dataset, if they have one layout.
@@ -44,12 +48,12 @@ class Layout:
 class Dataset:
     """Rows that are ready for release, with a folder for each value of ``split_by``.
 
-    ``layouts`` has an entry per such value, or one for ``EVERY_PART``. A dataset without any is open only.
+    ``layouts`` has an entry per such value, or one for ``EVERY_PART``.
     """
 
     name: str
     rows: DataFrame
-    layouts: Mapping[str, Layout] = field(default_factory=dict)
+    layouts: Mapping[str, Layout]
     split_by: str = "study"
     # The columns that packed answers get in the files.
     arrays: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -59,10 +63,27 @@ class Dataset:
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
     # A table of visits whose ``count`` adds up like the rows, if there is one that is cheaper to read.
     tally: DataFrame | None = None
-
-    @property
-    def tiers(self) -> tuple[str, ...]:
-        return (RESTRICTED, OPEN) if self.layouts else (OPEN,)
+    tiers: tuple[str, ...] = (RESTRICTED, OPEN)
+    # Whether the files of both tiers are parsed again, to prove that they hold the same visits.
+    compare_tiers: bool = True
+
+    def bound_by(self, snapshots: Snapshots) -> Dataset:
+        """The dataset as the earlier cuts of a date oblige it to be published.
+
+        What they withheld stays withheld. If they gave it a restricted tier, that is kept in step with the open one.
+        """
+        stored, layouts = snapshots.withheld(self.name), dict(self.layouts)
+        columns = {element for name in self.rows.columns for element in self.arrays.get(name, [name])}
+        for part, layout in self.layouts.items():
+            if also := sorted(stored.of(self.folder_of(part)) & columns - {*layout.withheld, *layout.omitted}):
+                log.warning("An earlier cut of %s withheld %s from %s", snapshots.date, ", ".join(also), self.name)
+                layouts[part] = replace(layout, withheld=[*layout.withheld, *also])
+        is_restricted = RESTRICTED in self.tiers or snapshots.has(self.name, RESTRICTED)
+        return replace(self, layouts=layouts, tiers=(RESTRICTED, OPEN) if is_restricted else (OPEN,))
+
+    def folder_of(self, part: str) -> str:
+        """The name of a part's subfolder, or ``EVERY_PART`` itself."""
+        return part if part == EVERY_PART else f"{self.split_by}={part}"
 
     def visits(self) -> DataFrame:
         """Each ``subject`` and ``event`` with its ``row_count`` and the name of the ``dataset``."""
@@ -119,41 +140,37 @@ def may_publish(faults: Sequence[str], snapshots: Snapshots) -> bool:
 
 def publish(dataset: Dataset, snapshots: Snapshots) -> Dataset:
     """Write a dataset's tiers and reports under the snapshot date. Returns it as it was written."""
+    dataset = dataset.bound_by(snapshots)
     if not may_publish(dataset.faults, snapshots):
         return dataset
-    if dataset.layouts:
+    if len(dataset.tiers) * len(dataset.layouts) > 1:
         dataset = replace(dataset, rows=materialize(dataset.rows))
-        write = partial(_write_both_tiers, dataset, snapshots)
-    else:
-        write = partial(snapshots.write, dataset.rows, dataset.name, OPEN, dataset.split_by)
-    run_together(snapshots.spark, [write, partial(snapshots.write_all, **dataset.reports)])
+    writes = [partial(_write_tiers, dataset, snapshots), partial(snapshots.write_all, **dataset.reports)]
+    run_together(snapshots.spark, writes)
     return dataset
 
 
-def _write_both_tiers(dataset: Dataset, snapshots: Snapshots) -> None:
-    """Neither tier gets any file unless both were written in full and hold the same rows."""
-    with (
-        snapshots.replacing(snapshots.folder(dataset.name, RESTRICTED)) as staged_restricted,
-        snapshots.replacing(snapshots.folder(dataset.name, OPEN)) as staged_open,
-    ):
+def _write_tiers(dataset: Dataset, snapshots: Snapshots) -> None:
+    """No tier gets any file unless all were written in full and passed their checks."""
+    withheld = WithheldColumns({dataset.folder_of(part): layout.withheld for part, layout in dataset.layouts.items()})
+    with snapshots.replacing(dataset.name, *dataset.tiers, withheld=withheld) as staged:
         writes = {
-            (part, tier): partial(_write_part, dataset, part, tier, staged)
+            (part, tier): partial(_write_part, dataset, part, tier, folder)
             for part in dataset.layouts
-            for tier, staged in {OPEN: staged_open, RESTRICTED: staged_restricted}.items()
+            for tier, folder in staged.items()
         }
         written = dict(zip(writes, run_together(snapshots.spark, writes.values())))
         for part in dataset.layouts:
-            if written[part, OPEN] != written[part, RESTRICTED]:
+            if len({written[part, tier] for tier in staged}) > 1:
                 raise CheckFailed(f"The tiers of {dataset.name} ({part}) hold different rows")
 
 
-def _write_part(dataset: Dataset, part: str, tier: str, staged: Folder) -> Row:
-    """Write one part's files and read them back. Returns the count and a checksum of the visits that they hold."""
-    folder = staged if part == EVERY_PART else staged / f"{dataset.split_by}={part}"
+def _write_part(dataset: Dataset, part: str, tier: str, staged: Folder) -> Row | None:
+    """Write one part's files. If tiers are compared, return the count and a checksum of the visits that they hold."""
+    folder = staged if part == EVERY_PART else staged / dataset.folder_of(part)
     write_csv(dataset.files(part, tier), folder.path, [dataset.split_by] if part == EVERY_PART else [])
-    written, withheld = read_snapshot(folder), set(dataset.layouts[part].withheld)
-    leaked = withheld.intersection(written.columns)
-    if tier == OPEN and leaked:
-        raise CheckFailed(f"The open files of {dataset.name} hold the withheld columns {sorted(leaked)}")
+    if not dataset.compare_tiers or len(dataset.tiers) == 1:
+        return None
+    written, withheld = SnapshotFiles(folder).read(), dataset.layouts[part].withheld
     visit = F.struct(*[name for name in VISIT_KEY if name in written.columns and name not in withheld])
     return written.agg(F.count("*"), F.sum(F.xxhash64(visit).cast("decimal(38,0)"))).first()

@@ -1,49 +1,91 @@
 """Dated CSV snapshots, laid out as ``<root>/<tier>/<name>/<date>/``.
 
-The tier comes first because it decides who may read a file: grant access to that one folder. A snapshot is written
-under ``<root>/work`` and moved into its tier only when it is whole. The one that it replaces is kept for the record
-under ``<root>/work/superseded``, so a tier never holds anything but current files.
+The tier comes first because it decides who may read a file: grant access to that one folder. A snapshot may be split
+into *parts*, the subfolders ``column=value``. It is written under ``<root>/work`` and enters its tier through the
+``Journal``, so a tier never holds anything but whole, current snapshots. Its ``_COMPLETE`` file lists its other files.
+
+Every way into the open tier leads through ``Snapshots.replacing``. That holds the new files against all columns that
+were ever withheld from the snapshot, so none of them can come back under the same date.
 """
 
 from __future__ import annotations
 
 import datetime
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from visitbook.operators.checks import CheckFailed
 from visitbook.operators.columns import conform, stack
-from visitbook.sources.files import csv_layouts, csv_reader, scan_csv, write_csv
-from visitbook.sources.folders import COMPLETE, Folder, TemporaryFolder, Versions
+from visitbook.sources.files import csv_header, csv_layouts, csv_reader, scan_csv, write_csv
+from visitbook.sources.folders import COMPLETE, Folder, Versions
+from visitbook.sources.journal import Journal
+from visitbook.sources.withheld import WithheldColumns
 from visitbook.workspace import materialize, output_folder, run_together
 
 OPEN = "open"
 RESTRICTED = "restricted"
 INTERNAL = "internal"
-TIERS = (OPEN, RESTRICTED, INTERNAL)
+PUBLISHED_TIERS = (OPEN, RESTRICTED)
+TIERS = (*PUBLISHED_TIERS, INTERNAL)
+
+
+def dated_folder(tier: Folder, name: str, date: datetime.date) -> Folder:
+    """The place of a snapshot within the folder of its tier."""
+    return tier / quote(name, safe="") / date.isoformat()
+
+
+class SnapshotFiles:
+    """The CSV files of one snapshot. ``newer_parts`` lie elsewhere, and stand in for the subfolders of their names."""
 
+    def __init__(self, folder: Folder, newer_parts: Sequence[Folder] = ()):
+        self.folder = folder
+        self._newer_parts = newer_parts
 
-def read_snapshot(folder: Folder, schema: StructType | None = None) -> DataFrame:
-    """The rows of a folder of CSV files, which may be split by a column: those of ``schema``, or all as text."""
-    tables = [rows for rows, _ in _layouts_in(folder)]
-    if not tables:
-        return scan_csv(folder.spark, [], schema)
-    return conform(stack(tables), schema, folder.path) if schema else stack(tables)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The rows with the columns of ``schema``, or with all columns as text."""
+        tables = [rows for rows, _ in self._layouts()]
+        if not tables:
+            return scan_csv(self.folder.spark, [], schema)
+        return conform(stack(tables), schema, self.folder.path) if schema else stack(tables)
 
+    def headers(self) -> dict[str, tuple[str, ...]]:
+        """The columns of each part by its name, which is empty for files that lie in no subfolder. No row is read."""
+        spark = self.folder.spark
+        own = {"": csv_header(spark, self.folder.path)} if self.folder.glob("*.csv") else {}
+        return own | {part.name: (*csv_header(spark, part.path), _split_column(part)) for part in self._parts()}
 
-def _layouts_in(folder: Folder) -> Iterator[tuple[DataFrame, list[str]]]:
-    """The rows under each header, with the names of their ``column=value`` subfolders. That column comes last."""
-    spark, parts = folder.spark, {part.path: part.name for part in folder.glob("*=*")}
-    if folder.glob("part-00000*"):
-        yield scan_csv(spark, folder.path), []
-    for header, paths in csv_layouts(spark, list(parts)).items():
-        columns = [*header, unquote(parts[paths[0]].partition("=")[0])]
-        yield csv_reader(spark, columns).option("basePath", folder.path).csv(paths), [parts[path] for path in paths]
+    def copy_to(self, target: Folder, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write the rows again after some change. Each part keeps its own columns, even if it has no rows left."""
+        for rows, parts in self._layouts():
+            split_by = rows.columns[-1:] if parts else []
+            write_csv(change(rows), target.path, split_by, mode="append")
+            for empty in (target / part for part in parts if not (target / part).exists()):
+                write_csv(rows.limit(0).drop(*split_by), empty.path)
+
+    def _parts(self) -> list[Folder]:
+        by_name = {part.name: part for part in [*self.folder.glob("*=*"), *self._newer_parts]}
+        return sorted(by_name.values(), key=lambda part: part.path)
+
+    def _layouts(self) -> Iterator[tuple[DataFrame, list[str]]]:
+        """The rows under each header, with the names of their parts. The column that they are split by comes last."""
+        spark = self.folder.spark
+        if self.folder.glob("*.csv"):
+            yield scan_csv(spark, self.folder.path), []
+        for base, siblings in groupby(self._parts(), lambda part: part.parent.path):
+            for header, paths in csv_layouts(spark, [part.path for part in siblings]).items():
+                parts = [Folder(spark, path) for path in paths]
+                reader = csv_reader(spark, [*header, _split_column(parts[0])]).option("basePath", base)
+                yield reader.csv(paths), [part.name for part in parts]
+
+
+def _split_column(part: Folder) -> str:
+    return unquote(part.name.partition("=")[0])
 
 
 class Snapshots:
@@ -53,55 +95,94 @@ class Snapshots:
         self.spark = spark
         self.is_trial = root is None
         self.root = output_folder(spark, root)
+        self.journal = Journal(self.root)
         self.date = date
 
     def on(self, date: datetime.date) -> Snapshots:
         """The snapshots of another date under the same root."""
         return Snapshots(self.spark, self.root.path, date)
 
+    def of_all_dates(self, tiers: Sequence[str] = TIERS) -> list[Snapshots]:
+        """The snapshots of every date that these tiers have, oldest first."""
+        paths = [folder.path for tier in tiers for folder in (self.root / tier).glob("*/????-??-??")]
+        places = (path.removeprefix(f"{self.root.path}/").split("/") for path in [*paths, *self.journal.waiting()])
+        dates = {date for tier, _, date, *_ in places if tier in tiers}
+        return [self.on(datetime.date.fromisoformat(date)) for date in sorted(dates)]
+
     def folder(self, name: str, tier: str = INTERNAL) -> Folder:
+        """A snapshot's place in its tier."""
         if tier not in TIERS or not name.strip("."):
             raise ValueError(f"Cannot keep a snapshot named {name!r} in tier {tier!r}")
-        return self.root / tier / quote(name, safe="") / self.date.isoformat()
+        return dated_folder(self.root / tier, name, self.date)
 
     def work(self, name: str) -> Versions:
         """A dated place for what a job keeps for itself, such as a model. It is no snapshot and is in no tier."""
         return Versions(self.root / "work" / name / self.date.isoformat())
 
     def has(self, name: str, tier: str = INTERNAL) -> bool:
-        return (self.folder(name, tier) / COMPLETE).exists()
+        return (self._locate(name, tier).folder / COMPLETE).exists()
 
     def stored(self) -> list[tuple[str, str]]:
         """Name and tier of every snapshot of this date."""
-        candidates = [(unquote(folder.name), tier) for tier in TIERS for folder in (self.root / tier).glob("*")]
-        return [(name, tier) for name, tier in candidates if self.has(name, tier)]
+        paths = [marker.parent.path for marker in self.root.glob(f"*/*/{self.date}/{COMPLETE}")]
+        places = (path.removeprefix(f"{self.root.path}/").split("/") for path in [*paths, *self.journal.waiting()])
+        found = {(unquote(name), tier) for tier, name, date, *_ in places if tier in TIERS and date == str(self.date)}
+        return sorted(found, key=lambda snapshot: (TIERS.index(snapshot[1]), snapshot[0]))
+
+    def tiers_by_name(self, tiers: Sequence[str] = TIERS) -> dict[str, list[str]]:
+        """For each name, those of the given tiers that have a snapshot of it under this date."""
+        found: dict[str, list[str]] = {}
+        for name, tier in self.stored():
+            if tier in tiers:
+                found.setdefault(name, []).append(tier)
+        return found
+
+    def files(self, name: str, tier: str = INTERNAL) -> SnapshotFiles:
+        """The files of a stored snapshot, also if a stopped job has not moved them into their tier."""
+        files = self._locate(name, tier)
+        if not (files.folder / COMPLETE).exists():
+            raise FileNotFoundError(f"There is no snapshot {name} of {self.date} in {self.root.path}/{tier}")
+        return files
+
+    def read(self, name: str, tier: str = INTERNAL, schema: StructType | None = None) -> DataFrame:
+        """A stored snapshot: the columns of ``schema``, or all of them as text."""
+        return self.files(name, tier).read(schema)
+
+    def withheld(self, name: str) -> WithheldColumns:
+        """The columns that earlier writers of this date have kept out of an open snapshot."""
+        return WithheldColumns.stored_in(self._locate(name, OPEN).folder)
 
     @contextmanager
-    def replacing(self, target: Folder) -> Iterator[Folder]:
-        """A folder outside all tiers to write to. It takes the target's place if the block ends without an error."""
-        attempt = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        staging = TemporaryFolder(self.root / "work" / "staging", attempt)
-        try:
-            yield staging / "files"
-            if target.exists():
-                place = target.path.removeprefix(f"{self.root.path}/")
-                target.move_to(self.root / "work" / "superseded" / place / attempt)
-            if (staging / "files").exists():
-                (staging / "files").move_to(target)
-            (target / COMPLETE).touch()
-        finally:
-            staging.remove()
+    def replacing(
+        self, name: str, *tiers: str, part: str | None = None, withheld: WithheldColumns = WithheldColumns()
+    ) -> Iterator[dict[str, Folder]]:
+        """For each tier, a folder to write the snapshot or one ``part`` of it to. All tiers change, or none does.
+
+        ``withheld`` is added to the stored list. Open files that have a column of that list stop the replacement.
+        """
+        targets = [self.folder(name, tier) / part if part else self.folder(name, tier) for tier in tiers]
+        with self.journal.replacing(*targets) as folders:
+            staged = dict(zip(tiers, folders))
+            yield staged
+            if OPEN in staged and (withheld := self.withheld(name) | withheld):
+                for own_part, columns in SnapshotFiles(staged[OPEN]).headers().items():
+                    if leaked := withheld.of(part or own_part).intersection(columns):
+                        raise CheckFailed(f"The open files of {name} hold the withheld columns {sorted(leaked)}")
+                withheld.store_in(staged[OPEN])
+            for folder in folders:
+                (folder / COMPLETE).write_json(folder.sizes("*.csv") | folder.sizes("*/*.csv"))
 
     def write(self, rows: DataFrame, name: str, tier: str = INTERNAL, split_by: str | None = None) -> None:
         """Write a snapshot in one pass, with a subfolder for each value of ``split_by`` if that is given."""
-        with self.replacing(self.folder(name, tier)) as staged:
-            write_csv(rows, staged.path, [split_by] if split_by else [])
+        with self.replacing(name, tier) as staged:
+            write_csv(rows, staged[tier].path, [split_by] if split_by else [])
 
     def rewrite_part(self, rows: DataFrame, name: str, split_by: str, value: str, tier: str = INTERNAL) -> None:
         """Replace the rows of one value in a stored, split snapshot by those of ``rows``, and leave the others."""
+        self.files(name, tier)
         catalog = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        with self.replacing(self._stored_at(name, tier) / catalog.getPartitionPathString(split_by, value)) as staged:
-            write_csv(rows.where(rows[split_by] == value).drop(split_by), staged.path)
+        with self.replacing(name, tier, part=catalog.getPartitionPathString(split_by, value)) as staged:
+            write_csv(rows.where(rows[split_by] == value).drop(split_by), staged[tier].path)
 
     def write_all(self, **reports: DataFrame) -> None:
         """Write several reports for the curators, each under its keyword."""
@@ -113,28 +194,21 @@ class Snapshots:
         self.write(rows, name, split_by=split_by)
         return rows
 
-    def read(self, name: str, tier: str = INTERNAL, schema: StructType | None = None) -> DataFrame:
-        """A stored snapshot: the columns of ``schema``, or all of them as text."""
-        return read_snapshot(self._stored_at(name, tier), schema)
-
     def republish(self, date: datetime.date) -> Snapshots:
-        """Publish every snapshot of this date again under another one, from the stored files."""
-        target, stored = self.on(date), self.stored()
+        """Publish every snapshot of this date again under another one, from the stored files and withheld lists."""
+        target, stored = self.on(date), self.tiers_by_name()
         if not stored:
             raise FileNotFoundError(f"There are no snapshots of {self.date} in {self.root.path}")
 
-        def copy(name: str, tier: str) -> None:
-            with target.replacing(target.folder(name, tier)) as staged:
-                for rows, parts in _layouts_in(self.folder(name, tier)):
-                    split_by = rows.columns[-1:] if parts else []
-                    write_csv(rows, staged.path, split_by, mode="append")
-                    for empty in (staged / part for part in parts if not (staged / part).exists()):
-                        write_csv(rows.limit(0).drop(*split_by), empty.path)
+        def copy(name: str) -> None:
+            with target.replacing(name, *stored[name], withheld=self.withheld(name)) as staged:
+                for tier, folder in staged.items():
+                    self.files(name, tier).copy_to(folder)
 
-        run_together(self.spark, [partial(copy, name, tier) for name, tier in stored])
+        run_together(self.spark, [partial(copy, name) for name in stored])
         return target
 
-    def _stored_at(self, name: str, tier: str) -> Folder:
-        if not self.has(name, tier):
-            raise FileNotFoundError(f"There is no snapshot {name} of {self.date} in {self.root.path}/{tier}")
-        return self.folder(name, tier)
+    def _locate(self, name: str, tier: str) -> SnapshotFiles:
+        place, waiting = self.folder(name, tier), self.journal.waiting()
+        parts = [staged for target, staged in waiting.items() if target.startswith(f"{place.path}/")]
+        return SnapshotFiles(waiting.get(place.path, place), parts)
