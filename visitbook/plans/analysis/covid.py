@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from visitbook.operators.columns import cells, keep_columns, name_at
 from visitbook.operators.joins import mark_listed
 from visitbook.operators.profile import value_counts
 from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows
+from visitbook.plans.inventory.inventories import BATTERIES, Inventories
 from visitbook.plans.release.databases import adult_export_dataset
 from visitbook.plans.release.instruments import released_battery_rows
-from visitbook.plans.inventory.inventories import BATTERIES, Inventories
 from visitbook.plans.release.publish import may_publish
 from visitbook.protocol import ADULT, FREEZE_DATE, REMOTE_VISIT, VISITS
-from visitbook.sources.dictionary import Field
+from visitbook.sources.dictionary import DataDictionary, Field
 from visitbook.sources.snapshots import OPEN, Snapshots
 from visitbook.sources.tables import EXPORT_KEY, StudyTables
 from visitbook.workspace import materialize
@@ -26,6 +27,78 @@ TEST_QUESTIONS = {
     "Covid": ["covid_tested", "covid_positive", "bt_covid_tested", "bt_covid_positive"],
     REMOTE_VISIT: ["rt_covid_tested", "rt_covid_positive"],
 }
+WORKING_MEMORY_TEST = "Sequence Ordering v2"
+_ASKED_AT = {question: event for event, questions in TEST_QUESTIONS.items() for question in questions}
+
+
+@dataclass(frozen=True)
+class Topic:
+    """Some fields of the adult database at some events, by default those about the pandemic.
+
+    A field is on topic if its form's name contains one of ``forms`` in any case, or its own name one of ``fields``,
+    unless the form's name contains one of ``skipped_forms``.
+    """
+
+    forms: Sequence[str] = ("covid",)
+    fields: Sequence[str] = ("rt_screen",)
+    skipped_forms: Sequence[str] = ("register",)
+    events: Sequence[str] = tuple(TEST_QUESTIONS)
+
+    def includes(self, field: Field) -> bool:
+        def in_form(parts: Sequence[str]) -> bool:
+            return any(part.upper() in field.form.upper() for part in parts)
+
+        is_named = any(part in field.name for part in self.fields)
+        return (in_form(self.forms) or is_named) and not in_form(self.skipped_forms)
+
+
+class TopicExtract:
+    """A topic cut out of the released adult rows: the ``chosen`` columns with their fields, and the ``wide`` table."""
+
+    def __init__(self, released: DataFrame, dictionary: DataDictionary, topic: Topic):
+        described = dictionary.describe(ADULT, [name for name in released.columns if name not in VISIT_KEY])
+        self.chosen = {name: field for name, field in described.items() if topic.includes(field) and not field.withheld}
+        self.field_names = [field.name for field in self.chosen.values()]
+        at_events = released.where(F.col("event").isin(*topic.events))
+        self.wide = materialize(keep_columns(at_events, [*VISIT_KEY, *self.chosen]))
+
+    def outputs(self, fields: DataFrame) -> dict[str, DataFrame]:
+        """The tables to write by their names: the extract, and the rows of the dictionary's ``fields`` that it uses."""
+        used = fields.where(F.col("field_name").isin(self.field_names))
+        return {"covid_extract": self.wide, "covid_extract_dictionary": used}
+
+    def cells(self) -> DataFrame:
+        """The extract with a row per cell."""
+        return cells(self.wide, VISIT_KEY, list(self.chosen)).select(
+            *VISIT_KEY,
+            "column_name",
+            name_at(self.field_names).alias("field_name"),
+            name_at([field.form for field in self.chosen.values()]).alias("form_name"),
+            "value",
+        )
+
+
+def scores_at_event(scores: DataFrame, inventory: DataFrame, event: str, measures: Sequence[str]) -> DataFrame:
+    """The adults' released scores at an event, and those that the inventory says were filed under another visit."""
+    target = F.regexp_extract("status_battery", rf"\ASEE ({'|'.join(VISITS[ADULT])})\z", 1)
+    pointing = inventory.where((F.col("event") == event) & (target != ""))
+    redirects = pointing.select("subject", target.alias("source_event"))
+    marked = mark_listed(scores.withColumnRenamed("event", "source_event"), redirects, redirects.columns, "redirected")
+    extract = marked.where(F.col("redirected") | (F.col("source_event") == event))
+    return extract.select("pin", "subject", F.lit(event).alias("event"), "source_event", *measures)
+
+
+def score_extract_name(test: str, event: str) -> str:
+    """The name under which an extract of scores is written."""
+    return f"scores_{test}_{event}".replace(" ", "_")
+
+
+def tested_answer_counts(rows: DataFrame) -> DataFrame:
+    """The ``subjects`` per ``question`` on being tested and ``answer``, from adult rows with their ``event``."""
+    asked = [question for question in _ASKED_AT if question in rows.columns]
+    counts = value_counts(rows.where(F.col("event").isin(*TEST_QUESTIONS)), ["event"], asked)
+    counts = counts.where(F.col("event") == recode("column_name", _ASKED_AT))
+    return counts.selectExpr("column_name AS question", "coalesce(value, '(blank)') AS answer", "count AS subjects")
 
 
 def covid_survey_extract(
@@ -33,10 +106,10 @@ def covid_survey_extract(
     input_dir: str,
     output_dir: str | None = None,
     snapshot_date: datetime.date = FREEZE_DATE,
-    forms: Sequence[str] = ("covid",),
-    fields: Sequence[str] = ("rt_screen",),
-    skipped_forms: Sequence[str] = ("register",),
-    events: Sequence[str] = tuple(TEST_QUESTIONS),
+    forms: Sequence[str] = Topic.forms,
+    fields: Sequence[str] = Topic.fields,
+    skipped_forms: Sequence[str] = Topic.skipped_forms,
+    events: Sequence[str] = Topic.events,
     inventory_date: datetime.date | None = None,
 ) -> DataFrame:
     """Cut a topic, by default the pandemic, out of the open adult release, choosing columns through the dictionary.
@@ -45,30 +118,14 @@ def covid_survey_extract(
     unless the form's name contains one of ``skipped_forms``. Writes ``covid_extract`` with a row per subject and
     event, and ``covid_extract_dictionary`` with just its fields. Returns the extract with a row per cell.
     """
-
-    def is_on_topic(field: Field) -> bool:
-        in_form, skipped = (any(part.upper() in field.form.upper() for part in each) for each in (forms, skipped_forms))
-        return (in_form or any(part in field.name for part in fields)) and not skipped
-
     inventories = Inventories.of(spark, input_dir, output_dir, inventory_date)
     tables, snapshots = inventories.tables, Snapshots(spark, output_dir, snapshot_date)
-    dataset = adult_export_dataset(inventories)
-    cleared, released = may_publish(dataset.faults, snapshots), dataset.files(ADULT, OPEN)
-    described = tables.dictionary.describe(ADULT, [name for name in released.columns if name not in VISIT_KEY])
-    chosen = {name: field for name, field in described.items() if is_on_topic(field)}
-    field_names = [field.name for field in chosen.values()]
-
-    extract = materialize(keep_columns(released.where(F.col("event").isin(*events)), [*VISIT_KEY, *chosen]))
-    dictionary = tables["data_dictionary"].where((F.col("dataset") == ADULT) & F.col("field_name").isin(field_names))
+    dataset = adult_export_dataset(inventories).bound_by(snapshots)
+    cleared = may_publish(dataset.faults, snapshots)
+    extract = TopicExtract(dataset.files(ADULT, OPEN), tables.dictionary, Topic(forms, fields, skipped_forms, events))
     if cleared:
-        snapshots.write_all(covid_extract=extract, covid_extract_dictionary=dictionary)
-    return cells(extract, VISIT_KEY, list(chosen)).select(
-        *VISIT_KEY,
-        "column_name",
-        name_at(field_names).alias("field_name"),
-        name_at([field.form for field in chosen.values()]).alias("form_name"),
-        "value",
-    )
+        snapshots.write_all(**extract.outputs(tables.fields(ADULT)))
+    return extract.cells()
 
 
 def covid_score_extract(
@@ -76,7 +133,7 @@ def covid_score_extract(
     input_dir: str,
     output_dir: str | None = None,
     snapshot_date: datetime.date = FREEZE_DATE,
-    test: str = "Sequence Ordering v2",
+    test: str = WORKING_MEMORY_TEST,
     event: str = REMOTE_VISIT,
     subjects: Sequence[str] | None = None,
     measures: Sequence[str] = ("raw_score",),
@@ -88,24 +145,15 @@ def covid_score_extract(
     borrowed; ``source_event`` shows it.
     """
     inventories = Inventories.of(spark, input_dir, output_dir, inventory_date).for_admitting(BATTERIES)
-    adults, released = inventories.events(ADULT), released_battery_rows(inventories, "battery_scores")
-    scores = released.withColumnRenamed("event", "source_event")
+    scores = released_battery_rows(inventories, "battery_scores")
     scores = scores.where((F.col("study") == ADULT) & (F.col("inst") == test))
     if subjects is not None:
         scores = scores.where(F.col("subject").isin(*subjects))
-
-    target = F.regexp_extract("status_battery", rf"\ASEE ({'|'.join(VISITS[ADULT])})\z", 1)
-    redirects = adults.where((F.col("event") == event) & (target != "")).select("subject", target.alias("source_event"))
-    marked = mark_listed(scores, redirects, redirects.columns, "redirected")
-    extract = marked.where(F.col("redirected") | (F.col("source_event") == event))
-    extract = extract.select("pin", "subject", F.lit(event).alias("event"), "source_event", *measures)
-    return Snapshots(spark, output_dir, snapshot_date).report(extract, f"scores_{test}_{event}".replace(" ", "_"))
+    extract = scores_at_event(scores, inventories.events(ADULT), event, measures)
+    return Snapshots(spark, output_dir, snapshot_date).report(extract, score_extract_name(test, event))
 
 
 def covid_test_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the answers to being tested for Covid and to the result, for each of the three times it was asked."""
-    asked_at = {question: event for event, questions in TEST_QUESTIONS.items() for question in questions}
-    events = adult_event_rows(StudyTables(spark, input_dir), carry=list(asked_at))
-    rows = events.where(F.col("event").isin(*TEST_QUESTIONS)).select(*EXPORT_KEY, "event", *asked_at).distinct()
-    counts = value_counts(rows, ["event"], list(asked_at)).where(F.col("event") == recode("column_name", asked_at))
-    return counts.selectExpr("column_name AS question", "coalesce(value, '(blank)') AS answer", "count AS subjects")
+    events = adult_event_rows(StudyTables(spark, input_dir), carry=list(_ASKED_AT))
+    return tested_answer_counts(events.select(*EXPORT_KEY, "event", *_ASKED_AT).distinct())

@@ -15,16 +15,16 @@ from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables
 from visitbook.workspace import materialize
 
-_MEASURES = ["days_v2", "days_cr", "gap_days"]
+LATER_VISITS = {"V2": "days_v2", REMOTE_VISIT: "days_cr"}
+_MEASURES = [*LATER_VISITS.values(), "gap_days"]
 _PERCENTS = (5, 10, 25, 50, 75, 90, 95)
 
 
-def _later_visits(tables: StudyTables) -> DataFrame:
-    events = with_timing(adult_event_rows(tables, carry=()))
-    names = {"V2": "days_v2", REMOTE_VISIT: "days_cr"}
-    second, remote = map(F.col, names.values())
+def later_visits(events: DataFrame) -> DataFrame:
+    """One row per adult with a V1, from events with ``subject``, ``site`` and ``days_from_baseline``."""
+    second, remote = map(F.col, LATER_VISITS.values())
     has_both = (second > 0) & (remote > 0)
-    return pivot_events(events, ["subject", "site"], "days_from_baseline", names, anchor="V1").withColumns(
+    return pivot_events(events, ["subject", "site"], "days_from_baseline", LATER_VISITS, anchor="V1").withColumns(
         {
             "has_either": holds((second > 0) | (remote > 0)),
             "has_both": holds(has_both),
@@ -34,6 +34,20 @@ def _later_visits(tables: StudyTables) -> DataFrame:
     )
 
 
+def gap_summary(timing: DataFrame) -> DataFrame:
+    """The distribution of the days in a stored table of ``later_visits``, for the adults who had both."""
+    return describe(timing.where("has_both"), _MEASURES, _PERCENTS)
+
+
+def in_whole_days(summary: DataFrame) -> DataFrame:
+    """A ``gap_summary`` rounded for a report, halves to even."""
+    return summary.withColumns({name: rounded(name).cast("long") for name, kind in summary.dtypes if kind == "double"})
+
+
+def _later_visits(tables: StudyTables) -> DataFrame:
+    return later_visits(with_timing(adult_event_rows(tables, carry=())))
+
+
 def visit_timing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each adult with a V1 the days to V2 and to the remote visit, and say which happened in what order."""
     return _later_visits(StudyTables(spark, input_dir)).drop("site")
@@ -57,8 +71,6 @@ def visit_gap_summary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, report_date: datetime.date = FREEZE_DATE
 ) -> DataFrame:
     """Describe the days to V2, to the remote visit and between them for adults with both. The file has whole days."""
-    both = materialize(visit_timing(spark, input_dir).where("has_both").select(_MEASURES))
-    summary = materialize(describe(both, _MEASURES, _PERCENTS))
-    whole_days = {name: rounded(name).cast("long") for name, kind in summary.dtypes if kind == "double"}
-    Snapshots(spark, output_dir, report_date).write(summary.withColumns(whole_days), "visit_gap_summary")
+    summary = materialize(gap_summary(materialize(visit_timing(spark, input_dir).where("has_both"))))
+    Snapshots(spark, output_dir, report_date).write(in_whole_days(summary), "visit_gap_summary")
     return summary
