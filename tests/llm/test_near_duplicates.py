@@ -3,11 +3,13 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_carries_columns, edited, in_order, pairs_of, prose, table
 from tests.support import assert_matches_sql, assert_rows
 from visitbook.llm import near_duplicates
+from visitbook.llm.corpus import texts_of
 from visitbook.llm.minhash import CirculantMinHash, Similarity, sketch_documents
 from visitbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from visitbook.llm.queries import near_duplicate_documents
@@ -62,14 +64,40 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, no_broadcast, configur
     assert_rows(near_duplicate_groups(table(spark, rows)), all_pairs_groups(rows))
 
 
-def test_a_large_family_needs_a_few_comparisons_per_member(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose texts are fetched in each sweep."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def count_and_confirm(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", count_and_confirm)
+    return counts
+
+
+def test_long_documents_that_share_a_passage_need_a_few_comparisons_each(spark, compared):
+    passage = prose("passage", 2_000)
+    texts = [f"{passage} {prose(n, 1_000)}" for n in range(1_000)]
+    copies = {1_000 + n: original for n, original in enumerate(range(0, 1_000, 20))}
+    rows = [*enumerate(texts), *[(n, edited(texts[original], n, 80)) for n, original in copies.items()]]
+    groups = near_duplicate_groups(table(spark, rows))
+    assert_rows(groups.select("doc_id", "component_id"), [(n, copies.get(n, n)) for n, _ in rows])
+    assert sum(compared) < len(rows)
+
+
+def test_parities_of_different_sizes_never_rule_out_a_link(spark):
+    texts = [edited(prose("nested", words), words, n) for words in (400, 516, 517, 660, 900, 1_100) for n in (0, 9, 60)]
+    sketches = sketch_documents(texts_of(table(spark, list(enumerate(texts)))), Similarity())
+    met = sketches.alias("member").join(sketches.alias("pivot"), near_duplicates._may_link(Similarity()))
+    allowed = set(map(tuple, met.select("member.doc_id", "pivot.doc_id").collect()))
+    for (one, own), (other, theirs) in combinations(enumerate(map(shingles, texts)), 2):
+        jaccard = len(own & theirs) / len(own | theirs)
+        assert (one, other) in allowed if jaccard >= 0.75 else jaccard > 0.68 or (one, other) not in allowed
+
+
+def test_a_large_family_needs_a_few_comparisons_per_member(spark, compared):
     rows = [(n, edited(prose("family", 200), n, n % 3)) for n in range(900)]
     docs = table(spark, rows + ODD_ROWS)
     kept = drop_near_duplicates(docs)

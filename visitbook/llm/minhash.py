@@ -3,7 +3,7 @@
 The method follows Li and Li, "C-MinHash: Improving Minwise Hashing with Circulant Permutation" (2022).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +18,9 @@ from visitbook.llm.corpus import computed_from_text, portions
 from visitbook.llm.words import HASH_MULTIPLIER, Words, tally, window_hashes
 
 DOMAIN_BITS = 20
+# A parity has this many 64-bit words, doubled until it has so many bits for each shingle.
 PARITY_WORDS = 16
+PARITY_BITS_PER_SHINGLE = 2
 SHINGLES_AT_ONCE = 256
 
 
@@ -88,8 +90,11 @@ def hashed_shingles(width: int) -> Column:
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
-    """One bit per class of shingles, set if the set holds an odd number of them."""
-    classes = 64 * PARITY_WORDS
+    """One bit per class of shingles, set if the set holds an odd number of them.
+
+    The exclusive or of its two halves is the parity of half the size.
+    """
+    classes = max(64 * PARITY_WORDS, 1 << (PARITY_BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
     return np.packbits(np.bincount(shingles.view(np.int64) & (classes - 1), minlength=classes) & 1).view(np.int64)
 
 
@@ -101,14 +106,14 @@ def _buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.int64()))
+def _lists(rows: Sequence[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), np.concatenate(rows))
 
 
 def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, its ``parity`` and its ``buckets``.
 
-    Two sets differ in at least as many shingles as their parities differ in bits.
+    Two sets differ in at least as many shingles as their parities, brought to one size, differ in bits.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +126,7 @@ def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                    "parity": _lists(np.stack([_parity(shingles) for shingles in sets])),
+                    "parity": _lists([_parity(shingles) for shingles in sets]),
                     "buckets": _lists(_buckets(signatures, similarity.bands)),
                 }
             )
