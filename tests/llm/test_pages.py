@@ -1,8 +1,10 @@
 """Main-text extraction. All sites and pages are made up."""
 
 import html
+import random
 import re
 from functools import cache
+from os.path import commonprefix
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,6 +81,52 @@ def test_articles_keep_shared_prose_but_lose_shared_and_marked_furniture(spark):
     assert_rows(extracted(spark, rows), [(n, f"Title {n}\nA common quote.\nBody {n}") for n in range(4)])
 
 
+def test_names_and_teasers_never_cost_a_page_its_main_text(spark):
+    body = prose("body", 40)
+    cases = {
+        f'<div class="content-with-sidebar"><article><p>{body}</article></div>': body,
+        f'<div class="right-sidebar"><article><p>{body}<div class="ad">Buy</div></article><p>More</div>': body,
+        f'<article class="post comments-open"><p>{body}</article>': body,
+        f'<article class="sponsored"><p>{body}</article><div id="comments"><article>{body * 2}</article></div>': body,
+        f'<article><section id="related-work">{body}</section><div class="related-links">More</div></article>': body,
+        '<p>The <span class="share-price">42 dollar</span> price</p>': "The 42 dollar price",
+        '<p><b class="ad">Ads</b> sell. <span class="ad">Buy now</span></p>': "Ads sell.",
+        f"<main><p>{body}</main><article><p>Read this next</article>": body,
+        f"<h1>Title</h1><p>{body}</p><article><h2>Read this next</h2></article>": f"Title\n{body}",
+        f'<p>{body}</p><div class="sidebar"><article>Read this next</article></div>': body,
+        f"<main>Loading</main><article><p>{body}</article>": body,
+    }
+    assert_rows(extracted(spark, [(n, None, page) for n, page in enumerate(cases)]), list(enumerate(cases.values())))
+
+
+def test_a_story_at_several_urls_keeps_its_text_although_a_counter_differs(spark):
+    pages = [[*[prose(line, 20) for line in range(3)], f"Viewed {n} times"] for n in range(3)]
+    rows = [(n, f"http://news.example/story?from={n}", blocks(*lines)) for n, lines in enumerate(pages)]
+    assert_rows(extracted(spark, rows), [(n, "\n".join(lines)) for n, lines in enumerate(pages)])
+
+
+def test_the_neighbour_has_the_longest_common_path_of_all_pages_on_the_host(spark, no_broadcast):
+    chance = random.Random(0)
+    paths = sorted({"/" + "".join(chance.choices("ab/", k=chance.randint(1, 6))) for _ in range(50)})
+    chance.shuffle(paths)
+
+    def lines_of(n):
+        """One line in common with each other page, so that the line that goes shows which one was the neighbour."""
+        return {f"{min(n, other):02d}-{max(n, other):02d}": other for other in range(len(paths)) if other != n}
+
+    rows = [(n, f"http://host{n % 2}.example{path}", blocks(*lines_of(n))) for n, path in enumerate(paths)]
+    for page in extract_main_text(table(spark, rows, PAGES), neighbours=1).collect():
+        n, lines = page.page_id, lines_of(page.page_id)
+        (gone,) = lines.keys() - page.text.split("\n")
+        common = {other: len(commonprefix([paths[n], paths[other]])) for other in lines.values() if other % 2 == n % 2}
+        assert common[lines[gone]] == max(common.values())
+
+
+def test_long_pages_whose_shared_lines_come_in_another_order_are_aligned():
+    lines = [f"line {n}" for n in range(3_000)]
+    assert common_lines(lines, lines[2_000:] + lines[:2_000]) == set(range(2_000))
+
+
 def test_odd_pages(spark):
     long = [prose(n, 8) for n in range(5_000)]
     copy = (1, "http://copies.example/a", blocks("Menu", "Story"))
@@ -89,8 +137,9 @@ def test_odd_pages(spark):
         *[(8, "//long.example/a", blocks(*long, "first")), (9, "//long.example/b", blocks("second", *long))],
         (10, "http://alone.example", blocks(*long)),
     ]
-    texts = ["Story", "Story", "Other story", "Same\none", "Same\ntwo", "", "", "plain", "first", "second"]
-    assert_rows(extracted(spark, rows), [(row[0], text) for row, text in zip(rows, [*texts, "\n".join(long)])])
+    texts = ["Story", "Story", "Other story", "Same\none", "Same\ntwo", "", "", "plain"]
+    texts += map("\n".join, ([*long, "first"], ["second", *long], long))
+    assert_rows(extracted(spark, rows), [(row[0], text) for row, text in zip(rows, texts)])
     assert_rows(extracted(spark, []), [])
 
 

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 # What the markup makes of a line: part of the site's furniture, nothing in particular, something else inside an
@@ -23,14 +25,22 @@ _UNSEEN = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-# Roles, and words in class names and ids, that mark furniture; and first words of names that only describe a state.
+# Roles, and words in class names and ids, that mark furniture; words for a piece of layout, which may follow those;
+# and words that make a name describe a state.
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-_STATE_WORDS = set("category has is no tag with without".split())
+_LAYOUT_WORDS = set(
+    "area articles bar block body bottom box button buttons container content form icons item items link links list "
+    "posts section slot stories tools top unit wrap wrapper".split()
+)
+_STATE_WORDS = set("category closed disabled enabled has is no open tag with without".split())
+_COMMENT_WORDS = {"comment", "comments", "replies"}
+# An article without the page's title is a teaser if this many times as much text stands beside it.
+_TEASER_RATIO = 3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -40,80 +50,149 @@ def page_lines(html: str | None) -> tuple[list[str], list[int]]:
 
     Character references are decoded and white space becomes one space. Unclosed and stray tags are tolerated.
     """
-    reader = _LineReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_line()
-    return reader.lines, reader.kinds
+    page = _LineReader(html or "")
+    left = [line for line in page.lines if line.kind != FURNITURE]
+    for article, size in page.buried.most_common(1):
+        if all(line.kind == UNMARKED for line in left) and size > sum(len(line.text) for line in left):
+            # The names around this article would erase the main text, so they only describe the page's layout.
+            page = _LineReader(html, unnamed=page.lineage(article))
+    return [line.text for line in page.lines], _without_teasers(page.lines)
 
 
 class _Element(NamedTuple):
-    """An open element and what it has taken on from those around it. ``furniture`` names the reason, if any."""
+    """An open element and what it has taken on from those around it.
+
+    Elements are numbered from 1 in page order. ``furniture`` names the reason, if any. ``named_inline`` says that
+    it lies in an inline element with the name of furniture, and ``article`` is the number of the article around it.
+    """
 
+    number: int = 0
     tag: str = ""
     block: str = ""
     furniture: str = ""
     unseen: bool = False
-    in_article: bool = False
+    named_inline: bool = False
+    article: int = 0
+    in_main: bool = False
     in_link: bool = False
 
 
-def _furniture_reason(tag: str, attributes: dict[str, str | None]) -> str:
-    if tag in _FURNITURE:
-        return tag
-    if attributes.get("role") in _FURNITURE_ROLES:
-        return "role"
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+class _Line(NamedTuple):
+    text: str
+    kind: int
+    in_main: bool
+    is_title: bool
+
+
+def _without_teasers(lines: list[_Line]) -> list[int]:
+    """The kinds of the lines, with what stands outside ``<main>`` and mere teasers counted as furniture."""
+    in_main = sum(len(line.text) for line in lines if line.in_main and line.kind != FURNITURE)
+    elsewhere = sum(len(line.text) for line in lines if not line.in_main and line.kind >= IN_ARTICLE)
+    kinds = [FURNITURE if in_main > elsewhere and not line.in_main else line.kind for line in lines]
+
+    sizes = Counter()
+    for line, kind in zip(lines, kinds):
+        sizes[min(kind, IN_ARTICLE)] += len(line.text)
+    title = max((kind for line, kind in zip(lines, kinds) if line.is_title), default=FURNITURE)
+    has_body = title == UNMARKED or (title == FURNITURE and in_main > elsewhere)
+    are_teasers = has_body and sizes[UNMARKED] > _TEASER_RATIO * sizes[IN_ARTICLE]
+    return [FURNITURE if are_teasers and kind >= IN_ARTICLE else kind for kind in kinds]
+
+
+def _name_reason(tag: str, attributes: dict[str, str | None], in_content: bool) -> str:
+    """Why a class name or id marks furniture, if one does.
+
+    A name's last word says what the element is, as in ``cookie-notice``. Its first word may just be a topic, as in
+    ``related-work``, so within the content that counts only before a word for layout, as in ``related-links``.
+    """
+    # The id of a heading or paragraph is an anchor that is often made from its text.
+    for name in f"{attributes.get('class') or ''} {'' if tag in _PROSE else attributes.get('id') or ''}".split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        # The id of a heading or paragraph is an anchor that is often made from its text.
-        if words and words[0] not in _STATE_WORDS and not (tag in _PROSE and name == attributes.get("id")):
-            if words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS:
-                return "name"
+        if words and _STATE_WORDS.isdisjoint(words):
+            leads = words[0] in _FURNITURE_WORDS and (words[-1] in _LAYOUT_WORDS or not in_content)
+            if leads or words[-1] in _FURNITURE_WORDS:
+                return "name" if _COMMENT_WORDS.isdisjoint(words) else "comments"
             if words[-1] == "header":
                 return "header"
     return ""
 
 
-def _opened(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _opened(parent: _Element, number: int, tag: str, attributes: dict[str, str | None], is_named: bool) -> _Element:
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-    own = "" if tag in ("html", "body") else _furniture_reason(tag, attributes)
+    is_main = tag == "main" or attributes.get("role") == "main"
+    own = tag if tag in _FURNITURE else "role" if attributes.get("role") in _FURNITURE_ROLES else ""
+    if not own and attributes and is_named and tag not in ("html", "body"):
+        own = _name_reason(tag, attributes, is_article or bool(parent.article) or parent.in_main)
     # Some sites wrap whole pages in a form, and an article's title often stands in a header of its own.
-    is_title = parent.in_article and tag in ("h1", "h2", "h3")
+    is_title = parent.article and tag in ("h1", "h2", "h3")
     escapes = (is_article and parent.furniture == "form") or (is_title and parent.furniture == "header")
+    inherited = "" if escapes else parent.furniture or ("name" if parent.named_inline else "")
     hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
     return _Element(
+        number=number,
         tag=tag,
         block=tag if tag in _BLOCKS else parent.block,
-        furniture="" if tag == "main" else own if escapes else parent.furniture or own,
-        unseen=parent.unseen or hidden or tag in _UNSEEN or (bool(own) and tag not in _BLOCKS),
-        in_article=parent.in_article or is_article,
+        furniture="" if is_main else inherited or own if tag in _BLOCKS else parent.furniture,
+        unseen=parent.unseen or hidden or tag in _UNSEEN,
+        named_inline=tag not in _BLOCKS and (parent.named_inline or bool(own)),
+        article=parent.article or (number if is_article else 0),
+        in_main=parent.in_main or is_main,
         in_link=tag == "a" or (parent.in_link and tag not in _BLOCKS),
     )
 
 
+def _line_text(pieces: list[tuple[bool, str]]) -> str:
+    """The text of a line. Pieces with the name of furniture are left out, unless they are words of a sentence."""
+    runs = [(named, "".join(text for _, text in run)) for named, run in groupby(pieces, lambda piece: piece[0])]
+    plain, kept = ["", *(text.strip() for _, text in runs), ""], []
+    for (named, text), before, after in zip(runs, plain, plain[2:]):
+        stands_apart = before[-1:] in ".!?" and (not after or after[0].isupper())
+        kept.append(" " if named and stands_apart else text)
+    return " ".join("".join(kept).split())
+
+
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    """Reads a page into ``lines``, ignoring the names of the ``unnamed`` elements.
+
+    ``buried`` counts the characters of each article that is furniture by nothing but a name.
+    """
+
+    def __init__(self, html: str, unnamed: Collection[int] = ()):
         super().__init__()
-        self.lines: list[str] = []
-        self.kinds: list[int] = []
+        self.lines: list[_Line] = []
+        self.buried: Counter[int] = Counter()
+        self._unnamed, self._parents = unnamed, [0]
         self._open, self._open_tags = [_Element()], Counter()
-        self._pending: list[str] = []
+        self._pieces: list[tuple[bool, str]] = []
         self._only_links = True
+        self.feed(html)
+        self.close()
+        self._end_line()
+
+    def lineage(self, number: int) -> set[int]:
+        """The numbers of an element and of all those around it."""
+        numbers = set()
+        while number:
+            numbers.add(number)
+            number = self._parents[number]
+        return numbers
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br":
-            self.end_line()
+            self._end_line()
         if tag in _BLOCKS and self._open[-1].block == "p":
             self.handle_endtag("p")
         if self._open[-1].block in _ENDED_BY_SIBLING.get(tag, ()):
             self.handle_endtag(self._open[-1].block)
         if tag not in _VOID:
-            self._open.append(_opened(self._open[-1], tag, dict(attrs)))
+            parent, number = self._open[-1], len(self._parents)
+            self._parents.append(parent.number)
+            self._open.append(_opened(parent, number, tag, dict(attrs), number not in self._unnamed))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_line()
+            self._end_line()
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._open.pop().tag
@@ -122,23 +201,25 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not element.unseen:
-            self._pending.append(data)
+            self._pieces.append((element.named_inline, data))
             self._only_links = self._only_links and (element.in_link or not data.strip(" \t\r\n|·•"))
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
-    def end_line(self) -> None:
-        if line := " ".join("".join(self._pending).split()):
-            self.lines.append(line)
-            self.kinds.append(self._kind(self._open[-1]))
-        self._pending, self._only_links = [], True
+    def _end_line(self) -> None:
+        if self._pieces and (text := _line_text(self._pieces)):
+            element = self._open[-1]
+            self.lines.append(_Line(text, self._kind(element), element.in_main, element.block == "h1"))
+            if element.article and element.furniture == "name":
+                self.buried[element.article] += len(text)
+        self._pieces, self._only_links = [], True
 
     def _kind(self, element: _Element) -> int:
         if element.furniture:
             return FURNITURE
         is_menu_entry = self._only_links and element.block not in _PROSE - {"li"}
-        if element.in_article:
+        if element.article:
             return ARTICLE_PROSE if element.block in _PROSE and not is_menu_entry else IN_ARTICLE
         return FURNITURE if is_menu_entry else UNMARKED

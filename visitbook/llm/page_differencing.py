@@ -21,6 +21,8 @@ from visitbook.llm.html_lines import ARTICLE_PROSE, FURNITURE, IN_ARTICLE, UNMAR
 from visitbook.workspace import shuffle_partitions
 
 NEIGHBOURS = 2
+# A neighbour is a copy of a page if it has this share of its text, with its longest line among that.
+COPY_SHARE = 0.75
 _ORDER = ["host", "path", "turn"]
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _ROWS_PER_BATCH = 256
@@ -34,7 +36,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
     quote. Differencing cannot see furniture that changes from page to page, such as adverts and comments, so lines
     that are marked up as furniture, or that stand outside a page's article, are removed afterwards.
 
-    A neighbour that would leave nothing of a page is a copy of it and is passed over, so repeated rows keep their
+    A neighbour that is a copy or near copy of a page is passed over, so repeated rows and mirrored stories keep their
     text. A page that is alone on its host or has no URL shares nothing. Null or empty HTML gives empty text, and
     long pages are read whole. Of equally near neighbours, the one that sorts earlier is used. Other columns are
     ignored, and an empty table gives no rows.
@@ -110,9 +112,15 @@ def _lcs_lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _own_text(page: dict, nearby: list[dict], neighbours: int) -> dict:
     """The page with its main text, given the pages around it with the nearest first."""
     lines, kinds = page["text"].splitlines(), page["kinds"]
-    content = {place for place, kind in enumerate(kinds) if kind != FURNITURE}
+    sizes = {place: len(lines[place]) for place, kind in enumerate(kinds) if kind != FURNITURE}
+
+    def is_copy(common: set[int]) -> bool:
+        held = [sizes[place] for place in common & sizes.keys()]
+        has_longest = max(held, default=0) == max(sizes.values(), default=0)
+        return has_longest and sum(held) >= COPY_SHARE * sum(sizes.values())
+
     alignments = (common_lines(lines, other["text"].splitlines()) for other in nearby)
-    telling = list(islice((common for common in alignments if not content <= common), neighbours))
+    telling = list(islice((common for common in alignments if not is_copy(common)), neighbours))
     shared = set.intersection(*telling) if telling else set()
 
     own = [place for place, kind in enumerate(kinds) if place not in shared or kind == ARTICLE_PROSE]
