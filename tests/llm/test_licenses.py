@@ -1,8 +1,10 @@
 """Licence scans. All projects and holders are made up."""
 
 import math
+import random
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +15,7 @@ from visitbook.llm.licenses import UNRECOGNISED, scan_licenses
 from visitbook.operators import joins
 
 FILES = "doc_id long, path string, text string"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def wording(name, prefix=""):
@@ -21,9 +24,9 @@ def wording(name, prefix=""):
     return "\n".join(prefix + line for line in lines)
 
 
-def assert_found(spark, cases):
+def assert_found(spark, cases, templates=TEMPLATES):
     """Each case is a path, a text, the licence and the path that it must come from."""
-    found = scan_licenses(table(spark, [(n, *case[:2]) for n, case in enumerate(cases)], FILES))
+    found = scan_licenses(table(spark, [(n, *case[:2]) for n, case in enumerate(cases)], FILES), templates)
     expected = [
         (n, name, source, "none" if name is None else "own" if source == path else "inherited")
         for n, (path, _, name, source) in enumerate(cases)
@@ -78,6 +81,62 @@ def test_the_cosine_is_that_of_dense_vectors_and_ties_go_by_name(spark):
     assert (found.license, found.cosine) == ("A", pytest.approx(cosine, abs=1e-6))
 
 
+def test_a_file_with_unknown_or_denied_terms_never_inherits(spark):
+    notices = {
+        "# SPDX-License-Identifier: BUSL-1.1": UNRECOGNISED,
+        "// SPDX-License-Identifier: EPL-2.0\n// All rights reserved.": UNRECOGNISED,
+        "SPDX-License-Identifier: BSD-4-Clause": UNRECOGNISED,
+        "SPDX-License-Identifier: MIT-0": UNRECOGNISED,
+        "Licensed under the Apache License, Version 1.1": UNRECOGNISED,
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": UNRECOGNISED,
+        "Released under the Example Widgets License.": UNRECOGNISED,
+        "This file is not licensed under the MIT License.": UNRECOGNISED,
+        "It is no longer released under the MIT License. Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "/* SPDX-License-Identifier: LGPL-2.0 */": "LGPL-2.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "SPDX-License-Identifier: GPL-2.0+": "GPL-2.0",
+    }
+    cases = [(f"{n}.py", text, name, f"{n}.py") for n, (text, name) in enumerate(notices.items())]
+    assert_found(spark, [("LICENSE", wording("MIT"), "MIT", "LICENSE"), *cases])
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts")
+def test_whole_licence_texts_give_their_own_version_or_no_assertion(spark):
+    names = {"BSD": "BSD-3-Clause", **{f"{kind}-{n}": f"{kind}-{n}.0" for kind in ("GPL", "LGPL") for n in (1, 2, 3)}}
+    names |= {name: name for name in dict(TEMPLATES)}
+    texts = {f"{file.name}/LICENSE": file for file in SYSTEM_LICENSES.iterdir() if not file.is_symlink()}
+    cases = [(path, file.read_text(), names.get(file.name, UNRECOGNISED), path) for path, file in texts.items()]
+    assert_found(spark, cases)
+
+
+def test_a_tree_of_files_gets_what_dense_vectors_and_a_walk_up_the_folders_give(spark):
+    chance, words = random.Random(0), prose("terms", 14).replace(".", "").split()
+    templates = [(name, " ".join(["license", *chance.choices(words, k=8)])) for name in "AABBCD"]
+    holders = Counter(term for name, term in {(name, term) for name, text in templates for term in text.split()})
+
+    def vector(text):
+        counts = Counter(text.split())
+        return {term: (1 + math.log(n)) * math.log1p(4 / max(holders[term], 1)) for term, n in counts.items()}
+
+    def own_license(text):
+        weights, findings = vector(text), []
+        for name, template in ((name, vector(wording)) for name, wording in templates):
+            dot = sum(weights.get(term, 0) * weight for term, weight in template.items())
+            findings.append((-dot / math.hypot(*template.values()) / math.hypot(*weights.values()), name))
+        return min(findings)[1] if -min(findings)[0] >= 0.6 else None
+
+    folders = [Path(*chance.choices("abc", k=chance.randint(1, 4))) for _ in range(200)]
+    paths = [folder / ("LICENSE" if n % 12 == 0 else f"{n}.py") for n, folder in enumerate(folders)]
+    texts = {path: " ".join(["license", *chance.choices(words, k=7)]) for path in paths}
+    cases = []
+    for path, text in texts.items():
+        above = [folder / "LICENSE" for folder in path.parents if folder / "LICENSE" in texts]
+        source = path if own_license(text) else next(iter(above), None)
+        cases.append((str(path), text, source and (own_license(texts[source]) or UNRECOGNISED), source and str(source)))
+    assert {name for _, _, name, _ in cases} == {*"ABCD", UNRECOGNISED, None}
+    assert_found(spark, cases, templates)
+
+
 def test_a_notice_that_most_files_repeat_reaches_them_all(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
     names = ["BSD-2-Clause" if n % 50 == 0 else "MIT" for n in range(400)]

@@ -50,6 +50,7 @@ _ISC_GRANT = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted, provided that the above copyright notice and this permission notice appear in all copies."
 )
+_CC0_TITLE = "CC0 1.0 Universal"
 _UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
 
 
@@ -57,14 +58,15 @@ def _named(*titles: str) -> list[str]:
     return [form.format(title) for title in titles for form in ("Licensed under the {}.", "Released under the {}.")]
 
 
-def _gnu(kind: str, abbreviation: str, version: str) -> list[str]:
+def _gnu(kind: str, abbreviation: str, version: str, issued: str) -> list[str]:
     title = f"GNU {kind} Public License"
     notice = (
         f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as "
         f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
         "later version."
     )
-    return [notice, *_named(f"{title}, version {version}", f"{abbreviation} {version}")]
+    heading = f"{title}, Version {version}, {issued}"
+    return [notice, heading, *_named(f"{title}, version {version}", f"{abbreviation} {version}")]
 
 
 def _creative_commons(terms: str, abbreviation: str) -> list[str]:
@@ -73,7 +75,7 @@ def _creative_commons(terms: str, abbreviation: str) -> list[str]:
 
 
 _WORDINGS = {
-    "AGPL-3.0": _gnu("Affero General", "AGPL", "3"),
+    "AGPL-3.0": _gnu("Affero General", "AGPL", "3", "19 November 2007"),
     "Apache-2.0": [_APACHE_NOTICE, *_named("Apache License, Version 2.0")],
     "BSD-2-Clause": [f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", *_named("BSD 2-Clause License")],
     "BSD-3-Clause": [f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}", *_named("BSD 3-Clause License")],
@@ -83,17 +85,23 @@ _WORDINGS = {
     "CC-BY-NC-SA-4.0": _creative_commons("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
     "CC-BY-ND-4.0": _creative_commons("Attribution-NoDerivatives", "BY-ND"),
     "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike", "BY-SA"),
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", *_named("CC0 1.0 Universal License")],
-    "GPL-2.0": _gnu("General", "GPL", "2"),
-    "GPL-3.0": _gnu("General", "GPL", "3"),
+    "CC0-1.0": [_CC0_TITLE, f"{_CC0_TITLE} Public Domain Dedication", *_named(f"{_CC0_TITLE} License")],
+    "GPL-1.0": _gnu("General", "GPL", "1", "February 1989"),
+    "GPL-2.0": _gnu("General", "GPL", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "GPL", "3", "29 June 2007"),
     "ISC": [_ISC_GRANT, *_named("ISC License")],
-    "LGPL-2.1": _gnu("Lesser General", "LGPL", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General", "LGPL", "3"),
+    "LGPL-2.0": [text for kind in ("Library", "Lesser") for text in _gnu(f"{kind} General", "LGPL", "2", "June 1991")],
+    "LGPL-2.1": _gnu("Lesser General", "LGPL", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "LGPL", "3", "29 June 2007"),
     "MIT": [_MIT_GRANT, f"{_MIT_GRANT} {_MIT_DISCLAIMER}", *_named("MIT License")],
+    "MPL-1.1": _named("Mozilla Public License, Version 1.1"),
     "MPL-2.0": [_MOZILLA_NOTICE, *_named("Mozilla Public License, Version 2.0")],
     "Unlicense": [_UNLICENSE_GRANT, *_named("Unlicense")],
 }
 
+# The words that name a family of licences.
+FAMILY_NAMES = ("agpl", "apache", "bsd", "cc", "commons", "gnu", "gpl", "lgpl", "mozilla")
+
 RESERVED = "All-Rights-Reserved"
 
 # Pairs of an SPDX identifier and one wording of that licence.

@@ -3,13 +3,14 @@
 Notices are matched to templates by the cosine of sparse TF-IDF vectors. Uses no Python in tasks.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import ColumnOrName, any_of, constant, holds
-from visitbook.llm.license_templates import RESERVED, TEMPLATES
+from visitbook.llm.license_templates import FAMILY_NAMES, RESERVED, TEMPLATES
 from visitbook.operators.columns import with_computed
 from visitbook.operators.joins import join_lookup, key_counts
 from visitbook.workspace import materialize
@@ -17,7 +18,12 @@ from visitbook.workspace import materialize
 MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 # A passage counts as a notice if it holds one of these. Every template holds one too.
-CUES = ("licen", "copyright", "released", "reserved", "domain")
+CUES = ("licen", "copyright", "released", "reserved", "domain", "cc0")
+# Wording that puts a file under some terms, whichever those are, and wording that denies it up to the sentence's end.
+_EXPLICIT = r"spdx-license-identifier|licen[cs]ed\s+under|(?:released|distributed)\s+under[^.]{1,80}licen[cs]e"
+_DENIAL = r"(?:\bnot|n't|never|no longer)\s+(?:be\s+)?(?:licen[cs]ed|released|distributed)\s+under(?:[^.,;]++|\.\d)*+"
+# Terms are words, numbers, counts of clauses and whole SPDX identifiers.
+_TERM = r"(?<=identifier:\s{0,4})[\w.-]*\w|\d-clause|\p{L}+|\d+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 
 
@@ -30,8 +36,9 @@ def scan_licenses(
     """For each row of ``doc_id``, ``path`` and ``text``: the first two, ``license``, ``cosine`` and ``license_path``.
 
     ``origin`` says where the licence was found: in the file's ``own`` text, ``inherited`` from the licence file at
-    ``license_path``, or ``none``, in which case the other three are null. A licence file that matches no template
-    passes on ``NOASSERTION``, since its terms replace those further up.
+    ``license_path``, or ``none``, in which case the other three are null. A licence file or an explicit notice that
+    matches no template gives ``NOASSERTION``, since its terms replace those further up. So does one that denies a
+    licence. A notice matches a template only if it states the same family and version.
 
     Notices are sought in the whole text, however long. Of several in a file, or several licence files in a folder,
     the one with the most matching text wins, then the first by name. A bare reservation of rights yields to any
@@ -47,7 +54,7 @@ def scan_licenses(
     )
     matches = materialize(_best_matches(_passages(files, cues), templates, min_cosine))
     listed = files.drop("text")
-    unrecognised = F.when(F.col("is_license_file"), _match(F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None)))
+    unrecognised = F.when(F.col("is_license_file"), _unrecognised())
     own = F.coalesce("own", unrecognised).withField("license_path", F.col("file.path"))
     scanned = listed.join(matches, "file", "left").withColumn("own", own)
 
@@ -64,6 +71,11 @@ def _match(evidence: Column, license_name: Column, cosine: Column) -> Column:
     return F.struct((-evidence).alias("order"), license_name.alias("license"), cosine.cast("double").alias("cosine"))
 
 
+def _unrecognised() -> Column:
+    """The finding of unknown terms. It yields to any licence, but not to a bare reservation of rights."""
+    return _match(F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None))
+
+
 def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     """What may state a licence: the comment blocks, paragraphs, lines and sentences with a cue, and licence files."""
 
@@ -71,10 +83,12 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         return any_of(text.contains(cue) for cue in cues)
 
     lowered = with_computed(files, "lowered", F.lower("text")).where(has_cue(F.col("lowered")))
+    lowered = with_computed(lowered, "lowered", F.regexp_replace("lowered", _DENIAL, "licensed under other terms"))
     pieces = [F.split("lowered", gap) for gap in (r"\n[ \t\r]*\n", r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=\.) ")]
     whole = F.array(F.when(F.col("is_license_file"), F.col("lowered")))
-    passages = F.array_distinct(F.filter(F.concat(whole, *pieces), has_cue))
-    return lowered.select("file", F.explode(passages).alias("text"))
+    cued = F.array_distinct(F.filter(F.concat(whole, *pieces), has_cue))
+    passages = lowered.select("file", F.explode(cued).alias("text"))
+    return passages.withColumn("is_explicit", F.col("text").rlike(_EXPLICIT))
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:
@@ -82,8 +96,8 @@ def _with_terms(texts: DataFrame) -> DataFrame:
 
     Terms are counted as runs of the sorted words, so nothing is shuffled.
     """
-    plain = F.regexp_replace(F.lower("text"), r"v(?=\d)|(?<=\d)\.0\b|\b(?:19|20)\d\d\b", " ")
-    words = F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    plain = F.regexp_replace(F.lower("text"), r"v(?=\d)|(?<=\d)\.0\b|\b(?:19|20)\d\d\b|-only|-or-later", " ")
+    words = F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
 
     def end_of_run(word: Column, place: Column) -> Column:
         return F.when(~word.eqNullSafe(F.get("words", place + 1)), place + 1)
@@ -102,20 +116,33 @@ def _idf(holders: Column, licenses: int) -> Column:
     return F.log1p(licenses / F.coalesce(holders, F.lit(1)))
 
 
+def _identifying_terms(name: str) -> list[str]:
+    """The terms that tell a licence from like-worded ones: its identifier, the numbers in that, and family names."""
+    identifier = name.lower().removesuffix(".0")
+    return [identifier, *re.findall(r"(?<=-)(?:\d-clause|[\d.]+)", identifier), *FAMILY_NAMES]
+
+
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], licenses: int) -> DataFrame:
-    """For each ``term``: its number of ``holders`` among the licences, and its ``unit`` weight in each template."""
-    listed = constant([{"license": name, "text": text} for name, text in templates], "array<map<string, string>>")
-    texts = spark.range(1).select(F.posexplode(listed).alias("template", "entry"))
-    texts = texts.select("template", "entry.license", "entry.text").coalesce(1)
-    terms = _with_terms(texts).select("template", "license", F.inline("terms"))
+    """For each ``term``: its number of ``holders`` among the licences, and its ``uses`` in the templates.
+
+    A use gives the term's ``unit`` weight, whether it ``is_needed`` for a match, and how many terms are ``needed``.
+    """
+    entries = [{"license": name, "text": text, "identifying": _identifying_terms(name)} for name, text in templates]
+    listed = constant(entries, "array<struct<license: string, text: string, identifying: array<string>>>")
+    texts = spark.range(1).select(F.posexplode(listed).alias("template", "entry")).select("template", "entry.*")
+    terms = _with_terms(texts.coalesce(1)).select("template", "license", "identifying", F.inline("terms"))
+    terms = terms.withColumn("is_needed", F.array_contains("identifying", F.col("term")))
     terms = terms.withColumn("holders", F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     weight = F.col("tf") * _idf(F.col("holders"), licenses)
-    terms = terms.withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-    return terms.groupBy("term", "holders").agg(F.collect_list(F.struct("template", "license", "unit")).alias("uses"))
+    template = Window.partitionBy("template")
+    unit, needed = weight / F.sqrt(F.sum(weight * weight).over(template)), F.count_if("is_needed").over(template)
+    use = F.struct("template", "license", "unit", "is_needed", "needed")
+    described = terms.withColumns({"unit": unit, "needed": needed})
+    return described.groupBy("term", "holders").agg(F.collect_list(use).alias("uses"))
 
 
 def _hopeful_vectors(passages: DataFrame, index: DataFrame, licenses: int, min_cosine: float) -> DataFrame:
-    """``file``, ``norm`` and the weights of the terms ``known`` to the index, for the passages that could match."""
+    """The passages that are explicit or could match, with their ``norm`` and the weights of their ``known`` terms."""
     by_holders = index.groupBy("holders").agg(F.collect_list("term")).collect()
 
     def weighed(entry: Column) -> Column:
@@ -133,11 +160,11 @@ def _hopeful_vectors(passages: DataFrame, index: DataFrame, licenses: int, min_c
     norm = F.sqrt(known_square + other_tfs * _idf(F.lit(None), licenses) ** 2)
     vectors = with_computed(with_computed(_with_terms(passages), "known", known), "norm", norm)
     # No cosine can exceed the share of a passage's length that lies in terms which some template has.
-    return vectors.where(F.sqrt(known_square) >= min_cosine * F.col("norm")).select("file", "norm", "known")
+    return vectors.where(F.col("is_explicit") | (F.sqrt(known_square) >= min_cosine * F.col("norm"))).drop("terms")
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """Each ``file`` with a passage close enough to a template, and the best such finding as ``own``.
+    """Each ``file`` with an explicit notice or a passage close enough to a template, and its best finding as ``own``.
 
     A notice is held against the templates once, however many files repeat it.
     """
@@ -150,14 +177,16 @@ def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min
     notices = vectors.groupBy("notice", "norm", "known").count()
     products = notices.select("notice", "count", "norm", F.inline("known")).join(F.broadcast(index), "term")
     per_template = products.select("*", F.inline("uses")).groupBy("notice", "count", "norm", "template", "license")
-    dots = per_template.agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
+    agrees = (F.count_if("is_needed") == F.max("needed")).alias("agrees")
+    dots = per_template.agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"), agrees).where("agrees")
     cosine = F.round(F.col("dot") / F.col("norm"), 6)
-    evidence = F.when(F.col("license") == RESERVED, 0.0).otherwise(F.round("dot", 6))
+    evidence = F.when(F.col("license") == RESERVED, -1.0).otherwise(F.round("dot", 6))
     per_notice = dots.where(cosine >= min_cosine).groupBy("notice", "count")
     best = materialize(per_notice.agg(F.min(_match(evidence, F.col("license"), cosine)).alias("own")))
 
-    found = join_lookup(vectors.select("file", "notice"), best, ["notice"], "inner", best)
-    return found.groupBy("file").agg(F.min("own").alias("own"))
+    found = join_lookup(vectors.select("file", "notice", "is_explicit"), best, ["notice"], "left", best)
+    found = found.withColumn("own", F.coalesce("own", F.when(F.col("is_explicit"), _unrecognised())))
+    return found.where(F.isnotnull("own")).groupBy("file").agg(F.min("own").alias("own"))
 
 
 def _nearest_declarations(folders: DataFrame, declared: DataFrame) -> DataFrame:
