@@ -1,9 +1,12 @@
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_carries_columns, table
 from tests.support import assert_rows, rows_of
+from visitbook.llm.corpus import uniform
 from visitbook.llm.mixing import Recipe, draw_mix, mix_documents
 from visitbook.llm.queries import MIX
 
@@ -24,6 +27,31 @@ def reshared_targets(sizes):
         full |= above
 
 
+def pareto_copies(sizes, draws, target):
+    """The copies of one source's documents, by bisecting for their inclusion probabilities and sorting them all."""
+    certain, wanted = divmod(target, sum(sizes.values()))
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        inclusion = {doc_id: min((low + high) / 2 * size**0.5, 1) for doc_id, size in sizes.items()}
+        is_short = sum(sizes[doc_id] * chance for doc_id, chance in inclusion.items()) < wanted
+        low, high = ((low + high) / 2, high) if is_short else (low, (low + high) / 2)
+    ranked = sorted(sizes, key=lambda n: draws[n] / (1 - draws[n]) * (1 - inclusion[n]) / inclusion[n])
+    words = list(accumulate(map(sizes.get, ranked), initial=0))
+    taken = min(range(len(words)), key=lambda count: (abs(words[count] - wanted), -count))
+    return {doc_id: int(certain) + (place < taken) for place, doc_id in enumerate(ranked)}
+
+
+def test_the_chosen_documents_are_those_of_a_plain_pareto_sample(spark):
+    sources = {name: {n: 1 + n**3 % 400 for n in range(at, 700, 5)} for at, name in enumerate([*"abcd", None])}
+    rows = [(n, "w " * size, source) for source, sizes in sources.items() for n, size in sizes.items()]
+    docs = table(spark, rows, SOURCED)
+    draws = dict(docs.select("doc_id", uniform("doc_id", F.lit(MIX.seed))).collect())
+    targets = reshared_targets({source: sum(sizes.values()) for source, sizes in sources.items()})
+    expected = [row for source in sources for row in pareto_copies(sources[source], draws, targets[source]).items()]
+    assert {copies for _, copies in expected} == {0, 1, 2}
+    assert_rows(draw_mix(docs, MIX).select("doc_id", "copies"), expected)
+
+
 def test_every_source_comes_near_its_target_whatever_the_partitioning(spark, configure):
     sources = ["hot", "hot", "hot", "hot", "B", "a", "é", "￿", "🙂", "", None]
     rows = [(n, "w " * (1 + n * n % 97), sources[n % 11]) for n in range(1_100)] + [(-1, None, "empty"), (-2, " ", "B")]

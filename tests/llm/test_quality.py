@@ -1,18 +1,24 @@
 """The quality classifier and the quality rules."""
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, assert_carries_columns, in_order, pairs_of, prose, table
 from tests.support import assert_matches_sql, assert_rows, rows_of
+from visitbook.llm import quality_classifier
 from visitbook.llm.boosted_trees import Boosting, fit_forest
-from visitbook.llm.quality_classifier import Ftrl, train_classifier
+from visitbook.llm.quality_classifier import Ftrl, NgramFeatures, train_classifier
 from visitbook.llm.quality_rules import fit_quality_rules
 from visitbook.llm.queries import quality_scores, quality_verdicts
+from visitbook.llm.words import HASH_MULTIPLIER
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
 
 LABELS = "doc_id long, label int"
@@ -52,6 +58,36 @@ def test_the_updates_equal_the_per_coordinate_formulas():
     assert ftrl.run(examples, 9)[0] == pytest.approx([weight(i) for i in range(9)])
 
 
+def plain_features(text, bits):
+    """A text's features and their values, one n-gram at a time."""
+    words, found = re.findall(r"[^\x20\x09-\x0D]+", text), Counter()
+    spellings = [xxh3_64_intdigest(word.lower().encode()) for word in words]
+    marks = [~xxh3_64_intdigest(re.sub(r"\w+", "", word).encode()) for word in words]
+    outlines = [1 if word == before else mark for word, before, mark in zip(words, [None, *words], marks)]
+    for hashes in (spellings, outlines):
+        for combined in [*hashes, *[one * int(HASH_MULTIPLIER) + other for one, other in zip(hashes, hashes[1:])]]:
+            found[combined * int(HASH_MULTIPLIER) % 2**64 >> 64 - bits] += 1
+    return np.array([*found, 2**bits]), np.sqrt([*[count / found.total() for count in found.values()], 1])
+
+
+def test_scores_equal_those_of_hashing_learning_and_averaging_in_memory(spark, monkeypatch):
+    texts = {n: f"{prose(n % 9, 30)} Echo Echo" if n % 3 else junk(n % 9) for n in range(60)} | {60: "", 61: "Éa!"}
+    docs, labels = table(spark, list(texts.items())), {n: int(n % 3 > 0) for n in range(45)}
+    monkeypatch.setattr(quality_classifier, "TEXT_BYTES_PER_SHARD", sum(len(texts[n]) for n in labels) * 2 // 5)
+    turns = dict(docs.select("doc_id", F.xxhash64("doc_id")).collect())
+    weighted, certainty = np.zeros((2, 2**10 + 1))
+    for shard in range(3):
+        own = sorted((n for n in labels if turns[n] % 3 == shard), key=turns.get)
+        weights, curvature = Ftrl().run([(*plain_features(texts[n], 10), labels[n]) for n in own], len(weighted))
+        weighted, certainty = weighted + weights * curvature, certainty + curvature * (weights != 0)
+    weights = weighted / np.maximum(certainty, 1e-300)
+
+    model = train_classifier(docs, spark.createDataFrame(list(labels.items()), LABELS), NgramFeatures(bits=10))
+    for doc_id, score in model.score(docs).collect():
+        features, values = plain_features(texts[doc_id], 10)
+        assert score == pytest.approx(1 / (1 + np.exp(-weights[features] @ values)), abs=1e-5)
+
+
 def test_the_classifier_tells_unseen_junk_from_prose_and_scores_odd_rows(labelled):
     rows, docs, labels = labelled
     model = train_classifier(docs, labels, examples_per_shard=30)

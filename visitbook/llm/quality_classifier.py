@@ -18,6 +18,7 @@ from visitbook.llm.words import Words, tally, window_hashes
 
 MAX_EXAMPLES = 200_000
 EXAMPLES_PER_SHARD = 4_096
+TEXT_BYTES_PER_SHARD = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -112,9 +113,9 @@ def train_classifier(
 ) -> QualityClassifier:
     """Fit on at most ``max_examples`` of the documents that have a ``label`` of 0 or 1.
 
-    The examples are dealt into shards by hash, and each shard is learnt in one task. A feature's weights are then
-    averaged over the shards that use it, by how sure each is. The model does not depend on partitioning or retries.
-    Null labels and ids are ignored, and without any example every score is 0.5.
+    The examples are dealt by hash into shards of bounded number and bytes, and each shard is learnt in one task. A
+    feature's weights are then averaged over the shards that use it, by how sure each is. The model does not depend on
+    partitioning or retries. Null labels and ids are ignored, and without any example every score is 0.5.
     """
     examples, count = labelled_sample(docs, labels, max_examples)
 
@@ -127,8 +128,9 @@ def train_classifier(
         used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used], "curvature": curvature[used]})
 
-    turn = F.xxhash64("doc_id")
-    shards = examples.select(F.pmod(turn, count // examples_per_shard + 1).alias("shard"), turn.alias("turn"), "*")
+    text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_count, turn = max(count // examples_per_shard, text_bytes // TEXT_BYTES_PER_SHARD) + 1, F.xxhash64("doc_id")
+    shards = examples.select(F.pmod(turn, shard_count).alias("shard"), turn.alias("turn"), "*")
     learnt = shards.groupBy("shard").applyInArrow(learn, "feature long, weight double, curvature double")
     mixed = learnt.groupBy("feature").agg(F.expr("float(sum(weight * curvature) / sum(curvature)) AS weight")).toArrow()
     weights = np.zeros(features.count)
