@@ -5,12 +5,14 @@ from datetime import date
 import pytest
 
 from tests.people import adult, describe, score
-from tests.support import read_files, scans_of
+from tests.support import assert_rows, dying_at, read_files, scans_of
 from visitbook.operators.checks import CheckFailed
-from visitbook.plans.release.databases import release_child_teen_exports
+from visitbook.plans.release.databases import release_adult_export, release_child_teen_exports
 from visitbook.plans.release.dictionaries import release_data_dictionaries
 from visitbook.plans.release.instruments import release_cognitive_tests
+from visitbook.plans.release.late_withholding import withhold_published_fields
 from visitbook.plans.release.publish import Dataset
+from visitbook.plans.release.published import release_contents
 from visitbook.plans.release.whole import release_all_datasets
 from visitbook.plans.release.withheld_lists import release_instruments_by_policy
 from visitbook.protocol import FREEZE_DATE
@@ -101,3 +103,34 @@ def test_a_planted_withheld_column_stops_both_tiers(spark, tested, output, monke
     with pytest.raises(CheckFailed, match="hold the withheld columns"):
         release_instruments_by_policy(spark, tested.write(), str(output))
     assert read_files(output / OPEN) == read_files(output / RESTRICTED) == []
+
+
+def test_a_field_is_withheld_from_all_published_dates_even_if_the_job_stops_on_the_way(spark, tested, output, tmp_path):
+    adult(tested, 3, "SYA3", misscat___4="1")
+    describe(tested, "adult", "misscat", kind="checkbox")
+    for job in (release_cognitive_tests, release_adult_export, release_data_dictionaries):
+        job(spark, tested.write(), str(output))
+    Snapshots(spark, str(output), FREEZE_DATE).republish(LATER)
+
+    def withhold(*entries):
+        (tmp_path / "list.csv").write_text("\n".join(["dataset,field_name", "cognitive_tests,examiner", *entries]))
+        return withhold_published_fields(spark, str(output), str(tmp_path / "list.csv"))
+
+    for mistake in ("adult_export,miscat", "adult_export,study", "adult,misscat"):
+        with pytest.raises(CheckFailed, match="has no column"):
+            withhold(mistake)
+    assert cells(output, OPEN, "cognitive_tests", "examiner") == ["E", "E"]
+    with dying_at(2, within=output):
+        withhold()
+    boxes = [(when, "adult_export", f"misscat___{code}") for when in (FREEZE_DATE, LATER) for code in (3, 4, 7, 8)]
+    assert_rows(withhold("adult_export,misscat").where("column_name != 'examiner'").drop("replaced_files"), boxes)
+
+    published = sorted(output.glob("[or]*/**/*"))
+    assert withhold("adult_export,misscat").count() == 0 and sorted(output.glob("[or]*/**/*")) == published
+    release_cognitive_tests(spark, tested.write(), str(output), LATER)
+    for when in (FREEZE_DATE, LATER):
+        contents = release_contents(spark, str(output), when).where("column_name IN ('examiner', 'misscat___4')")
+        examiner, box = ("cognitive_tests", RESTRICTED, "examiner"), ("adult_export", RESTRICTED, "misscat___4")
+        assert_rows(contents, [(*examiner, True, 2, 2), (*box, True, 3, 1)])
+    fields = [row for row in read_files(output / OPEN / "data_dictionaries") if row["field_name"] == "misscat"]
+    assert [(field["withheld"], field["column_names"]) for field in fields] == [("true", "")] * 2

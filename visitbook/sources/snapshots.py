@@ -63,10 +63,10 @@ class SnapshotFiles:
     def copy_to(self, target: Folder, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Write the rows again after some change. Each part keeps its own columns, even if it has no rows left."""
         for rows, parts in self._layouts():
-            split_by = rows.columns[-1:] if parts else []
-            write_csv(change(rows), target.path, split_by, mode="append")
+            changed, split_by = change(rows), rows.columns[-1:] if parts else []
+            write_csv(changed, target.path, split_by, mode="append")
             for empty in (target / part for part in parts if not (target / part).exists()):
-                write_csv(rows.limit(0).drop(*split_by), empty.path)
+                write_csv(changed.limit(0).drop(*split_by), empty.path)
 
     def _parts(self) -> list[Folder]:
         by_name = {part.name: part for part in [*self.folder.glob("*=*"), *self._newer_parts]}
