@@ -4,7 +4,7 @@ import json
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from tests.llm.support import ODD_ROWS, ODD_TEXTS, in_order, pieces_in, prose, t
 from tests.support import assert_rows, rows_of
 from visitbook.llm import packing, tokenizing
 from visitbook.llm.packing import assemble_sequences, cut_documents, fullest_filling, pack_pieces, plan_sequences
-from visitbook.llm.queries import packed_pieces, packing_encoder, tokenized_documents
+from visitbook.llm.queries import packed_files, packed_pieces, packing_encoder, tokenized_documents
 from visitbook.llm.token_files import TokenFile, read_token_files, write_token_files
 from visitbook.llm.tokenizing import DocumentEncoder, tokenizer_file
 from visitbook.operators.checks import CheckFailed
@@ -161,6 +161,18 @@ def test_shards_hold_every_token_once_however_the_documents_are_partitioned(spar
     assert in_order(again.collect()) == in_order(sequences)
 
 
+def test_packed_files_give_a_trainer_every_piece_with_its_mask(spark, data, output):
+    pieces = []
+    for entry in packed_files(spark, str(data / "sf0.001"), str(output)).collect():
+        file = TokenFile(str(output / entry.file))
+        assert len(file) == entry.n_sequences and {len(values) for values in file[0]} == {1024}
+        for sequence in pa.ipc.open_stream(output / entry.file).read_all().to_pylist():
+            spans = pairwise([*sequence["doc_offsets"], sum(sequence["attention_mask"])])
+            pieces += [(n, sequence["input_ids"][start:stop]) for n, (start, stop) in zip(sequence["doc_ids"], spans)]
+    whole = [(doc_id, plain_ids(BYTES, text, 0)) for doc_id, text in documents_in(data / "sf0.001")]
+    assert sorted(pieces) == sorted((n, ids[at : at + 1024]) for n, ids in whole for at in range(0, len(ids), 1024))
+
+
 def test_no_documents_give_no_pieces_and_oversized_pieces_are_refused(spark):
     assert_rows(pack_pieces(cut_documents(table(spark, []), packing_encoder())), [])
     with pytest.raises(CheckFailed, match="1 to 8 tokens"):

@@ -12,11 +12,11 @@ from visitbook.llm.corpus import quality_labels, read_table, texts_of
 from visitbook.llm.line_templates import drop_template_lines
 from visitbook.llm.mixing import Recipe, draw_mix
 from visitbook.llm.near_duplicates import near_duplicate_groups
-from visitbook.llm.packing import cut_documents, pack_pieces
+from visitbook.llm.packing import cut_documents, pack_documents, pack_pieces
 from visitbook.llm.page_differencing import extract_main_text
 from visitbook.llm.quality_classifier import train_classifier
 from visitbook.llm.quality_rules import fit_quality_rules
-from visitbook.llm.token_files import read_token_files, write_token_files
+from visitbook.llm.token_files import read_token_files, write_packed_files, write_token_files
 from visitbook.llm.tokenizing import DocumentEncoder, tokenizer_file
 from visitbook.llm.top_k import top_k_search
 from visitbook.llm.vectors import finite_vectors, quantized
@@ -67,6 +67,15 @@ def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def packed_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as files of packed, padded sequences of 1,024 tokens with their masks, and list the files."""
+    encoder = packing_encoder(tokenizer_dir)
+    sequences = pack_documents(read_table(spark, input_dir, "documents"), encoder)
+    return write_packed_files(sequences, encoder, output_folder(spark, output_dir).path)
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     return draw_mix(read_table(spark, input_dir, "documents"), MIX)
@@ -121,8 +130,9 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
         whitening = fit_whitening(distinct, WHITENED_COMPONENTS)
         deviation, error = scaled_square_distance(distinct, whitening.count), whitening.identity_error(distinct)
     whitened = whitening.transform(vectors).withColumn("deviation", deviation)
-    components = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
-    return components.select(
+    # A plain explode would have Spark whiten every row twice, once just to see that the array is not empty.
+    components = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+    return components.where(F.isnotnull("place")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(whitening.count).cast("long").alias("n"),

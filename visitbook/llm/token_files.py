@@ -9,7 +9,9 @@ sequence is one row:
 - ``doc_ids`` and ``doc_offsets``: the documents that begin in the sequence, and where.
 """
 
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.llm.corpus import binary_array, spans_of_size, texts_of
-from visitbook.llm.tokenizing import DocumentEncoder
+from visitbook.llm.packing import CAPACITY
+from visitbook.llm.tokenizing import DocumentEncoder, Encoded
 from visitbook.operators.groups import running_total
 from visitbook.sources.folders import Folder
 from visitbook.workspace import materialize
@@ -48,29 +51,57 @@ def write_token_files(
     rows that repeat an id are all written, in the order of their texts. No documents give an empty manifest.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    spark = docs.sparkSession
+    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    writer = partial(_RunningWriter, length=sequence_length, id_type=encoder.narrowest_type)
+    return _write_folder(ordered, output_dir, encoder.on_executors(docs.sparkSession), writer, tokens_per_file)
+
+
+def write_packed_files(
+    sequences: DataFrame,
+    encoder: DocumentEncoder,
+    output_dir: str,
+    capacity: int = CAPACITY,
+    tokens_per_file: int = TOKENS_PER_FILE,
+) -> DataFrame:
+    """Write the result of ``pack_documents`` as it is, without a shuffle, and return the manifest.
+
+    Here any sequence may end in padding, and ``doc_ids`` lists its pieces. So read the files by sequence and not by
+    document. Other columns are ignored, and no sequences give an empty manifest.
+    """
+    writer = partial(_PackedWriter, length=capacity, id_type=encoder.narrowest_type)
+    rows = sequences.select("doc_ids", "offsets", "n_tokens", "ids")
+    return _write_folder(rows, output_dir, iter, writer, tokens_per_file)
+
+
+def _write_folder(
+    rows: DataFrame,
+    output_dir: str,
+    prepare: Callable[[Iterator[pa.RecordBatch]], Iterator],
+    open_writer: Callable[[pa.NativeFile], "_SequenceWriter"],
+    tokens_per_file: int,
+) -> DataFrame:
+    spark = rows.sparkSession
     folder = Folder(spark, output_dir)
     if (folder / MANIFEST).exists():
         raise FileExistsError(f"{folder.path} already holds token files")
-    uri, encode = folder.uri, encoder.on_executors(spark)
+    uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encoded = TaskContext.get(), encode(batches)
+        task, prepared = TaskContext.get(), prepare(batches)
         system, path = FileSystem.from_uri(uri)
         system.create_dir(path)
-        for number, first in enumerate(encoded):
+        for number, first in enumerate(prepared):
             name = f"tokens-{task.partitionId():07d}-{number:05d}-{task.taskAttemptId()}.arrows"
             with system.open_output_stream(f"{path}/{name}") as sink:
-                writer = _SequenceWriter(sink, sequence_length, encoder.narrowest_type)
-                for documents in chain([first], encoded):
-                    writer.add(*documents)
+                writer = open_writer(sink)
+                for portion in chain([first], prepared):
+                    writer.add(portion)
                     if writer.n_tokens >= tokens_per_file:
                         break
                 writer.close()
             yield pa.record_batch({"file": [name], "n_sequences": [writer.n_sequences], "n_tokens": [writer.n_tokens]})
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = materialize(ordered.mapInArrow(write, "file string, n_sequences long, n_tokens long"))
+    files = materialize(rows.mapInArrow(write, "file string, n_sequences long, n_tokens long"))
     summed = running_total(files.withColumn("corpus", F.lit(0)), "corpus", "file", F.col("n_tokens"))
     summed.selectExpr(*files.columns, "running - n_tokens AS start").write.parquet((folder / MANIFEST).path)
     return spark.read.parquet((folder / MANIFEST).path)
@@ -119,8 +150,8 @@ class TokenFile:
             )
 
 
-class _SequenceWriter:
-    """Writes sequences as they fill up, and holds back what is left over."""
+class _SequenceWriter(ABC):
+    """Writes one stream of sequences, and counts them and their tokens."""
 
     def __init__(self, sink: pa.NativeFile, length: int, id_type: np.dtype):
         self._schema = pa.schema(
@@ -131,35 +162,61 @@ class _SequenceWriter:
                 "doc_offsets": pa.list_(pa.int32()),
             }
         )
-        self._stream, self._length = pa.ipc.new_stream(sink, self._schema), length
-        self._ids, self._doc_ids, self._doc_starts = np.empty(0, id_type), pa.array([], pa.int64()), np.empty(0, int)
+        self._stream, self._length, self._id_type = pa.ipc.new_stream(sink, self._schema), length, id_type
         self.n_tokens = self.n_sequences = 0
 
-    def add(self, doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+    @abstractmethod
+    def add(self, portion) -> None:
+        """Take in the next tokens."""
+
+    def close(self) -> None:
+        self._stream.close()
+
+    def _write(self, ids: np.ndarray, mask: np.ndarray, doc_ids: pa.Array, doc_offsets: pa.Array) -> None:
+        per_token = [pa.FixedSizeListArray.from_arrays(flat, self._length) for flat in (ids, mask)]
+        batch = pa.record_batch([*per_token, doc_ids, doc_offsets], names=self._schema.names)
+        self._stream.write_batch(batch.cast(self._schema))
+        self.n_sequences += len(doc_ids)
+
+
+class _PackedWriter(_SequenceWriter):
+    """Writes sequences that are already filled and padded."""
+
+    def add(self, portion: pa.RecordBatch) -> None:
+        n_tokens, content = portion["n_tokens"].to_numpy(), pa.concat_arrays([portion["ids"]]).buffers()[2]
+        mask = (np.arange(self._length) < n_tokens[:, None]).ravel()
+        self._write(np.frombuffer(content, self._id_type), mask, portion["doc_ids"], portion["offsets"])
+        self.n_tokens += int(n_tokens.sum())
+
+
+class _RunningWriter(_SequenceWriter):
+    """Writes sequences as the documents fill them up, and holds back what is left over."""
+
+    def __init__(self, sink: pa.NativeFile, length: int, id_type: np.dtype):
+        super().__init__(sink, length, id_type)
+        self._ids, self._doc_ids, self._doc_starts = np.empty(0, id_type), pa.array([], pa.int64()), np.empty(0, int)
+
+    def add(self, portion: Encoded) -> None:
+        doc_ids, ids, sizes = portion
         self._doc_ids = pa.concat_arrays([self._doc_ids, doc_ids])
         self._doc_starts = np.concatenate([self._doc_starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._ids = np.concatenate([self._ids, ids])
         self.n_tokens += len(ids)
-        self._write(len(self._ids) // self._length)
+        self._flush(len(self._ids) // self._length)
 
     def close(self) -> None:
-        self._write(1 if len(self._ids) else 0)
-        self._stream.close()
+        self._flush(1 if len(self._ids) else 0)
+        super().close()
 
-    def _write(self, sequences: int) -> None:
+    def _flush(self, sequences: int) -> None:
         if not sequences:
             return
         size = sequences * self._length
         ids = self._ids[:size]
         bounds = np.searchsorted(self._doc_starts, np.arange(sequences + 1) * self._length)
         begun = bounds[-1]
-        columns = [
-            pa.FixedSizeListArray.from_arrays(np.pad(ids, (0, size - len(ids))), self._length),
-            pa.FixedSizeListArray.from_arrays(np.arange(size) < len(ids), self._length),
-            pa.ListArray.from_arrays(bounds, self._doc_ids[:begun]),
-            pa.ListArray.from_arrays(bounds, pa.array(self._doc_starts[:begun] % self._length, pa.int32())),
-        ]
-        self._stream.write_batch(pa.record_batch(columns, schema=self._schema))
+        doc_ids = pa.ListArray.from_arrays(bounds, self._doc_ids[:begun])
+        doc_offsets = pa.ListArray.from_arrays(bounds, self._doc_starts[:begun] % self._length)
+        self._write(np.pad(ids, (0, size - len(ids))), np.arange(size) < len(ids), doc_ids, doc_offsets)
         self._ids, self._doc_ids = self._ids[size:], self._doc_ids[begun:]
         self._doc_starts = self._doc_starts[begun:] - size
-        self.n_sequences += sequences
