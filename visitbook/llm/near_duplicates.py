@@ -5,9 +5,9 @@ in their group, and then leave the bucket. A bucket is done once all that is lef
 large family of near copies costs a few comparisons per member, and yet any two documents that share a bucket
 end up either in one group or proven unlike.
 
-A bucket that the second sweep's pivots could not close is crowded with unlike documents, mostly because they quote one
-passage. Its members meet by their rare passages instead, which settles all that have enough text of their own. Before
-any text is fetched, a pair must pass an exact bound from the parities, which grow with the documents.
+What the first sweep leaves open is mostly unlike documents that quote one passage. So the second sweep goes by rare
+passages instead, which settles all documents with enough text of their own. Before any text is fetched, a pair must
+pass an exact bound from the parities, which grow with the documents.
 """
 
 import operator
@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 from visitbook.llm.corpus import texts_of, uniform
 from visitbook.llm.minhash import PARITY_WORDS, Similarity, shingle_set, sketch_documents
 from visitbook.llm.rare_passages import rare_passage_buckets
-from visitbook.operators.columns import stack
 from visitbook.operators.components import connected_components
 from visitbook.operators.joins import join_lookup, join_sparse, key_counts, split_by_listing
 from visitbook.workspace import frees_scratch, materialize, shuffle_partitions
 
-# The first sweep has one pivot per bucket, the next two this many, and each later one this many times more.
+# The first sweep has one pivot per bucket, the third this many, and each later one this many times more.
 PIVOT_GROWTH = 64
 MEMBERS_PER_SHARD = 1_000
 # A document is settled by its rare passages if that takes no more comparisons than this. Others stay in their buckets.
@@ -79,20 +78,18 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     texts = materialize(join_sparse(docs, materialize(profiles.select("doc_id")), ["doc_id"], "left_semi"))
     members = profiles.select(F.explode("buckets").alias("bucket"), "doc_id", "mates")
     labels = docs.limit(0).selectExpr("doc_id", "doc_id AS component")
-    quotas = chain([0, PIVOT_GROWTH], (PIVOT_GROWTH**power for power in count(1)))
-    for sweep, quota in enumerate(quotas, 1):
+    quotas = chain([0], (PIVOT_GROWTH**power for power in count(1)))
+    for sweep in count(1):
         placed = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         buckets = materialize(_open_buckets(placed))
         if buckets.isEmpty():
             break
-        is_crowded = (F.col("strays") > quota) & F.lit(sweep == 2)
-        contest = materialize(_with_pivots(placed, buckets.where(~is_crowded), quota))
-        members = contest.where("NOT is_pivot").select(members.columns)
-        if not (crowded := buckets.where(is_crowded)).isEmpty():
-            crowd = materialize(join_lookup(placed, crowded, ["bucket"], "left_semi", crowded))
-            by_passage = materialize(_by_rare_passages(crowd, texts, similarity))
-            unsettled = crowd.join(by_passage.where("NOT is_pivot"), "doc_id", "left_semi")
-            members, contest = members.union(unsettled.select(members.columns)), stack([contest, by_passage])
+        if sweep == 2:
+            contest = materialize(_by_rare_passages(placed, buckets, texts, similarity))
+            members = members.join(contest.where("NOT is_pivot"), "doc_id", "left_semi")
+        else:
+            contest = materialize(_with_pivots(placed, buckets, next(quotas)))
+            members = contest.where("NOT is_pivot").select(members.columns)
         pairs = materialize(_candidates(contest, profiles, similarity))
         if not pairs.isEmpty():
             links = _confirmed(pairs, texts, similarity)
@@ -137,11 +134,12 @@ def _with_pivots(placed: DataFrame, buckets: DataFrame, quota: int) -> DataFrame
     )
 
 
-def _by_rare_passages(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of crowded buckets in the buckets of their rare passages. Those with few mates there are pivots."""
-    documents = materialize(crowd.select("doc_id", "component").distinct())
-    members = rare_passage_buckets(join_sparse(texts, documents, ["doc_id"], "inner"), similarity)
-    return members.withColumn("is_pivot", F.sum("count").over(Window.partitionBy("doc_id")) <= RARE_PASSAGE_MATES)
+def _by_rare_passages(placed: DataFrame, buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of open buckets in the buckets of their rare passages. Those with few mates there are pivots."""
+    crowd = join_lookup(placed, buckets, ["bucket"], "left_semi", buckets).select("doc_id", "component").distinct()
+    mates = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = rare_passage_buckets(join_sparse(texts, materialize(crowd), ["doc_id"], "inner"), similarity)
+    return members.withColumn("is_pivot", mates <= RARE_PASSAGE_MATES)
 
 
 def _candidates(contest: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:

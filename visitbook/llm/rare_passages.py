@@ -27,7 +27,7 @@ def rare_passage_buckets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     # If a passage is the rarest that two documents share, they overlap in it and in commoner ones at most.
     commonest_first = Window.partitionBy("doc_id", "n_shingles").orderBy(F.desc("holders"), "bucket")
-    passages = _passages(materialize(docs), similarity).withColumn("overlap", F.sum("size").over(commonest_first))
+    passages = _passages(docs, similarity).withColumn("overlap", F.sum("size").over(commonest_first))
     early = materialize(passages.where(can_reach_limit(F.col("n_shingles"))))
 
     # The partner's rarer shingles then add to the union.
@@ -43,7 +43,7 @@ def _passages(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     Shingles are one passage, and one ``bucket``, if they have equally many holders and the same first and last one.
     """
-    sets = docs.select("doc_id", "component", hashed_shingles(similarity.shingle_words).alias("shingles"))
+    sets = materialize(docs.select("doc_id", "component", hashed_shingles(similarity.shingle_words).alias("shingles")))
     shingles = sets.selectExpr("doc_id", "component", "size(shingles) AS n_shingles", "shingles")
     shingles = shingles.withColumn("shingle", F.explode_outer("shingles")).drop("shingles")
     spread = shingles.groupBy("shingle").agg(
