@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import table
 from tests.support import assert_rows, run_sql
-from visitbook.llm import blocks
+from visitbook.llm import blocks, collision_counting
 from visitbook.llm.collision_counting import CollisionIndex, Hashing, Neighbours, nearest_neighbours
 from visitbook.llm.queries import approximate_neighbours
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
@@ -48,7 +48,9 @@ def clustered(count, scale=1.0):
     return scale * (chance.normal(0, 5, (40, 24))[np.arange(count) % 40] + chance.normal(0, 1, (count, 24)))
 
 
-def test_exactly_the_vectors_with_enough_collisions_are_verified():
+@pytest.mark.parametrize("walked_share", [0, 1])
+def test_exactly_the_vectors_with_enough_collisions_are_verified(monkeypatch, walked_share):
+    monkeypatch.setattr(collision_counting, "_WALKED_SHARE", walked_share)
     hashing, vectors, neighbours = Hashing(), clustered(2_000), Recording(0, 1)
     neighbours.ids, neighbours.distances = np.array([-1]), np.array([6.0])
     CollisionIndex(np.arange(2_000), vectors, hashing).search(vectors[0], neighbours)

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visitbook.llm.vectors import answer_in_blocks, as_matrix, best_hits, regrouped, searchable, widest
 
@@ -27,6 +26,8 @@ from visitbook.llm.vectors import answer_in_blocks, as_matrix, best_hits, regrou
 GROWTH = (1.15, 8.0)
 # Windows are widened by this share of the query's length, so that rounding cannot hide an exact copy.
 _ROUNDING = 1e-12
+# If the windows take in more than this share of all entries at once, counting them afresh is faster than walking.
+_WALKED_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Hashing:
 
     A window reaches ``half_width`` times the radius to either side. A vector just within the radius goes unverified
     with probability ``miss_probability`` at most, and a nearer one less often. More ``projections`` keep that promise
-    with fewer verifications. The index of a shard takes 24 bytes per vector and projection.
+    with fewer verifications. The index of a shard takes 26 bytes per vector and projection.
     """
 
     projections: int = 128
@@ -127,6 +128,9 @@ class CollisionIndex:
         projected = self._directions.T @ self._vectors.T
         order = np.argsort(projected)
         self._rows, self._keys = order.ravel(), _keys(np.take_along_axis(projected, order, axis=1))
+        self._firsts = np.arange(hashing.projections) * len(ids)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
 
     def search(self, query: np.ndarray, neighbours: Neighbours) -> None:
         """Widen the windows until the radius takes in the k-th nearest verified vector, or none is left to verify."""
@@ -139,9 +143,11 @@ class CollisionIndex:
         while unverified.any() and radius < math.inf:
             reach = self._hashing.half_width * radius + slack
             lower, higher = np.searchsorted(self._keys, _keys(centres + [-reach, reach])).reshape(-1, 2).T
-            newly_covered = zip(np.append(lower, high).tolist(), np.append(low, higher).tolist())
-            entering = np.concatenate([self._rows[start:stop] for start, stop in newly_covered])
-            collisions += np.bincount(entering, minlength=len(collisions))
+            starts, stops = np.append(lower, high), np.append(low, higher)
+            if (stops - starts).sum() < _WALKED_SHARE * len(self._rows):
+                collisions += self._walk(starts, stops)
+            else:
+                collisions[:] = self._recount(lower, higher)
             low, high = lower, higher
 
             frequent = np.flatnonzero(unverified & (collisions >= self._hashing.threshold))
@@ -151,10 +157,19 @@ class CollisionIndex:
                 return
             radius = min(radius * self._hashing.growth(collisions[unverified].max(initial=0)), neighbours.radius)
 
+    def _walk(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """How often each vector occurs in some stretches of the sorted arrays."""
+        entering = [self._rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
+        return np.bincount(np.concatenate(entering), minlength=len(self._ids))
+
+    def _recount(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The same for one window per array, from the vectors' places. Unsigned differences wrap below a window."""
+        starts, sizes = (numbers.astype(self._places.dtype)[:, None] for numbers in (low - self._firsts, high - low))
+        return (self._places - starts < sizes).view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low)))
+
     def _first_radius(self, places: np.ndarray, k: int) -> float:
         """The radius at which a typical window holds ``k`` vectors on either side. No smaller one finds as many."""
-        firsts = np.arange(len(places)) * len(self._ids)
-        below, above = (np.clip(places + step, firsts, firsts + len(self._ids) - 1) for step in (-k, k))
+        below, above = (np.clip(places + step, self._firsts, self._firsts + len(self._ids) - 1) for step in (-k, k))
         return np.median(self._keys.imag[above] - self._keys.imag[below]) / 2 / self._hashing.half_width
 
 
