@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from visitbook.functions.basics import constant
 from visitbook.operators.columns import stack
 from visitbook.operators.profile import value_counts
-from visitbook.plans.release import databases, interviews
 from visitbook.plans.inventory.inventories import Inventories
+from visitbook.plans.release import databases, interviews
 from visitbook.protocol import ADULT, CHILD, FREEZE_DATE, PARENT, TEEN, YOUTH
 from visitbook.sources.snapshots import OPEN, Snapshots
 
@@ -36,14 +36,15 @@ def release_codebook(
     A null ``code`` counts the blank cells. Any other code without a ``label`` is one that the dictionary lacks.
     """
     inventories = Inventories.of(spark, input_dir, output_dir, inventory_date).for_admitting()
+    snapshots = Snapshots(spark, output_dir, snapshot_date)
 
     def answers_in(dataset: str) -> DataFrame:
         cut, part = _CODED_DATASETS[dataset]
-        rows = cut(inventories).files(part, OPEN)
+        rows = cut(inventories).bound_by(snapshots).files(part, OPEN)
         fields = inventories.tables.dictionary.describe(dataset, rows.columns)
         labels = {name: field.labels for name, field in fields.items() if field.kind == "radio"}
         label = constant(labels, "map<string,map<string,string>>")[F.col("column_name")][F.col("value")]
         counts = value_counts(rows, [], list(labels)).withColumns({"dataset": F.lit(dataset), "label": label})
         return counts.selectExpr("dataset", "column_name", "value AS code", "label", "count AS row_count")
 
-    return Snapshots(spark, output_dir, snapshot_date).report(stack(map(answers_in, _CODED_DATASETS)), "codebook")
+    return snapshots.report(stack(map(answers_in, _CODED_DATASETS)), "codebook")

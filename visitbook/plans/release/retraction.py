@@ -78,7 +78,7 @@ class _Published:
 
 
 class _Findings:
-    """What one pass over the key columns of some snapshots shows: their rows, and the visits among them that must go."""
+    """What one pass over the key columns of some snapshots shows: their rows, and the visits that must go."""
 
     def __init__(self, published: Sequence[_Published], objections: Objections):
         def visits_in(snapshot: _Published) -> DataFrame:

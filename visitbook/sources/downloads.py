@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from visitbook.operators.checks import CheckFailed
 from visitbook.operators.columns import conform
 from visitbook.sources.files import scan_csv
 from visitbook.sources.folders import COMPLETE, Folder
@@ -20,17 +21,19 @@ class Download:
     def read(self, dataset: str, date: datetime.date, part: str, schema: StructType) -> DataFrame:
         """One part of a snapshot, such as ``study=adult``: the columns of ``schema``, and any others as text.
 
-        The files are first held against the list that was published with them, so one that is missing or cut short
-        stops the job and does not just shrink the result. A part that was published without any file has no rows.
+        The files are first held against the list that was published with them. One that is missing, cut short or
+        left over from an earlier download stops the job. A part that was published without any file has no rows.
         """
         spark, snapshot = self._folder.spark, dated_folder(self._folder, dataset, date)
         if not (snapshot / COMPLETE).exists():
             raise FileNotFoundError(f"{self._folder.path} has no complete dataset {dataset} of {date}")
 
-        present = (snapshot / part).sizes("*.csv")
-        for name, size in _published_files(snapshot, part).items():
+        present, published = (snapshot / part).sizes("*.csv"), _published_files(snapshot, part)
+        for name, size in published.items():
             if present.get(name) != size:
                 raise FileNotFoundError(f"The file {part}/{name} of dataset {dataset} of {date} is missing or damaged")
+        if published and (strays := sorted(present.keys() - published.keys())):
+            raise CheckFailed(f"The file {part}/{strays[0]} does not belong to dataset {dataset} of {date}")
         rows = scan_csv(spark, (snapshot / part).path) if present else scan_csv(spark, [], schema)
         return conform(rows, schema, f"Dataset {dataset} of {date}", keep_others=True)
 
