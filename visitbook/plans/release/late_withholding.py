@@ -11,11 +11,10 @@ from visitbook.functions.basics import any_of, holds
 from visitbook.functions.codes import field_of
 from visitbook.plans.release.dictionaries import DICTIONARIES
 from visitbook.plans.release.publish import EVERY_PART, may_publish
-from visitbook.plans.release.withheld_lists import read_withheld_list
 from visitbook.protocol import FREEZE_DATE
 from visitbook.sources.dictionary import unmatched_fields
 from visitbook.sources.snapshots import OPEN, PUBLISHED_TIERS, RESTRICTED, Snapshots
-from visitbook.sources.withheld import WithheldColumns
+from visitbook.sources.withheld import WithheldColumns, read_withheld_list
 from visitbook.workspace import run_together
 
 _REPORT = "snapshot_date date, dataset string, column_name string, replaced_files string"

@@ -1,15 +1,26 @@
-"""The list of withheld columns that is stored with a snapshot of the open tier."""
+"""Lists of what is withheld: a curator's own, and the one that is stored with a snapshot of the open tier."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from visitbook.operators.columns import conform, text_schema
+from visitbook.sources.files import scan_export
 from visitbook.sources.folders import Folder
 
 WITHHELD = "_WITHHELD"
 
 
+def read_withheld_list(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The fields of each dataset in a table of ``dataset`` and ``field_name``, which is no larger than the schemas."""
+    entries = conform(scan_export(spark, path), text_schema(["dataset", "field_name"]), path).fillna("")
+    return dict(entries.groupBy("dataset").agg(F.collect_set("field_name")).collect())
+
+
 @dataclass(frozen=True)
 class WithheldColumns:
     """The columns that may not be in a snapshot's files, by the name of the part's subfolder.
