@@ -1,5 +1,7 @@
 """Reading a corpus, and handing its texts to Python in portions of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -42,7 +44,8 @@ def then_release_memory(items: Iterable[T]) -> Iterator[T]:
     """The same items. After the last, freed memory goes back to the system, since a worker outlives its task."""
     yield from items
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from visitbook.llm.corpus import portions
 
-ENCODED_BYTES_AT_ONCE = 2 << 20
+ENCODED_BYTES_AT_ONCE = 1 << 20
 # A worker forgets the fragments that it has encoded once they take this much memory.
 CACHE_BYTES = 32 << 20
 _FRAGMENTS_PER_CALL = 128
