@@ -61,7 +61,8 @@ def test_only_lines_that_recur_in_enough_different_texts_go(spark, no_broadcast,
 
 def test_the_first_document_can_be_spared_and_emptied_ones_dropped(spark):
     rows = [(n, f"Page {n} of 9\n{prose(n, n % 2)}") for n in range(2, 8)]
-    cleaned = drop_template_lines(table(spark, [*rows, (1, ""), (0, None)]), TemplateRules(keep_first=True), None, True)
+    docs = table(spark, [*rows, (1, ""), (0, None)])
+    cleaned = drop_template_lines(docs, TemplateRules(keep_first=True), min_words_left=1)
     assert pairs_of(cleaned) == in_order([(0, None), (1, ""), rows[0], *[(n, prose(n, 1)) for n in (3, 5, 7)]])
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from visitbook.llm.vectors import answer_in_blocks, as_matrix, best_hits, regrouped, searchable, widest
 
 # From one round to the next the radius grows by at least and at most these factors.
-GROWTH = (1.15, 8.0)
+GROWTH = (1.3, 64.0)
 # Windows are widened by this share of the query's length, so that rounding cannot hide an exact copy.
 _ROUNDING = 1e-12
 # If the windows take in more than this share of all entries at once, counting them afresh is faster than walking.
@@ -155,7 +155,8 @@ class CollisionIndex:
             neighbours.add(self._ids[frequent], np.linalg.norm(self._vectors[frequent] - query, axis=1))
             if neighbours.radius <= radius:
                 return
-            radius = min(radius * self._hashing.growth(collisions[unverified].max(initial=0)), neighbours.radius)
+            kth_most = np.searchsorted(np.cumsum(np.bincount(collisions)), len(collisions) - neighbours.k)
+            radius = min(radius * self._hashing.growth(kth_most), neighbours.radius)
 
     def _walk(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """How often each vector occurs in some stretches of the sorted arrays."""
