@@ -12,7 +12,6 @@ no vector is shuffled, and there is no bucket for equal vectors to crowd into.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from statistics import NormalDist
 
 import numpy as np
@@ -45,7 +44,7 @@ class Hashing:
     vectors_per_shard: int = 8_192
     seed: int = 0
 
-    @cached_property
+    @property
     def threshold(self) -> int:
         """The collisions from which a vector is verified: the most that keep the promised probability."""
         trials, hit = self.projections, math.erf(self.half_width / math.sqrt(2))
@@ -54,12 +53,6 @@ class Hashing:
             chances = np.convolve(chances, [1 - hit, hit])
         return int(np.searchsorted(np.cumsum(chances), self.miss_probability, "right"))
 
-    def growth(self, collisions: int) -> float:
-        """The factor by which to widen the windows so that a vector with these collisions reaches the threshold."""
-        shares = ((count + 0.5) / (self.projections + 1) for count in (collisions, self.threshold))
-        now, needed = (NormalDist().inv_cdf((1 + share) / 2) for share in shares)
-        return min(max(needed / now, GROWTH[0]), GROWTH[1])
-
     def directions(self, width: int) -> np.ndarray:
         """One column per hash function. Wider vectors get further rows below the same ones."""
         return np.random.default_rng(self.seed).standard_normal((width, self.projections))
@@ -124,7 +117,7 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing):
         self._ids, self._vectors, self._hashing = ids, np.asarray(vectors, np.float64), hashing
-        self._directions = hashing.directions(vectors.shape[1])
+        self._directions, self._threshold = hashing.directions(vectors.shape[1]), hashing.threshold
         projected = self._directions.T @ self._vectors.T
         order = np.argsort(projected)
         self._rows, self._keys = order.ravel(), _keys(np.take_along_axis(projected, order, axis=1))
@@ -150,13 +143,19 @@ class CollisionIndex:
                 collisions[:] = self._recount(lower, higher)
             low, high = lower, higher
 
-            frequent = np.flatnonzero(unverified & (collisions >= self._hashing.threshold))
+            frequent = np.flatnonzero(unverified & (collisions >= self._threshold))
             unverified[frequent] = False
             neighbours.add(self._ids[frequent], np.linalg.norm(self._vectors[frequent] - query, axis=1))
             if neighbours.radius <= radius:
                 return
             kth_most = np.searchsorted(np.cumsum(np.bincount(collisions)), len(collisions) - neighbours.k)
-            radius = min(radius * self._hashing.growth(kth_most), neighbours.radius)
+            radius = min(radius * self._growth(kth_most), neighbours.radius)
+
+    def _growth(self, collisions: int) -> float:
+        """The factor by which to widen the windows so that a vector with these collisions reaches the threshold."""
+        shares = ((count + 0.5) / (self._hashing.projections + 1) for count in (collisions, self._threshold))
+        now, needed = (NormalDist().inv_cdf((1 + share) / 2) for share in shares)
+        return min(max(needed / now, GROWTH[0]), GROWTH[1])
 
     def _walk(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """How often each vector occurs in some stretches of the sorted arrays."""
