@@ -61,9 +61,10 @@ def _withhold(release: Snapshots, name: str, columns: set[str]) -> list[tuple]:
         return []
     tiers = [OPEN] if release.has(name, RESTRICTED) else PUBLISHED_TIERS
     with release.replacing(name, *tiers, withheld=WithheldColumns({EVERY_PART: new})) as staged:
-        release.files(name, OPEN).copy_to(staged[OPEN], lambda rows: rows.drop(*new))
-        if RESTRICTED in staged:
-            release.files(name, OPEN).copy_to(staged[RESTRICTED])
+        files = release.files(name, OPEN)
+        for tier, folder in staged.items():
+            files.copy_to(folder, withheld=WithheldColumns({EVERY_PART: new if tier == OPEN else []}))
+            files.note_retracted(folder)
     replaced = release.journal.superseded(release.folder(name, OPEN))
     return [(release.date, name, column, replaced.path) for column in new]
 

@@ -2,6 +2,7 @@
 
 Rows are cut once and each tier is a projection of them, so no row rule can reach one tier and miss the other. The
 columns that a cut withholds are stored with its open files, and every later cut of that date withholds them too.
+Likewise, no cut publishes the visits and subjects that were retracted from its output folder.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from visitbook.functions.basics import column, constant
 from visitbook.operators.checks import CheckFailed
 from visitbook.operators.columns import drop_columns, unpack
 from visitbook.plans.inventory.events import VISIT_KEY
+from visitbook.plans.release.objections import Objections
 from visitbook.sources.files import write_csv
 from visitbook.sources.folders import Folder
 from visitbook.sources.snapshots import OPEN, RESTRICTED, SnapshotFiles, Snapshots
@@ -71,6 +73,7 @@ class Dataset:
         """The dataset as the earlier cuts of a date oblige it to be published.
 
         What they withheld stays withheld. If they gave it a restricted tier, that is kept in step with the open one.
+        Visits and subjects that were retracted from the output folder stay out.
         """
         stored, layouts = snapshots.withheld(self.name), dict(self.layouts)
         columns = {element for name in self.rows.columns for element in self.arrays.get(name, [name])}
@@ -79,7 +82,8 @@ class Dataset:
                 log.warning("An earlier cut of %s withheld %s from %s", snapshots.date, ", ".join(also), self.name)
                 layouts[part] = replace(layout, withheld=[*layout.withheld, *also])
         is_restricted = RESTRICTED in self.tiers or snapshots.has(self.name, RESTRICTED)
-        return replace(self, layouts=layouts, tiers=(RESTRICTED, OPEN) if is_restricted else (OPEN,))
+        tiers = (RESTRICTED, OPEN) if is_restricted else (OPEN,)
+        return replace(self._without(Objections.standing(snapshots)), layouts=layouts, tiers=tiers)
 
     def folder_of(self, part: str) -> str:
         """The name of a part's subfolder, or ``EVERY_PART`` itself."""
@@ -109,6 +113,15 @@ class Dataset:
                 shown[name] = F.when(is_open[part], self._open_value(name, layout)).otherwise(shown[name])
         return rows.withColumns(shown) if shown else rows
 
+    def _without(self, objections: Objections | None) -> Dataset:
+        if objections is None or not set(VISIT_KEY) <= set(self.rows.columns):
+            return self
+        rows, removed = objections.remove_from(materialize(self.rows) if self.tally is None else self.rows, self.tally)
+        if removed:
+            log.warning("Left %d retracted rows out of %s", removed, self.name)
+        tally = objections.remove_from(self.tally)[0] if removed and self.tally is not None else self.tally
+        return replace(self, rows=rows, tally=tally)
+
     def _is_in(self, part: str) -> Column:
         return F.lit(True) if part == EVERY_PART else F.col(self.split_by) == part
 

@@ -10,49 +10,26 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitbook.functions.text import trimmed
 from visitbook.operators.checks import CheckFailed
 from visitbook.operators.columns import stack
-from visitbook.operators.joins import join_lookup, mark_listed
-from visitbook.plans.inventory.events import VISIT_KEY, withdrawals
-from visitbook.plans.inventory.roster import excluded_subjects
+from visitbook.operators.joins import join_lookup
+from visitbook.plans.inventory.events import VISIT_KEY
+from visitbook.plans.release.objections import Objections, visit_key
 from visitbook.protocol import FREEZE_DATE
 from visitbook.sources.folders import Folder
 from visitbook.sources.snapshots import PUBLISHED_TIERS, SnapshotFiles, Snapshots
 from visitbook.sources.tables import StudyTables
 from visitbook.workspace import materialize, run_together
 
-# A file in an amended snapshot that says how many rows it has lost.
-RETRACTED = "_RETRACTED"
 _REPORT = (
     "snapshot_date date, dataset string, tier string, rows_removed long, rows_removed_in_all long, rows_left long, "
     "replaced_files string"
 )
 
 
-@dataclass(frozen=True)
-class Objections:
-    """Whose rows may not stay published: ``withdrawn`` visits and ``excluded`` subjects."""
-
-    withdrawn: DataFrame
-    excluded: DataFrame
-
-    @classmethod
-    def of(cls, tables: StudyTables) -> "Objections":
-        lists = withdrawals(tables).distinct(), excluded_subjects(tables)
-        return cls(*run_together(tables.spark, [partial(materialize, listed) for listed in lists]))
-
-    def mark(self, visits: DataFrame) -> DataFrame:
-        """Add the flags ``withdrawn`` and ``excluded`` to stored visits, whatever their subjects' case and padding."""
-        typed = visits.withColumns({"typed": F.col("subject"), "subject": F.upper(trimmed("subject"))})
-        marked = mark_listed(typed, self.withdrawn, VISIT_KEY, "withdrawn")
-        marked = mark_listed(marked, self.excluded, ["subject"], "excluded")
-        return marked.withColumn("subject", F.col("typed")).drop("typed")
-
-
 @dataclass(frozen=True)
 class _Published:
     """One snapshot of the open or the restricted tier."""
@@ -67,12 +44,6 @@ class _Published:
     def files(self) -> SnapshotFiles:
         return self.snapshots.files(self.dataset, self.tier)
 
-    def names_visits(self) -> bool:
-        return all(set(VISIT_KEY) <= set(header) for header in self.files().headers().values())
-
-    def removed_so_far(self) -> int:
-        return (self.files().folder / RETRACTED).read_json(default={"rows_removed": 0})["rows_removed"]
-
     def replaced_files(self) -> Folder:
         return self.snapshots.journal.superseded(self.snapshots.folder(self.dataset, self.tier))
 
@@ -87,8 +58,7 @@ class _Findings:
             return rows.select(F.lit(str(snapshot)), *keys).toDF("snapshot", *VISIT_KEY)
 
         scans = run_together(published[0].snapshots.spark, [partial(visits_in, snapshot) for snapshot in published])
-        visits = objections.mark(materialize(stack(scans).groupBy("snapshot", *VISIT_KEY).count()))
-        self._visits = materialize(visits.withColumn("must_go", F.col("withdrawn") | F.col("excluded")))
+        self._visits = materialize(objections.mark(materialize(stack(scans).groupBy("snapshot", *VISIT_KEY).count())))
         totals = self._visits.groupBy("snapshot", "must_go").agg(F.sum("count"))
         self._totals = {(snapshot, must_go): count for snapshot, must_go, count in totals.collect()}
 
@@ -97,16 +67,11 @@ class _Findings:
 
     def retracted_visits(self) -> DataFrame:
         """Each ``_visit`` that must go, spelt as in the files."""
-        return materialize(self._visits.where("must_go").select(_visit()).distinct())
+        return materialize(self._visits.where("must_go").select(visit_key()).distinct())
 
     def counts(self, snapshot: _Published) -> DataFrame:
         """Each ``_visit`` of a snapshot with its ``count`` of rows."""
-        return self._visits.where(F.col("snapshot") == str(snapshot)).select(_visit(), "count")
-
-
-def _visit() -> Column:
-    """Subject and event as one key, which matches even where the event is null."""
-    return F.struct(*VISIT_KEY).alias("_visit")
+        return self._visits.where(F.col("snapshot") == str(snapshot)).select(visit_key(), "count")
 
 
 def retract_published_rows(
@@ -120,6 +85,8 @@ def retract_published_rows(
     those rows are gone. A dataset whose open tier withholds the subject or event cannot be mended in this way: the job
     does all others and then stops, naming it.
 
+    The visits and subjects are first stored in the output folder, and every later cut of any date leaves them out.
+
     Writes and returns the report ``retraction``: per snapshot the rows removed now and in all runs, the rows left,
     and the folder of its replaced files. Those still hold the removed rows, so expire them by the study's rules.
     """
@@ -134,11 +101,11 @@ def retract_published_rows(
     if not published:
         raise FileNotFoundError(f"Nothing has been published in {output_dir}")
 
-    objections = Objections.of(StudyTables(spark, input_dir))
+    objections = Objections.lodge(StudyTables(spark, input_dir), store)
     before = _Findings(published, objections)
     releases = [list(tiers) for _, tiers in groupby(published, lambda each: (each.snapshots, each.dataset))]
     affected = [tiers for tiers in releases if any(before.rows(snapshot, must_go=True) for snapshot in tiers)]
-    unkeyed = [snapshot for tiers in affected for snapshot in tiers if not snapshot.names_visits()]
+    unkeyed = [snapshot for tiers in affected for snapshot in tiers if not snapshot.files().has_columns(VISIT_KEY)]
     to_rewrite = [
         [snapshot for snapshot in tiers if before.rows(snapshot, must_go=True)]
         for tiers in affected
@@ -159,14 +126,13 @@ def _rewrite(tiers: Sequence[_Published], retracted: DataFrame, findings: _Findi
     """Replace the tiers of one dataset and date by copies without the retracted visits."""
 
     def without_retracted(snapshot: _Published, rows: DataFrame) -> DataFrame:
-        kept = join_lookup(rows.select("*", _visit()), retracted, ["_visit"], "left_anti", findings.counts(snapshot))
+        kept = join_lookup(rows.select("*", visit_key()), retracted, ["_visit"], "left_anti", findings.counts(snapshot))
         return kept.drop("_visit")
 
     with tiers[0].snapshots.replacing(tiers[0].dataset, *[snapshot.tier for snapshot in tiers]) as staged:
         for snapshot in tiers:
             snapshot.files().copy_to(staged[snapshot.tier], partial(without_retracted, snapshot))
-            removed = snapshot.removed_so_far() + findings.rows(snapshot, must_go=True)
-            (staged[snapshot.tier] / RETRACTED).write_json({"rows_removed": removed})
+            snapshot.files().note_retracted(staged[snapshot.tier], findings.rows(snapshot, must_go=True))
 
 
 def _verify(rewritten: Sequence[_Published], objections: Objections, before: _Findings) -> None:
@@ -185,7 +151,7 @@ def _report_row(snapshot: _Published, before: _Findings) -> tuple:
         snapshot.dataset,
         snapshot.tier,
         before.rows(snapshot, must_go=True),
-        snapshot.removed_so_far(),
+        snapshot.files().rows_retracted(),
         before.rows(snapshot, must_go=False),
         replaced.path if replaced.exists() else None,
     )

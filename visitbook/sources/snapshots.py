@@ -6,12 +6,14 @@ into *parts*, the subfolders ``column=value``. It is written under ``<root>/work
 
 Every way into the open tier leads through ``Snapshots.replacing``. That holds the new files against all columns that
 were ever withheld from the snapshot, so none of them can come back under the same date.
+
+Each time a dataset's open or restricted snapshot is replaced as a whole, it gets the next *edition* number.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
@@ -33,6 +35,10 @@ RESTRICTED = "restricted"
 INTERNAL = "internal"
 PUBLISHED_TIERS = (OPEN, RESTRICTED)
 TIERS = (*PUBLISHED_TIERS, INTERNAL)
+# A file in a published snapshot that says which edition each of the dataset's tiers had once it was written.
+EDITION = "_EDITION"
+# A file in an amended snapshot that says how many rows it has lost.
+RETRACTED = "_RETRACTED"
 
 
 def dated_folder(tier: Folder, name: str, date: datetime.date) -> Folder:
@@ -60,10 +66,51 @@ class SnapshotFiles:
         own = {"": csv_header(spark, self.folder.path)} if self.folder.glob("*.csv") else {}
         return own | {part.name: (*csv_header(spark, part.path), _split_column(part)) for part in self._parts()}
 
-    def copy_to(self, target: Folder, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Write the rows again after some change. Each part keeps its own columns, even if it has no rows left."""
+    def has_columns(self, names: Iterable[str]) -> bool:
+        """Whether every part has these columns."""
+        return all(set(names) <= set(header) for header in self.headers().values())
+
+    def edition(self) -> int:
+        """The number of the edition that wrote these files, counted from 1; 0 if they carry none."""
+        return max(self.tier_editions().values(), default=0)
+
+    def tier_editions(self) -> dict[str, int]:
+        """The edition of each tier that was published beside these files when they were written."""
+        return (self.folder / EDITION).read_json(default={})
+
+    def rows_retracted(self) -> int:
+        return (self.folder / RETRACTED).read_json(default={"rows_removed": 0})["rows_removed"]
+
+    def note_retracted(self, copy: Folder, more: int = 0) -> None:
+        """Tell a copy of these files how many rows they had lost, and ``more`` on the way."""
+        if total := self.rows_retracted() + more:
+            (copy / RETRACTED).write_json({"rows_removed": total})
+
+    def damage(self) -> list[str]:
+        """The files that are missing, have another size or do not belong, by the lists that were written with them."""
+        listed, present = (self.folder / COMPLETE).read_json(default={}), self.folder.sizes("*.csv")
+        for part in self._parts():
+            present |= {f"{part.name}/{name}": size for name, size in part.sizes("*.csv").items()}
+            if (part / COMPLETE).exists():
+                listed = {path: size for path, size in listed.items() if not path.startswith(f"{part.name}/")}
+                listed |= {f"{part.name}/{name}": size for name, size in (part / COMPLETE).read_json({}).items()}
+        return sorted({path for path, _ in listed.items() ^ present.items()}) if listed else []
+
+    def copy_to(
+        self,
+        target: Folder,
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        withheld: WithheldColumns = WithheldColumns(),
+    ) -> None:
+        """Write the rows again after some change. Each part keeps its own columns, even if it has no rows left.
+
+        ``withheld`` columns are left out. Damaged files stop the copy, whose own list would make it look whole.
+        """
+        if damaged := self.damage():
+            raise CheckFailed(f"{self.folder.path} is not as it was written; see {damaged[0]}")
         for rows, parts in self._layouts():
-            changed, split_by = change(rows), rows.columns[-1:] if parts else []
+            left_out = {column for part in parts or [""] for column in withheld.of(part)}
+            changed, split_by = change(rows).drop(*left_out), rows.columns[-1:] if parts else []
             write_csv(changed, target.path, split_by, mode="append")
             for empty in (target / part for part in parts if not (target / part).exists()):
                 write_csv(changed.limit(0).drop(*split_by), empty.path)
@@ -148,6 +195,23 @@ class Snapshots:
         """A stored snapshot: the columns of ``schema``, or all of them as text."""
         return self.files(name, tier).read(schema)
 
+    def editions(self, name: str, tier: str) -> list[SnapshotFiles]:
+        """The files of each edition of a published snapshot that is still kept, oldest first, up to the current."""
+        place = self.folder(name, tier)
+        # After a stop, the edition that was replaced last may still lie in the tier.
+        markers = self.journal.superseded(place).glob(f"*/{COMPLETE}") + place.glob(COMPLETE)
+        current = [self.files(name, tier)] if self.has(name, tier) else []
+        by_number = {files.edition(): files for files in [*(SnapshotFiles(each.parent) for each in markers), *current]}
+        return [by_number[number] for number in sorted(by_number)]
+
+    def edition(self, name: str, number: int) -> dict[str, SnapshotFiles]:
+        """What each published tier of a dataset held once an edition was written, also one that it left alone."""
+        kept = {(tier, files.edition()): files for tier in PUBLISHED_TIERS for files in self.editions(name, tier)}
+        wanted = next((files.tier_editions() for (_, own), files in kept.items() if own == number), {})
+        if not wanted or not wanted.items() <= kept.keys():
+            raise FileNotFoundError(f"Edition {number} of {name} of {self.date} is not kept in {self.root.path}")
+        return {tier: kept[tier, own] for tier, own in wanted.items()}
+
     def withheld(self, name: str) -> WithheldColumns:
         """The columns that earlier writers of this date have kept out of an open snapshot."""
         return WithheldColumns.stored_in(self._locate(name, OPEN).folder)
@@ -169,6 +233,8 @@ class Snapshots:
                     if leaked := withheld.of(part or own_part).intersection(columns):
                         raise CheckFailed(f"The open files of {name} hold the withheld columns {sorted(leaked)}")
                 withheld.store_in(staged[OPEN])
+            if part is None:
+                self._number(name, {tier: folder for tier, folder in staged.items() if tier in PUBLISHED_TIERS})
             for folder in folders:
                 (folder / COMPLETE).write_json(folder.sizes("*.csv") | folder.sizes("*/*.csv"))
 
@@ -203,11 +269,22 @@ class Snapshots:
         def copy(name: str) -> None:
             with target.replacing(name, *stored[name], withheld=self.withheld(name)) as staged:
                 for tier, folder in staged.items():
-                    self.files(name, tier).copy_to(folder)
+                    files = self.files(name, tier)
+                    files.copy_to(folder)
+                    files.note_retracted(folder)
 
         run_together(self.spark, [partial(copy, name) for name in stored])
         return target
 
+    def _number(self, name: str, staged: dict[str, Folder]) -> None:
+        """Mark the new files of some published tiers as the dataset's next edition."""
+        if not staged:
+            return
+        so_far = {tier: self.files(name, tier).edition() for tier in PUBLISHED_TIERS if self.has(name, tier)}
+        editions = so_far | dict.fromkeys(staged, max(so_far.values(), default=0) + 1)
+        for folder in staged.values():
+            (folder / EDITION).write_json(editions)
+
     def _locate(self, name: str, tier: str) -> SnapshotFiles:
         place, waiting = self.folder(name, tier), self.journal.waiting()
         parts = [staged for target, staged in waiting.items() if target.startswith(f"{place.path}/")]
