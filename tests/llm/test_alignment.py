@@ -13,7 +13,7 @@ from tests.llm.support import ODD_ROWS, prose, table
 from tests.support import assert_rows
 from visitbook.llm import alignment, blocks, tokenizing
 from visitbook.llm.alignment import align_tokenizers
-from visitbook.llm.queries import tokenizer_alignment
+from visitbook.llm.queries import tokenizer_alignment, vocabulary_map
 from visitbook.llm.tokenizing import tokenizer_file
 from visitbook.operators import joins
 
@@ -82,6 +82,7 @@ def test_documents_without_tokens_get_zeros_and_no_documents_give_no_rows(spark,
     for name, rows in {"none": [], "blank": [(1, None), (2, ""), (3, "a▁b")]}.items():
         table(spark, rows).write.parquet(str(tmp_path / name / "documents.parquet"))
         assert_rows(tokenizer_alignment(spark, str(tmp_path / name)), [(row[0], *[0] * 6, "") for row in rows])
+        assert_rows(vocabulary_map(spark, str(tmp_path / name)), [])
 
 
 def test_the_query_digests_every_document(spark, data):
@@ -89,3 +90,14 @@ def test_the_query_digests_every_document(spark, data):
     _, documents = brute_force(list(zip(columns["doc_id"], columns["text"])))
     expected = [(*row[:-1], row[-1] and hashlib.sha256(row[-1].encode()).hexdigest()) for row in documents]
     assert_rows(tokenizer_alignment(spark, str(data / "sf0.001")), expected)
+
+
+def test_the_vocabulary_map_shares_out_the_links_of_each_id(spark, tmp_path):
+    rows = [*ODD_ROWS, *enumerate([prose("copied", 40)] * 7 + ["unbelievably unbelievable belief"], 1_000)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pairs, expected = sorted(brute_force(rows)[0], key=lambda pair: (pair[1], -pair[2], pair[0])), []
+    for b_id, linked in groupby(pairs, lambda pair: pair[1]):
+        a_ids, _, counts, _ = zip(*linked)
+        expected.append((b_id, sum(counts), list(a_ids), [count / sum(counts) for count in counts]))
+    assert any(len(a_ids) > 1 for _, _, a_ids, _ in expected)
+    assert_rows(vocabulary_map(spark, str(tmp_path)), expected)

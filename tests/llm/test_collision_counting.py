@@ -8,9 +8,17 @@ import pytest
 from tests.llm.support import table
 from tests.support import assert_rows, run_sql
 from visitbook.llm import blocks, collision_counting
-from visitbook.llm.collision_counting import CollisionIndex, Hashing, Neighbours, nearest_neighbours
-from visitbook.llm.queries import approximate_neighbours
+from visitbook.llm.collision_counting import (
+    EXHAUSTIVE,
+    CollisionIndex,
+    Hashing,
+    Neighbours,
+    nearest_neighbours,
+    recall_by_query,
+)
+from visitbook.llm.queries import approximate_neighbours, neighbour_recall
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
+from visitbook.workspace import materialize
 
 VECTORS = "vec_id long, vector array<double>"
 
@@ -100,9 +108,24 @@ def test_the_query_leaves_zero_vectors_out(spark, tmp_path):
     rows = [(0, [0.0, -0.0]), (1, [0.0, 0.0]), (2, [0.0, 4.0]), (100, [3.0, 0.0])]
     table(spark, rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
     assert_rows(approximate_neighbours(spark, str(tmp_path)), [(100, 1, 2, 5.0)])
+    assert_rows(neighbour_recall(spark, str(tmp_path)), [(1, 1.0, 1.0)])
 
 
 def test_the_query_finds_nearly_all_true_neighbours(spark, data):
     folder = str(data / "sf0.1")
     _, exact = run_sql(SqlChecks(PACKAGE_FOLDER).statement("exact_neighbours"), folder)
     assert recall(approximate_neighbours(spark, folder).collect(), exact) > 0.95
+
+
+def test_the_measured_recall_of_a_careless_search_is_that_against_all_distances(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(800, 24)).tolist()))
+    careless = Hashing(projections=16, miss_probability=0.6)
+    vectors, queries = materialize(table(spark, [*rows, (800, None)], VECTORS)), table(spark, rows[::50], VECTORS)
+    exact = brute_force(rows[::50], rows, 10)
+    assert_rows(nearest_neighbours(queries, vectors, 10, EXHAUSTIVE), exact)
+
+    found = {(hit.query_id, hit.vec_id) for hit in nearest_neighbours(queries, vectors, 10, careless).collect()}
+    right = [query_id for query_id, _, vec_id, _ in exact if (query_id, vec_id) in found]
+    assert 0 < len(right) < len(exact)
+    assert_rows(recall_by_query(queries, vectors, 10, careless), [(n, 10, right.count(n)) for n, _ in rows[::50]])
+    assert_rows(recall_by_query(queries, vectors.limit(0), 10), [])

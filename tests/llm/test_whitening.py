@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import table
+from tests.support import dying_at, rows_of
 from visitbook.llm import whitening
-from visitbook.llm.queries import whitened_embeddings
+from visitbook.llm.queries import apply_whitening, save_whitening, whitened_embeddings
 from visitbook.llm.spectrum import Spectrum, rank_one_update
-from visitbook.llm.whitening import fit_whitening
+from visitbook.llm.whitening import fit_whitening, load_whitening
 from visitbook.workspace import materialize
 
 VECTORS = "vec_id long, vector array<double>"
@@ -104,3 +105,30 @@ def test_the_query_fits_each_distinct_vector_once_and_whitens_every_row(spark, d
     assert np.abs(cells["whitened"] * np.sign(cells["whitened"][0] * expected[0]) - expected).max() < 1e-9
     assert np.allclose(cells["explained"], values[:16] / values.sum(), rtol=1e-12, atol=0)
     assert len(np.unique(cells["identity_error"])) == 1 and cells["identity_error"].max() < 1e-12
+
+
+def test_later_embeddings_are_whitened_by_the_saved_fit(spark, tmp_path):
+    matrix = np.random.default_rng(1).normal(3, [1, 2, 3, 4], (260, 4)).astype(np.float32).astype(float)
+    fitted, later, model = matrix[:200], matrix[200:], str(tmp_path / "model")
+    values, axes = dense_fit(fitted)
+    shares = save_whitening(spark, embeddings_in(spark, tmp_path / "a", [*enumerate(fitted.tolist())]), model, 2)
+    assert [share for _, share in sorted(shares.collect())] == pytest.approx(values[:2] / values.sum())
+
+    folder = embeddings_in(spark, tmp_path / "b", [*enumerate(later.tolist() + BROKEN)])
+    whitened = np.array([row.embedding for row in sorted(apply_whitening(spark, folder, model).collect())])
+    expected = (later - fitted.mean(axis=0)) @ axes[:, :2] / np.sqrt(values[:2])
+    assert np.abs(whitened * np.sign(whitened[0] * expected[0]) - expected).max() < 1e-12
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_saved_fit_comes_back_exactly_and_outlasts_a_stopped_save(spark, tmp_path, count):
+    rows, model = table(spark, [(0, [0.1, 1e9]), (1, [1 / 3, 1e9 + 1]), (2, [-7.0, 1e9])], VECTORS), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        load_whitening(spark, model)
+    fitted = fit_whitening(rows.where(rows.vec_id < count), 2)
+    fitted.save(spark, model)
+    with dying_at(0, within=model):
+        fit_whitening(rows.where("vec_id < 2"), 2).save(spark, model)
+    loaded = load_whitening(spark, model)
+    assert (loaded.count, loaded.explained.tolist()) == (count, fitted.explained.tolist())
+    assert rows_of(loaded.transform(rows)) == rows_of(fitted.transform(rows))

@@ -58,6 +58,17 @@ class Alignment:
         highest = F.broadcast(counts.groupBy("b_id").agg(F.max("count").alias("highest")))
         return counts.join(highest, "b_id").selectExpr("a_id", "b_id", "count", "count = highest AS is_best")
 
+    def vocabulary_map(self) -> DataFrame:
+        """Each ``b_id`` that occurs, with its ``n_links``, its linked ``a_ids`` and their ``weights``.
+
+        A weight is that id's share of the links, so B's embeddings can start as weighted means of A's. The heaviest
+        id comes first, and of tied ones the smaller. A list is no longer than A's vocabulary, however large the corpus.
+        """
+        partners = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), "a_id", "count")))
+        per_id = self.pair_counts().groupBy("b_id").agg(F.sum("count").alias("n_links"), partners.alias("partners"))
+        weights = F.transform("partners.count", lambda count: count / F.col("n_links"))
+        return per_id.select("b_id", "n_links", F.col("partners.a_id").alias("a_ids"), weights.alias("weights"))
+
     def measures(self) -> DataFrame:
         """Each ``text_key`` with the ``MEASURES``.
 

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitbook.llm.vectors import answer_in_blocks, as_matrix, best_hits, regrouped, searchable, widest
 
@@ -58,6 +59,10 @@ class Hashing:
         return np.random.default_rng(self.seed).standard_normal((width, self.projections))
 
 
+# With no miss allowed the threshold is 0, so every vector is verified.
+EXHAUSTIVE = Hashing(projections=1, miss_probability=0.0)
+
+
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, hashing: Hashing = Hashing()) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -92,6 +97,19 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, hashing:
     return answer_in_blocks(queries, k, answer)
 
 
+def recall_by_query(queries: DataFrame, vectors: DataFrame, k: int, hashing: Hashing = Hashing()) -> DataFrame:
+    """Hold a search against the distances to all vectors, to choose its settings for the data at hand.
+
+    Each ``query_id`` comes with its number of true neighbours, ``n_true``, and with ``n_found``: its hits that are no
+    farther than the last of those, so either of two tied vectors will do. Rows take part as in
+    ``nearest_neighbours``, and a query without any candidate has no row.
+    """
+    exact = nearest_neighbours(queries, vectors, k, EXHAUSTIVE).groupBy("query_id")
+    limits = exact.agg(F.count("*").alias("n_true"), F.max("score").alias("farthest"))
+    hits = limits.join(nearest_neighbours(queries, vectors, k, hashing), "query_id", "left")
+    return hits.groupBy("query_id", "n_true").agg(F.count_if(F.col("score") <= F.col("farthest")).alias("n_found"))
+
+
 class Neighbours:
     """The nearest vectors that have been verified for one query so far."""
 

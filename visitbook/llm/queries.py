@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import constant, holds
-from visitbook.llm.alignment import align_tokenizers
-from visitbook.llm.collision_counting import nearest_neighbours
+from visitbook.llm.alignment import Alignment, align_tokenizers
+from visitbook.llm.collision_counting import Hashing, nearest_neighbours, recall_by_query
 from visitbook.llm.corpus import quality_labels, read_table, texts_of
 from visitbook.llm.line_templates import drop_template_lines
 from visitbook.llm.mixing import Recipe, draw_mix
@@ -20,7 +20,7 @@ from visitbook.llm.token_files import read_token_files, write_packed_files, writ
 from visitbook.llm.tokenizing import DocumentEncoder, tokenizer_file
 from visitbook.llm.top_k import top_k_search
 from visitbook.llm.vectors import finite_vectors, quantized
-from visitbook.llm.whitening import fit_whitening, scaled_square_distance
+from visitbook.llm.whitening import fit_whitening, load_whitening, scaled_square_distance
 from visitbook.workspace import output_folder, temporary_table
 
 MIX = Recipe(weights=(5, 2, 1), total_share=1.5, max_copies=2)
@@ -46,6 +46,16 @@ def _embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     return finite_vectors(read_table(spark, input_dir, "embeddings").selectExpr("vec_id", "embedding AS vector"))
 
 
+def _queries_and_vectors(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    vectors = _embeddings(spark, input_dir).where(F.exists("vector", lambda component: component != 0))
+    return vectors.where(F.col("vec_id") % NEIGHBOUR_QUERY_SPACING == 0), vectors
+
+
+def _alignment(spark: SparkSession, input_dir: str, tokenizer_dir: str | None) -> Alignment:
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(read_table(spark, input_dir, "documents"), *files)
+
+
 def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, input_dir, "documents"))
@@ -143,16 +153,41 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def save_whitening(
+    spark: SparkSession, input_dir: str, model_dir: str, components: int = WHITENED_COMPONENTS
+) -> DataFrame:
+    """Fit a whitening to all embeddings as they are, save it, and list each component's share of the variance."""
+    whitening = fit_whitening(_embeddings(spark, input_dir), components)
+    whitening.save(spark, model_dir)
+    return spark.createDataFrame(enumerate(whitening.explained.tolist(), 1), "component int, explained double")
+
+
+def apply_whitening(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+    """The embeddings whitened by a saved fit, as a table of ``vec_id`` and ``embedding`` that the searches can read."""
+    whitened = load_whitening(spark, model_dir).transform(_embeddings(spark, input_dir))
+    return whitened.selectExpr("vec_id", "whitened AS embedding")
+
+
 def approximate_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten nearest others found by collision counting. Zero vectors stay out."""
-    vectors = _embeddings(spark, input_dir).where(F.exists("vector", lambda component: component != 0))
-    return nearest_neighbours(vectors.where(F.col("vec_id") % NEIGHBOUR_QUERY_SPACING == 0), vectors, NEIGHBOURS)
+    return nearest_neighbours(*_queries_and_vectors(spark, input_dir), NEIGHBOURS)
+
+
+def neighbour_recall(spark: SparkSession, input_dir: str, projections: int = Hashing.projections) -> DataFrame:
+    """The share of true neighbours that collision counting finds, for all queries together and for the worst one."""
+    per_query = recall_by_query(*_queries_and_vectors(spark, input_dir), NEIGHBOURS, Hashing(projections))
+    shares = "sum(n_found) / sum(n_true) AS recall", "min(n_found / n_true) AS worst"
+    return per_query.selectExpr("count(*) AS queries", *shares)
 
 
 def tokenizer_alignment(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's byte-level tokens line up with its SentencePiece ones, with a digest of its groups."""
-    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    alignment = align_tokenizers(read_table(spark, input_dir, "documents"), *files)
+    alignment = _alignment(spark, input_dir, tokenizer_dir)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     digests = alignment.groups().select("text_key", digest.alias("groups_sha256"))
     return alignment.per_document(alignment.measures().join(digests, "text_key"))
+
+
+def vocabulary_map(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each SentencePiece id, the byte-level ids that it overlaps in the documents, with weights that sum to 1."""
+    return _alignment(spark, input_dir, tokenizer_dir).vocabulary_map()

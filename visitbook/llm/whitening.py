@@ -14,12 +14,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import constant
 from visitbook.llm.spectrum import Spectrum
 from visitbook.llm.vectors import as_matrix, finite_vectors, regrouped
+from visitbook.sources.folders import Folder, Versions
 from visitbook.workspace import frees_scratch, materialize
 
 # A block has this many rows per dimension, and costs one update per dimension.
@@ -29,6 +30,7 @@ SPECTRA_PER_MERGE = 16
 SPARE_AXES = 8
 # A variance below this share of the largest is rounding noise.
 FLAT_SHARE = 1e-12
+_MODEL_FILE = "whitening.json"
 _SPECTRA = "part long, spectrum array<double>"
 
 
@@ -104,6 +106,20 @@ class Whitening:
         covariance, _ = self.projection.covariance(finite_vectors(rows))
         return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the fit, to the last bit, as a folder's next version. A stop leaves the one before it in force."""
+        projection = {name: numbers.tolist() for name, numbers in vars(self.projection).items()}
+        stored = vars(self) | {"variances": self.variances.tolist(), "projection": projection}
+        with Versions(Folder(spark, folder)).writing() as version:
+            (version / _MODEL_FILE).write_json(stored)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The fit that was saved last. Vectors that come later are comparable only if they are whitened by the same one."""
+    stored = (Versions(Folder(spark, folder)).current() / _MODEL_FILE).read_json(default={})
+    projection = Projection(**{name: np.array(numbers) for name, numbers in stored["projection"].items()})
+    return Whitening(stored["count"], np.array(stored["variances"]), stored["total_variance"], projection)
+
 
 def fit_whitening(rows: DataFrame, components: int) -> Whitening:
     """Fit up to so many components to a stored table of ``vec_id`` and ``vector``, which is read three times.
