@@ -1,6 +1,9 @@
 """Replacing snapshots when the job dies at any one of the steps."""
 
+import shutil
+from contextlib import contextmanager, suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -88,3 +91,71 @@ def test_a_snapshot_is_whole_while_one_of_its_parts_is_between_the_moves(spark,
     assert values(output / OPEN) == ["old"]
     assert rows_of(snapshots.read("a", OPEN)) == [("new", "adult"), ("old", "youth")]
     assert values(snapshots.republish(date(2023, 1, 1)).folder("a", OPEN).path) == ["new", "old"]
+
+
+class PowerCut(BaseException):
+    pass
+
+
+@contextmanager
+def object_store(steps, copies_first):
+    """Move folders by copying and deleting single files, and do nothing more after so many of those steps."""
+    taken = count()
+
+    def with_checksum(path):
+        return [each for each in (path, path.with_name(f".{path.name}.crc")) if each.exists()]
+
+    def move_to(folder, target):
+        source, destination = Path(folder.path), Path(target.path)
+        assert not destination.exists()
+        files = [path for path in [source, *sorted(source.rglob("[!.]*"))] if path.is_file()]
+        plan = [(is_deletion, path) for path in files for is_deletion in (False, True)]
+        for is_deletion, path in sorted(plan) if copies_first else plan:
+            if next(taken) >= steps:
+                raise PowerCut
+            parent = (destination / path.relative_to(source)).parent
+            parent.mkdir(parents=True, exist_ok=True)
+            for each in with_checksum(path):
+                each.unlink() if is_deletion else shutil.copy(each, parent)
+        shutil.rmtree(source, ignore_errors=True)
+
+    with pytest.MonkeyPatch.context() as patch, suppress(PowerCut):
+        patch.setattr(Folder, "move_to", move_to)
+        yield
+
+
+def publish_parts(snapshots, value):
+    """Replace the snapshot ``a`` by two parts. One of their files is named alike in all editions."""
+    with snapshots.replacing("a", *PUBLISHED_TIERS) as staged:
+        for folder in staged.values():
+            (folder / "study=adult" / "part-0.csv").write_text(f"value\n{value}\n")
+            (folder / "study=youth" / f"part-{value}.csv").write_text(f"value\n{value}\n")
+
+
+@pytest.mark.parametrize("copies_first", [False, True])
+@pytest.mark.parametrize("steps", [*range(17), 21, 29])
+def test_a_move_that_is_cut_short_loses_and_mixes_no_files(spark, output, steps, copies_first):
+    snapshots = Snapshots(spark, str(output), DATE)
+    publish_parts(snapshots, "old")
+    with object_store(steps, copies_first):
+        publish_parts(snapshots, "new")
+    with object_store(steps % 4, copies_first):
+        snapshots.journal.recover(snapshots.root)
+
+    for tier in PUBLISHED_TIERS:
+        files = snapshots.files("a", tier)
+        assert (values(files.folder.path), files.damage(), files.edition()) == (["new", "new"], [], 2)
+    snapshots.journal.recover(snapshots.root)
+    assert values(output / OPEN) == values(output / RESTRICTED) == ["new", "new"]
+    for files in snapshots.edition("a", 1).values():
+        assert (values(files.folder.path), files.damage()) == (["old", "old"], [])
+
+
+@pytest.mark.parametrize("steps", [1, 3, 6])
+def test_a_first_edition_whose_move_is_cut_short_is_read_whole_and_supersedes_nothing(spark, output, steps):
+    snapshots = Snapshots(spark, str(output), DATE)
+    with object_store(steps, copies_first=True):
+        publish_parts(snapshots, "new")
+    assert rows_of(snapshots.read("a", OPEN)) == [("new", "adult"), ("new", "youth")]
+    recover_snapshots(spark, str(output))
+    assert values(output / OPEN) == ["new", "new"] and not (output / "work" / "superseded").exists()

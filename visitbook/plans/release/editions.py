@@ -91,6 +91,7 @@ def restore_edition(
     if dataset == DICTIONARIES:
         raise CheckFailed("Cut the dictionaries again instead, since earlier ones may list columns withheld since")
     snapshots = Snapshots(spark, output_dir, snapshot_date)
+    basis = snapshots.basis(dataset)
     sources, objections = snapshots.edition(dataset, edition), Objections.standing(snapshots)
     if snapshots.has(dataset, RESTRICTED) and RESTRICTED not in sources:
         sources[RESTRICTED] = sources[OPEN]
@@ -103,7 +104,7 @@ def restore_edition(
             left_out[tier] += removed
         return rows
 
-    with snapshots.replacing(dataset, *sources) as staged:
+    with snapshots.replacing(dataset, *sources, basis=basis) as staged:
         for tier, files in sources.items():
             files.copy_to(staged[tier], partial(allowed, tier), withheld if tier == OPEN else WithheldColumns())
             files.note_retracted(staged[tier], left_out[tier])

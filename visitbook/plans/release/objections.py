@@ -16,7 +16,7 @@ from visitbook.operators.columns import stack
 from visitbook.operators.joins import join_lookup, mark_listed
 from visitbook.plans.inventory.events import VISIT_KEY, withdrawals
 from visitbook.plans.inventory.roster import excluded_subjects
-from visitbook.sources.snapshots import Snapshots
+from visitbook.sources.snapshots import OBJECTIONS, Snapshots
 from visitbook.sources.stored_table import StoredTable
 from visitbook.sources.tables import StudyTables
 from visitbook.workspace import materialize
@@ -75,4 +75,4 @@ class Objections:
 
 
 def _stored_list(store: Snapshots) -> StoredTable:
-    return StoredTable(store.root / "tables" / "objections", keys=())
+    return StoredTable(store.root / OBJECTIONS, keys=())

@@ -22,7 +22,7 @@ from visitbook.plans.inventory.events import VISIT_KEY
 from visitbook.plans.release.objections import Objections
 from visitbook.sources.files import write_csv
 from visitbook.sources.folders import Folder
-from visitbook.sources.snapshots import OPEN, RESTRICTED, SnapshotFiles, Snapshots
+from visitbook.sources.snapshots import OPEN, RESTRICTED, Basis, SnapshotFiles, Snapshots
 from visitbook.sources.tables import StudyTables
 from visitbook.sources.withheld import WithheldColumns
 from visitbook.workspace import materialize, run_together
@@ -152,21 +152,25 @@ def may_publish(faults: Sequence[str], snapshots: Snapshots) -> bool:
 
 
 def publish(dataset: Dataset, snapshots: Snapshots) -> Dataset:
-    """Write a dataset's tiers and reports under the snapshot date. Returns it as it was written."""
+    """Write a dataset's tiers and reports under the snapshot date. Returns it as it was written.
+
+    No tier changes if another job replaces the dataset or retracts rows in the meantime.
+    """
+    basis = snapshots.basis(dataset.name)
     dataset = dataset.bound_by(snapshots)
     if not may_publish(dataset.faults, snapshots):
         return dataset
     if len(dataset.tiers) * len(dataset.layouts) > 1:
         dataset = replace(dataset, rows=materialize(dataset.rows))
-    writes = [partial(_write_tiers, dataset, snapshots), partial(snapshots.write_all, **dataset.reports)]
+    writes = [partial(_write_tiers, dataset, snapshots, basis), partial(snapshots.write_all, **dataset.reports)]
     run_together(snapshots.spark, writes)
     return dataset
 
 
-def _write_tiers(dataset: Dataset, snapshots: Snapshots) -> None:
+def _write_tiers(dataset: Dataset, snapshots: Snapshots, basis: Basis) -> None:
     """No tier gets any file unless all were written in full and passed their checks."""
     withheld = WithheldColumns({dataset.folder_of(part): layout.withheld for part, layout in dataset.layouts.items()})
-    with snapshots.replacing(dataset.name, *dataset.tiers, withheld=withheld) as staged:
+    with snapshots.replacing(dataset.name, *dataset.tiers, withheld=withheld, basis=basis) as staged:
         writes = {
             (part, tier): partial(_write_part, dataset, part, tier, folder)
             for part in dataset.layouts

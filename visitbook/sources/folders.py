@@ -47,6 +47,11 @@ class Folder:
         """The path with its file system spelt out, for readers that do not share Spark's default one."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The path as the file system itself lists it."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -61,6 +66,14 @@ class Folder:
         """The bytes of each file that matches the pattern, by its path below this folder."""
         return {name: entry.getLen() for name, entry in self._matches(pattern).items()}
 
+    def files(self) -> list[str]:
+        """The paths below this folder of all its files at any depth, in name order; none if it does not exist."""
+        found = []
+        for entry in self._system.listStatus(self._location) if self.exists() else []:
+            name = entry.getPath().getName()
+            found += [name] if entry.isFile() else [f"{name}/{below}" for below in (self / name).files()]
+        return sorted(found)
+
     def data_files(self) -> Iterator[Folder]:
         """This file, or the files in this folder that Spark would read."""
         return (entry for entry in ([self] if self.is_file() else self.glob("[^._]*")) if entry.is_file())
@@ -78,15 +91,23 @@ class Folder:
             while chunk := stream.readNBytes(_CHUNK_BYTES):
                 yield chunk
 
+    def read_text(self) -> str:
+        """The content of a small file, which is empty if the file is missing."""
+        return b"".join(self.chunks()).decode() if self.exists() else ""
+
+    def write_text(self, content: str) -> None:
+        """Create this path as a small file. Fails if it exists."""
+        with closing(self._system.create(self._location, False)) as stream:
+            stream.write(content.encode())
+
     def read_json(self, default: dict) -> dict:
         """The content of a small JSON file, or the default if the file is missing or empty."""
-        content = b"".join(self.chunks()) if self.exists() else b""
+        content = self.read_text()
         return json.loads(content) if content else default
 
     def write_json(self, content: dict) -> None:
         """Create this path as a small JSON file. Fails if it exists."""
-        with closing(self._system.create(self._location, False)) as stream:
-            stream.write(json.dumps(content, indent=1, sort_keys=True).encode())
+        self.write_text(json.dumps(content, indent=1, sort_keys=True))
 
     def move_to(self, target: Folder) -> None:
         """Give this folder a path that is not in use."""

@@ -3,23 +3,71 @@
 A replacement is written under ``work/staging/<attempt>``, and one empty file there decides it. Before that file
 exists nothing else has changed, and the old folders count. Once it exists the new ones count, wherever they are at the
 moment, and the moves that put them in place can be taken up by any later writer. The old folders are kept under
-``work/superseded``. This relies on a folder being moved in one step, and on one writer at a time per folder.
+``work/superseded``.
+
+An object store moves a folder by copying and deleting its files, so a stop can tear it in two. An attempt therefore
+lists the old and the new files before it is decided, and a torn folder is put together by those lists. All that this
+asks of a file system is that the copy of a single file appears whole or not at all.
 """
 
 import datetime
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from visitbook.sources.folders import Folder, TemporaryFolder
 
 _DECIDED = "_DECIDED"
+_FILES = "_FILES"
 # Jobs write from several threads, none of which may take another's running moves for ones that were left undone.
 _moving = threading.RLock()
 
 
+@dataclass(frozen=True)
+class _Swap:
+    """A ``staged`` folder that takes the place of a ``target``, whose files go to ``kept``.
+
+    Second copies that a torn move has left behind go below ``aside``.
+    """
+
+    staged: Folder
+    target: Folder
+    kept: Folder
+    aside: Folder
+    old_files: Collection[str] = ()
+    new_files: Collection[str] = ()
+
+    def is_torn(self) -> bool:
+        """Whether some of the new files lie in the target only, so that neither folder is sure to have them all."""
+        return not set(self.new_files) <= set(self.staged.files())
+
+    def carry_out(self) -> None:
+        """Do whatever is left to do."""
+        if self.is_torn():
+            self._gather(self.new_files, self.staged, self.target)
+            return
+        if self.target.exists():
+            if self.old_files and not self.kept.exists():
+                self.target.move_to(self.kept)
+            else:
+                self._gather(self.old_files, self.target, self.kept)
+        try:
+            self.staged.move_to(self.target)
+        except BaseException:
+            # Those who read the folder directly get the old files back until the move succeeds.
+            if self.kept.exists() and not self.target.exists():
+                self.kept.move_to(self.target)
+            raise
+
+    def _gather(self, files: Collection[str], source: Folder, destination: Folder) -> None:
+        for name in sorted(set(files) - set(destination.files())):
+            (source / name).move_to(destination / name)
+        source.move_to(self.aside / uuid.uuid4().hex)
+
+
 class Journal:
     """The replacements under one root."""
 
@@ -27,65 +75,79 @@ class Journal:
         self._root, self._work = root, root / "work"
 
     @contextmanager
-    def replacing(self, *targets: Folder) -> Iterator[list[Folder]]:
-        """For each target, a path at which to make its successor. They all count if the block ends without an error."""
+    def replacing(self, *targets: Folder, last_check: Callable[[], None] = lambda: None) -> Iterator[list[Folder]]:
+        """For each target, a path at which to make its successor. They all count if the block ends without an error.
+
+        ``last_check`` runs right before the decision, while no other thread can make one, and prevents it by raising.
+        """
         name = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         attempt = TemporaryFolder(self._work / "staging", name)
-        try:
-            yield [attempt / quote(self._place(target.parent), safe="") / target.name for target in targets]
-            self.recover(*targets)
-        except BaseException:
-            with _moving:
-                attempt.remove()
-            raise
-        with _moving:
+        successors = [attempt / quote(self._place(target.parent), safe="") / target.name for target in targets]
+        with ExitStack() as deciding:
+            try:
+                yield successors
+                deciding.enter_context(_moving)
+                self.recover(*targets)
+                listed = {
+                    self._place(target): {"old_files": target.files(), "new_files": staged.files()}
+                    for target, staged in zip(targets, successors)
+                }
+                (attempt / _FILES).write_json(listed)
+                last_check()
+            except BaseException:
+                with _moving:
+                    attempt.remove()
+                raise
             attempt.keep()
             (attempt / _DECIDED).touch()
-            self._carry_out(attempt)
+            for swap in self._swaps(attempt):
+                swap.carry_out()
             attempt.remove()
 
     def waiting(self) -> dict[str, Folder]:
-        """The folders that count but are not in place yet, by the path of their target. Reading changes nothing."""
+        """The folders that count but are not in place yet, by the path of their target.
+
+        Reading changes nothing, unless one of them is torn. Its replacement is then finished first.
+        """
         with _moving:
-            return {target.path: staged for attempt in self._undone() for staged, target in self._moves(attempt)}
+            swaps = [swap for attempt in self._undone() for swap in self._swaps(attempt)]
+            torn = [swap.target for swap in swaps if swap.is_torn()]
+            finished = {target.path for target in self.recover(*torn)} if torn else set()
+            return {swap.target.path: swap.staged for swap in swaps if swap.target.path not in finished}
 
     def recover(self, *folders: Folder) -> list[Folder]:
         """Finish the stopped replacements that touch these folders, and return the targets that were put in place."""
         finished = []
         with _moving:
             for attempt in self._undone():
-                targets = [target for _, target in self._moves(attempt)]
-                if not targets or any(_overlap(target, folder) for target in targets for folder in folders):
-                    self._carry_out(attempt)
-                    attempt.move_to(self._work / "recovered" / attempt.name)
-                    finished += targets
+                swaps = self._swaps(attempt)
+                if not swaps or any(_overlap(swap.target, folder) for swap in swaps for folder in folders):
+                    for swap in swaps:
+                        swap.carry_out()
+                    attempt.move_to(self._aside(attempt) / uuid.uuid4().hex)
+                    finished += [swap.target for swap in swaps]
         return finished
 
     def superseded(self, target: Folder) -> Folder:
         """Where the folders that a target has held before are kept."""
         return self._work / "superseded" / self._place(target)
 
+    def _aside(self, attempt: Folder) -> Folder:
+        return self._work / "recovered" / attempt.name
+
     def _place(self, folder: Folder) -> str:
         return folder.path.removeprefix(f"{self._root.path}/")
 
     def _undone(self) -> list[Folder]:
         return [marker.parent for marker in (self._work / "staging").glob(f"*/{_DECIDED}")]
 
-    def _moves(self, attempt: Folder) -> list[tuple[Folder, Folder]]:
-        return [(staged, self._root / unquote(staged.parent.name) / staged.name) for staged in attempt.glob("*/*")]
-
-    def _carry_out(self, attempt: Folder) -> None:
-        for staged, target in self._moves(attempt):
-            kept = self.superseded(target) / attempt.name
-            if target.exists():
-                target.move_to(kept)
-            try:
-                staged.move_to(target)
-            except BaseException:
-                # Those who read the folder directly get the old files back until the move succeeds.
-                if kept.exists() and not target.exists():
-                    kept.move_to(target)
-                raise
+    def _swaps(self, attempt: Folder) -> list[_Swap]:
+        listed, swaps = (attempt / _FILES).read_json(default={}), []
+        for staged in attempt.glob("*/*"):
+            target = self._root / unquote(staged.parent.name) / staged.name
+            kept, files = self.superseded(target) / attempt.name, listed.get(self._place(target), {})
+            swaps.append(_Swap(staged, target, kept, self._aside(attempt), **files))
+        return swaps
 
 
 def _overlap(one: Folder, other: Folder) -> bool:

@@ -7,7 +7,8 @@ into *parts*, the subfolders ``column=value``. It is written under ``<root>/work
 Every way into the open tier leads through ``Snapshots.replacing``. That holds the new files against all columns that
 were ever withheld from the snapshot, so none of them can come back under the same date.
 
-Each time a dataset's open or restricted snapshot is replaced as a whole, it gets the next *edition* number.
+Each time a dataset's open or restricted snapshot is replaced as a whole, it gets the next *edition* number. A writer
+that another has overtaken is refused, so a long cut cannot undo an amendment that was made while it ran.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from urllib.parse import quote, unquote
@@ -39,6 +41,16 @@ TIERS = (*PUBLISHED_TIERS, INTERNAL)
 EDITION = "_EDITION"
 # A file in an amended snapshot that says how many rows it has lost.
 RETRACTED = "_RETRACTED"
+# The table of the visits and subjects that no snapshot under a root may hold any more.
+OBJECTIONS = "tables/objections"
+
+
+@dataclass(frozen=True)
+class Basis:
+    """What the writer of a dataset goes by: the edition of each published tier, and the version of the objections."""
+
+    editions: dict[str, int]
+    objections: str | None
 
 
 def dated_folder(tier: Folder, name: str, date: datetime.date) -> Folder:
@@ -216,16 +228,33 @@ class Snapshots:
         """The columns that earlier writers of this date have kept out of an open snapshot."""
         return WithheldColumns.stored_in(self._locate(name, OPEN).folder)
 
+    def basis(self, name: str) -> Basis:
+        """How a dataset stands now. A writer takes this before it reads what is withheld or retracted."""
+        editions = {tier: self.files(name, tier).edition() for tier in PUBLISHED_TIERS if self.has(name, tier)}
+        return Basis(editions, next((each.name for each in Versions(self.root / OBJECTIONS).newest_first()), None))
+
     @contextmanager
     def replacing(
-        self, name: str, *tiers: str, part: str | None = None, withheld: WithheldColumns = WithheldColumns()
+        self,
+        name: str,
+        *tiers: str,
+        part: str | None = None,
+        withheld: WithheldColumns = WithheldColumns(),
+        basis: Basis | None = None,
     ) -> Iterator[dict[str, Folder]]:
         """For each tier, a folder to write the snapshot or one ``part`` of it to. All tiers change, or none does.
 
         ``withheld`` is added to the stored list. Open files that have a column of that list stop the replacement.
+        Nor is a published tier replaced if its ``basis``, by default that at the start of the block, no longer holds.
         """
+        basis = None if set(tiers).isdisjoint(PUBLISHED_TIERS) else basis or self.basis(name)
+
+        def refuse_if_overtaken() -> None:
+            if basis and self.basis(name) != basis:
+                raise CheckFailed(f"Write {name} of {self.date} again: another job has replaced it or retracted rows")
+
         targets = [self.folder(name, tier) / part if part else self.folder(name, tier) for tier in tiers]
-        with self.journal.replacing(*targets) as folders:
+        with self.journal.replacing(*targets, last_check=refuse_if_overtaken) as folders:
             staged = dict(zip(tiers, folders))
             yield staged
             if OPEN in staged and (withheld := self.withheld(name) | withheld):
@@ -233,8 +262,8 @@ class Snapshots:
                     if leaked := withheld.of(part or own_part).intersection(columns):
                         raise CheckFailed(f"The open files of {name} hold the withheld columns {sorted(leaked)}")
                 withheld.store_in(staged[OPEN])
-            if part is None:
-                self._number(name, {tier: folder for tier, folder in staged.items() if tier in PUBLISHED_TIERS})
+            if basis and part is None:
+                _number(basis, {tier: folder for tier, folder in staged.items() if tier in PUBLISHED_TIERS})
             for folder in folders:
                 (folder / COMPLETE).write_json(folder.sizes("*.csv") | folder.sizes("*/*.csv"))
 
@@ -276,16 +305,14 @@ class Snapshots:
         run_together(self.spark, [partial(copy, name) for name in stored])
         return target
 
-    def _number(self, name: str, staged: dict[str, Folder]) -> None:
-        """Mark the new files of some published tiers as the dataset's next edition."""
-        if not staged:
-            return
-        so_far = {tier: self.files(name, tier).edition() for tier in PUBLISHED_TIERS if self.has(name, tier)}
-        editions = so_far | dict.fromkeys(staged, max(so_far.values(), default=0) + 1)
-        for folder in staged.values():
-            (folder / EDITION).write_json(editions)
-
     def _locate(self, name: str, tier: str) -> SnapshotFiles:
         place, waiting = self.folder(name, tier), self.journal.waiting()
         parts = [staged for target, staged in waiting.items() if target.startswith(f"{place.path}/")]
         return SnapshotFiles(waiting.get(place.path, place), parts)
+
+
+def _number(basis: Basis, staged: dict[str, Folder]) -> None:
+    """Mark the new files of some published tiers as the dataset's next edition."""
+    editions = basis.editions | dict.fromkeys(staged, max(basis.editions.values(), default=0) + 1)
+    for folder in staged.values():
+        (folder / EDITION).write_json(editions)
