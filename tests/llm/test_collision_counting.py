@@ -129,3 +129,19 @@ def test_the_measured_recall_of_a_careless_search_is_that_against_all_distances(
     assert 0 < len(right) < len(exact)
     assert_rows(recall_by_query(queries, vectors, 10, careless), [(n, 10, right.count(n)) for n, _ in rows[::50]])
     assert_rows(recall_by_query(queries, vectors.limit(0), 10), [])
+
+
+def test_only_the_copies_that_can_win_a_tie_are_indexed():
+    ids, matrix = np.array([9, 3, 3, 7, 5, 8, 1]), np.array([[1.0], [1.0], [1.0], [1.0], [1.0], [2.0], [3.0]])
+    kept_ids, kept = collision_counting._first_copies(ids, matrix, 2)
+    assert list(zip(kept_ids.tolist(), kept[:, 0].tolist())) == [(3, 1.0), (5, 1.0), (8, 2.0), (1, 3.0)]
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_groups_of_copies_of_any_size_give_the_hits_of_brute_force(spark, partitions):
+    sizes = [1, 2, 3, 4, 5, 6, 120]
+    vectors = np.repeat(clustered(len(sizes)), sizes, axis=0).tolist()
+    rows = list(zip(np.random.default_rng(0).permutation(len(vectors)).tolist(), vectors))
+    stored = materialize(table(spark, rows * 2, VECTORS).repartition(partitions))
+    hashing = Hashing(miss_probability=1e-9, vectors_per_shard=100)
+    assert_rows(nearest_neighbours(stored, stored, 4, hashing), brute_force(rows, rows, 4))

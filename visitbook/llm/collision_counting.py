@@ -6,7 +6,8 @@ with a query if it lies in the window around the query's own projection. A large
 windows, which is called virtual rehashing. Only vectors that collide often enough have their distance computed.
 
 Each task indexes the vectors that it reads, one shard at a time, and the queries come to it in broadcast blocks. So
-no vector is shuffled, and there is no bucket for equal vectors to crowd into.
+no vector is shuffled, and there is no bucket for equal vectors to crowd into. Nor does a large group of copies cost
+more than a few vectors: equal queries share one search, and a shard indexes only the copies that can win a tie.
 """
 
 import math
@@ -76,23 +77,31 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, hashing:
     def answer(block: Broadcast[pa.Table]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asking = block.value
-            found = [Neighbours(query_id, k) for query_id in asking["vec_id"].to_pylist()]
+            query_ids = asking["vec_id"].to_numpy()
+            groups = _groups_of_copies(as_matrix(asking["vector"], widest(asking["vector"])))
+            _, firsts, sizes = np.unique(groups, return_index=True, return_counts=True)
+            # A shared search finds one more, since each of its queries may have to leave out itself.
+            searches = [
+                Neighbours(query_id, k) if size == 1 else Neighbours(None, k + 1)
+                for query_id, size in zip(query_ids[firsts].tolist(), sizes)
+            ]
             for shard in regrouped(batches, hashing.vectors_per_shard):
                 width = widest(shard["vector"], asking["vector"])
-                index = CollisionIndex(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width), hashing)
-                for query, neighbours in zip(as_matrix(asking["vector"], width), found):
+                contenders = _first_copies(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width), k + 1)
+                index = CollisionIndex(*contenders, hashing)
+                for query, neighbours in zip(as_matrix(asking["vector"].take(firsts), width), searches):
                     index.search(query, neighbours)
-            if found:
+            if found := [searches[group] for group in groups]:
                 yield pa.record_batch(
                     {
-                        "query_id": np.repeat(asking["vec_id"].to_numpy(), [len(each.ids) for each in found]),
+                        "query_id": np.repeat(query_ids, [len(each.ids) for each in found]),
                         "vec_id": np.concatenate([each.ids for each in found]),
                         "score": np.concatenate([each.distances for each in found]),
                     }
                 )
 
         hits = searchable(vectors).mapInArrow(search, "query_id long, vec_id long, score double")
-        return best_hits(hits, k, highest=False)
+        return best_hits(hits.where("vec_id != query_id"), k, highest=False)
 
     return answer_in_blocks(queries, k, answer)
 
@@ -110,10 +119,24 @@ def recall_by_query(queries: DataFrame, vectors: DataFrame, k: int, hashing: Has
     return hits.groupBy("query_id", "n_true").agg(F.count_if(F.col("score") <= F.col("farthest")).alias("n_found"))
 
 
+def _groups_of_copies(matrix: np.ndarray) -> np.ndarray:
+    """A number from 0 for each row, which only rows with the same bytes share."""
+    numbers: dict[bytes, int] = {}
+    return np.array([numbers.setdefault(row.tobytes(), len(numbers)) for row in matrix], np.int64)
+
+
+def _first_copies(ids: np.ndarray, matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and rows without those that have ``count`` copies with different, smaller ids. Such rows lose any tie."""
+    pairs, rows = np.unique(np.column_stack([_groups_of_copies(matrix), ids]), axis=0, return_index=True)
+    groups = pairs[:, 0]
+    kept = np.sort(rows[np.arange(len(rows)) - np.searchsorted(groups, groups) < count])
+    return ids[kept], matrix[kept]
+
+
 class Neighbours:
-    """The nearest vectors that have been verified for one query so far."""
+    """The nearest vectors that have been verified for one query so far. The one with its id, if any, stays out."""
 
-    def __init__(self, query_id: int, k: int):
+    def __init__(self, query_id: int | None, k: int):
         self.query_id, self.k = query_id, k
         self.ids, self.distances = np.empty(0, np.int64), np.empty(0)
 
