@@ -87,10 +87,21 @@ def test_a_deviation_that_is_too_large_for_a_long_is_null(spark, tmp_path):
     assert [(row.deviation, round(row.whitened, 9)) for row in sorted(found)] == [(None, 1.0), (None, -1.0)]
 
 
+def test_such_a_deviation_is_given_exactly_as_a_decimal(spark, tmp_path):
+    vectors = [[2.0**48, 0.5], [-(2.0**48), 0.25], [1.0, 0.125]]
+    found = whitened_embeddings(spark, embeddings_in(spark, tmp_path, [*enumerate(vectors)])).where("component = 1")
+    levels = np.array([[int(64 * entry) for entry in vector] for vector in vectors], object)
+    first, second, near_the_mean = ((3 * levels - levels.sum(axis=0)) ** 2).sum(axis=1)
+    expected = [(None, first), (None, second), (near_the_mean, None)]
+    assert [(row.deviation, row.large_deviation) for row in sorted(found.collect())] == expected
+
+
 def test_the_query_fits_each_distinct_vector_once_and_whitens_every_row(spark, data, tmp_path):
     given_vectors = pq.read_table(data / "sf0.001" / "embeddings.parquet")["embedding"].to_pylist()
     vectors = given_vectors + [given_vectors[0]] * 250
     found = whitened_embeddings(spark, embeddings_in(spark, tmp_path, [*enumerate(vectors + BROKEN)]))
+    assert found.where("large_deviation IS NOT NULL").isEmpty()
+    found = found.drop("large_deviation")
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
     found = found.toArrow().sort_by([("vec_id", "ascending"), ("component", "ascending")])
     cells = {name: found[name].to_numpy().reshape(len(vectors), 16) for name in found.column_names}

@@ -128,7 +128,8 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A row per embedding and ``component``, with the embedding's ``deviation`` from the mean (``n`` squared times its
     squared distance), the component's ``explained`` share of the variance and the fit's ``identity_error``. A level
-    beyond 2 ** 62 counts as that, so that it fits in a long.
+    beyond 2 ** 62 counts as that, so that it fits in a long. A deviation that is too large for a long is null, and
+    is given as the decimal ``large_deviation`` instead if it has at most 38 digits.
     """
 
     def as_long(level: Column) -> Column:
@@ -138,10 +139,13 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     vectors = _embeddings(spark, input_dir).withColumn("vector", levels)
     with temporary_table(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))) as distinct:
         whitening = fit_whitening(distinct, WHITENED_COMPONENTS)
-        deviation, error = scaled_square_distance(distinct, whitening.count), whitening.identity_error(distinct)
+        deviation, as_decimal = scaled_square_distance(distinct, whitening.count)
+        error = whitening.identity_error(distinct)
     whitened = whitening.transform(vectors).withColumn("deviation", deviation)
+    whitened = whitened.withColumn("large_deviation", F.when(F.isnull("deviation"), as_decimal))
     # A plain explode would have Spark whiten every row twice, once just to see that the array is not empty.
-    components = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+    each_component = F.posexplode_outer("whitened").alias("place", "whitened")
+    components = whitened.select("vec_id", "deviation", "large_deviation", each_component)
     return components.where(F.isnotnull("place")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
@@ -150,6 +154,7 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
         "whitened",
         constant(whitening.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
         F.lit(error).alias("identity_error"),
+        "large_deviation",
     )
 
 

@@ -146,21 +146,25 @@ def fit_whitening(rows: DataFrame, components: int) -> Whitening:
     return Whitening(spectrum.count, variances[kept], total_variance, projection)
 
 
-def scaled_square_distance(fitted: DataFrame, count: int) -> Column:
+def scaled_square_distance(fitted: DataFrame, count: int) -> tuple[Column, Column]:
     """``count ** 2`` times the squared distance of an integer ``vector`` from the mean of the ``count`` fitted ones.
 
-    That is a whole number, and is computed exactly. It is null where it does not fit in a long.
+    That is a whole number, and is computed exactly: as a long, and more slowly as a decimal of 38 digits, which some
+    tens of millions of vectors begin to need. Either is null where the number does not fit in it.
     """
     cells = fitted.select(F.posexplode("vector").alias("dimension", "level"))
     sums = sorted(cells.groupBy("dimension").agg(F.sum(F.col("level").cast("decimal(38,0)"))).collect())
     means = constant([divmod(int(total), count) for _, total in sums], "array<array<long>>")
 
-    def gap(level: Column, mean: Column) -> Column:
-        whole = F.try_subtract(F.coalesce(level, F.lit(0)), mean[0])
-        return F.try_subtract(F.try_multiply(whole, F.lit(count)), mean[1])
+    def computed_as(kind: str) -> Column:
+        def gap(level: Column, mean: Column) -> Column:
+            whole = F.try_subtract(F.coalesce(level, F.lit(0)).cast(kind), mean[0])
+            return F.try_subtract(F.try_multiply(whole, F.lit(count)), mean[1])
 
-    gaps = F.zip_with("vector", means, gap)
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, each: F.try_add(total, F.try_multiply(each, each)))
+        gaps = F.zip_with("vector", means, gap)
+        return F.aggregate(gaps, F.lit(0).cast(kind), lambda total, each: F.try_add(total, F.try_multiply(each, each)))
+
+    return computed_as("long"), computed_as("decimal(38,0)")
 
 
 @frees_scratch
