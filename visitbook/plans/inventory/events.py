@@ -17,7 +17,7 @@ from visitbook.functions.numbers import capped
 from visitbook.functions.text import tidy
 from visitbook.operators.columns import stack
 from visitbook.operators.events import dated_events, days_from_first, harmonize_events, is_unanswered
-from visitbook.operators.joins import side_label
+from visitbook.operators.joins import join_lookup, key_counts, side_label
 from visitbook.plans.inventory.roster import adult_roster, youth_roster
 from visitbook.protocol import ADULT, PARENT, TEEN, YOUTH
 from visitbook.sources.tables import StudyTables
@@ -63,7 +63,8 @@ def adult_event_rows(
     """One row per adult and sub-event, with the roster's columns and the export's ``carry`` columns."""
     roster = adult_roster(tables) if roster is None else roster
     rows = _harmonized(tables, ADULT).select("record_id", "event", "sub_event", "recorded_age", *_EVENT_FACTS, *carry)
-    events = rows.join(roster, "record_id").join(withdrawals(tables).distinct(), VISIT_KEY, "left_anti")
+    enrolled = join_lookup(rows, roster, ["record_id"], "inner", key_counts(tables.export(ADULT), ["record_id"]))
+    events = enrolled.join(withdrawals(tables).distinct(), VISIT_KEY, "left_anti")
     without_age = [layout.label for layout in protocol.EVENTS[ADULT] if layout.age is None]
     age = F.when(F.col("sub_event").isin(without_age), age_in_years("dob", "event_date"))
     return events.withColumns(
@@ -105,7 +106,9 @@ def youth_event_rows(tables: StudyTables, roster: DataFrame | None = None) -> Da
 
     attending = F.coalesce(tidy("parent_id_dif"), "parent_at_v1")
     sides = (protocol.PARENT_AND_CHILD, protocol.CHILD_ONLY, protocol.PARENT_ONLY)
-    merged = rows.join(links, ["side", "record"]).groupBy(VISIT_KEY).agg(
+    records = tables.export(YOUTH).selectExpr("source_db AS side", "record_id AS record")
+    linked = join_lookup(rows, links, records.columns, "inner", key_counts(records, records.columns))
+    merged = linked.groupBy(VISIT_KEY).agg(
         side_label(F.max(is_own), F.max(is_parent), sides).alias("db_source"),
         F.max(F.when(is_parent, attending)).alias("parent_at_visit"),
         *[F.coalesce(from_side(is_own, name), from_side(is_parent, name)).alias(name) for name in _EVENT_FACTS],
