@@ -28,7 +28,7 @@ class Download:
         if not (snapshot / COMPLETE).exists():
             raise FileNotFoundError(f"{self._folder.path} has no complete dataset {dataset} of {date}")
 
-        present, published = (snapshot / part).sizes("*.csv"), _published_files(snapshot, part)
+        present, published = (snapshot / part).sizes("*.csv"), published_files(snapshot, part)
         for name, size in published.items():
             if present.get(name) != size:
                 raise FileNotFoundError(f"The file {part}/{name} of dataset {dataset} of {date} is missing or damaged")
@@ -38,7 +38,11 @@ class Download:
         return conform(rows, schema, f"Dataset {dataset} of {date}", keep_others=True)
 
 
-def _published_files(snapshot: Folder, part: str) -> dict[str, int]:
-    """The sizes of a part's files by their names. A part that was rewritten has a list of its own."""
+def published_files(snapshot: Folder, part: str) -> dict[str, int]:
+    """The sizes of a part's files by their names. A part that was rewritten has a list of its own.
+
+    The part with the empty name has the files that lie in no subfolder.
+    """
     listed = ((*path.rpartition("/")[::2], size) for path, size in (snapshot / COMPLETE).read_json(default={}).items())
-    return (snapshot / part / COMPLETE).read_json(default={name: size for own, name, size in listed if own == part})
+    first_published = {name: size for own, name, size in listed if own == part}
+    return (snapshot / part / COMPLETE).read_json(default=first_published) if part else first_published

@@ -13,7 +13,7 @@ asks of a file system is that the copy of a single file appears whole or not at
 import datetime
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -80,8 +80,7 @@ class Journal:
 
         ``last_check`` runs right before the decision, while no other thread can make one, and prevents it by raising.
         """
-        name = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        attempt = TemporaryFolder(self._work / "staging", name)
+        attempt = self._new_attempt()
         successors = [attempt / quote(self._place(target.parent), safe="") / target.name for target in targets]
         with ExitStack() as deciding:
             try:
@@ -104,6 +103,15 @@ class Journal:
                 swap.carry_out()
             attempt.remove()
 
+    def add_files(self, contents: Mapping[Folder, str]) -> None:
+        """Create small files under the root. A stop leaves each one whole or absent."""
+        attempt = self._new_attempt()
+        for number, (file, content) in enumerate(contents.items()):
+            (attempt / str(number)).write_text(content)
+            (attempt / str(number)).move_to(file)
+        with _moving:
+            attempt.remove()
+
     def waiting(self) -> dict[str, Folder]:
         """The folders that count but are not in place yet, by the path of their target.
 
@@ -132,6 +140,10 @@ class Journal:
         """Where the folders that a target has held before are kept."""
         return self._work / "superseded" / self._place(target)
 
+    def _new_attempt(self) -> TemporaryFolder:
+        name = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        return TemporaryFolder(self._work / "staging", name)
+
     def _aside(self, attempt: Folder) -> Folder:
         return self._work / "recovered" / attempt.name
 
