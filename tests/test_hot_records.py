@@ -1,27 +1,25 @@
-"""A record that holds most of an export's rows, all under event names that the calendar does not list."""
+"""A record that holds most of the adult export's rows, all under event names that the calendar does not list."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from visitbook.operators import joins
-from visitbook.plans.inventory.events import SPINE_COLUMNS, event_rows
-from visitbook.protocol import ADULT, YOUTH
+from visitbook.plans.inventory.events import SPINE_COLUMNS, adult_event_rows
 from visitbook.sources.tables import StudyTables
 
 ROWS = 600
 
 
-@pytest.mark.parametrize("name, prefix, database", [(ADULT, "SYA", {}), (YOUTH, "SYD", {"source_db": "child"})])
-def test_its_rows_meet_the_roster_in_several_tasks(spark, study, request, monkeypatch, name, prefix, database):
-    table, joined = f"{name}_export", []
+def test_its_rows_meet_the_roster_in_several_tasks(spark, study, request, monkeypatch):
+    joined = []
     for record in (1, 2):
-        baseline = {"event_name": "visit_1_arm_1", "subject_id": f"{prefix}000000{record}", "visit": "1"}
-        study.add(table, record_id=record, **baseline, **database)
+        baseline = {"event_name": "visit_1_arm_1", "subject_id": f"SYA000000{record}", "visit": "1"}
+        study.add("adult_export", record_id=record, **baseline)
     for number in range(ROWS):
-        study.add(table, record_id=1, event_name=f"unlisted_{number}", **database)
+        study.add("adult_export", record_id=1, event_name=f"unlisted_{number}")
     tables = StudyTables(spark, study.write())
-    broadcast = rows_of(event_rows(tables, name).select(SPINE_COLUMNS))
+    broadcast = rows_of(adult_event_rows(tables).select(SPINE_COLUMNS))
 
     def recording(*arguments):
         joined.append(joins.join_lookup(*arguments))
@@ -31,6 +29,6 @@ def test_its_rows_meet_the_roster_in_several_tasks(spark, study, request, monkey
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
     monkeypatch.setattr("visitbook.plans.inventory.events.join_lookup", recording)
-    assert rows_of(event_rows(tables, name).select(SPINE_COLUMNS)) == broadcast and len(broadcast) == ROWS + 2
+    assert rows_of(adult_event_rows(tables).select(SPINE_COLUMNS)) == broadcast and len(broadcast) == ROWS + 2
     per_task = joined[0].groupBy(F.spark_partition_id()).count()
     assert "Broadcast" not in plan_of(per_task) and max(row["count"] for row in per_task.collect()) < ROWS * 0.6
