@@ -5,8 +5,6 @@ It lies beside the files of each part and is written as ``sha256sum`` writes, so
 Sealing reads every byte once more, so it is a job of its own and no part of each cut.
 """
 
-from __future__ import annotations
-
 import datetime
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -39,7 +37,7 @@ class _Part:
     name: str
 
     @classmethod
-    def all_of(cls, snapshot: Folder) -> list[_Part]:
+    def all_of(cls, snapshot: Folder) -> list["_Part"]:
         """The parts that have files, or had when they were published."""
         paths = [*(snapshot / COMPLETE).read_json(default={}), *snapshot.sizes("*.csv"), *snapshot.sizes("*/*.csv")]
         return [cls(snapshot, name) for name in sorted({path.rpartition("/")[0] for path in paths})]
