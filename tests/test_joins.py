@@ -81,3 +81,10 @@ def test_redaction_touches_only_the_named_groups_and_rows(spark):
     targets = spark.createDataFrame([(1, "first"), (1, "first"), (3, "second")], "key long, group string")
     redacted = joins.redact_cells(rows, targets, ["key"], {"first": ["a"], "second": ["b"]})
     assert_rows(redacted, [(1, None, "y"), (2, "x", "y")])
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, skewed):
+    rows, many = skewed[0], materialize(spark.range(500_000).toDF("key"))
+    assert "Broadcast" not in plan_of(joins.drop_listed(rows, many, ["key"]))
+    assert "Broadcast" not in plan_of(joins.conform_to_spine(rows, many, ["key"]))
+    assert "Broadcast" in plan_of(joins.drop_listed(rows, many.where("key < 9"), ["key"]))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitbook.functions.basics import any_of, constant, holds, quoted
-from visitbook.workspace import is_scan, is_small, materialize, reusable, shuffle_partitions
+from visitbook.workspace import has_small_files, is_scan, is_small, materialize, reusable, shuffle_partitions, size_checked
 
 # Frequent keys are spotted in a sample. It only steers where rows go; every row is joined either way.
 SAMPLED_SHARE = 0.01
@@ -45,7 +45,7 @@ def join_lookup(
     shards = _shards_of_key(counts, keys, max_shards)
     spread = F.when(any_of(F.isnull(quoted(key)) for key in keys), max_shards).otherwise(shards)
     salted = rows.withColumn("_salt", F.when(spread > 1, F.pmod(_row_hash(rows), spread)).otherwise(0).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    copies = size_checked(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -81,7 +81,7 @@ def split_by_listing(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) ->
     A Bloom filter of fixed size decides, so the rows are not shuffled. If they are few anyway, or the table is too
     large for the filter, all rows are of the first kind.
     """
-    if is_small(rows) or listed.count() > FILTER_CAPACITY:
+    if has_small_files(rows) or listed.count() > FILTER_CAPACITY:
         return rows, rows.limit(0)
     key = f"xxhash64({', '.join(map(quoted, keys))})"
     word = F.expr(f"pmod({key} >> 12, {FILTER_WORDS})")
@@ -149,7 +149,7 @@ def conform_to_spine(
     A key without a row stays, with nulls. Rows whose key is in ``extras`` are kept although the spine lacks them.
     """
     keys = list(keys)
-    wanted = spine.distinct()
+    wanted, rows = spine.distinct(), size_checked(rows)
     if extras is not None:
         existing = extras.select(*keys).distinct().join(rows, keys, "left_semi")
         wanted = wanted.join(existing, keys, "full")
@@ -158,7 +158,7 @@ def conform_to_spine(
 
 def carry_forward(current: DataFrame, earlier: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Take the named columns from an earlier snapshot with unique keys. ``carried`` says whether it had the row."""
-    archived = earlier.select(*keys, *names, F.lit(True).alias("carried"))
+    archived = size_checked(earlier.select(*keys, *names, F.lit(True).alias("carried")))
     return current.drop(*names).join(archived, list(keys), "left").withColumn("carried", F.isnotnull("carried"))
 
 

@@ -39,7 +39,7 @@ from visitbook.protocol import (
 )
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables, declared_schema
-from visitbook.workspace import materialize, reusable, run_together
+from visitbook.workspace import materialize, reusable, run_together, size_checked
 
 INVENTORY_COLUMNS = {
     ADULT: [
@@ -154,7 +154,7 @@ def _unknown_adult_ids(tables: StudyTables, found: DataFrame) -> DataFrame:
     """Ids with instrument data that are neither on the adult roster nor of the youth study."""
     candidates = found.where(~F.col("subject").startswith(ID_PREFIXES[YOUTH]))
     held = candidates.groupBy("instrument", "subject").agg(F.sum("row_count").alias("row_count"))
-    return held.join(adult_roster(tables), "subject", "left_anti")
+    return held.join(size_checked(adult_roster(tables)), "subject", "left_anti")
 
 
 def adult_inventory_build(

@@ -21,6 +21,7 @@ from visitbook.operators.joins import join_lookup, key_counts, side_label
 from visitbook.plans.inventory.roster import adult_roster, youth_roster
 from visitbook.protocol import ADULT, PARENT, TEEN, YOUTH
 from visitbook.sources.tables import StudyTables
+from visitbook.workspace import size_checked
 
 VISIT_KEY = ["subject", "event"]
 SPINE_COLUMNS = [
@@ -106,7 +107,7 @@ def youth_event_rows(tables: StudyTables, roster: DataFrame | None = None) -> Da
 
     attending = F.coalesce(tidy("parent_id_dif"), "parent_at_v1")
     sides = (protocol.PARENT_AND_CHILD, protocol.CHILD_ONLY, protocol.PARENT_ONLY)
-    merged = rows.join(links, ["side", "record"]).groupBy(VISIT_KEY).agg(
+    merged = rows.join(size_checked(links), ["side", "record"]).groupBy(VISIT_KEY).agg(
         side_label(F.max(is_own), F.max(is_parent), sides).alias("db_source"),
         F.max(F.when(is_parent, attending)).alias("parent_at_visit"),
         *[F.coalesce(from_side(is_own, name), from_side(is_parent, name)).alias(name) for name in _EVENT_FACTS],

@@ -9,6 +9,7 @@ from visitbook.plans.inventory.corrections import with_latest_correction
 from visitbook.plans.inventory.events import VISIT_KEY, spine
 from visitbook.protocol import BEHAVIORAL_ONLY, IN_PERSON_VISITS, STAGED, YOUTH
 from visitbook.sources.tables import StudyTables
+from visitbook.workspace import size_checked
 
 
 def staged_sessions(tables: StudyTables) -> DataFrame:
@@ -23,7 +24,8 @@ def with_imaging(events: DataFrame, tables: StudyTables) -> DataFrame:
 
     An adult's V1 without a session gets no label, because every adult is meant to be scanned then.
     """
-    joined = with_latest_correction(events, tables, "imaging").join(staged_sessions(tables), VISIT_KEY, "left")
+    sessions = size_checked(staged_sessions(tables))
+    joined = with_latest_correction(events, tables, "imaging").join(sessions, VISIT_KEY, "left")
     scan_optional = (F.col("study") == YOUTH) | (F.col("event") == "V2")
     label = F.coalesce("imaging", F.when(F.col("sessions") > 0, STAGED).when(scan_optional, BEHAVIORAL_ONLY))
     return joined.withColumns(

@@ -10,7 +10,7 @@ from visitbook.operators.joins import join_lookup, key_counts
 from visitbook.plans.inventory.roster import whole_roster
 from visitbook.protocol import ADULT, ID_PREFIXES, YOUTH
 from visitbook.sources.tables import StudyTables
-from visitbook.workspace import materialize, reusable
+from visitbook.workspace import materialize, reusable, size_checked
 
 # People and families share one graph, so their nodes are marked to keep equal ids apart.
 _PERSON, _FAMILY = "p:", "f:"
@@ -92,7 +92,7 @@ def family_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     # both the subjects and the families to the code's smallest family connects the same nodes.
     entries = _family_entries(tables)
     smallest = entries.groupBy("pseudo_guid").agg(F.min("family_id").alias("anchor"))
-    anchors = reusable(smallest.join(roster.select("pseudo_guid").distinct(), "pseudo_guid"))
+    anchors = reusable(smallest.join(size_checked(roster.select("pseudo_guid").distinct()), "pseudo_guid"))
     anchor = node(_FAMILY, "anchor")
     aliases = _alias_pairs(tables).where("left_id != '' AND right_id != ''")
     graph = stack(

@@ -13,7 +13,7 @@ from visitbook.plans.inventory.corrections import with_latest_correction
 from visitbook.plans.inventory.events import VISIT_KEY, adult_event_rows, youth_event_rows
 from visitbook.protocol import TEEN
 from visitbook.sources.tables import StudyTables
-from visitbook.workspace import reusable
+from visitbook.workspace import reusable, size_checked
 
 _IS_CHILD_VISIT = f"pin IS NOT NULL AND db_source != '{TEEN}'"
 
@@ -33,7 +33,7 @@ def with_batteries(events: DataFrame, tables: StudyTables) -> DataFrame:
         return taken.withColumns(keys).selectExpr(*keys, f"true AS {role}_found", f"first_finished AS {role}_finished")
 
     # Events are already partitioned by the child's key. Any number of children may share the parent's.
-    joined = events.join(taken_by("child", subject=head("pin"), event=tail("pin")), VISIT_KEY, "left")
+    joined = events.join(size_checked(taken_by("child", subject=head("pin"), event=tail("pin"))), VISIT_KEY, "left")
     joined = join_lookup(with_parent_pin(joined, tables), taken_by("parent", parent_pin=F.col("pin")), ["parent_pin"])
     return joined.withColumns(
         {

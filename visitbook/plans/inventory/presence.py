@@ -16,6 +16,7 @@ from visitbook.plans.instruments.interviews import ADULT_INTERVIEW_EVENTS, usabl
 from visitbook.plans.inventory.events import VISIT_KEY
 from visitbook.protocol import ALL_VISITS, SUPERSEDED_MARK, YOUTH_INTERVIEWS
 from visitbook.sources.tables import StudyTables
+from visitbook.workspace import size_checked
 
 # The date and the registration form of each visit in the adult interview database.
 _INTERVIEW_FORMS = {"V1": ("v1_date", "register_visit_1_complete"), "V2": ("v2_date", "register_visit_2_complete")}
@@ -89,7 +90,7 @@ def with_presence(
     """
     found = _usable_data(tables, instruments) if found is None else found
     flags = [F.max(F.col("instrument") == name).alias(f"found_{name}") for name in instruments]
-    return events.join(found.groupBy(VISIT_KEY).agg(*flags), VISIT_KEY, "left")
+    return events.join(size_checked(found.groupBy(VISIT_KEY).agg(*flags)), VISIT_KEY, "left")
 
 
 def presence_index(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from visitbook.operators.groups import first_per_key, last_per_key
 from visitbook.protocol import ADULT, CHILD, FREEZE_DATE, PARENT, STUDIES, TEEN, YOUTH
 from visitbook.sources.snapshots import Snapshots
 from visitbook.sources.tables import StudyTables
-from visitbook.workspace import materialize
+from visitbook.workspace import materialize, size_checked
 
 ROSTER_COLUMNS = ["subject", "source_db", "record_id", "dob", "site", "pseudo_guid", "parent_record_id", "parent_at_v1"]
 
@@ -123,7 +123,7 @@ def flagged_ids(tables: StudyTables, *studies: str) -> DataFrame:
 def excluded_subjects(tables: StudyTables) -> DataFrame:
     """Each ``subject`` whose only records are flagged ones."""
     flagged = flagged_ids(tables, *STUDIES).select("subject").where("subject != ''").distinct()
-    return flagged.join(whole_roster(tables), "subject", "left_anti")
+    return flagged.join(size_checked(whole_roster(tables)), "subject", "left_anti")
 
 
 def subject_roster(

@@ -16,6 +16,11 @@ from visitbook.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 6
+# The most memory that the rows of a broadcast table may take, at about so many bytes a cell.
+BROADCAST_BYTES = 16 * 1024**2
+_CELL_BYTES = 24
+# Files up to this size are taken to fit without counting their rows.
+_UNCOUNTED_FILE_BYTES = BROADCAST_BYTES // 64
 
 T = TypeVar("T")
 P = ParamSpec("P")
@@ -106,19 +111,42 @@ def is_scan(rows: DataFrame) -> bool:
     return step.nodeName() == "LogicalRelation"
 
 
-def is_small(rows: DataFrame) -> bool:
+def _file_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def has_small_files(rows: DataFrame) -> bool:
     """Whether all the files that ``rows`` is computed from fit under the session's broadcast threshold.
 
     This rests on file sizes alone, not on guesses about how much a filter or an aggregate removes.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _file_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _fits_in_memory(rows: DataFrame, may_count: bool = True) -> bool:
+    if _file_bytes(rows) <= _UNCOUNTED_FILE_BYTES:
+        return True
+    return may_count and rows.count() * (len(rows.columns) + 1) * _CELL_BYTES <= BROADCAST_BYTES
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast. Small files are not enough, since a few MB of Parquet hold millions of ids."""
+    return has_small_files(rows) and _fits_in_memory(rows)
+
+
+def size_checked(rows: DataFrame) -> DataFrame:
+    """One side of a join, which Spark may broadcast only if its rows are known to be few.
+
+    Spark takes a few columns of a wide table for that share of its compressed files, which can be a hundredth of the
+    memory that they need. Rows that come straight from files are counted; others are not computed just for that.
+    """
+    return rows if _fits_in_memory(rows, may_count=is_scan(rows)) else rows.hint("merge")
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that are cheap to read more than once: materialized, unless their inputs are small anyway."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if has_small_files(rows) else materialize(rows)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
