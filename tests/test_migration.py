@@ -2,12 +2,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SmallStudy, assert_rows, read_files, rows_of
+from tests.support import SmallStudy, assert_rows, plan_of, read_files, rows_of
 from visitbook.operators.checks import CheckFailed
 from visitbook.plans.migration.check import Migration, compare_columns, compare_databases, compare_exports
 from visitbook.plans.migration.merge import merge_export
 from visitbook.sources.folders import Folder
 from visitbook.sources.stored_table import StoredTable
+from visitbook.workspace import materialize
 
 
 def test_which_cells_count_as_changed(spark):
@@ -99,3 +100,11 @@ def test_a_merge_takes_nulls_keeps_dropped_columns_and_can_be_repeated(spark, ou
     assert_rows(stored.read(), expected)
     merge_export(stored, newer)
     assert_rows(stored.read().drop("origin"), [(key, *values) for key, _, *values in expected])
+
+
+def test_neither_version_of_a_wide_export_is_broadcast(spark):
+    answers = [f"string(id % 3) AS answer_{number}" for number in range(20)]
+    export = materialize(spark.range(400_000).selectExpr("id", *answers))
+    migration = Migration(export, export, ["id"])
+    assert "Broadcast" not in plan_of(migration.changed_cells())
+    assert "BroadcastHashJoin LeftAnti" not in plan_of(migration.one_sided_keys())

@@ -11,7 +11,7 @@ from visitbook.functions.text import is_filled, single_line
 from visitbook.operators.checks import CheckFailed, require_columns
 from visitbook.operators.columns import as_text, keep_columns, name_at, stack, unpack, with_computed
 from visitbook.operators.joins import join_sides, side_label
-from visitbook.workspace import materialize, reusable
+from visitbook.workspace import materialize, reusable, size_checked
 
 BOTH, OLD_ONLY, NEW_ONLY = "both", "old_only", "new_only"
 _CHANGE = ["column_name", "old_value", "new_value"]
@@ -65,7 +65,7 @@ def schema_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def rows_only_in(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key the other table lacks. Only keys are shuffled, as long as such rows are few."""
-    unmatched = table.select(_key(keys)).join(other.select(_key(keys)), "_key", "left_anti")
+    unmatched = table.select(_key(keys)).join(size_checked(other.select(_key(keys))), "_key", "left_anti")
     return table.select("*", _key(keys)).join(reusable(unmatched), "_key", "left_semi").drop("_key")
 
 
@@ -88,7 +88,9 @@ def packed(table: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataF
 
 
 def _shared_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return old.withColumnRenamed("_cells", "_old").join(new.withColumnRenamed("_cells", "_new"), list(keys))
+    # Spark takes an array for one cell, and so would broadcast a whole packed table however wide it is.
+    new = new.withColumnRenamed("_cells", "_new").hint("merge")
+    return old.withColumnRenamed("_cells", "_old").join(new, list(keys))
 
 
 def _unequal(pairs: DataFrame, names: Sequence[str], clean: Callable[[Column], Column]) -> DataFrame:
