@@ -27,3 +27,8 @@ def score(study, pin, finished=None, **cells):
 def describe(study, dataset, field, withheld=None, kind="text", choices=None, form="f"):
     entry = {"field_name": field, "form_name": form, "field_type": kind, "withheld": withheld, "choices": choices}
     return study.add("data_dictionary", dataset=dataset, **entry)
+
+
+def answer(study, pin, item_id, **cells):
+    upload = {"inst": "Shape Match v2", "study": "adult", "site": "1", "uploaded_at": datetime(2021, 1, 1)}
+    study.add("battery_items", pin=pin, item_id=item_id, **upload | cells)

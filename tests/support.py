@@ -55,8 +55,8 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def scans_of(spark: SparkSession, action: Callable[[], object]) -> list[str]:
-    """The description of every file scan in the plans that an action runs."""
+def steps_of(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The description of every step in the plans that an action runs."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def recent_runs() -> list[int]:
@@ -67,8 +67,12 @@ def scans_of(spark: SparkSession, action: Callable[[], object]) -> list[str]:
     last = max(recent_runs(), default=-1)
     action()
     plans = [store.planGraph(number).allNodes() for number in recent_runs() if number > last]
-    steps = (plan.apply(place).desc() for plan in plans for place in range(plan.size()))
-    return [step for step in steps if step.startswith("FileScan")]
+    return [plan.apply(place).desc() for plan in plans for place in range(plan.size())]
+
+
+def scans_of(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The description of every file scan in the plans that an action runs."""
+    return [step for step in steps_of(spark, action) if step.startswith("FileScan")]
 
 
 class _Died(BaseException):

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql
+from tests.people import answer
+from tests.support import assert_matches_sql, assert_rows, steps_of
 from visitbook.sources.folders import Folder
 from visitbook.sources.stored_table import BatchTable, StoredTable
 from visitbook.sql_checks import PACKAGE_FOLDER, SqlChecks
@@ -68,3 +69,14 @@ def test_each_answer_is_stored_once_on_its_shelf(spark, run_with_a_stop, output,
     assert answers.count() == answers.drop("uploaded_at").distinct().count()
     shelves = set(map(tuple, answers.select("outcome", "shelf").distinct().collect()))
     assert shelves == {("accepted", "accepted"), ("bad_pin", "quarantine"), ("no_test", "quarantine")}
+
+
+def test_a_backlog_of_answers_is_shuffled_once_and_written_once_without_a_sort(spark, study, output):
+    for item_id in ("a", "a", "b", " "):
+        answer(study, "SYA0000001_V1", item_id)
+    folder, results = study.write(), []
+    steps = steps_of(spark, lambda: results.append(stream_item_intake(spark, folder, str(output))))
+    assert_rows(results[0], [("adult", "1", "accepted", 3, 2), ("adult", "1", "no_test", 1, 1)])
+    assert sum(step.startswith("Exchange") and "pin#" in step for step in steps) == 1
+    assert sum("InsertIntoHadoopFsRelationCommand" in step and "digest" in step for step in steps) == 1
+    assert not [step for step in steps if step.startswith("Sort")]

@@ -1,7 +1,7 @@
 """The tablet battery: one score row per test run, and one item row per answer.
 
 Tablets come with a preset pin that examiners forget to change, so one pin holds a large share of both tables.
-Everything here is therefore an aggregation that Spark can combine before the shuffle.
+Everything here is therefore an aggregation that Spark can combine before the shuffle, or one by single test runs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,10 +17,13 @@ from visitbook.operators.groups import first_per_key
 from visitbook.operators.joins import join_sides
 from visitbook.protocol import ALL_VISITS, ID_PATTERN
 from visitbook.sources.tables import StudyTables
+from visitbook.workspace import shuffle_partitions
 
 # Pieces of a mistyped pin that hint at its visit, strongest first.
 _EVENT_HINTS = {"X3": "V3", "X2": "V2", "V2": "V2", "X1": "V1"}
 _SCORE_TOLERANCE = 1e-6
+# A task can group this many whole rows without spilling.
+ROWS_PER_TASK = 1_000_000
 
 # The standard error of an estimated number of visits, as a share of that number.
 _REACH_ERROR = 0.01
@@ -34,6 +37,16 @@ def with_clean_pin(rows: DataFrame) -> DataFrame:
     return with_computed(rows, "pin", clean_pin("pin"))
 
 
+def dealt_by_run(rows: DataFrame, ended: str) -> DataFrame:
+    """Rows from files, shuffled so that each test run lies in one task. ``ended`` names the column of its time.
+
+    Copies of a row can then be merged without a further shuffle, and there are enough tasks to do that in memory. A
+    run's rows stay side by side, where they compress far better than if scattered. The preset pin's runs are spread.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // ROWS_PER_TASK + 1)
+    return rows.repartition(tasks, "pin", "inst", "device_id", ended)
+
+
 def battery_pins(scores: DataFrame) -> DataFrame:
     """One row per clean ``pin`` (null for blank ones), with its ``row_count`` and when it ``first_finished``."""
     per_pin = with_clean_pin(scores).groupBy("pin")

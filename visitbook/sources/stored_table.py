@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from visitbook.operators.groups import last_per_key
 from visitbook.sources.folders import COMPLETE, Folder, Versions
+from visitbook.workspace import writing_unsorted
 
 _CHANGES_ONLY = "_CHANGES_ONLY"
 # Beyond this many upserts, they are folded into a new full version so that reading stays cheap.
@@ -85,7 +86,7 @@ class BatchTable:
         versions = Versions(self._folder / f"batch={batch}")
         if versions.exists():
             return
-        with versions.writing() as version:
+        with versions.writing() as version, writing_unsorted(rows.sparkSession):
             rows.select(self._schema.names).write.partitionBy(*self._split_by).parquet(version.path)
 
     def read(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 The stream keeps no state of its own. Each micro-batch is held against the digests of the stored answers, and only of
 those that were given in the same years as its own. A Bloom filter of the batch keeps most of them out of the shuffle.
+Whole answers are shuffled once, to merge the copies within a batch; repeats of stored ones are found by digests alone.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +13,13 @@ from visitbook.functions.basics import holds
 from visitbook.functions.dates import read_time
 from visitbook.functions.ids import clean_pin
 from visitbook.functions.text import is_filled
-from visitbook.operators.joins import split_by_listing
-from visitbook.plans.instruments.battery import is_regular_pin
+from visitbook.operators.joins import join_sparse, split_by_listing
+from visitbook.plans.instruments.battery import dealt_by_run, is_regular_pin
 from visitbook.sources.folders import Folder
 from visitbook.sources.stored_table import BatchTable
 from visitbook.sources.tables import SCHEMAS, StudyTables, declared_schema
 from visitbook.streaming.uploads import BYTES_PER_BATCH, catch_up, read_uploads
-from visitbook.workspace import output_folder, temporary_table
+from visitbook.workspace import output_folder, size_checked, temporary_table
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 _ADDED_COLUMNS = declared_schema("outcome shelf year:int").add("digest", "binary")
@@ -41,12 +42,12 @@ def _outcome() -> Column:
 
 
 def _distinct_answers(uploads: DataFrame) -> DataFrame:
-    """Each answer once, with its first upload and the ``count`` of its copies, which are merged before the shuffle."""
+    """Each answer once, with its first upload."""
     content = [name for name in uploads.columns if name != "uploaded_at"]
-    answers = uploads.groupBy(content).agg(F.min("uploaded_at").alias("uploaded_at"), F.count("*").alias("count"))
-    return answers.withColumns(
+    answers = dealt_by_run(uploads, "inst_ended").groupBy(content).agg(F.min("uploaded_at").alias("uploaded_at"))
+    return answers.withColumn("outcome", _outcome()).withColumns(
         {
-            "outcome": _outcome(),
+            "shelf": F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE),
             "year": F.coalesce(F.year(read_time("inst_ended")), F.lit(0)),
             "digest": F.unhex(F.md5(F.to_json(F.struct(content)))),
         }
@@ -65,14 +66,18 @@ def stream_item_intake(
     answers, tally = stored_answers(output), BatchTable(output / "tables" / "items_received", _TALLY)
 
     def take_in(rows: DataFrame, batch: int) -> None:
+        tally.append(rows.withColumn("outcome", _outcome()).groupBy(_GROUP).count(), batch)
+        earlier = answers.read()
+        if earlier.isEmpty():
+            answers.append(_distinct_answers(rows), batch)
+            return
         with temporary_table(_distinct_answers(rows)) as arrived:
-            tally.append(arrived.groupBy(_GROUP).agg(F.sum("count").alias("count")), batch)
             years = arrived.agg(F.collect_set("year")).first()[0]
-            digests = answers.read().where(F.col("year").isin(years)).select("digest")
+            digests = earlier.where(F.col("year").isin(years)).select("digest")
             likely_repeats, _ = split_by_listing(digests, arrived, ["digest"])
-            new = arrived.join(likely_repeats, "digest", "left_anti")
-            shelf = F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
-            answers.append(new.withColumn("shelf", shelf), batch)
+            shared = likely_repeats.join(size_checked(arrived.select("digest")), "digest", "left_semi")
+            with temporary_table(shared) as repeats:
+                answers.append(join_sparse(arrived, repeats, ["digest"], "left_anti"), batch)
 
     catch_up(output, item_intake=uploads.writeStream.foreachBatch(take_in))
     received = tally.read().groupBy(_GROUP).agg(F.sum("count").alias("received"))

@@ -1,7 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, and the size checks that go with them."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,12 +23,17 @@ BROADCAST_BYTES = 16 * 1024**2
 _CELL_BYTES = 24
 # Files up to this size are taken to fit without counting their rows.
 _UNCOUNTED_FILE_BYTES = BROADCAST_BYTES // 64
+# A task that meets more subfolders than this in one write sorts the rest of its rows.
+OPEN_FILES = 64
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 T = TypeVar("T")
 P = ParamSpec("P")
 
 _SCAN_STEPS = {"Project", "Filter", "SubqueryAlias"}
 _tables_to_free: ContextVar[list[TemporaryFolder]] = ContextVar("tables_to_free")
+_unsorted_writes: Counter[SparkSession] = Counter()
+_counting_writes = threading.Lock()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -98,6 +105,28 @@ def frees_scratch(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return run
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let the writes of a block keep a file open per subfolder, where Spark would sort and spill each task's rows.
+
+    Spark offers this per session only, so it lasts until the last such block ends. A session's own choice is kept.
+    """
+    with _counting_writes:
+        is_ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _counting_writes:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
