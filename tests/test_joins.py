@@ -88,3 +88,16 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, skewed):
     assert "Broadcast" not in plan_of(joins.drop_listed(rows, many, ["key"]))
     assert "Broadcast" not in plan_of(joins.conform_to_spine(rows, many, ["key"]))
     assert "Broadcast" in plan_of(joins.drop_listed(rows, many.where("key < 9"), ["key"]))
+
+
+@pytest.mark.parametrize("filter_words, is_shuffled", [(256, False), (1, True)])
+def test_flagged_keys_are_kept_exactly_when_neither_kind_can_be_broadcast(
+    skewed, no_broadcast, monkeypatch, filter_words, is_shuffled
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(joins, "is_small", lambda table: table.count() < 200)
+    rows = skewed[0]
+    census = materialize(rows.groupBy("key").count().withColumn("stays", F.expr("key % 4 != 1")))
+    kept = joins.keep_flagged(rows, census, "key", "stays")
+    assert ("SortMergeJoin" in plan_of(kept)) == is_shuffled and kept.columns == rows.columns
+    assert rows_of(kept.groupBy("key").count()) == rows_of(census.where("stays").drop("stays"))
