@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from tests.support import assert_rows, read_files
+from tests.people import answer
+from tests.support import assert_rows, plan_of, read_files
 from visitbook.plans.instruments.battery import item_score_reconciliation
 from visitbook.plans.instruments.records import duplicate_report
 from visitbook.plans.inventory.links import family_clusters
@@ -55,3 +56,15 @@ def test_families_join_through_outsiders_but_not_through_equal_ids_or_unused_cod
         study.add("crosswalks", kind="family", left_id=guid, right_id=family)
     alone = [("SYA2", "SYA2", 1, 1), ("SYA3", "SYA3", 1, 0), ("SYA4", "SYA4", 1, 0)]
     assert_rows(family_clusters(spark, study.write()), [("SYA1", "SYA1", 2, 2), ("SYD1", "SYA1", 2, 2), *alone])
+
+
+def test_answers_are_reconciled_run_by_run_in_tasks_of_bounded_size(spark, study, monkeypatch):
+    monkeypatch.setattr("visitbook.plans.instruments.battery.ROWS_PER_TASK", 1)
+    for pin, ended in [("SYA0000001_V1", "morning"), (" sya0000001_v1", None), (" ", None)]:
+        for item_id in "aabc":
+            answer(study, pin, item_id, inst_ended=ended, score=0.5)
+    problems = item_score_reconciliation(spark, study.write())
+    shuffles = [line for line in plan_of(problems).splitlines() if "hashpartitioning" in line]
+    assert not [line for line in shuffles if "item_id" in line]
+    assert sum("inst_ended" in line and ", 13)" in line for line in shuffles) == 1
+    assert_rows(problems, [("SYA0000001_V1", "Shape Match v2", "no_score", None, 6, None, 3.0)])

@@ -22,6 +22,8 @@ from visitbook.workspace import shuffle_partitions
 # Pieces of a mistyped pin that hint at its visit, strongest first.
 _EVENT_HINTS = {"X3": "V3", "X2": "V2", "V2": "V2", "X1": "V1"}
 _SCORE_TOLERANCE = 1e-6
+# With the time at which it ended, these tell one run of a test from the others.
+_RUN_KEY = ("pin", "inst", "device_id")
 # A task can group this many whole rows without spilling.
 ROWS_PER_TASK = 1_000_000
 
@@ -44,7 +46,7 @@ def dealt_by_run(rows: DataFrame, ended: str) -> DataFrame:
     run's rows stay side by side, where they compress far better than if scattered. The preset pin's runs are spread.
     """
     tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // ROWS_PER_TASK + 1)
-    return rows.repartition(tasks, "pin", "inst", "device_id", ended)
+    return rows.repartition(tasks, *_RUN_KEY, ended)
 
 
 def battery_pins(scores: DataFrame) -> DataFrame:
@@ -119,15 +121,17 @@ def item_score_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """List tests whose score row and item rows disagree, or that only one of the two tables has."""
     tables = StudyTables(spark, input_dir)
 
-    def per_test(rows: DataFrame, side: str, items: Column, score: str) -> DataFrame:
-        named = rows.where(is_filled("pin") & is_filled("inst"))
-        tests = with_clean_pin(named.drop("uploaded_at").distinct()).groupBy("pin", "inst")
-        return tests.agg(F.sum(items).alias(f"{side}_items"), F.sum(finite(score)).alias(f"{side}_score"))
+    def per_test(rows: DataFrame, ended: str, side: str, items: Column, score: str) -> DataFrame:
+        # Each run is summed up where it lies, so that a pin is cleaned once per run and not once per answer.
+        runs = dealt_by_run(rows.drop("uploaded_at"), ended).distinct().groupBy(*_RUN_KEY, ended)
+        totals = runs.agg(F.sum(items).alias("items"), F.sum(finite(score)).alias("score"))
+        tests = _identified(totals).groupBy("pin", "inst")
+        return tests.agg(F.sum("items").alias(f"{side}_items"), F.sum("score").alias(f"{side}_score"))
 
     # Composite scores have no items of their own.
     scores = tables["battery_scores"].where(F.isnotnull("item_count"))
-    declared = per_test(scores, "declared", F.col("item_count"), "raw_score")
-    found = per_test(tables["battery_items"], "found", F.lit(1), "score")
+    declared = per_test(scores, "date_finished", "declared", F.col("item_count"), "raw_score")
+    found = per_test(tables["battery_items"], "inst_ended", "found", F.lit(1), "score")
     problem = (
         F.when(F.col("side") != "both", F.col("side"))
         .when(F.col("declared_items") != F.col("found_items"), "count_differs")
