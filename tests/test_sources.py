@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, plan_of, read_files
+from tests.support import assert_rows, plan_of, read_files, steps_of
 from visitbook.operators.checks import CheckFailed
 from visitbook.operators.columns import text_schema
 from visitbook.plans.intake.landed_files import load_export, pool_site_files, read_cognitive_export, read_saved_report
@@ -188,3 +188,15 @@ def test_a_batch_is_stored_once(spark, output):
     for batch in (0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert_rows(table.read(), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("open_files", [2, 64])
+def test_rows_reach_their_subfolders_without_being_sorted_first(spark, output, monkeypatch, open_files):
+    monkeypatch.setattr("visitbook.workspace.OPEN_FILES", open_files)
+    monkeypatch.setattr(files, "CELLS_PER_FILE", 8)
+    rows, settings = spark.range(30, numPartitions=1).selectExpr("id", "id % 3 AS part"), spark.conf.getAll
+    steps = steps_of(spark, lambda: write_csv(rows, str(output), ["part"]))
+    assert steps and not [step for step in steps if step.startswith("Sort")]
+    for part in range(3):
+        assert sorted(int(row["id"]) for row in read_files(output / f"part={part}")) == list(range(part, 30, 3))
+    assert spark.conf.getAll == settings

@@ -13,7 +13,7 @@ from visitbook.operators.columns import conform, stack, text_schema
 from visitbook.operators.groups import first_per_key
 from visitbook.sources.folders import Folder
 from visitbook.sources.records import scan_records
-from visitbook.workspace import run_together
+from visitbook.workspace import run_together, writing_unsorted
 
 # Quotes are doubled and white space is data, as spreadsheets and study databases write CSV.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -28,7 +28,8 @@ def write_csv(
     """Write headed CSV files to a folder, with one subfolder per value of the ``split_by`` columns."""
     rows_per_file = max(CELLS_PER_FILE // len(rows.columns), 1)
     writer = rows.write.mode(mode).options(**CSV_DIALECT, encoding=encoding, maxRecordsPerFile=rows_per_file)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").partitionBy(*split_by).csv(path)
+    with writing_unsorted(rows.sparkSession):
+        writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").partitionBy(*split_by).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> tuple[str, ...]:
