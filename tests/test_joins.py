@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of, rows_of
 from visitbook.operators import joins
-from visitbook.workspace import materialize
+from visitbook.workspace import materialize, size_checked
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +101,9 @@ def test_flagged_keys_are_kept_exactly_when_neither_kind_can_be_broadcast(
     kept = joins.keep_flagged(rows, census, "key", "stays")
     assert ("SortMergeJoin" in plan_of(kept)) == is_shuffled and kept.columns == rows.columns
     assert rows_of(kept.groupBy("key").count()) == rows_of(census.where("stays").drop("stays"))
+
+
+def test_computed_keys_are_not_broadcast_on_the_strength_of_an_estimate(spark, skewed):
+    rows, keys = skewed[0], materialize(spark.range(500_000).toDF("key")).distinct()
+    assert "Broadcast" in plan_of(rows.join(keys, "key", "left_anti"))
+    assert "Broadcast" not in plan_of(rows.join(size_checked(keys), "key", "left_anti"))

@@ -22,7 +22,7 @@ from visitbook.protocol import ADULT, FREEZE_DATE, STUDIES, SUPERSEDED_MARK, YOU
 from visitbook.sources.dictionary import unmatched_fields
 from visitbook.sources.snapshots import OPEN, Snapshots
 from visitbook.sources.tables import StudyTables
-from visitbook.workspace import is_small, materialize, reusable
+from visitbook.workspace import is_small, materialize, reusable, size_checked
 
 # The columns that are released. Naming them keeps times, and whatever a new export adds, out of the files.
 RELEASED_COLUMNS = {
@@ -85,7 +85,7 @@ def _battery_dataset(inventories: Inventories, table: str, layout: Layout) -> Da
     """
     per_pin = with_clean_pin(inventories.tables[table]).groupBy("study", "pin")
     counts = per_pin.agg(F.count("*").alias("count"), F.count_if(_is_on_protocol()).alias("on_protocol"))
-    marked = counts.join(inventories.allowed_pins.withColumn("allowed", F.lit(True)), "pin", "left")
+    marked = counts.join(size_checked(inventories.allowed_pins).withColumn("allowed", F.lit(True)), "pin", "left")
     after = F.when(F.col("allowed"), F.col("on_protocol")).otherwise(0)
     pins = materialize(marked.withColumns({"allowed": F.isnotnull("allowed"), "after": after}))
     report = pins.groupBy("study").agg(
