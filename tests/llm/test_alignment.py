@@ -4,7 +4,9 @@ import hashlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import groupby, product
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -13,8 +15,10 @@ from tests.llm.support import ODD_ROWS, prose, table
 from tests.support import assert_rows
 from visitbook.llm import alignment, blocks, tokenizing
 from visitbook.llm.alignment import align_tokenizers
+from visitbook.llm.piece_encoding import PieceEncoder
 from visitbook.llm.queries import tokenizer_alignment, vocabulary_map
-from visitbook.llm.tokenizing import tokenizer_file
+from visitbook.llm.token_paths import Aligner
+from visitbook.llm.tokenizing import LibraryEncoder, tokenizer_file
 from visitbook.operators import joins
 
 
@@ -62,6 +66,34 @@ def brute_force(rows):
     return [(*pair, count, count == highest[pair[1]]) for pair, count in counts.items()], documents
 
 
+def new_aligner():
+    a, b = map(Path, files())
+    return Aligner(LibraryEncoder(a.read_text("utf-8"), special_as_text=True), PieceEncoder(b.read_bytes()))
+
+
+def test_a_word_is_not_encoded_again_for_the_punctuation_after_it(monkeypatch):
+    texts = [f"unbelievably{mark} unbelievably" for mark in ("", ".", ",")]
+    aligner, expected = new_aligner(), [";".join(walked(text)[1]) for text in texts]
+    encode, seen = SentencePieceProcessor.encode, []
+
+    def noting(model, text, **options):
+        seen.append(text)
+        return encode(model, text, **options)
+
+    monkeypatch.setattr(SentencePieceProcessor, "encode", noting)
+    assert aligner.paths(pa.array(texts)).group_texts().to_pylist() == expected
+    assert str(seen).count("unbelievably") == 1
+
+
+def test_cutting_at_punctuation_and_line_breaks_changes_no_group():
+    # The texts are made up for the test, to put every kind of character on both sides of every cut.
+    pieces = [" ", "\n", "\t", "\xa0", "▁", ".", ",", '"', "word", "É", "字", "1"]
+    aligner, texts = new_aligner(), list(map("".join, product(pieces, repeat=4)))
+    for portion in (texts[::2], texts):
+        expected = [";".join(walked(text)[1]) for text in portion]
+        assert aligner.paths(pa.array(portion)).group_texts().to_pylist() == expected
+
+
 def test_odd_texts_and_many_copies_with_the_pair_counts_in_several_blocks(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 40_000)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 100)

@@ -1,27 +1,35 @@
-"""Token ids from a SentencePiece model of byte pairs, with each distinct word encoded only once."""
+"""Token ids from a SentencePiece model of byte pairs, fragment by fragment."""
 
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
-import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from visitbook.llm.tokenizing import EncodeFragments, FragmentEncoder, narrowest_type
+from visitbook.llm.tokenizing import FragmentEncoder, narrowest_type
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# The protocol buffer ``normalizer_spec { add_dummy_prefix: false }``. Appended to a model, it overrides that setting.
+_NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
 
 
 class PieceEncoder(FragmentEncoder):
     """Encodes texts that begin with the space which the model would put before them, and have more than that.
 
-    Texts are cut before each run of spaces, unless the model has a piece that spans such a place.
+    Texts may be cut between any two characters whose adjoining bytes stand side by side in no piece of the model.
     """
 
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
+        self._unspaced_model = SentencePieceProcessor(model_proto=model + _NO_ADDED_SPACE)
         self._pieces = self._model.id_to_piece(list(range(len(self._model))))
-        self._splits_at_words = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._pieces)
-        super().__init__(narrowest_type(len(self._pieces) - 1))
+        self._opens_word = np.array([piece.startswith(_SPACE_MARK) for piece in self._pieces])
+        self._may_cut = np.ones((256, 256), bool)
+        # These bytes continue a character in UTF-8.
+        self._may_cut[:, 0x80:0xC0] = False
+        for neighbours in set(chain.from_iterable(map(pairwise, self.token_bytes()))):
+            self._may_cut[neighbours] = False
+        splits_at_words = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._pieces)
+        super().__init__(narrowest_type(len(self._pieces) - 1), splits_at_words)
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for. A piece like ``<0x0A>`` is that one byte."""
@@ -30,16 +38,20 @@ class PieceEncoder(FragmentEncoder):
             for number, piece in enumerate(self._pieces)
         ]
 
-    def _starts(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-        is_space = content == ord(" ")
-        starts = is_space & ~np.roll(is_space, 1) & self._splits_at_words
-        # A lone space cannot be a fragment, since the model gives no id for the empty text that follows it.
-        starts[text_edges[1:] - 1] = False
-        return starts
-
-    def _ways(self, fragments: pa.Array) -> list[tuple[np.ndarray, EncodeFragments]]:
-        return [(np.ones(len(fragments), bool), self._encode_apart)]
+    def starts(self, content: np.ndarray) -> np.ndarray:
+        return self._may_cut.take(np.roll(content, 1).astype(np.uint16) << 8 | content)
 
     def _encode_apart(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._model.encode([fragment[1:] for fragment in fragments], num_threads=1)
+        encoded = list(map(self._ids, fragments))
         return np.fromiter(chain.from_iterable(encoded), self.id_type), np.cumsum([0, *map(len, encoded)])
+
+    def _encode_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self._ids("".join(words)), self.id_type)
+        edges = np.flatnonzero(np.append(self._opens_word[ids], True))
+        return (ids, edges) if len(edges) == len(words) + 1 else self._encode_apart(words)
+
+    def _ids(self, fragment: str) -> list[int]:
+        # The model itself gives no id for the empty text that follows a lone space.
+        if fragment.startswith(" ") and len(fragment) > 1:
+            return self._model.encode(fragment[1:])
+        return self._unspaced_model.encode(fragment)

@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from visitbook.llm.corpus import binary_array
-from visitbook.llm.tokenizing import FragmentEncoder
+from visitbook.llm.fragments import FragmentCache, joined, numbers_in
+from visitbook.llm.tokenizing import CACHE_BYTES, FragmentEncoder
 
 A_ENDS, B_ENDS, BOTH_END = 1, 2, 3
 # What follows an id in the text of the groups: within a side, between the sides, between groups and at the very end.
@@ -29,9 +30,7 @@ class Ragged(NamedTuple):
 
     @classmethod
     def from_binary(cls, column: pa.Array, value_type: np.dtype) -> Ragged:
-        sizes = pc.binary_length(column).to_numpy() // value_type.itemsize
-        content = pa.concat_arrays([column]).buffers()[2]
-        return cls(np.frombuffer(content, value_type, sizes.sum()), np.append(0, np.cumsum(sizes)))
+        return cls(*numbers_in(column, value_type))
 
     def only_of(self, texts: np.ndarray) -> Ragged:
         """The numbers of the marked texts. The other texts remain, without any."""
@@ -80,42 +79,48 @@ class Paths(NamedTuple):
         separators, bounds = np.zeros(len(labels), np.uint8), self.a_ids.bounds + self.b_ids.bounds
         separators[np.cumsum(side_sizes) - 1] = 1 + np.arange(len(side_sizes)) % 2
         separators[bounds[bounds > 0] - 1] = kinds - 1
-        return _joined(spelt.take(labels + separators * np.int64(len(numbers))), bounds)
+        return joined(spelt.take(labels + separators * np.int64(len(numbers))), bounds)
 
 
 class Aligner:
-    """Tokenizes texts with two encoders, each of which gets a space before the text."""
+    """Tokenizes texts with two encoders, each of which gets a space before the text.
+
+    Where both encoders may cut a text, a group ends. The path of a text is therefore those of its fragments end to
+    end, and a fragment is encoded, checked and walked only once for as long as it is remembered.
+    """
 
     def __init__(self, a: FragmentEncoder, b: FragmentEncoder):
         self._encoders = (a, b)
         self._spellings = [pa.array(encoder.token_bytes(), pa.binary()) for encoder in (a, b)]
         self._sizes = [pc.binary_length(spelling).to_numpy() for spelling in self._spellings]
+        self._cache = FragmentCache(len(Paths._fields) + 1, len(self._encoders) * CACHE_BYTES)
 
     def paths(self, texts: pa.Array) -> Paths:
         """A text has no tokens if it is null or empty, or if the tokens of either side do not spell it exactly."""
-        texts = texts.cast(pa.string())
+        (a, b), texts = self._encoders, texts.cast(pa.string())
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, "")).fill_null("")
-        sides = [Ragged(*encoder.encode(spaced)) for encoder in self._encoders]
-        spelt = (_joined(spelling.take(side.values), side.bounds) for spelling, side in zip(self._spellings, sides))
-        is_exact = np.logical_and(*(pc.equal(text, spaced.cast(pa.binary())) for text in spelt))
+        *columns, faults = self._cache.of(spaced, lambda content: a.starts(content) & b.starts(content), self._walk)
+        paths = Paths(*map(Ragged.from_binary, columns, (a.id_type, b.id_type, np.dtype(np.uint8))))
+        is_exact = pc.binary_length(faults).to_numpy() == 0
+        return paths if is_exact.all() else Paths(*(numbers.only_of(is_exact) for numbers in paths))
+
+    def _walk(self, fragments: pa.Array) -> list[pa.Array]:
+        """The columns of the fragments' paths, and one with a byte for each fragment that a side misspells."""
+        sides = [Ragged.from_binary(encoder.encode_fragments(fragments), encoder.id_type) for encoder in self._encoders]
+        spelt = (joined(spelling.take(side.values), side.bounds) for spelling, side in zip(self._spellings, sides))
+        is_exact = np.logical_and(*(pc.equal(text, fragments.cast(pa.binary())) for text in spelt))
         if not is_exact.all():
             sides = [side.only_of(is_exact) for side in sides]
 
-        text_edges = np.append(0, np.cumsum(pc.binary_length(spaced).to_numpy() * is_exact))
-        last_bytes = np.zeros(text_edges[-1], np.uint8)
+        edges = np.append(0, np.cumsum(pc.binary_length(fragments).to_numpy() * is_exact))
+        last_bytes = np.zeros(edges[-1], np.uint8)
         for side, sizes, end in zip(sides, self._sizes, (A_ENDS, B_ENDS)):
             last_bytes[np.cumsum(sizes[side.values]) - 1] |= end
         places = np.flatnonzero(last_bytes > 0)
-        return Paths(*sides, Ragged(last_bytes[places], np.searchsorted(places, text_edges)))
+        paths = Paths(*sides, Ragged(last_bytes[places], np.searchsorted(places, edges)))
+        return [*paths.columns().values(), pc.if_else(is_exact, b"", b"!")]
 
 
 def pair_codes(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     """Each pair of ids as one long, with the A id in the upper half."""
     return a_ids.astype(np.int64) << 32 | b_ids
-
-
-def _joined(pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The pieces between consecutive bounds as one value each, without copying them."""
-    _, offsets, content = pieces.buffers()
-    edges = pa.py_buffer(np.frombuffer(offsets, np.int32, len(pieces) + 1)[bounds])
-    return pa.Array.from_buffers(pieces.type, len(bounds) - 1, [None, edges, content])

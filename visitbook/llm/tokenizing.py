@@ -5,7 +5,7 @@ import os
 import string
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 from typing import TypeVar
@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from visitbook.llm.corpus import portions
+from visitbook.llm.corpus import binary_array, portions
+from visitbook.llm.fragments import FragmentCache, numbers_in
 
 ENCODED_BYTES_AT_ONCE = 1 << 20
-# A worker forgets the fragments that it has encoded once they take this much memory.
+# A worker forgets the fragments that it has encoded once they take this much memory for each tokenizer.
 CACHE_BYTES = 32 << 20
 _FRAGMENTS_PER_CALL = 128
 _BYTE_LEVEL_SPACE = "Ġ"
@@ -40,8 +41,6 @@ _WORD_SPLIT = {
 
 # A portion of documents: their ``doc_id``, all their token ids end to end, and how many each has.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
-# Gives the ids of some fragments end to end, and the edges between which each one's lie.
-EncodeFragments = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 T = TypeVar("T")
 
@@ -74,69 +73,48 @@ def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[],
 class FragmentEncoder(ABC):
     """Encodes texts by cutting them where the tokenizer cannot merge, and remembers the ids of the fragments."""
 
-    def __init__(self, id_type: np.dtype):
+    def __init__(self, id_type: np.dtype, splits_at_words: bool):
         self.id_type = id_type
-        self._forget()
+        self._splits_at_words = splits_at_words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end. Those of text ``i`` lie between ``bounds[i]`` and ``bounds[i + 1]``."""
-        if self._known.nbytes + self._ids.nbytes + self._edges.nbytes > CACHE_BYTES:
-            self._forget()
-        fragments, bounds = self._cut(texts)
-        distinct = fragments.dictionary_encode()
-        places, codes = self._places(distinct.dictionary), distinct.indices.to_numpy()
-        starts, sizes = self._edges[places][codes], (self._edges[places + 1] - self._edges[places])[codes]
-        edges = np.append(0, np.cumsum(sizes))
-        sources = np.repeat(starts - edges[:-1], sizes)
-        sources += np.arange(edges[-1])
-        return self._ids[sources], edges[bounds]
+        (ids,) = self._cache.of(texts, self.starts, lambda fragments: [self.encode_fragments(fragments)])
+        return numbers_in(ids, self.id_type)
+
+    def encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """The bytes of each fragment's ids, straight from the tokenizer."""
+        is_word = pc.and_(pc.starts_with(fragments, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(fragments, 1)))
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._splits_at_words
+        ids, edges = [np.empty(0, self.id_type)], [np.zeros(1, np.int64)]
+        for is_kind, encode in ((is_word, self._encode_as_one_text), (~is_word, self._encode_apart)):
+            texts = fragments.filter(is_kind).to_numpy(zero_copy_only=False).tolist()
+            for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
+                new_ids, new_edges = encode(texts[start : start + _FRAGMENTS_PER_CALL])
+                ids.append(new_ids)
+                edges.append(edges[-1][-1] + new_edges[1:])
+        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        return binary_array(np.concatenate(ids), np.concatenate(edges)).take(places)
 
     @abstractmethod
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
 
     @abstractmethod
-    def _starts(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    def starts(self, content: np.ndarray) -> np.ndarray:
         """Marks the bytes before which texts that lie end to end may be cut."""
 
     @abstractmethod
-    def _ways(self, fragments: pa.Array) -> list[tuple[np.ndarray, EncodeFragments]]:
-        """The ways to encode fragments, each with a mark on those that take it."""
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        texts = pa.concat_arrays([texts]).cast(pa.large_string())
-        _, offsets, content = texts.buffers()
-        text_edges = np.frombuffer(offsets, np.int64, len(texts) + 1)
-        starts = np.append(self._starts(np.frombuffer(content, np.uint8, text_edges[-1]), np.unique(text_edges)), True)
-        starts[text_edges] = True
-        edges = np.flatnonzero(starts)
-        fragments = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), content])
-        return fragments, np.searchsorted(edges, text_edges)
-
-    def _forget(self) -> None:
-        self._known = pa.chunked_array([], pa.large_string())
-        self._ids, self._edges = np.empty(0, self.id_type), np.zeros(1, np.int64)
-
-    def _places(self, distinct: pa.Array) -> np.ndarray:
-        """Where each fragment is in the cache, once the new ones have been added."""
-        hits = pc.index_in(self._known, distinct).combine_chunks()
-        places = np.full(len(distinct), -1)
-        places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
-        for is_kind, encode in self._ways(distinct):
-            new = np.flatnonzero(is_kind & (places < 0))
-            if len(new):
-                places[new] = len(self._known) + np.arange(len(new))
-                self._add(distinct.take(new), encode)
-        return places
-
-    def _add(self, fragments: pa.Array, encode: EncodeFragments) -> None:
-        texts, ids, edges = fragments.to_numpy(zero_copy_only=False).tolist(), [self._ids], [self._edges]
-        for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
-            new_ids, new_edges = encode(texts[start : start + _FRAGMENTS_PER_CALL])
-            ids.append(new_ids)
-            edges.append(edges[-1][-1] + new_edges[1:])
-        self._known = pa.chunked_array([*self._known.chunks, fragments])
-        self._ids, self._edges = np.concatenate(ids), np.concatenate(edges)
+    def _encode_apart(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some fragments end to end, and the edges between which each one's lie."""
+
+    @abstractmethod
+    def _encode_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_apart``, but faster for plain words, whose edges show in their tokens."""
+
+    @cached_property
+    def _cache(self) -> FragmentCache:
+        return FragmentCache(1, CACHE_BYTES)
 
 
 class LibraryEncoder(FragmentEncoder):
@@ -154,8 +132,8 @@ class LibraryEncoder(FragmentEncoder):
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         parsed = json.loads(definition)
-        self._splits_at_words, self._word_marks = _splits_at_words(parsed), _word_marks(self._tokenizer)
-        super().__init__(narrowest_type(_largest_id(parsed)))
+        self._word_marks = _word_marks(self._tokenizer)
+        super().__init__(narrowest_type(_largest_id(parsed)), _splits_at_words(parsed))
 
     def token_bytes(self) -> list[bytes]:
         """What each id of a byte-level tokenizer stands for.
@@ -167,20 +145,14 @@ class LibraryEncoder(FragmentEncoder):
         entries = map(self._tokenizer.id_to_token, range(len(self._word_marks[0])))
         return [(entry or "").translate(to_latin_1).encode("latin-1", "replace") for entry in entries]
 
-    def _starts(self, content: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    def starts(self, content: np.ndarray) -> np.ndarray:
         return _fragment_starts(content) if self._splits_at_words else np.zeros(len(content), bool)
 
-    def _ways(self, fragments: pa.Array) -> list[tuple[np.ndarray, EncodeFragments]]:
-        is_word = pc.and_(pc.starts_with(fragments, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(fragments, 1)))
-        is_word = is_word.to_numpy(zero_copy_only=False) & self._splits_at_words
-        return [(is_word, self._encode_as_one_text), (~is_word, self._encode_apart)]
-
     def _encode_apart(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, self.id_type), np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
 
     def _encode_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Faster for plain words, whose edges show in their tokens."""
         (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
         ids, (opens, closes) = np.array(encoding.ids, self.id_type), self._word_marks
         edges = np.flatnonzero(np.append(opens[ids], True) | np.append(True, closes[ids]))
