@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.people import V2, adult, child, describe, score
-from tests.support import assert_rows, read_files, rows_of
+from tests.support import assert_rows, plan_of, read_files, rows_of
 from visitbook.operators.checks import CheckFailed
+from visitbook.operators.columns import stack
 from visitbook.plans.inventory.build import adult_inventory_build, youth_inventory_build
 from visitbook.plans.release import whole
 from visitbook.plans.release.changelog import changed_visits
@@ -297,3 +298,15 @@ def test_the_screen_finds_planted_identifiers_in_open_columns_only(spark, study)
         screen.select("column_name", "filled_cells", "date_cells", "high_age_cells", "name_cells", "withhold"),
         [("examiner", 2, 0, 0, 2, True), *[(name, 2, *found, any(found)) for name, (found, _) in cases.items()]],
     )
+
+
+def test_the_visits_of_all_datasets_meet_the_inventories_in_one_join(spark, no_broadcast):
+    schema, names = "subject string, event string", ["scores", "tests", "tasks"]
+    listed, unlisted = [("A", "V1"), ("A", "V1"), ("B", None)], [("A", "V2"), ("B", None), (None, "V1")]
+    visits = stack(
+        spark.createDataFrame([(*visit, name) for visit in [("A", "V1"), *unlisted]], f"{schema}, dataset string")
+        for name in names
+    )
+    found = whole.unlisted_visits(visits, spark.createDataFrame(listed, schema))
+    assert plan_of(found).count(") SortMergeJoin") == 1
+    assert_rows(found, [(*visit, name) for visit in unlisted for name in names])
